@@ -73,3 +73,14 @@ def declared_tables(settings: Settings) -> dict[str, Table]:
         curated = choose({"source": False, "gold": True}, entry["layer"], "layer")
         tables[name] = Table(name, entry["columns"], keys, curated)
     return tables
+
+
+def _yaml(text: str) -> Any:
+    try:
+        import yaml
+    except ImportError:
+        raise ConfigError("reading YAML needs the PyYAML package") from None
+    try:
+        return yaml.safe_load(text)
+    except yaml.YAMLError as error:
+        raise ValueError(error) from error

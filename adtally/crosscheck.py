@@ -15,10 +15,14 @@ from pathlib import Path
 
 def crosscheck_sql(query: Callable) -> str | None:
     """One self-contained statement of what ``query`` returns by default; None if there is none."""
-    if query.__name__ not in _statements():
-        return None
-    views = [f"{name} AS (\n{_statements()[name]})" for name in _with_inputs(query.__name__)]
-    return "WITH " + ",\n".join(views) + f"\nSELECT * FROM {query.__name__}"
+    name = query.__name__
+    return with_views(f"SELECT * FROM {name}") if name in _statements() else None
+
+
+def with_views(select: str) -> str:
+    """A ``SELECT`` with the definitions of all the views that it reads put before it."""
+    views = ",\n".join(f"{name} AS (\n{_statements()[name]})" for name in _views_read_by(select))
+    return f"WITH {views}\n{select}" if views else select
 
 
 @cache
@@ -27,8 +31,8 @@ def _statements() -> dict[str, str]:
     return {file.stem: file.read_text(encoding="utf-8") for file in files}
 
 
-def _with_inputs(name: str) -> list[str]:
-    """``name`` and all the views that it reads, each after its own inputs."""
-    read = re.findall(r"(?:FROM|JOIN) (\w+)", _statements()[name])
-    inputs = [each for view in read if view in _statements() for each in _with_inputs(view)]
-    return list(dict.fromkeys([*inputs, name]))
+def _views_read_by(sql: str) -> list[str]:
+    """The views that the SQL reads, directly or not, each after those that it reads itself."""
+    direct = [name for name in re.findall(r"(?:FROM|JOIN) (\w+)", sql) if name in _statements()]
+    ordered = (each for name in direct for each in [*_views_read_by(_statements()[name]), name])
+    return list(dict.fromkeys(ordered))

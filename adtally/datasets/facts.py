@@ -7,6 +7,8 @@ the line setups last, when a busy line is down to a few rows a day.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,11 +35,14 @@ LINE_DAY = ("line_id", "report_date")
 
 
 def media_rows(warehouse: Warehouse) -> DataFrame:
-    """The current engagement and conversion rows in one frame; each has null for the other's.
+    """The current engagement and conversion rows: line, day, audience and the five measures.
 
-    Summing this frame puts both feeds side by side without a join, so nothing can fan out.
+    Genders are cleaned, and each row has null for the other feed's measures. Summing this frame
+    puts both feeds side by side without a join, so nothing can fan out.
     """
-    return stack(warehouse.current(source) for source in MEDIA_SOURCES)
+    return stack(warehouse.current(source) for source in MEDIA_SOURCES).select(
+        *LINE_DAY, "age_band", clean_label("gender").alias("gender"), *MEDIA_MEASURES
+    )
 
 
 def line_day_totals(media: DataFrame, *labels: Column | str) -> DataFrame:
@@ -50,36 +55,57 @@ def as_facts(sums: DataFrame, warehouse: Warehouse, table: Table) -> DataFrame:
     return with_setup(sums, warehouse, "campaign_id").select(*table.columns)
 
 
-def line_facts(warehouse: Warehouse, window: LoadWindow) -> DataFrame:
+@dataclass(frozen=True)
+class Inputs:
+    """What a builder works from.
+
+    Attributes:
+        warehouse: The tables.
+        window: The days to build.
+        shared_media: :func:`media_rows` of at least those days, if the run has stored them so that
+            several datasets need not work them out again.
+    """
+
+    warehouse: Warehouse
+    window: LoadWindow
+    shared_media: DataFrame | None = None
+
+    def media(self) -> DataFrame:
+        """The window's :func:`media_rows`."""
+        shared = self.shared_media
+        return self.window.restrict(media_rows(self.warehouse) if shared is None else shared)
+
+
+def line_facts(inputs: Inputs) -> DataFrame:
     """Delivery and conversions per line and day."""
-    return as_facts(line_day_totals(window.restrict(media_rows(warehouse))), warehouse, GOLD_LINE)
+    return as_facts(line_day_totals(inputs.media()), inputs.warehouse, GOLD_LINE)
 
 
-def age_facts(warehouse: Warehouse, window: LoadWindow) -> DataFrame:
+def age_facts(inputs: Inputs) -> DataFrame:
     """Delivery and conversions per line, day and age band; null is a band of its own."""
-    sums = line_day_totals(window.restrict(media_rows(warehouse)), "age_band")
-    return as_facts(sums, warehouse, GOLD_AGE)
+    return as_facts(line_day_totals(inputs.media(), "age_band"), inputs.warehouse, GOLD_AGE)
 
 
-def gender_facts(warehouse: Warehouse, window: LoadWindow) -> DataFrame:
+def gender_facts(inputs: Inputs) -> DataFrame:
     """Delivery and conversions per line, day and gender, however the source spells it."""
-    gender = clean_label("gender").alias("gender")
-    sums = line_day_totals(window.restrict(media_rows(warehouse)), gender)
-    return as_facts(sums, warehouse, GOLD_GENDER)
+    return as_facts(line_day_totals(inputs.media(), "gender"), inputs.warehouse, GOLD_GENDER)
 
 
-def sku_facts(warehouse: Warehouse, window: LoadWindow) -> DataFrame:
+def sku_facts(inputs: Inputs) -> DataFrame:
     """Units and sales per line, day and product. An unreadable amount adds nothing."""
-    sales = window.restrict(warehouse.current(PRODUCTS))
+    sales = inputs.window.restrict(inputs.warehouse.current(PRODUCTS))
     sums = sales.groupBy(*GOLD_SKU.keys).agg(*totals(*PRODUCT_MEASURES))
-    return as_facts(sums, warehouse, GOLD_SKU)
+    return as_facts(sums, inputs.warehouse, GOLD_SKU)
 
 
-def line_meta(warehouse: Warehouse, window: LoadWindow) -> DataFrame:
+def line_meta(inputs: Inputs) -> DataFrame:
     """The description of every line reported in the window, dated by its last day there.
 
     Budget and flight dates are left as text, for the dataset's schema to convert and report on.
     """
-    media = window.restrict(media_rows(warehouse))
-    reported = media.groupBy("line_id").agg(F.max("report_date").alias("report_date"))
-    return reported.join(latest_bookings(warehouse), "line_id", "left").select(*GOLD_META.columns)
+    reported = inputs.media().groupBy("line_id").agg(F.max("report_date").alias("report_date"))
+    bookings = latest_bookings(inputs.warehouse)
+    return reported.join(bookings, "line_id", "left").select(*GOLD_META.columns)
+
+
+MEDIA_BUILDERS = frozenset({line_facts, age_facts, gender_facts, line_meta})

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 from datetime import date
 
@@ -11,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.config.reader import Config
+from adtally.datasets.facts import MEDIA_BUILDERS, Inputs
 from adtally.operators.coercion import enforce, lenient_outcomes
 from adtally.operators.frames import stack_labelled
-from adtally.operators.revisions import current_rows
 from adtally.plans.load_config import Dataset, configured_datasets, select_datasets
 from adtally.plans.window import (
     DERIVE,
@@ -23,6 +24,7 @@ from adtally.plans.window import (
     given_date,
     latest_dates,
 )
+from adtally.runtime.scratch import temporary_table
 from adtally.sinks.curated import CuratedTable
 from adtally.sinks.staging import stage
 from adtally.sources.tables import Table
@@ -76,11 +78,12 @@ class Loader:
         self._source_dates: dict[Table, date | None] = {}
 
     def run(
-        self, datasets: Iterable[Dataset], start: date | None = None, end: date | None = None
+        self, datasets: Sequence[Dataset], start: date | None = None, end: date | None = None
     ) -> Iterator[LoadResult]:
         """Load the datasets in turn, yielding each result as soon as it is stored."""
-        for dataset in datasets:
-            yield self.load(dataset, self.window(dataset, start, end))
+        with self._shared_media(datasets, start, end) as media:
+            for dataset in datasets:
+                yield self.load(dataset, self.window(dataset, start, end), media)
 
     def window(
         self, dataset: Dataset, start: date | None = None, end: date | None = None
@@ -89,17 +92,18 @@ class Loader:
         if start is None and dataset.target:
             start = CuratedTable.of(self.warehouse, dataset.target).loaded_through()
         if end is None:
-            unasked = [source for source in dataset.sources if source not in self._source_dates]
-            self._source_dates.update(latest_dates(self.warehouse, unasked))
+            # A curated table that serves as a source may have been loaded earlier in this run.
+            to_ask = [each for each in dataset.sources if each.curated or each not in self._source_dates]
+            self._source_dates.update(latest_dates(self.warehouse, to_ask))
             end = common_end(self._source_dates[source] for source in dataset.sources)
         return LoadWindow(start, end)
 
-    def load(self, dataset: Dataset, window: LoadWindow) -> LoadResult:
+    def load(self, dataset: Dataset, window: LoadWindow, media: DataFrame | None = None) -> LoadResult:
         """Stage the window's rows and upsert them; do nothing if the window holds no day."""
         if not window.has_days:
             logger.info("%s: no day between %s and %s", dataset.name, window.start, window.end)
             return LoadResult(dataset, window, 0)
-        batch = self.stage(dataset, window)
+        batch = self.stage(dataset, window, media)
         if dataset.target:
             rows = CuratedTable.of(self.warehouse, dataset.target).upsert(batch)
         else:
@@ -107,9 +111,9 @@ class Loader:
         logger.info("%s: %d rows between %s and %s", dataset.name, rows, window.start, window.end)
         return LoadResult(dataset, window, rows)
 
-    def stage(self, dataset: Dataset, window: LoadWindow) -> DataFrame:
+    def stage(self, dataset: Dataset, window: LoadWindow, media: DataFrame | None = None) -> DataFrame:
         """Build the window's rows, enforce their types and store them; return the stored batch."""
-        built = dataset.build(self.warehouse, window)
+        built = dataset.build(Inputs(self.warehouse, window, media))
         path = self.warehouse.locations.staging_path(dataset.name)
         batch = stage(enforce(built, dataset.schema), path, dataset.write_mode)
         self._report_rejects(dataset, window, built)
@@ -118,12 +122,30 @@ class Loader:
             logger.debug("%s: first rows %s", dataset.name, batch.take(_PREVIEW_ROWS))
         return batch
 
+    def _shared_media(
+        self, datasets: Sequence[Dataset], start: date | None, end: date | None
+    ) -> AbstractContextManager[DataFrame | None]:
+        """Store the current engagement and conversion rows, if several datasets are built from them.
+
+        That saves all but one of the run's largest shuffles. It also makes the breakdowns add up to
+        the line facts even if files arrive during the run.
+        """
+        readers = [dataset for dataset in datasets if dataset.build in MEDIA_BUILDERS]
+        end_may_move = any(source.curated for dataset in readers for source in dataset.sources)
+        if len(readers) < 2 or end_may_move:
+            return nullcontext()
+        windows = [self.window(dataset, start, end) for dataset in readers]
+        due = [window for window in windows if window.has_days]
+        if len(due) < 2:
+            return nullcontext()
+        return temporary_table(Inputs(self.warehouse, LoadWindow.spanning(due)).media(), "media")
+
     def _report_rejects(self, dataset: Dataset, window: LoadWindow, built: DataFrame) -> None:
         """Stage the values that lenient tags turned to null as ``<dataset>_rejects``; log counts."""
         outcomes = {dataset.name: lenient_outcomes(built, dataset.schema)}
         for source in dataset.audit:
-            counting = window.restrict(current_rows(self.warehouse.read(source)))
-            outcomes[source.name] = lenient_outcomes(counting, source.text_tags)
+            delivered = window.restrict(self.warehouse.read(source))
+            outcomes[source.name] = lenient_outcomes(delivered, source.text_tags)
         outcomes = {name: frame for name, frame in outcomes.items() if frame is not None}
         if not outcomes:
             return

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from datetime import date, datetime
 
 from pyspark.sql import functions as F
@@ -15,6 +15,8 @@ from adtally.operators.frames import stack
 from adtally.operators.revisions import latest_rows
 from adtally.plans.load_config import Dataset
 from adtally.plans.window import ONE_DAY, LoadWindow, distinct_days, report_dates
+from adtally.runtime.concurrency import run_together
+from adtally.runtime.files import exists, list_data
 from adtally.sinks.curated import CuratedTable
 from adtally.sources.tables import Table
 from adtally.sources.warehouse import Warehouse
@@ -80,9 +82,19 @@ def remove_copies(target: CuratedTable) -> int:
     return removed
 
 
-def adopt(origin: Warehouse, destination: Warehouse, table: Table) -> None:
-    """Copy a curated table of any Parquet layout, as it is, into the layout that loads maintain."""
-    CuratedTable.of(destination, table).replace_partitions(origin.read(table))
+def adopt(origin: Warehouse, destination: Warehouse, tables: Iterable[Table]) -> None:
+    """Copy curated tables of any Parquet layout, row for row, into the layout that loads maintain.
+
+    Tables that ``origin`` lacks are skipped. Nothing is copied if one is already at ``destination``.
+    """
+    spark = origin.spark
+    present = [table for table in tables if exists(spark, origin.locations.path(table))]
+    targets = [CuratedTable.of(destination, table) for table in present]
+    if occupied := [target.path for target in targets if list_data(spark, target.path)]:
+        raise ConfigError(f"there is data already at {', '.join(occupied)}")
+    run_together(spark, lambda target: target.replace_partitions(origin.read(target.table)), targets)
+    for target in targets:
+        logger.info("%s: copied to %s", target.table.name, target.path)
 
 
 def _require_daily_facts(dataset: Dataset) -> None:

@@ -25,5 +25,5 @@ def literal_frame(spark: SparkSession, rows: Iterable[Sequence[object]], ddl: st
     schema = StructType.fromDDL(ddl)
     structs = [F.struct(*map(F.lit, row)).cast(schema) for row in rows]
     if not structs:
-        return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*")
+        return spark.sql(f"SELECT inline(CAST(array() AS array<struct<{ddl}>>)) LIMIT 0")
     return spark.range(1, numPartitions=1).select(F.inline(F.array(*structs)))

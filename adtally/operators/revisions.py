@@ -4,21 +4,22 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 RECORD_KEY = ("record_id", "report_date")
 
 
 def latest_rows(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
-    """One row per key: the one with the highest ``version``.
+    """One row per key: the one with the highest ``version``. Rows equal in both must be copies.
 
-    Rows equal in key and version must be copies. That lets every column be chosen by its own
-    ``max_by``, so Spark prunes the columns nobody reads, and it reduces any number of copies or
-    versions of one key to one row per task before the shuffle. Filters on the keys reach the scan.
+    Spark runs ``row_number() = 1`` as a partial window group limit: every task keeps only its own
+    best row per key before the shuffle. So however many copies or versions one key has, they never
+    meet in one task. This is as safe as ``max_by`` and much faster where there are text columns.
+    Filters on the keys reach the scan, and columns that nobody reads are pruned.
     """
-    values = [F.max_by(name, version).alias(name) for name in rows.columns if name not in keys]
-    return rows.groupBy(*keys).agg(*values).select(*rows.columns)
+    newest_first = Window.partitionBy(*keys).orderBy(F.desc(version))
+    return rows.withColumn("_nth", F.row_number().over(newest_first)).where("_nth = 1").drop("_nth")
 
 
 def current_rows(deliveries: DataFrame) -> DataFrame:

@@ -11,17 +11,15 @@ from pyspark.sql import DataFrame
 
 from adtally.config.reader import Config, Settings, check_keys, choose, declared_tables, read_config
 from adtally.datasets.campaigns import campaign_discrepancies, campaign_history
-from adtally.datasets.facts import age_facts, gender_facts, line_facts, line_meta, sku_facts
+from adtally.datasets.facts import Inputs, age_facts, gender_facts, line_facts, line_meta, sku_facts
 from adtally.errors import ConfigError
 from adtally.plans.templates import QueryTemplate
-from adtally.plans.window import LoadWindow
 from adtally.sinks.staging import check_write_mode
 from adtally.sources.tables import DELIVERY_LOGS, Table
-from adtally.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
-Builder = Callable[[Warehouse, LoadWindow], DataFrame]
+Builder = Callable[[Inputs], DataFrame]
 
 BUILDERS: dict[str, Builder] = {
     "line_facts": line_facts,
@@ -29,8 +27,8 @@ BUILDERS: dict[str, Builder] = {
     "gender_facts": gender_facts,
     "sku_facts": sku_facts,
     "line_meta": line_meta,
-    "campaign_history": lambda warehouse, _: campaign_history(warehouse),
-    "campaign_discrepancies": lambda warehouse, _: campaign_discrepancies(warehouse),
+    "campaign_history": lambda inputs: campaign_history(inputs.warehouse),
+    "campaign_discrepancies": lambda inputs: campaign_discrepancies(inputs.warehouse),
 }
 
 
@@ -107,8 +105,8 @@ def _dataset(entry: Settings, tables: Mapping[str, Table]) -> Dataset:
 def _template_builder(template: QueryTemplate) -> Builder:
     """Binds the window's exclusive bounds; a missing lower bound becomes the earliest date."""
 
-    def build(warehouse: Warehouse, window: LoadWindow) -> DataFrame:
-        bounds = {"start_date": window.start or date.min, "end_date": window.end}
-        return template.run(warehouse, bounds)
+    def build(inputs: Inputs) -> DataFrame:
+        bounds = {"start_date": inputs.window.start or date.min, "end_date": inputs.window.end}
+        return template.run(inputs.warehouse, bounds)
 
     return build

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 
@@ -52,6 +52,12 @@ class LoadWindow:
         days = distinct_days(rows)
         return cls(days[0] - ONE_DAY, days[-1] + ONE_DAY, tuple(days)) if days else cls(None, None, ())
 
+    @classmethod
+    def spanning(cls, windows: Sequence[LoadWindow]) -> LoadWindow:
+        """The shortest window that holds all of the windows, each of which has days."""
+        starts = [window.start for window in windows]
+        return cls(None if None in starts else min(starts), max(window.end for window in windows))
+
     @property
     def has_days(self) -> bool:
         """Whether any day lies in the window."""

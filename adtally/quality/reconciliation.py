@@ -57,7 +57,7 @@ def check_gold_vs_source(spark: SparkSession, where: Where) -> DataFrame:
     )
 
 
-def daily_amounts(spark: SparkSession, where: Where) -> DataFrame:
+def check_daily_amounts(spark: SparkSession, where: Where) -> DataFrame:
     """Compare each curated fact table's daily spend, or sales, with its sources; copies count once.
 
     Run after a load, it shows every day that the load stored as ``ok``.

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from adtally.datasets.calendar import with_fiscal
 from adtally.datasets.lines import with_setup
 from adtally.functions.measures import ratio
-from adtally.operators.revisions import current_rows
 from adtally.sources.tables import ENGAGEMENT, PRODUCTS
 from adtally.sources.warehouse import Warehouse, Where
 
@@ -32,9 +31,8 @@ def approx_distinct_skus(spark: SparkSession, where: Where) -> DataFrame:
     The figure for ``all`` is the union of the monthly HyperLogLog sketches, not another pass.
     """
     warehouse = Warehouse(spark, where)
-    # Sketching the SKU's hash keeps text out of the shuffles and lets the empty SKU count too.
-    sku_hash = F.when(F.col("sku").isNotNull(), F.xxhash64("sku"))
-    sales = current_rows(warehouse.read(PRODUCTS).withColumn("sku", sku_hash)).dropna(subset="sku")
+    # A sketch ignores empty text, so it is fed the SKU's hash.
+    sales = warehouse.current(PRODUCTS).dropna(subset="sku").withColumn("sku", F.xxhash64("sku"))
     per_line = (
         with_fiscal(sales, warehouse, "fiscal_year", "fiscal_month", how="inner")
         .groupBy("line_id", "fiscal_year", "fiscal_month", "sku")

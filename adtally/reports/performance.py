@@ -15,7 +15,6 @@ from adtally.functions.measures import (
     ratio,
     totals,
 )
-from adtally.functions.text import clean_label
 from adtally.operators.frames import stack
 from adtally.operators.joins import lookup
 from adtally.runtime.scratch import materialize
@@ -86,7 +85,7 @@ def audience_mix(spark: SparkSession, where: Where) -> DataFrame:
     A ``conversion_index`` above 1 marks a group that converts better than the campaign's average.
     """
     warehouse = Warehouse(spark, where)
-    rows = media_rows(warehouse).withColumn("gender", clean_label("gender"))
+    rows = media_rows(warehouse)
     groups = totals_by_setup(
         rows, warehouse, ["campaign_id"], ("age_band", "gender"), ("impressions", "conversions")
     )

@@ -11,6 +11,10 @@ _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
+    # A daily run has far more generated classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording a Python call site for every column operation slows down building plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -105,7 +105,6 @@ def write_documents(pieces: DataFrame, key: str, order_by: Sequence[str], folder
     )
 
 
-def read_documents(spark: SparkSession, folder: str, key: str, key_type: str) -> DataFrame:
-    """What :func:`write_documents` wrote: one row per key, with the whole document as ``html``."""
-    documents = spark.read.schema(f"html string, {key} {key_type}").text(folder, wholetext=True)
-    return documents.select(key, "html")
+def read_documents(spark: SparkSession, folder: str, key: str) -> DataFrame:
+    """What :func:`write_documents` wrote: each key, as text, with its whole document as ``html``."""
+    return spark.read.schema(f"html string, {key} string").text(folder, wholetext=True)

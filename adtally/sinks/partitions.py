@@ -4,15 +4,27 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, DataFrameWriter
 
+# Up to this much input, opening the files takes longer than filling them.
+_SMALL_INPUT_BYTES = 16 << 20
+_SMALL_WRITE_TASKS = 16
+
 
 def overwrite_partitions(rows: DataFrame, *columns: str) -> DataFrameWriter:
     """A writer that replaces the partitions in which ``rows`` fall and keeps all others.
 
     Rebalancing gathers a small partition into one file and spreads a large one over many tasks.
+    It would leave a very small write to one task that opens file after file, so that is spread
+    over a fixed number of tasks instead.
     """
-    return (
-        rows.hint("rebalance", *columns)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*columns)
-    )
+    if _input_bytes(rows) <= _SMALL_INPUT_BYTES:
+        spread = rows.repartition(_SMALL_WRITE_TASKS, *columns)
+    else:
+        spread = rows.hint("rebalance", *columns)
+    writer = spread.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    return writer.partitionBy(*columns)
+
+
+def _input_bytes(rows: DataFrame) -> int:
+    """The size of everything that the frame reads; Spark takes an unknown size to be huge."""
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(inputs.apply(index).stats().sizeInBytes() for index in range(inputs.size()))

@@ -12,7 +12,7 @@ from adtally.jobs.social import run_social_summary
 from adtally.operators.frames import literal_frame, stack_labelled
 from adtally.plans.load_config import configured_datasets
 from adtally.plans.window import ALL_DAYS, DERIVE, DateParameter, given_date
-from adtally.quality.reconciliation import daily_amounts
+from adtally.quality.reconciliation import check_daily_amounts
 from adtally.sources.tables import (
     DATED_TABLES,
     FACT_TABLES,
@@ -112,7 +112,7 @@ def load_then_verify(spark: SparkSession, where: Where) -> DataFrame:
     """Load the four fact tables, then compare what is stored with the sources day by day."""
     warehouse = sandbox(spark, where, FACT_TABLES.values())
     run_load(spark, packaged_config("daily_load"), warehouse.locations, list(FACT_TABLES))
-    return daily_amounts(spark, warehouse.locations)
+    return check_daily_amounts(spark, warehouse.locations)
 
 
 def configured_sql_dataset(

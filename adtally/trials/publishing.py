@@ -53,8 +53,8 @@ def advertiser_html_reports(
     period = Period(first_day, last_day)
     folder = write_statements(Warehouse(spark, where), period, new_folder(spark, "statements"))
     line_count = F.regexp_count("html", F.lit("<tr><td>")).cast("bigint")
-    return read_documents(spark, folder, "advertiser_id", "bigint").select(
-        "advertiser_id", line_count.alias("line_count"), "html"
+    return read_documents(spark, folder, "advertiser_id").select(
+        F.col("advertiser_id").cast("bigint"), line_count.alias("line_count"), "html"
     )
 
 

@@ -3,14 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Collection
-from functools import partial
 
 from pyspark.sql import SparkSession
 
 from adtally.config.reader import packaged_config
 from adtally.jobs.recovery import adopt
 from adtally.plans.load_config import Dataset, configured_datasets, select_datasets
-from adtally.runtime.concurrency import run_together
 from adtally.runtime.files import join_path
 from adtally.runtime.scratch import new_folder
 from adtally.sources.tables import BUILT_IN_TABLES, Table
@@ -34,7 +32,7 @@ def sandbox(
     }
     gold, staging = join_path(folder, "gold"), join_path(folder, "staging")
     private = Warehouse(spark, Locations(origin.locations.source, gold, staging, in_place))
-    run_together(spark, partial(adopt, origin, private), copied)
+    adopt(origin, private, copied)
     return private
 
 

@@ -7,14 +7,8 @@ WITH gold AS (
         UNION ALL SELECT 'sku', report_date, sales_amount FROM load_sku_facts
     )
     GROUP BY ALL
-),
-delivered AS (
-    SELECT unnest(['line', 'age', 'gender']) AS dataset, report_date, sum(spend) AS source_amount
-    FROM media_rows GROUP BY report_date
-    UNION ALL
-    SELECT 'sku', report_date, coalesce(sum(sales_amount), 0) FROM current_products GROUP BY 2
 )
 SELECT dataset, report_date, coalesce(gold_rows, 0) AS gold_rows, gold_amount, source_amount,
        CASE WHEN source_amount IS NULL THEN 'only_gold' WHEN gold_amount IS NULL THEN 'only_source'
             WHEN gold_amount = source_amount THEN 'ok' ELSE 'differs' END AS status
-FROM gold FULL JOIN delivered USING (dataset, report_date)
+FROM gold FULL JOIN daily_source_amounts USING (dataset, report_date)

@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
-from datetime import date, datetime
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from adtally.crosscheck import with_views
+from adtally.functions.measures import MEDIA_MEASURES
 from adtally.sources.tables import DATED_TABLES, SOURCE_TABLES, Table
 
 INPUT_TABLES = (*SOURCE_TABLES, *DATED_TABLES.values())
@@ -55,6 +58,42 @@ def write_tables(folder: Path, **rows: Iterable[Mapping[str, object]]) -> str:
     return str(folder)
 
 
+def delivery(record_id: int, day: str, **values: object) -> dict:
+    """A row of a delivery log: unless stated, a first revision for line 1 that came next morning."""
+    arrival = datetime.fromisoformat(day) + timedelta(hours=30)
+    usual = {"revision": 1, "line_id": 1, "loaded_at": arrival}
+    return {**usual, "record_id": record_id, "report_date": day, **values}
+
+
+def fact(line_id: int, day: str, **values: object) -> dict:
+    """A row of a curated media table whose measures are 0 unless stated."""
+    return {**dict.fromkeys(MEDIA_MEASURES, 0), "line_id": line_id, "report_date": day, **values}
+
+
+def files_below(folder: str | Path) -> dict[str, int]:
+    """The visible files below ``folder``, with the times at which they were written."""
+    found = (path for path in Path(folder).rglob("[!._]*") if path.is_file())
+    return {str(path.relative_to(folder)): path.stat().st_mtime_ns for path in found}
+
+
+@contextmanager
+def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name) for name in changes}
+    try:
+        for name, value in changes.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def duckdb_rows(folder: str, sql: str) -> list[tuple]:
+    """The rows of SQL that may read the library's cross-check views."""
+    return rows_of(duckdb_result(folder, with_views(sql)))
+
+
 def duckdb_result(folder: str, sql: str) -> pa.Table:
     """The result of DuckDB SQL over the input tables in ``folder``."""
     with duckdb.connect() as connection:
