@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 import tomllib
 from collections.abc import Collection, Mapping
 from importlib.resources import files
@@ -53,6 +54,13 @@ def check_keys(
         raise ConfigError(f"{what} has unknown keys: {', '.join(unknown)}")
 
 
+def check_name(name: str, what: str) -> str:
+    """``name``, if it is safe as a part of a path."""
+    if not re.fullmatch(r"[\w-]+", name):
+        raise ConfigError(f"the name of {what} may hold only letters, digits, '_' and '-'")
+    return name
+
+
 def choose(choices: Mapping[str, Choice], name: str, what: str) -> Choice:
     """The choice that a configuration names."""
     if name not in choices:
@@ -64,6 +72,7 @@ def declared_tables(settings: Settings) -> dict[str, Table]:
     """The built-in tables and those that the configuration declares under ``tables``."""
     tables = dict(BUILT_IN_TABLES)
     for name, entry in settings.get("tables", {}).items():
+        check_name(name, f"table '{name}'")
         check_keys(entry, f"table '{name}'", ("layer", "columns"), ("keys",))
         if name in tables:
             raise ConfigError(f"table '{name}' is built in and cannot be declared again")

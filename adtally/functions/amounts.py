@@ -52,7 +52,15 @@ def parse_price(text: Column) -> Column:
 
 def parse_double(text: Column) -> Column:
     """The nearest double; null if that is not finite."""
-    value = text.try_cast("double")
+    return _if_finite(text, text.try_cast("double"))
+
+
+def parse_float(text: Column) -> Column:
+    """The nearest single-precision number; null if that is not finite."""
+    return _if_finite(text, text.try_cast("float"))
+
+
+def _if_finite(text: Column, value: Column) -> Column:
     return F.when(text.rlike(_AMOUNT_TEXT) & (F.abs(value) < float("inf")), value)
 
 

@@ -38,12 +38,15 @@ def unescape_html(text: Column) -> Column:
     return text
 
 
+def decimal_text(value: Column, data_type: DecimalType) -> Column:
+    """The decimal with all its places and no exponent, where Spark would write ``0E-9``."""
+    return F.replace(F.format_number(value, data_type.scale), F.lit(","))
+
+
 def cell_text(value: Column, data_type: DataType) -> Column:
-    """How a value reads in a report: decimals with all places and no exponent, null as ``None``."""
-    if isinstance(data_type, DecimalType):
-        text = F.replace(F.format_number(value, data_type.scale), F.lit(","))
-    else:
-        text = value.cast("string")
+    """How a value reads in a report: decimals in full, null as ``None``."""
+    is_decimal = isinstance(data_type, DecimalType)
+    text = decimal_text(value, data_type) if is_decimal else value.cast("string")
     return F.coalesce(text, F.lit("None"))
 
 

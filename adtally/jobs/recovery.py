@@ -16,7 +16,7 @@ from adtally.operators.revisions import latest_rows
 from adtally.plans.load_config import Dataset
 from adtally.plans.window import ONE_DAY, LoadWindow, distinct_days, report_dates
 from adtally.runtime.concurrency import run_together
-from adtally.runtime.files import exists, list_data
+from adtally.runtime.files import exists, has_data
 from adtally.sinks.curated import CuratedTable
 from adtally.sources.tables import Table
 from adtally.sources.warehouse import Warehouse
@@ -90,7 +90,7 @@ def adopt(origin: Warehouse, destination: Warehouse, tables: Iterable[Table]) ->
     spark = origin.spark
     present = [table for table in tables if exists(spark, origin.locations.path(table))]
     targets = [CuratedTable.of(destination, table) for table in present]
-    if occupied := [target.path for target in targets if list_data(spark, target.path)]:
+    if occupied := [target.path for target in targets if has_data(spark, target.path)]:
         raise ConfigError(f"there is data already at {', '.join(occupied)}")
     run_together(spark, lambda target: target.replace_partitions(origin.read(target.table)), targets)
     for target in targets:

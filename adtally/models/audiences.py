@@ -60,15 +60,18 @@ def line_audience_clusters(spark: SparkSession, where: Where, clusters: int = 4)
         "age-profiles",
     ).withColumn("features", array_to_vector(F.col("profile")))
 
-    if lines.isEmpty():
-        assigned = lines.withColumn("cluster", F.lit(0))
-    else:
-        assigned = _best_kmeans(lines, clusters).transform(lines)
+    # There cannot be more clusters than different profiles.
+    clusters = lines.select("profile").distinct().limit(clusters).count()
+    if clusters < 2:
+        alike = {"cluster": F.lit(0), "distance": F.lit(0.0)}
+        return lines.select("line_id", "impressions").withColumns(alike)
+
+    assigned = _best_kmeans(lines, clusters).transform(lines)
     mean = F.array(*(F.avg(F.col("profile")[band]) for band in range(len(AGE_BANDS))))
-    means = assigned.groupBy("cluster").agg(mean.alias("mean"))
+    one_per_cluster = assigned.groupBy("cluster").agg(mean.alias("mean"))
     squares = F.zip_with("profile", "mean", lambda share, usual: (share - usual) ** 2)
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square))
-    return lookup(assigned, means, ["cluster"]).select(
+    return assigned.join(F.broadcast(one_per_cluster), "cluster").select(
         "line_id", "impressions", "cluster", distance.alias("distance")
     )
 

@@ -20,16 +20,16 @@ Declared columns that a frame lacks are skipped, undeclared ones are kept, and s
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 
-from pyspark.errors import ParseException
+from pyspark.errors import AnalysisException, ParseException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, FloatType, LongType, NumericType, StringType
 
 from adtally.errors import CoercionError, ConfigError
-from adtally.functions.amounts import parse_amount, parse_double, parse_price
+from adtally.functions.amounts import parse_amount, parse_double, parse_float, parse_price
 from adtally.functions.dates import parse_date, parse_timestamp
 from adtally.functions.measures import MONEY
 from adtally.functions.text import quoted
@@ -54,7 +54,7 @@ _RULES = {
     "bignumeric": _Rule("decimal(38,18)", parse_price, parses_numbers=True),
     "float64": _Rule("double", parse_double),
     "float": _Rule("double", parse_double),
-    "float32": _Rule("float", parse_double),
+    "float32": _Rule("float", parse_float),
     "int64": _Rule("bigint"),
     "int": _Rule("bigint"),
     "int32": _Rule("int"),
@@ -83,7 +83,7 @@ class Conversion:
 
 
 def conversions(frame: DataFrame, schema: Schema) -> list[Conversion]:
-    """What ``schema`` asks of the frame, in declared order; columns already right are left out."""
+    """What ``schema`` asks of the frame, in declared order, without the columns already right."""
     found = {field.name: field.dataType for field in frame.schema}
     planned = []
     for name, tag in schema.items():
@@ -92,14 +92,18 @@ def conversions(frame: DataFrame, schema: Schema) -> list[Conversion]:
         rule = _RULES.get(tag.lower(), _Rule(tag))
         raw = F.col(quoted(name))
         value = _convert(raw, found[name], rule)
-        if value is not None:
-            planned.append(Conversion(name, tag, rule.strict, raw, value))
+        if value is None:
+            continue
+        if not isinstance(found[name], StringType) and not _can_compute(frame, value):
+            kind = found[name].simpleString()
+            raise ConfigError(f"column '{name}' is of type {kind}, which cannot become '{tag}'")
+        planned.append(Conversion(name, tag, rule.strict, raw, value))
     return planned
 
 
 def coerce(frame: DataFrame, schema: Schema) -> DataFrame:
     """Convert the declared columns. Every bad value becomes null, whatever its tag."""
-    return frame.withColumns({each.column: each.value for each in conversions(frame, schema)})
+    return _applied(frame, conversions(frame, schema))
 
 
 def enforce(frame: DataFrame, schema: Schema) -> DataFrame:
@@ -108,13 +112,13 @@ def enforce(frame: DataFrame, schema: Schema) -> DataFrame:
     The verdict comes before the caller can write anything. It costs one pass over the strict
     columns, and none if they have their types already.
     """
-    strict = [each for each in conversions(frame, schema) if each.strict]
-    if strict:
+    planned = conversions(frame, schema)
+    if strict := [each for each in planned if each.strict]:
         failures = frame.agg(*(F.count_if(each.failed) for each in strict)).first()
         for each, rows in zip(strict, failures):
             if rows:
                 raise CoercionError(each.column, each.tag, rows)
-    return coerce(frame, schema)
+    return _applied(frame, planned)
 
 
 def first_strict_failure(frame: DataFrame, schema: Schema) -> Column:
@@ -150,6 +154,18 @@ def lenient_outcomes(frame: DataFrame, schema: Schema) -> DataFrame | None:
     )
 
 
+def _applied(frame: DataFrame, planned: Iterable[Conversion]) -> DataFrame:
+    return frame.withColumns({each.column: each.value for each in planned})
+
+
+def _can_compute(frame: DataFrame, value: Column) -> bool:
+    try:
+        frame.select(value)
+    except AnalysisException:
+        return False
+    return True
+
+
 def _convert(raw: Column, found: DataType, rule: _Rule) -> Column | None:
     """The converted value, null where that is impossible; None if there is nothing to do."""
     try:

@@ -9,7 +9,15 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from adtally.config.reader import Config, Settings, check_keys, choose, declared_tables, read_config
+from adtally.config.reader import (
+    Config,
+    Settings,
+    check_keys,
+    check_name,
+    choose,
+    declared_tables,
+    read_config,
+)
 from adtally.datasets.campaigns import campaign_discrepancies, campaign_history
 from adtally.datasets.facts import Inputs, age_facts, gender_facts, line_facts, line_meta, sku_facts
 from adtally.errors import ConfigError
@@ -92,7 +100,7 @@ def _dataset(entry: Settings, tables: Mapping[str, Table]) -> Dataset:
     dated = {name: table for name, table in tables.items() if "report_date" in table.columns}
     logs = {table.name: table for table in DELIVERY_LOGS}
     return Dataset(
-        name=entry["name"].strip(),
+        name=check_name(entry["name"].strip(), what),
         build=build,
         target=choose(targets, entry["target"], "keyed gold table") if "target" in entry else None,
         sources=tuple(choose(dated, name, "dated table") for name in entry.get("sources", ())),

@@ -5,6 +5,7 @@ They go through Hadoop's file system API, so a path may be anything that Spark i
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from contextlib import AbstractContextManager, closing
 
 from py4j.java_gateway import JavaClass, JavaObject
@@ -38,11 +39,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
 
 def list_data(spark: SparkSession, path: str) -> list[str]:
     """The sorted names directly below ``path``, without those that Spark's readers ignore."""
-    file_system, target = locate(spark, path)
-    if not file_system.exists(target):
-        return []
-    names = (entry.getPath().getName() for entry in file_system.listStatus(target))
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+    return sorted(_data_names(spark, path))
+
+
+def has_data(spark: SparkSession, path: str) -> bool:
+    """Whether Spark's readers would find anything at ``path``."""
+    return any(_data_names(spark, path))
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -84,5 +86,12 @@ class OutputFile(AbstractContextManager):
                 copy(stream, self._stream, _COPY_BUFFER_BYTES, False)
 
 
+def _data_names(spark: SparkSession, path: str) -> Iterator[str]:
+    file_system, target = locate(spark, path)
+    entries = file_system.listStatus(target) if file_system.exists(target) else ()
+    names = (entry.getPath().getName() for entry in entries)
+    return (name for name in names if not name.startswith(("_", ".")))
+
+
 def _hadoop_class(spark: SparkSession, name: str) -> JavaClass:
     return getattr(spark.sparkContext._jvm, f"org.apache.hadoop.{name}")

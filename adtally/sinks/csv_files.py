@@ -1,7 +1,7 @@
 """CSV files from which every value can be read back unchanged.
 
-The files are UTF-8 with a header and follow RFC 4180 quoting. Null is an empty field and empty
-text is ``""``.
+The files are UTF-8 with a header and follow RFC 4180 quoting. Null is an empty field, empty text is
+``""``, and decimals have all their places and no exponent.
 """
 
 from __future__ import annotations
@@ -9,7 +9,9 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DecimalType
 
+from adtally.functions.text import decimal_text, quoted
 from adtally.sinks.partitions import overwrite_partitions
 from adtally.sources.tables import Table
 
@@ -25,7 +27,12 @@ _DIALECT = {
 
 def write_daily_csv(rows: DataFrame, folder: str) -> None:
     """Write one subfolder per ``report_date``, replacing the earlier files of those days."""
-    overwrite_partitions(rows, "report_date").options(**_DIALECT).csv(folder)
+    in_full = {
+        field.name: decimal_text(rows[quoted(field.name)], field.dataType)
+        for field in rows.schema
+        if isinstance(field.dataType, DecimalType)
+    }
+    overwrite_partitions(rows.withColumns(in_full), "report_date").options(**_DIALECT).csv(folder)
 
 
 def read_daily_csv(spark: SparkSession, folder: str, table: Table) -> DataFrame:

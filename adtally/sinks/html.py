@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.functions.text import cell_text, escape_html, quoted, unescape_html
-from adtally.runtime.files import OutputFile
+from adtally.operators.frames import literal_frame
+from adtally.runtime.files import OutputFile, has_data
 
 # The layout of a document.
 DOCUMENT_START = " "
@@ -106,5 +107,8 @@ def write_documents(pieces: DataFrame, key: str, order_by: Sequence[str], folder
 
 
 def read_documents(spark: SparkSession, folder: str, key: str) -> DataFrame:
-    """What :func:`write_documents` wrote: each key, as text, with its whole document as ``html``."""
-    return spark.read.schema(f"html string, {key} string").text(folder, wholetext=True)
+    """What :func:`write_documents` wrote: each key, as text, with its document as ``html``."""
+    columns = f"html string, {key} string"
+    if not has_data(spark, folder):
+        return literal_frame(spark, [], columns)
+    return spark.read.schema(columns).text(folder, wholetext=True)

@@ -92,7 +92,10 @@ def test_shuffled_batches_and_a_crash_do_not_change_the_result(feeds, odd_tables
 
 
 def test_a_revision_takes_its_record_to_another_line_and_touches_no_other_day(feeds):
-    feeds.deliver(ENGAGEMENT, delivery(1, "2024-01-01", spend=5), delivery(2, "2024-01-02", spend=9))
+    feeds.deliver(BOOKINGS)
+    feeds.deliver(
+        ENGAGEMENT, delivery(1, "2024-01-01", spend=5), delivery(2, "2024-01-02", spend=9)
+    )
     feeds.drain(facts.start_line_facts)
     before = files_below(feeds.warehouse.locations.gold)
     feeds.deliver(ENGAGEMENT, delivery(1, "2024-01-01", revision=3, line_id=3, spend=7))
