@@ -6,10 +6,11 @@ import inspect
 import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date, datetime
 
 from adtally.catalog import Query, all_queries
-from adtally.config.reader import choose, packaged_config
+from adtally.config.reader import choose, configured_connections, packaged_config
 from adtally.errors import AdtallyError, ConfigError
 from adtally.jobs import recovery
 from adtally.jobs.export import export_line_facts, write_statements
@@ -64,7 +65,8 @@ def _load(args: Namespace) -> None:
     """Load each dataset's new days into its curated table."""
     warehouse = _warehouse(args)
     config = args.config or packaged_config("daily_load")
-    run_load(warehouse.spark, config, warehouse.locations, args.datasets, args.start_date, args.end_date)
+    dates = args.start_date, args.end_date
+    run_load(warehouse.spark, config, warehouse.locations, args.datasets, *dates)
 
 
 def _verify(args: Namespace) -> None:
@@ -85,7 +87,8 @@ def _social_summary(args: Namespace) -> None:
 def _adopt(args: Namespace) -> None:
     """Copy existing curated tables into a new gold folder, in the layout that loads maintain."""
     warehouse = _warehouse(args)
-    recovery.adopt(Warehouse(warehouse.spark, args.origin), warehouse, LOADED_TABLES.values())
+    origin = Warehouse(warehouse.spark, replace(warehouse.locations, gold=args.origin))
+    recovery.adopt(origin, Warehouse(warehouse.spark, args.gold), LOADED_TABLES.values())
 
 
 def _catch_up(args: Namespace) -> None:
@@ -145,6 +148,7 @@ def _queries(_: Namespace) -> None:
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="adtally", description="Daily advertising figures on Spark.")
     parser.add_argument("--verbose", action="store_true", help="also log types and first rows")
+    parser.add_argument("--connections", help="a file on how to read tables that lie elsewhere")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(run: Callable[[Namespace], None], *folders: str) -> ArgumentParser:
@@ -212,7 +216,9 @@ def _date(text: str) -> date | None:
 
 
 def _warehouse(args: Namespace) -> Warehouse:
-    locations = Locations(args.source or args.gold, args.gold, args.staging)
+    connections = configured_connections(args.connections or {})
+    source = args.source or args.gold
+    locations = Locations(source, args.gold, args.staging, connections=connections)
     return Warehouse(open_session("adtally"), locations)
 
 

@@ -12,6 +12,7 @@ from pathlib import Path
 from typing import Any, TypeVar
 
 from adtally.errors import ConfigError
+from adtally.sources.connections import Connection
 from adtally.sources.tables import BUILT_IN_TABLES, Table
 
 Settings = Mapping[str, Any]
@@ -48,6 +49,8 @@ def check_keys(
     entry: Settings, what: str, required: Collection[str] = (), optional: Collection[str] = ()
 ) -> None:
     """Refuse an entry with missing or unknown keys, so that a typo is not silently ignored."""
+    if not isinstance(entry, Mapping):
+        raise ConfigError(f"{what} is not a mapping")
     if missing := [key for key in required if key not in entry]:
         raise ConfigError(f"{what} lacks {', '.join(missing)}")
     if unknown := [key for key in entry if key not in required and key not in optional]:
@@ -72,18 +75,43 @@ def declared_tables(settings: Settings) -> dict[str, Table]:
     """The built-in tables and those that the configuration declares under ``tables``."""
     tables = dict(BUILT_IN_TABLES)
     for name, entry in settings.get("tables", {}).items():
-        check_name(name, f"table '{name}'")
-        check_keys(entry, f"table '{name}'", ("layer", "columns"), ("keys",))
         if name in tables:
             raise ConfigError(f"table '{name}' is built in and cannot be declared again")
-        keys = tuple(entry.get("keys", ()))
-        for key in keys:
-            choose(entry["columns"], key, f"key column of table '{name}'")
-        curated = choose({"source": False, "gold": True}, entry["layer"], "layer")
-        tables[name] = Table(name, entry["columns"], keys, curated)
+        tables[name] = _table(name, entry)
     return tables
 
 
+def configured_connections(config: Config) -> dict[str, Connection]:
+    """How to reach source tables, from a configuration with one entry per table name."""
+    connections = {}
+    for name, entry in read_config(config).items():
+        what = f"the connection of '{name}'"
+        check_keys(entry, what, optional=("table", "format", "path", "options"))
+        if ("table" in entry) == ("format" in entry or "path" in entry):
+            raise ConfigError(f"{what} needs either a catalog table or a format and path")
+        connections[name] = Connection(**entry)
+    return connections
+
+
+def _table(name: str, entry: Settings) -> Table:
+    what = f"table '{name}'"
+    check_keys(entry, what, ("layer", "columns"), ("keys", "dated_by"))
+    table = Table(
+        check_name(name, what),
+        entry["columns"],
+        keys=tuple(entry.get("keys", ())),
+        curated=choose({"source": False, "gold": True}, entry["layer"], "layer"),
+        dated_by=entry.get("dated_by", Table.dated_by),
+    )
+    for key in table.keys:
+        choose(table.columns, key, f"key column of {what}")
+    if "dated_by" in entry:
+        choose(table.columns, table.dated_by, f"date column of {what}")
+    if table.curated and table.is_dated and table.columns[table.dated_by].lower() != "date":
+        raise ConfigError(f"column '{table.dated_by}' of {what} must be of type date")
+    return table
+
+
 def _yaml(text: str) -> Any:
     try:
         import yaml

@@ -5,15 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adtally.operators.joins import lookup
 from adtally.sources.tables import FISCAL_CALENDAR
 from adtally.sources.warehouse import Warehouse
 
 
-def with_fiscal(rows: DataFrame, warehouse: Warehouse, *columns: str, how: str = "left") -> DataFrame:
+def with_fiscal(
+    rows: DataFrame, warehouse: Warehouse, *columns: str, how: str = "left"
+) -> DataFrame:
     """Add fiscal columns of ``report_date``: null outside the calendar, or no row if ``inner``.
 
-    The calendar has one row a day, so Spark finds it small enough to broadcast.
+    The calendar is broadcast: with one row a day, it does not grow with the business.
     """
     day = F.col("calendar_date").alias("report_date")
-    return lookup(rows, warehouse.read(FISCAL_CALENDAR).select(day, *columns), ["report_date"], how)
+    calendar = warehouse.read(FISCAL_CALENDAR).select(day, *columns)
+    return rows.join(F.broadcast(calendar), "report_date", how)

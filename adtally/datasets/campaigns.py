@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from adtally.datasets.lines import lacks, line_descriptions
 from adtally.functions.measures import totals
-from adtally.sources.tables import GOLD_HISTORY, GOLD_LINE, GOLD_META
+from adtally.operators.frames import stack
+from adtally.sources.tables import GOLD_DISCREPANCY, GOLD_HISTORY, GOLD_LINE, GOLD_META
 from adtally.sources.warehouse import Warehouse
 
 # Successive days of a campaign that lie further apart than this are a discrepancy.
@@ -50,14 +51,21 @@ def campaign_history(warehouse: Warehouse) -> DataFrame:
 
 
 def campaign_discrepancies(warehouse: Warehouse) -> DataFrame:
-    """How often each kind of flaw occurs in a campaign's curated data; only flaws that occur.
+    """How often each kind of flaw occurs in a campaign's curated data.
 
     ``no_meta`` counts its lines without a description and ``missing_attribute`` those with an
-    incomplete one, ``name_conflict`` its names beyond the first, and ``date_gap`` its long silences.
+    incomplete one, ``name_conflict`` its names beyond the first and ``date_gap`` its long silences.
+    A flaw that does not occur has no row, unless an earlier load published it. An upsert removes
+    nothing, so that one is set to 0.
     """
     facts = _campaign_facts(warehouse)
-    findings = _description_flaws(facts, line_descriptions(warehouse)).unionByName(_gaps(facts))
-    return findings.where(F.col("findings") > 0)
+    counts = _description_flaws(facts, line_descriptions(warehouse)).unionByName(_gaps(facts))
+    published = warehouse.read(GOLD_DISCREPANCY).where(F.col("findings") > 0)
+    return (
+        stack([counts.where(F.col("findings") > 0), published.drop("findings")])
+        .groupBy(*GOLD_DISCREPANCY.keys)
+        .agg(*totals("findings"))
+    )
 
 
 def _campaign_facts(warehouse: Warehouse) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from adtally.config.reader import Config
 from adtally.datasets.facts import MEDIA_BUILDERS, Inputs
-from adtally.operators.coercion import enforce, lenient_outcomes
+from adtally.operators.coercion import conversions, enforce, lenient_outcomes
 from adtally.operators.frames import stack_labelled
 from adtally.plans.load_config import Dataset, configured_datasets, select_datasets
 from adtally.plans.window import (
@@ -28,7 +28,7 @@ from adtally.runtime.scratch import temporary_table
 from adtally.sinks.curated import CuratedTable
 from adtally.sinks.staging import stage
 from adtally.sources.tables import Table
-from adtally.sources.warehouse import Locations, Warehouse
+from adtally.sources.warehouse import Locations, Snapshot, Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -71,10 +71,10 @@ def run_load(
 
 
 class Loader:
-    """The steps of one run. It asks each source once how far it has delivered."""
+    """The steps of one run, over the source files that are there when it first looks."""
 
     def __init__(self, warehouse: Warehouse) -> None:
-        self.warehouse = warehouse
+        self.warehouse = Snapshot(warehouse)
         self._source_dates: dict[Table, date | None] = {}
 
     def run(
@@ -93,42 +93,55 @@ class Loader:
             start = CuratedTable.of(self.warehouse, dataset.target).loaded_through()
         if end is None:
             # A curated table that serves as a source may have been loaded earlier in this run.
-            to_ask = [each for each in dataset.sources if each.curated or each not in self._source_dates]
-            self._source_dates.update(latest_dates(self.warehouse, to_ask))
-            end = common_end(self._source_dates[source] for source in dataset.sources)
+            known = self._source_dates
+            to_ask = [each for each in dataset.sources if each.curated or each not in known]
+            known.update(latest_dates(self.warehouse, to_ask, likely_from=start))
+            end = common_end(known[source] for source in dataset.sources)
         return LoadWindow(start, end)
 
-    def load(self, dataset: Dataset, window: LoadWindow, media: DataFrame | None = None) -> LoadResult:
-        """Stage the window's rows and upsert them; do nothing if the window holds no day."""
+    def load(
+        self, dataset: Dataset, window: LoadWindow, media: DataFrame | None = None
+    ) -> LoadResult:
+        """Stage the window's rows and publish them; do nothing if the window holds no day."""
         if not window.has_days:
             logger.info("%s: no day between %s and %s", dataset.name, window.start, window.end)
             return LoadResult(dataset, window, 0)
-        batch = self.stage(dataset, window, media)
-        if dataset.target:
-            rows = CuratedTable.of(self.warehouse, dataset.target).upsert(batch)
-        else:
-            rows = batch.count()
+        rows = self.publish(dataset, self.stage(dataset, window, media))
         logger.info("%s: %d rows between %s and %s", dataset.name, rows, window.start, window.end)
         return LoadResult(dataset, window, rows)
 
-    def stage(self, dataset: Dataset, window: LoadWindow, media: DataFrame | None = None) -> DataFrame:
-        """Build the window's rows, enforce their types and store them; return the stored batch."""
+    def stage(
+        self, dataset: Dataset, window: LoadWindow, media: DataFrame | None = None
+    ) -> DataFrame:
+        """Build the window's rows, enforce their types and store them; return the stored batch.
+
+        Rows that need converting are set aside first. They are judged, staged and searched for
+        rejected values, and are not to be built anew for each of these.
+        """
         built = dataset.build(Inputs(self.warehouse, window, media))
         path = self.warehouse.locations.staging_path(dataset.name)
-        batch = stage(enforce(built, dataset.schema), path, dataset.write_mode)
-        self._report_rejects(dataset, window, built)
+        needs_converting = bool(conversions(built, dataset.schema))
+        with temporary_table(built, "untyped") if needs_converting else nullcontext(built) as rows:
+            batch = stage(enforce(rows, dataset.schema), path, dataset.write_mode)
+            self._report_rejects(dataset, window, rows)
         if logger.isEnabledFor(logging.DEBUG):
             logger.debug("%s: built as %s, staged as %s", dataset.name, built.dtypes, batch.dtypes)
             logger.debug("%s: first rows %s", dataset.name, batch.take(_PREVIEW_ROWS))
         return batch
 
+    def publish(self, dataset: Dataset, batch: DataFrame) -> int:
+        """Bring a staged batch into the dataset's curated table, if it has one; count its rows."""
+        if not dataset.target:
+            return batch.count()
+        target = CuratedTable.of(self.warehouse, dataset.target)
+        return target.replace_days(batch) if dataset.whole_days else target.upsert(batch)
+
     def _shared_media(
         self, datasets: Sequence[Dataset], start: date | None, end: date | None
     ) -> AbstractContextManager[DataFrame | None]:
-        """Store the current engagement and conversion rows, if several datasets are built from them.
+        """Store the current engagement and conversion rows, if several datasets need them.
 
-        That saves all but one of the run's largest shuffles. It also makes the breakdowns add up to
-        the line facts even if files arrive during the run.
+        That saves all but one of the run's largest shuffles.
         """
         readers = [dataset for dataset in datasets if dataset.build in MEDIA_BUILDERS]
         end_may_move = any(source.curated for dataset in readers for source in dataset.sources)
@@ -141,7 +154,7 @@ class Loader:
         return temporary_table(Inputs(self.warehouse, LoadWindow.spanning(due)).media(), "media")
 
     def _report_rejects(self, dataset: Dataset, window: LoadWindow, built: DataFrame) -> None:
-        """Stage the values that lenient tags turned to null as ``<dataset>_rejects``; log counts."""
+        """Stage and count the values that lenient tags turned to null, as ``<dataset>_rejects``."""
         outcomes = {dataset.name: lenient_outcomes(built, dataset.schema)}
         for source in dataset.audit:
             delivered = window.restrict(self.warehouse.read(source))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterable, Iterator
+from dataclasses import replace
 from datetime import date, datetime
 
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from adtally.operators.revisions import latest_rows
 from adtally.plans.load_config import Dataset
 from adtally.plans.window import ONE_DAY, LoadWindow, distinct_days, report_dates
 from adtally.runtime.concurrency import run_together
-from adtally.runtime.files import exists, has_data
+from adtally.runtime.files import has_data
 from adtally.sinks.curated import CuratedTable
 from adtally.sources.tables import Table
 from adtally.sources.warehouse import Warehouse
@@ -34,7 +35,7 @@ def catch_up(warehouse: Warehouse, dataset: Dataset, slice_days: int) -> Iterato
         raise ConfigError("a slice must hold at least one day")
     _require_daily_facts(dataset)
     loader = Loader(warehouse)
-    backlog = loader.window(dataset).restrict(report_dates(warehouse, dataset.sources))
+    backlog = loader.window(dataset).restrict(report_dates(loader.warehouse, dataset.sources))
     pending = distinct_days(backlog)
     while pending:
         in_slice = [day for day in pending if (day - pending[0]).days < slice_days]
@@ -42,23 +43,24 @@ def catch_up(warehouse: Warehouse, dataset: Dataset, slice_days: int) -> Iterato
         pending = pending[len(in_slice) :]
 
 
-def reload_days_changed_since(warehouse: Warehouse, dataset: Dataset, since: datetime) -> list[date]:
+def reload_days_changed_since(
+    warehouse: Warehouse, dataset: Dataset, since: datetime
+) -> list[date]:
     """Rebuild the loaded days for which a source row has arrived since then; return those days.
 
     Unlike an upsert, this replaces each day whole, so rows that the sources no longer report
     vanish. The files of all other days are left alone.
     """
     _require_daily_facts(dataset)
-    target = CuratedTable.of(warehouse, dataset.target)
-    loaded_through = target.loaded_through()
+    loaded_through = CuratedTable.of(warehouse, dataset.target).loaded_through()
     if loaded_through is None:
         return []
-    deliveries = stack(warehouse.read(source) for source in dataset.sources)
+    loader = Loader(warehouse)
+    deliveries = stack(loader.warehouse.read(source) for source in dataset.sources)
     is_news = F.col("loaded_at") >= timestamp_literal(since)
     is_loaded = F.col("report_date") <= F.lit(loaded_through)
     changed = LoadWindow.of_days_in(deliveries.where(is_news & is_loaded))
-    if changed.has_days:
-        target.replace_partitions(Loader(warehouse).stage(dataset, changed))
+    loader.load(replace(dataset, whole_days=True), changed)
     logger.info("%s: replaced %d day(s) changed since %s", dataset.name, len(changed.only), since)
     return list(changed.only)
 
@@ -68,35 +70,35 @@ def remove_copies(target: CuratedTable) -> int:
 
     Only the partitions that hold a repeated key are rewritten.
     """
-    keys = target.table.keys
-    repeats = target.read().groupBy(*keys).agg((F.count("*") - 1).alias("_surplus"))
+    table = target.table
+    repeats = target.read().groupBy(*table.keys).agg((F.count("*") - 1).alias("_surplus"))
     surplus = repeats.where(F.col("_surplus") > 0).groupBy(target.partition).sum("_surplus")
     surplus_per_partition = dict(surplus.collect())
     if surplus_per_partition:
         rows = target.read_partitions(surplus_per_partition)
-        is_versioned = "report_date" in rows.columns and "report_date" not in keys
-        kept = latest_rows(rows, keys, "report_date") if is_versioned else rows.distinct()
+        is_versioned = table.is_dated and not table.is_daily
+        kept = latest_rows(rows, table.keys, table.dated_by) if is_versioned else rows.distinct()
         target.replace_partitions(kept)
     removed = sum(surplus_per_partition.values())
-    logger.info("%s: removed %d row(s)", target.table.name, removed)
+    logger.info("%s: removed %d row(s)", table.name, removed)
     return removed
 
 
 def adopt(origin: Warehouse, destination: Warehouse, tables: Iterable[Table]) -> None:
-    """Copy curated tables of any Parquet layout, row for row, into the layout that loads maintain.
+    """Copy curated tables of any layout, row for row, into the layout that loads maintain.
 
-    Tables that ``origin`` lacks are skipped. Nothing is copied if one is already at ``destination``.
+    Tables that ``origin`` lacks are skipped. Nothing is copied if ``destination`` has one already.
     """
     spark = origin.spark
-    present = [table for table in tables if exists(spark, origin.locations.path(table))]
+    present = [table for table in tables if origin.has(table)]
     targets = [CuratedTable.of(destination, table) for table in present]
     if occupied := [target.path for target in targets if has_data(spark, target.path)]:
         raise ConfigError(f"there is data already at {', '.join(occupied)}")
-    run_together(spark, lambda target: target.replace_partitions(origin.read(target.table)), targets)
+    run_together(spark, lambda each: each.replace_partitions(origin.read(each.table)), targets)
     for target in targets:
         logger.info("%s: copied to %s", target.table.name, target.path)
 
 
 def _require_daily_facts(dataset: Dataset) -> None:
-    if not (dataset.sources and dataset.target and "report_date" in dataset.target.keys):
+    if not (dataset.sources and dataset.target and dataset.target.is_daily):
         raise ConfigError(f"dataset '{dataset.name}' needs sources and a target keyed by day")

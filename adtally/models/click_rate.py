@@ -11,15 +11,17 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adtally.datasets.lines import with_setup
+from adtally.datasets.lines import line_setups
 from adtally.functions.measures import totals
 from adtally.functions.text import clean_label
 from adtally.operators.frames import literal_frame, stack
 from adtally.operators.joins import lookup
+from adtally.operators.revisions import RECORD_KEY
 from adtally.runtime.scratch import materialize
 from adtally.sources.tables import ENGAGEMENT
 from adtally.sources.warehouse import Warehouse, Where
 
+_COUNTS = ("impressions", "clicks")
 _AUDIENCE = ("age_band", "gender", "device")
 _FEATURES = (*_AUDIENCE, "objective")
 _HASHED_FEATURES = 1 << 14
@@ -46,27 +48,27 @@ def click_rate_model(
         .withColumns({name: clean_label(name) for name in _AUDIENCE})
     )
     is_training = F.col("report_date") <= F.lit(train_through)
-    per_line = rows.where(is_training).groupBy("line_id", *_AUDIENCE).agg(*totals("impressions", "clicks"))
-    training = materialize(_with_objective(per_line, warehouse), "click-training")
+    objectives = line_setups(warehouse, "objective")
+    per_line = rows.where(is_training).groupBy("line_id", *_AUDIENCE).agg(*totals(*_COUNTS))
+    training = materialize(_with_line(per_line, objectives), "click-training")
 
     model = _fit(training)
     expected_clicks = F.sum(F.col("impressions") * F.col("general_rate"))
     lift = (F.sum("clicks") + _PRIOR_CLICKS) / (expected_clicks + _PRIOR_CLICKS)
     lifts = _with_general_rate(training, model).groupBy("line_id").agg(lift.alias("lift"))
 
-    held_out = _with_general_rate(_with_objective(rows.where(~is_training), warehouse), model)
+    # The records meet their lines in a single join, in which Spark can split a busy line.
+    held_out = _with_line(rows.where(~is_training), objectives.join(lifts, "line_id", "full"))
     rate = F.col("general_rate") * F.coalesce("lift", F.lit(1.0))
-    return lookup(held_out, lifts, ["line_id"]).select(
-        "record_id",
-        "report_date",
-        "impressions",
-        "clicks",
+    return _with_general_rate(held_out, model).select(
+        *RECORD_KEY,
+        *_COUNTS,
         F.least(F.greatest(rate, F.lit(_MIN_RATE)), F.lit(1 - _MIN_RATE)).alias("predicted_rate"),
     )
 
 
-def _with_objective(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
-    return with_setup(rows, warehouse, "objective").withColumn("objective", clean_label("objective"))
+def _with_line(rows: DataFrame, lines: DataFrame) -> DataFrame:
+    return lookup(rows, lines, ["line_id"]).withColumn("objective", clean_label("objective"))
 
 
 def _fit(training: DataFrame) -> PipelineModel:
@@ -74,15 +76,17 @@ def _fit(training: DataFrame) -> PipelineModel:
 
     One made-up click and one miss keep the fit defined when training has no clicks or no rows.
     """
-    cells = training.groupBy(*_FEATURES).agg(*totals("impressions", "clicks"))
+    cells = training.groupBy(*_FEATURES).agg(*totals(*_COUNTS))
     prior = literal_frame(training.sparkSession, [(2, 1)], "impressions bigint, clicks bigint")
-    outcomes = F.array(F.col("impressions") - F.col("clicks"), "clicks")
-    examples = stack([cells, prior]).select(*_FEATURES, F.posexplode(outcomes).alias("label", "weight"))
-    stages = [
-        FeatureHasher(inputCols=list(_FEATURES), outputCol="features", numFeatures=_HASHED_FEATURES),
-        LogisticRegression(weightCol="weight", family="binomial", regParam=1e-6, maxIter=30, tol=1e-7),
-    ]
-    return Pipeline(stages=stages).fit(examples)
+    outcomes = F.posexplode(F.array(F.col("impressions") - F.col("clicks"), "clicks"))
+    examples = stack([cells, prior]).select(*_FEATURES, outcomes.alias("label", "weight"))
+    hasher = FeatureHasher(
+        inputCols=list(_FEATURES), outputCol="features", numFeatures=_HASHED_FEATURES
+    )
+    regression = LogisticRegression(
+        weightCol="weight", family="binomial", regParam=1e-6, maxIter=30, tol=1e-7
+    )
+    return Pipeline(stages=[hasher, regression]).fit(examples)
 
 
 def _with_general_rate(rows: DataFrame, model: PipelineModel) -> DataFrame:

@@ -7,6 +7,7 @@ running sums, so a fit is an ordinary aggregation.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,7 +19,6 @@ from adtally.datasets.lines import totals_by_setup
 from adtally.datasets.social import network_rows
 from adtally.functions.measures import money_total, ratio, totals
 from adtally.operators.frames import stack_labelled
-from adtally.operators.joins import lookup
 from adtally.plans.window import LoadWindow, common_end, latest_dates
 from adtally.runtime.scratch import materialize
 from adtally.sources.tables import SOCIAL_NETWORK
@@ -41,8 +41,7 @@ def spend_response_curve(spark: SparkSession, where: Where, min_days: int = 10)
     Only days with both above 0 count, and a campaign needs ``min_days`` of them and varying spend.
     ``r_squared`` is null if its revenue never varies.
     """
-    warehouse = Warehouse(spark, where)
-    days = totals_by_setup(media_rows(warehouse), warehouse, ["campaign_id"], ["report_date"], _MONEY)
+    days = _display_days(Warehouse(spark, where), ["campaign_id"])
     logs = F.ln("revenue"), F.ln("spend")
     return (
         days.where(F.col("campaign_id").isNotNull() & _has_spend_and_revenue())
@@ -69,8 +68,8 @@ def cross_channel_budget_allocation(
     have reached. ``marginal_roas`` is the revenue that one more unit of spend should bring.
     """
     warehouse = Warehouse(spark, where)
-    reached = [day for day in latest_dates(warehouse, [*MEDIA_SOURCES, SOCIAL_NETWORK]).values() if day]
-    end = common_end(reached)
+    reached = latest_dates(warehouse, [*MEDIA_SOURCES, SOCIAL_NETWORK])
+    end = common_end(day for day in reached.values() if day)
     recent = LoadWindow(end - timedelta(days=budget_days + 1), end)
     days = with_fiscal(_campaign_days(warehouse), warehouse, "fiscal_year", "fiscal_month")
     return best_split(channel_elasticities(days, recent), max_shift)
@@ -96,12 +95,13 @@ def channel_elasticities(campaign_days: DataFrame, recent: LoadWindow) -> DataFr
         "response-evidence",
     )
     channel_slope = F.coalesce(ratio(F.sum("covariation"), F.sum("variation")), F.lit(0.0))
-    channels = evidence.groupBy("channel").agg(channel_slope.alias("channel_slope"))
+    two_channels = evidence.groupBy("channel").agg(channel_slope.alias("channel_slope"))
     slope = (F.col("covariation") + _PRIOR_VARIATION * F.col("channel_slope")) / (
         F.col("variation") + _PRIOR_VARIATION
     )
     lowest, highest = map(F.lit, _ELASTICITY_BOUNDS)
-    return lookup(evidence.where(F.col("recent_spend") > 0), channels, ["channel"]).select(
+    spending = evidence.where(F.col("recent_spend") > 0)
+    return spending.join(F.broadcast(two_channels), "channel").select(
         "advertiser_id",
         "channel",
         F.col("days").alias("observed_days"),
@@ -126,6 +126,7 @@ def best_split(channels: DataFrame, max_shift: float) -> DataFrame:
 
     best = F.array_max(F.transform(F.sequence(F.lit(-_SHIFT_STEPS), F.lit(_SHIFT_STEPS)), outcome))
     channel = F.col("each")
+    marginal_roas = channel["elasticity"] * ratio(_earned(channel), channel["recent_spend"])
     shift = F.when(F.col("position") == 0, F.col("to_first")).otherwise(-F.col("to_first"))
     figures = F.struct(*channels.drop("advertiser_id").columns)
     return (
@@ -136,17 +137,21 @@ def best_split(channels: DataFrame, max_shift: float) -> DataFrame:
         .select(
             "advertiser_id",
             "each.*",
-            (channel["elasticity"] * ratio(_earned(channel), channel["recent_spend"])).alias("marginal_roas"),
+            marginal_roas.alias("marginal_roas"),
             (channel["recent_spend"] + shift).alias("proposed_spend"),
             _revenue_change(channel, shift).alias("expected_revenue_change"),
         )
     )
 
 
+def _display_days(warehouse: Warehouse, owners: Sequence[str]) -> DataFrame:
+    return totals_by_setup(media_rows(warehouse), warehouse, owners, ["report_date"], _MONEY)
+
+
 def _campaign_days(warehouse: Warehouse) -> DataFrame:
     owners = ["advertiser_id", "campaign_id"]
     channels = {
-        "display": totals_by_setup(media_rows(warehouse), warehouse, owners, ["report_date"], _MONEY),
+        "display": _display_days(warehouse, owners),
         "social": network_rows(warehouse).groupBy(*owners, "report_date").agg(*totals(*_MONEY)),
     }
     return stack_labelled("channel", channels)

@@ -23,14 +23,8 @@ def find_roots(nodes: DataFrame, node: str, parent: str) -> DataFrame:
     settled, so when it settles none, the rest lie on or lead into a loop.
     """
     scratch = new_folder(nodes.sparkSession, "ancestry")
-    links = materialize(nodes.select(F.col(node).alias("node"), parent), "links", scratch)
-    known = links.select(F.col("node").alias(parent), F.col("node").alias("ancestor"))
-    moved = lookup(links, known, [parent]).select(
-        "node",
-        F.coalesce("ancestor", "node").alias("ancestor"),
-        F.col("ancestor").isNotNull().cast("bigint").alias("steps"),
-        F.col("ancestor").isNull().alias("settled"),
-    )
+    links = materialize(nodes.select(node, parent).toDF("node", "parent"), "links", scratch)
+    moved = _first_step(links)
     settled = []
     for number in count():
         reached = materialize(moved, f"pass-{number}", scratch)
@@ -46,10 +40,24 @@ def find_roots(nodes: DataFrame, node: str, parent: str) -> DataFrame:
     )
 
 
+def _first_step(links: DataFrame) -> DataFrame:
+    """Nodes without a parent look themselves up, so that they do not all share one null key."""
+    known = links.select(F.col("node").alias("sought"), F.lit(True).alias("is_known"))
+    has_parent = F.col("parent").isNotNull() & F.col("is_known").isNotNull()
+    seeking = links.withColumn("sought", F.coalesce("parent", "node"))
+    return lookup(seeking, known, ["sought"]).select(
+        "node",
+        F.when(has_parent, F.col("parent")).otherwise(F.col("node")).alias("ancestor"),
+        has_parent.cast("bigint").alias("steps"),
+        (~has_parent).alias("settled"),
+    )
+
+
 def _jump(still_open: DataFrame, all_nodes: DataFrame) -> DataFrame:
     ancestors = all_nodes.select(
         F.col("node").alias("ancestor"), F.struct("ancestor", "steps", "settled").alias("next")
     )
+    steps = F.col("steps") + F.col("next.steps")
     return lookup(still_open, ancestors, ["ancestor"]).select(
-        "node", "next.ancestor", (F.col("steps") + F.col("next.steps")).alias("steps"), "next.settled"
+        "node", "next.ancestor", steps.alias("steps"), "next.settled"
     )

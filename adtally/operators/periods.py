@@ -2,27 +2,36 @@
 
 from __future__ import annotations
 
+from math import inf
+
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Time is cut into this many slices, each of which holds about the same number of saves.
+_TIME_SLICES = 512
+
 
-def validity_periods(versions: DataFrame, key: str, saved_at: str) -> DataFrame:
+def validity_periods(
+    versions: DataFrame, key: str, saved_at: str, slices: int = _TIME_SLICES
+) -> DataFrame:
     """One row per run of a key's successive versions that agree in all other columns.
 
     The result has the key, ``version_no`` from 1, those columns, ``valid_from``, ``valid_to`` (null
     for the last period) and the number of ``saves``. Null equals null, and copies count once.
 
-    No task sorts all versions of a key. Runs are found within each day; one summary row per key and
-    day then settles which runs carry on over midnight and how many periods and saves came before.
+    No task sorts all versions of a key, even if they came in one burst. Runs are found within each
+    slice of time; one summary row per key and slice then settles which runs carry on into the next
+    slice and how many periods and saves came before. The result does not depend on the slices.
     """
     tracked = versions.drop(key, saved_at).columns
     saves = versions.select(key, F.col(saved_at).alias("at"), F.struct(*tracked).alias("values"))
-    runs = _runs_within_days(saves.distinct(), key)
+    runs = _runs_within_slices(_with_slice(saves, slices).distinct(), key)
     saves_before = F.col("saves_before") + F.col("position")
-    ends_that_day = _start(F.col("next_run.at"), F.col("next_run.position"))
-    end = F.coalesce(ends_that_day, "next_period")
+    ends_in_slice = _start(F.col("next_run.at"), F.col("next_run.position"))
+    end = F.coalesce(ends_in_slice, "next_period")
     return (
-        runs.join(_days_in_context(runs, key), [key, "day"])
+        runs.join(_slices_in_context(runs, key), [key, "slice"])
         .where((F.col("run_no") > 1) | ~F.col("carries_on"))
         .select(
             key,
@@ -37,16 +46,26 @@ def validity_periods(versions: DataFrame, key: str, saved_at: str) -> DataFrame:
     )
 
 
-def _runs_within_days(saves: DataFrame, key: str) -> DataFrame:
-    """The first save of each run within a day, with its ``position`` among the day's saves."""
-    day = Window.partitionBy(key, "day")
-    in_order = day.orderBy("at")
+def _with_slice(saves: DataFrame, slices: int) -> DataFrame:
+    """Number the slices of time, which are cut at quantiles of all saves."""
+    since_epoch = F.col("at") - F.lit("1970-01-01").cast("timestamp_ntz")
+    timed = saves.withColumn("seconds", since_epoch.cast("decimal(20,6)").cast("double"))
+    cuts = timed.approxQuantile("seconds", [n / slices for n in range(slices)], 0.25 / slices)
+    slicer = Bucketizer(
+        splits=[-inf, *sorted(set(cuts) or {0.0}), inf], inputCol="seconds", outputCol="slice"
+    )
+    return slicer.transform(timed).select(*saves.columns, F.col("slice").cast("int"))
+
+
+def _runs_within_slices(saves: DataFrame, key: str) -> DataFrame:
+    """The first save of each run within a slice, with its ``position`` among the slice's saves."""
+    same_slice = Window.partitionBy(key, "slice")
+    in_order = same_slice.orderBy("at")
     return (
-        saves.withColumn("day", F.col("at").cast("date"))
-        .withColumns(
+        saves.withColumns(
             {
                 "position": F.row_number().over(in_order) - 1,
-                "day_saves": F.count("*").over(day),
+                "slice_saves": F.count("*").over(same_slice),
                 "starts_run": ~F.col("values").eqNullSafe(F.lag("values").over(in_order)),
             }
         )
@@ -60,31 +79,31 @@ def _runs_within_days(saves: DataFrame, key: str) -> DataFrame:
     )
 
 
-def _days_in_context(runs: DataFrame, key: str) -> DataFrame:
-    """Per key and day: what came before it, and where the first period after it starts."""
-    days = runs.groupBy(key, "day").agg(
-        F.max("day_saves").alias("saves"),
+def _slices_in_context(runs: DataFrame, key: str) -> DataFrame:
+    """Per key and slice: what came before it, and where the first period after it starts."""
+    summaries = runs.groupBy(key, "slice").agg(
+        F.max("slice_saves").alias("saves"),
         F.count("*").alias("runs"),
         F.min_by(F.struct("at", "values", "next_run"), "at").alias("first"),
         F.max_by("values", "at").alias("last_values"),
     )
     timeline = Window.partitionBy(key)
-    earlier = timeline.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    later = timeline.orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = timeline.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    later = timeline.orderBy(F.desc("slice")).rowsBetween(Window.unboundedPreceding, -1)
 
     def sum_before(value: Column) -> Column:
         return F.coalesce(F.sum(value).over(earlier), F.lit(0))
 
-    values_before = F.lag("last_values").over(timeline.orderBy("day"))
+    values_before = F.lag("last_values").over(timeline.orderBy("slice"))
     first_period = F.when(
         F.col("carries_on"), _start(F.col("first.next_run.at"), F.col("first.next_run.position"))
     ).otherwise(_start(F.col("first.at"), F.lit(0)))
     return (
-        days.withColumn("carries_on", F.col("first.values").eqNullSafe(values_before))
+        summaries.withColumn("carries_on", F.col("first.values").eqNullSafe(values_before))
         .withColumn("saves_before", sum_before(F.col("saves")))
         .select(
             key,
-            "day",
+            "slice",
             "carries_on",
             "saves_before",
             sum_before(F.col("runs") - F.col("carries_on").cast("int")).alias("periods_before"),

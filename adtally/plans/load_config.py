@@ -53,6 +53,7 @@ class Dataset:
         schema: Type tags enforced before staging.
         audit: Delivery logs whose unreadable text in the window is reported, because the builder
             converts it before summing.
+        whole_days: Whether the staged days replace the stored ones whole, instead of key by key.
     """
 
     name: str
@@ -62,6 +63,11 @@ class Dataset:
     write_mode: str = "overwrite"
     schema: Mapping[str, str] = field(default_factory=dict)
     audit: tuple[Table, ...] = ()
+    whole_days: bool = False
+
+    def __post_init__(self) -> None:
+        if self.whole_days and not (self.target and self.target.is_daily):
+            raise ConfigError(f"dataset '{self.name}' needs a target keyed by day to replace days")
 
 
 def configured_datasets(config: Config) -> list[Dataset]:
@@ -72,7 +78,9 @@ def configured_datasets(config: Config) -> list[Dataset]:
     return [_dataset(entry, tables) for entry in settings.get("datasets", ())]
 
 
-def select_datasets(datasets: Sequence[Dataset], request: str | Iterable[str] | None) -> list[Dataset]:
+def select_datasets(
+    datasets: Sequence[Dataset], request: str | Iterable[str] | None
+) -> list[Dataset]:
     """The requested datasets in configured order; all of them if there is no request.
 
     A request is split at commas and trimmed. Case matters, and unknown names are only logged.
@@ -87,7 +95,7 @@ def select_datasets(datasets: Sequence[Dataset], request: str | Iterable[str] |
 
 def _dataset(entry: Settings, tables: Mapping[str, Table]) -> Dataset:
     what = f"dataset '{entry.get('name')}'"
-    optional = ("builder", "sql", "target", "sources", "write_mode", "schema", "audit")
+    optional = ("builder", "sql", "target", "sources", "write_mode", "schema", "audit", "publish")
     check_keys(entry, what, ("name",), optional)
     if ("builder" in entry) == ("sql" in entry):
         raise ConfigError(f"{what} needs either a builder or sql")
@@ -97,8 +105,9 @@ def _dataset(entry: Settings, tables: Mapping[str, Table]) -> Dataset:
         build = _template_builder(QueryTemplate(entry["sql"], tables))
 
     targets = {name: table for name, table in tables.items() if table.curated and table.keys}
-    dated = {name: table for name, table in tables.items() if "report_date" in table.columns}
+    dated = {name: table for name, table in tables.items() if table.is_dated}
     logs = {table.name: table for table in DELIVERY_LOGS}
+    replaces_days = {"upsert": False, "replace_days": True}
     return Dataset(
         name=check_name(entry["name"].strip(), what),
         build=build,
@@ -107,6 +116,7 @@ def _dataset(entry: Settings, tables: Mapping[str, Table]) -> Dataset:
         write_mode=check_write_mode(entry.get("write_mode", "overwrite")),
         schema=entry.get("schema") or {},
         audit=tuple(choose(logs, name, "delivery log") for name in entry.get("audit", ())),
+        whole_days=choose(replaces_days, entry.get("publish", "upsert"), "way to publish"),
     )
 
 

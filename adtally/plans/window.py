@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adtally.errors import ConfigError
+from adtally.functions.text import quoted
+from adtally.operators.coercion import coerce
 from adtally.operators.frames import stack_labelled
 from adtally.sources.tables import Table
 from adtally.sources.warehouse import Warehouse
@@ -50,7 +52,9 @@ class LoadWindow:
     def of_days_in(cls, rows: DataFrame) -> LoadWindow:
         """The window of just those days that occur as ``report_date`` in the rows."""
         days = distinct_days(rows)
-        return cls(days[0] - ONE_DAY, days[-1] + ONE_DAY, tuple(days)) if days else cls(None, None, ())
+        if not days:
+            return cls(None, None, ())
+        return cls(days[0] - ONE_DAY, days[-1] + ONE_DAY, tuple(days))
 
     @classmethod
     def spanning(cls, windows: Sequence[LoadWindow]) -> LoadWindow:
@@ -100,16 +104,31 @@ def distinct_days(rows: DataFrame, column: str = "report_date") -> list[date]:
 
 
 def report_dates(warehouse: Warehouse, tables: Iterable[Table]) -> DataFrame:
-    """The ``report_date`` of every stored row, with the name of its table as ``source``."""
-    dates = {table.name: warehouse.read(table).select("report_date") for table in tables}
-    return stack_labelled("source", dates)
+    """The day of every stored row as ``report_date``, with the name of its table as ``source``."""
 
+    def days(table: Table) -> DataFrame:
+        column = warehouse.read(table).select(F.col(quoted(table.dated_by)).alias("report_date"))
+        return coerce(column, {"report_date": "date"})
 
-def latest_dates(warehouse: Warehouse, tables: Iterable[Table]) -> dict[Table, date | None]:
-    """Each table's latest ``report_date``, None if it is empty. One job reads one column of all."""
+    return stack_labelled("source", {table.name: days(table) for table in tables})
+
+
+def latest_dates(
+    warehouse: Warehouse, tables: Iterable[Table], likely_from: date | None = None
+) -> dict[Table, date | None]:
+    """Each table's latest day, None if it is empty. One job reads one column of them all.
+
+    ``likely_from`` changes the cost, not the result. Rows from that day on are looked at first,
+    which lets the scan skip a long history; only a table that has none is then read in full.
+    """
     tables = list(tables)
     if not tables:
         return {}
-    maxima = report_dates(warehouse, tables).groupBy("source").agg(F.max("report_date"))
-    latest = dict(maxima.collect())
-    return {table: latest.get(table.name) for table in tables}
+    days = report_dates(warehouse, tables)
+    if likely_from:
+        days = days.where(F.col("report_date") >= F.lit(likely_from))
+    found = dict(days.groupBy("source").agg(F.max("report_date")).collect())
+    latest = {table: found.get(table.name) for table in tables}
+    if likely_from:
+        latest |= latest_dates(warehouse, [table for table in tables if latest[table] is None])
+    return latest

@@ -11,7 +11,6 @@ from adtally.datasets.facts import LINE_DAY
 from adtally.datasets.lines import lacks
 from adtally.functions.measures import total
 from adtally.operators.frames import stack, stack_labelled
-from adtally.operators.joins import lookup
 from adtally.sources.tables import BOOKINGS, DELIVERY_LOGS, FACT_TABLES, GOLD_META
 from adtally.sources.warehouse import Warehouse, Where
 
@@ -39,7 +38,8 @@ def check_report_date_rows(
             F.count_distinct("line_id").alias("line_count"),
         )
     )
-    latest = {name: rows.agg(F.max("report_date").alias("latest_date")) for name, rows in keys.items()}
+    latest_date = F.max("report_date").alias("latest_date")
+    latest = {name: rows.agg(latest_date) for name, rows in keys.items()}
     status = (
         F.when(F.col("row_count") == 0, "missing")
         .when(F.col("copy_count") > 0, "repeated")
@@ -112,7 +112,8 @@ def check_missing_days(spark: SparkSession, where: Where) -> DataFrame:
     )
     gaps = (
         stored.distinct()
-        .select("dataset", "line_id", day_before.alias("before"), F.col("report_date").alias("after"))
+        .withColumn("before", day_before)
+        .withColumnRenamed("report_date", "after")
         .withColumn("missing_days", F.datediff("after", "before") - 1)
         .where(F.col("missing_days") > 0)
     )
@@ -120,7 +121,8 @@ def check_missing_days(spark: SparkSession, where: Where) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("dataset").orderBy("report_date"))
     loaded_days = stored.select("dataset", "report_date").distinct().withColumn("rank", rank)
     for side in ("before", "after"):
-        gaps = lookup(gaps, loaded_days.toDF("dataset", side, f"{side}_rank"), ["dataset", side])
+        one_per_day = F.broadcast(loaded_days.toDF("dataset", side, f"{side}_rank"))
+        gaps = gaps.join(one_per_day, ["dataset", side])
     loaded_inside = F.col("after_rank") - F.col("before_rank") - 1
     return gaps.select(
         "dataset",

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from adtally.operators.coercion import conversions, lenient_outcomes
 from adtally.operators.frames import stack_labelled
-from adtally.operators.joins import lookup
 from adtally.runtime.scratch import materialize
 from adtally.sources.tables import CONVERSIONS, PRODUCTS, SOURCE_TABLES
 from adtally.sources.warehouse import Warehouse, Where
@@ -26,7 +25,7 @@ def coerce_lenient_date(spark: SparkSession, where: Where) -> DataFrame:
 
 
 def converted_versions(deliveries: DataFrame, column: str, tag: str, flag: str) -> DataFrame:
-    """Per record and revision, one text column under ``tag`` and, as ``flag``, whether it failed."""
+    """Per record and revision, a text column under ``tag`` and, as ``flag``, whether it failed."""
     (conversion,) = conversions(deliveries, {column: tag})
     return deliveries.select(
         "record_id", "revision", conversion.value.alias(column), conversion.failed.alias(flag)
@@ -46,11 +45,11 @@ def coerce_reject_log(spark: SparkSession, where: Where) -> DataFrame:
     }
     outcomes = materialize(stack_labelled("table_name", per_table), "outcomes")
     is_reject = F.col("raw_value").isNotNull()
-    columns = outcomes.groupBy("table_name", "column_name").agg(
+    one_per_column = outcomes.groupBy("table_name", "column_name").agg(
         F.sum(F.when(is_reject, F.col("occurrences"))).alias("column_rejects"),
         F.sum("occurrences").alias("column_values"),
     )
     rejects = outcomes.where(is_reject).select(
         "table_name", "column_name", "raw_value", "tag", "occurrences"
     )
-    return lookup(rejects, columns, ["table_name", "column_name"])
+    return rejects.join(F.broadcast(one_per_column), ["table_name", "column_name"])

@@ -57,7 +57,9 @@ def spend_anomalies(
     )
     recent = F.collect_list("spend").over(_line_days(-PERIOD_DAYS, -1))
     return (
-        daily.withColumn("history", F.sort_array(recent))
+        daily.withColumn("recent", recent)
+        # Behind a generator the sort is done once, not again for each mention in the filter.
+        .withColumn("history", F.explode(F.array(F.sort_array("recent"))))
         .withColumns({"history_days": days, "twice_median": lower_middle + upper_middle})
         .where((F.col("history_days") >= min_history_days) & (twice_median > 0) & kind.isNotNull())
         .select(
@@ -72,4 +74,5 @@ def spend_anomalies(
 
 def _line_days(first: int, last: int) -> WindowSpec:
     """The same line's rows from ``first`` through ``last`` calendar days after the row's day."""
-    return Window.partitionBy("line_id").orderBy(F.unix_date("report_date")).rangeBetween(first, last)
+    by_day = Window.partitionBy("line_id").orderBy(F.unix_date("report_date"))
+    return by_day.rangeBetween(first, last)

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection, Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,36 +22,47 @@ from adtally.sources.warehouse import Warehouse, read_table
 
 logger = logging.getLogger(__name__)
 
-_DAY = "report_date"
 _BUCKET = "key_bucket"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 # Part of the stored layout: a table written with one number cannot be updated with another.
+# It does not limit parallelism, because a large bucket is written and read by many tasks.
 _BUCKETS = 8
 
-# Lists the new days of an upsert until it has finished.
+# Lists the new days of a batch until all of it has been swapped in.
 _UNFINISHED_DAYS = "_UNFINISHED_DAYS"
 
 
+class _Extent(NamedTuple):
+    """How many rows a batch has and where they fall."""
+
+    rows: int
+    partitions: set[str]
+    days: set[date]
+
+
 class CuratedTable:
     """A stored curated table.
 
-    It is partitioned by ``report_date`` if that is part of its key, and otherwise by a hash of the
-    key. Either way a key has one possible partition, so a change reads and rewrites only the
-    partitions it touches, however long the history. Spark's dynamic partition overwrite swaps
-    them in after every task has succeeded: a failed job or a lost executor changes nothing.
-    One job at a time may write to a table.
+    It is partitioned by day if that is part of its key, and otherwise by a hash of the key. Either
+    way a key has one possible partition, so a change reads and rewrites only the partitions it
+    touches, however long the history. Spark's dynamic partition overwrite swaps them in after every
+    task has succeeded: a failed job or a lost executor changes nothing. One job at a time may
+    write to a table.
     """
 
     def __init__(self, spark: SparkSession, path: str, table: Table) -> None:
         self.spark = spark
         self.path = path
         self.table = table
-        self._partition_name = _DAY if _DAY in table.keys else _BUCKET
+        self._partition_name = table.dated_by if table.is_daily else _BUCKET
+        self._unfinished_note = files.join_path(path, _UNFINISHED_DAYS)
 
     @classmethod
     def of(cls, warehouse: Warehouse, table: Table) -> CuratedTable:
         """The table at its place in the warehouse."""
+        if table.name in warehouse.locations.connections:
+            raise ConfigError(f"'{table.name}' is reached by a connection, which is read-only")
         return cls(warehouse.spark, warehouse.locations.path(table), table)
 
     @property
@@ -73,20 +86,20 @@ class CuratedTable:
         return reader.parquet(*folders).select(*self.table.columns)
 
     def loaded_through(self) -> date | None:
-        """The latest ``report_date``; None if the table is empty or has no such column.
+        """The latest stored day; None if the table is empty or has no dates.
 
-        If the application died while new days were being swapped in, later ones may be there
-        without earlier ones. None of them counts, so the next load repeats them all.
+        If the application died while a batch was being swapped in, a part of it may be there. None
+        of its days counts, so the next load repeats them all.
         """
-        if _DAY not in self.table.columns:
+        if not self.table.is_dated:
             return None
-        if self._partition_name != _DAY:
-            return self.read().agg(F.max(_DAY)).first()[0]
-        days = self._stored_partitions() - {_NULL_PARTITION}
-        if unfinished := min(self._unfinished_days(), default=None):
-            logger.warning("%s: an upsert from %s on did not finish", self.table.name, unfinished)
-            days = {day for day in days if day < unfinished}
-        return date.fromisoformat(max(days)) if days else None
+        doubtful_from = min(self._unfinished_days(), default=date.max)
+        if doubtful_from < date.max:
+            logger.warning("%s: a load from %s on did not finish", self.table.name, doubtful_from)
+        if self.table.is_daily:
+            return max((day for day in self._stored_days() if day < doubtful_from), default=None)
+        day = F.col(self.table.dated_by)
+        return self.read().where(day < F.lit(doubtful_from)).agg(F.max(day)).first()[0]
 
     def upsert(self, batch: DataFrame) -> int:
         """Let the batch's rows replace the stored rows of equal key, or add them; count them.
@@ -95,25 +108,60 @@ class CuratedTable:
         :class:`RepeatedKeyError` is raised before anything is written.
         """
         batch = self._conform(batch)
-        rows_per_partition = self._count_unique_keys(batch)
-        touched = set(rows_per_partition)
-        unfinished = self._unfinished_days() | self._days_after_latest(touched)
-        if unfinished:
-            self._note_unfinished_days(unfinished)
-        self.replace_partitions(merge_rows(self.read_partitions(touched), batch, self.table.keys))
-        if unfinished:
-            self._note_unfinished_days(unfinished - touched)
-        return sum(rows_per_partition.values())
+        with self._admitting(batch) as extent:
+            stored = self.read_partitions(extent.partitions)
+            self.replace_partitions(merge_rows(stored, batch, self.table.keys))
+        return extent.rows
+
+    def replace_days(self, batch: DataFrame) -> int:
+        """Like :meth:`upsert`, except that no stored row stays on a day that the batch has."""
+        if not self.table.is_daily:
+            raise ConfigError(f"'{self.table.name}' is not keyed by day")
+        batch = self._conform(batch)
+        with self._admitting(batch) as extent:
+            self.replace_partitions(batch)
+        return extent.rows
 
     def replace_partitions(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of the partitions they fall in; leave the others."""
+        """Make ``rows``, unchecked, the whole content of the partitions they fall in."""
         self._stored_partitions()
         placed = self._conform(rows).withColumn(self._partition_name, self._partition_value())
         overwrite_partitions(placed, self._partition_name).parquet(self.path)
 
+    @contextmanager
+    def _admitting(self, batch: DataFrame) -> Iterator[_Extent]:
+        """Check the batch's keys, and keep its new days noted until the block has written it."""
+        extent = self._checked_extent(batch)
+        latest = max(self._stored_days(), default=date.min) if self.table.is_daily else date.min
+        unfinished = self._unfinished_days() | {day for day in extent.days if day > latest}
+        if unfinished:
+            self._note_unfinished_days(unfinished)
+        yield extent
+        if unfinished:
+            reached = max(extent.days, default=date.min)
+            self._note_unfinished_days(day for day in unfinished if day > reached)
+
+    def _checked_extent(self, batch: DataFrame) -> _Extent:
+        """Refuse repeated keys. One row per partition and day is collected."""
+        day = F.col(self.table.dated_by) if self.table.is_dated else F.lit(None).cast("date")
+        cells = (
+            batch.groupBy(*self.table.keys)
+            .agg((F.count("*") > 1).alias("_repeated"), F.max(day).alias("_day"))
+            .groupBy(self.partition.alias("partition"), F.col("_day").alias("day"))
+            .agg(F.count("*").alias("rows"), F.count_if("_repeated").alias("repeated"))
+            .collect()
+        )
+        if repeated := sum(cell.repeated for cell in cells):
+            raise RepeatedKeyError(self.table.name, self.table.keys, repeated)
+        return _Extent(
+            rows=sum(cell.rows for cell in cells),
+            partitions={cell.partition for cell in cells},
+            days={cell.day for cell in cells if cell.day},
+        )
+
     def _partition_value(self) -> Column:
-        if self._partition_name == _DAY:
-            return F.col(_DAY)
+        if self.table.is_daily:
+            return F.col(self.table.dated_by)
         return F.pmod(F.xxhash64(*self.table.keys), F.lit(_BUCKETS))
 
     def _conform(self, rows: DataFrame) -> DataFrame:
@@ -122,19 +170,6 @@ class CuratedTable:
             raise ConfigError(f"rows for '{self.table.name}' lack {', '.join(missing)}")
         return rows.to(StructType.fromDDL(self.table.ddl))
 
-    def _count_unique_keys(self, batch: DataFrame) -> dict[str, int]:
-        """The batch's rows per partition: one number per day or bucket."""
-        partitions = (
-            batch.groupBy(*self.table.keys)
-            .agg((F.count("*") > 1).alias("_repeated"))
-            .groupBy(self.partition.alias("name"))
-            .agg(F.count("*").alias("keys"), F.count_if("_repeated").alias("repeated"))
-            .collect()
-        )
-        if repeated := sum(partition.repeated for partition in partitions):
-            raise RepeatedKeyError(self.table.name, self.table.keys, repeated)
-        return {partition.name: partition["keys"] for partition in partitions}
-
     def _stored_partitions(self) -> set[str]:
         """The names of the stored partitions. Raises if the table has another layout."""
         prefix = f"{self._partition_name}="
@@ -146,15 +181,12 @@ class CuratedTable:
             )
         return {entry.removeprefix(prefix) for entry in entries}
 
-    def _days_after_latest(self, partitions: Collection[str]) -> set[str]:
-        if self._partition_name != _DAY:
-            return set()
-        latest = max(self._stored_partitions() - {_NULL_PARTITION}, default="")
-        return {day for day in partitions if day > latest and day != _NULL_PARTITION}
+    def _stored_days(self) -> set[date]:
+        return set(map(date.fromisoformat, self._stored_partitions() - {_NULL_PARTITION}))
 
-    def _unfinished_days(self) -> set[str]:
-        return set(files.read_text(self.spark, files.join_path(self.path, _UNFINISHED_DAYS)).split())
+    def _unfinished_days(self) -> set[date]:
+        noted = files.read_text(self.spark, self._unfinished_note)
+        return set(map(date.fromisoformat, noted.split()))
 
-    def _note_unfinished_days(self, days: Iterable[str]) -> None:
-        note = files.join_path(self.path, _UNFINISHED_DAYS)
-        files.write_text(self.spark, note, "\n".join(sorted(days)))
+    def _note_unfinished_days(self, days: Iterable[date]) -> None:
+        files.write_text(self.spark, self._unfinished_note, "\n".join(map(str, sorted(days))))

@@ -19,6 +19,7 @@ class Table:
         keys: The columns that identify a row; an upsert matches on them.
         curated: Whether the table belongs to the curated (gold) layer or to the sources.
         text_tags: Lenient type tags of the columns that a source delivers as text.
+        dated_by: The column, if the table has it, that holds the day which a row reports on.
     """
 
     name: str
@@ -26,6 +27,17 @@ class Table:
     keys: tuple[str, ...] = ()
     curated: bool = False
     text_tags: Mapping[str, str] = field(default_factory=dict)
+    dated_by: str = "report_date"
+
+    @property
+    def is_dated(self) -> bool:
+        """Whether the rows tell how far the table has got."""
+        return self.dated_by in self.columns
+
+    @property
+    def is_daily(self) -> bool:
+        """Whether the day is part of the key, so that a row never moves to another day."""
+        return self.dated_by in self.keys
 
     @property
     def ddl(self) -> str:
@@ -153,6 +165,7 @@ SOCIAL_ENTERPRISE = Table(
         "loaded_at": "timestamp_ntz",
     },
     text_tags={"activity_date": "date"},
+    dated_by="activity_date",
 )
 
 FISCAL_CALENDAR = Table(

@@ -6,16 +6,19 @@ import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import datetime
+from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.errors import ConfigError
 from adtally.functions.dates import timestamp_literal
+from adtally.functions.text import quoted
 from adtally.operators.coercion import coerce
 from adtally.operators.frames import literal_frame
 from adtally.operators.revisions import current_rows
 from adtally.runtime.files import exists, is_file, join_path
+from adtally.sources.connections import Connection
 from adtally.sources.tables import Table
 
 
@@ -28,12 +31,19 @@ class Locations:
         gold: The curated tables.
         staging: The batches on their way from the sources to gold; only loads need it.
         paths: Full paths of single tables, by name, that lie outside their layer's folder.
+        connections: How to read single tables, by name, that are not Parquet in these folders.
     """
 
     source: str
     gold: str
     staging: str | None = None
     paths: Mapping[str, str] = field(default_factory=dict)
+    connections: Mapping[str, Connection] = field(default_factory=dict)
+
+    @classmethod
+    def in_one_folder(cls, folder: str | PathLike) -> Locations:
+        """Source and curated tables side by side, without staging."""
+        return cls(str(folder), str(folder))
 
     def path(self, table: Table) -> str:
         """Where a source or curated table lies."""
@@ -59,12 +69,20 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, where: Where, as_of: datetime | None = None) -> None:
         self.spark = spark
-        self.locations = where if isinstance(where, Locations) else Locations(str(where), str(where))
+        self.locations = where if isinstance(where, Locations) else Locations.in_one_folder(where)
         self.as_of = as_of
 
+    def has(self, table: Table) -> bool:
+        """Whether the table is stored here or reached by a connection."""
+        is_connected = table.name in self.locations.connections
+        return is_connected or exists(self.spark, self.locations.path(table))
+
     def read(self, table: Table) -> DataFrame:
         """The rows as stored. A curated table that does not exist yet is empty."""
-        rows = read_table(self.spark, self.locations.path(table), table)
+        if connection := self.locations.connections.get(table.name):
+            rows = connection.open(self.spark.read, table)
+        else:
+            rows = read_table(self.spark, self.locations.path(table), table)
         if self.as_of is not None and not table.curated and "loaded_at" in table.columns:
             return rows.where(F.col("loaded_at") <= timestamp_literal(self.as_of))
         return rows
@@ -79,16 +97,37 @@ class Warehouse:
 
     def stream(self, table: Table, options: Mapping[str, str] | None = None) -> DataFrame:
         """A source as a stream of the files that arrive in it."""
+        reader = self.spark.readStream.options(**(options or {}))
+        if connection := self.locations.connections.get(table.name):
+            return connection.open(reader, table)
         path = self.locations.path(table)
         if is_file(self.spark, path):
             # A file stream takes a folder or a pattern, so name the one file by a pattern.
             path = re.sub(r"[^/]+\Z", r"{\g<0>}", path)
-        reader = self.spark.readStream.schema(table.ddl).options(**(options or {}))
-        return reader.parquet(path).select(*table.columns)
+        return reader.schema(table.ddl).parquet(path).select(*map(quoted, table.columns))
+
+
+class Snapshot(Warehouse):
+    """A warehouse for the length of one run, which lists the files of each source only once.
+
+    All steps of the run then see the same deliveries, whatever arrives meanwhile. Curated tables
+    are always read afresh, because the run itself changes them.
+    """
+
+    def __init__(self, warehouse: Warehouse) -> None:
+        super().__init__(warehouse.spark, warehouse.locations, warehouse.as_of)
+        self._sources: dict[Table, DataFrame] = {}
+
+    def read(self, table: Table) -> DataFrame:
+        if table.curated:
+            return super().read(table)
+        if table not in self._sources:
+            self._sources[table] = super().read(table)
+        return self._sources[table]
 
 
 def read_table(spark: SparkSession, path: str, table: Table) -> DataFrame:
     """The table at ``path``, be it one file, a folder or a partitioned folder."""
     if table.curated and not exists(spark, path):
         return literal_frame(spark, [], table.ddl)
-    return spark.read.schema(table.ddl).parquet(path).select(*table.columns)
+    return spark.read.schema(table.ddl).parquet(path).select(*map(quoted, table.columns))

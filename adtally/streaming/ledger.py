@@ -1,4 +1,4 @@
-"""What a stream has delivered so far, kept as Parquet by day.
+"""What a stream has delivered so far, kept as Parquet.
 
 A revision or a copy can come however late, so no record may ever be forgotten. In a state store
 that would be a key per record on the executors, for ever. Here old days just lie in shared storage
@@ -7,25 +7,40 @@ and cost nothing until a late row touches them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from adtally.plans.window import distinct_days
 from adtally.runtime.files import join_path
-from adtally.sinks.partitions import overwrite_partitions
 
+# Late rows spread a micro-batch over many days. Folders by week keep that to a few files per task.
+_WEEK = "week_of"
 _BATCH = "micro_batch"
 
 
-def record_batch(batch: DataFrame, batch_id: int, ledger: str, day: str = "report_date") -> DataFrame:
+def record_batch(
+    batch: DataFrame, batch_id: int, ledger: str, day: str = "report_date"
+) -> DataFrame:
     """Add a micro-batch to the ledger; return all rows ever delivered for the days it touches.
 
-    A batch that is repeated after a restart overwrites its own files, so nothing is there twice.
+    The batch is read once and not shuffled. If it is repeated after a restart, it overwrites its
+    own files, so nothing is there twice.
     """
-    days = distinct_days(batch, day)
+    touched = Observation()
+    (
+        batch.observe(touched, F.collect_set(day).alias("days"))
+        .withColumns({_WEEK: F.date_sub(day, F.weekday(day)), _BATCH: F.lit(batch_id)})
+        .sortWithinPartitions(_WEEK, _BATCH, day)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(_WEEK, _BATCH)
+        .parquet(ledger)
+    )
+    days = touched.get["days"]
     if not days:
-        return batch
-    overwrite_partitions(batch.withColumn(_BATCH, F.lit(batch_id)), day, _BATCH).parquet(ledger)
+        return batch.limit(0)
+    mondays = {each - timedelta(days=each.weekday()) for each in days}
+    folders = [join_path(ledger, f"{_WEEK}={monday}") for monday in sorted(mondays)]
     reader = batch.sparkSession.read.schema(batch.schema).option("basePath", ledger)
-    folders = [join_path(ledger, f"{day}={each}") for each in days]
-    return reader.parquet(*folders).select(*batch.columns)
+    return reader.parquet(*folders).where(F.col(day).isin(days)).select(*batch.columns)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adtally.config.reader import Config, packaged_config
+from adtally.config.reader import Config, declared_tables, packaged_config, read_config
 from adtally.errors import ConfigError
 from adtally.jobs.load import Loader, run_load
 from adtally.jobs.social import run_social_summary
@@ -40,16 +40,16 @@ def daily_load_job(
     runs = literal_frame(
         spark,
         [
-            (each.dataset.name, order, each.window.start, each.window.end, each.ran, each.staged_rows)
-            for order, each in enumerate(results, start=1)
+            (run.dataset.name, order, run.window.start, run.window.end, run.ran, run.staged_rows)
+            for order, run in enumerate(results, start=1)
         ],
         "dataset string, run_order int, start_date date, end_date date, ran boolean, "
         "staged_rows bigint",
     )
     if not results:
         return runs.withColumn("gold_rows", F.lit(0).cast("bigint"))
-    stored = {each.dataset.name: warehouse.read(each.dataset.target) for each in results}
-    sizes = {name: rows.distinct().agg(F.count("*").alias("gold_rows")) for name, rows in stored.items()}
+    stored = {run.dataset.name: warehouse.read(run.dataset.target).distinct() for run in results}
+    sizes = {name: rows.agg(F.count("*").alias("gold_rows")) for name, rows in stored.items()}
     return runs.join(stack_labelled("dataset", sizes), "dataset")
 
 
@@ -122,11 +122,11 @@ def configured_sql_dataset(
 
     Without a configuration, the packaged example of daily figures per campaign is loaded.
     """
-    config = config or packaged_config("campaign_daily")
+    config = read_config(config or packaged_config("campaign_daily"))
     targets = [dataset.target for dataset in configured_datasets(config) if dataset.target]
     if not targets:
         raise ConfigError("no configured dataset has a target")
-    warehouse = sandbox(spark, where, set(targets))
+    warehouse = sandbox(spark, where, set(targets), declared=declared_tables(config))
     run_load(spark, config, warehouse.locations)
     return warehouse.read(targets[-1])
 

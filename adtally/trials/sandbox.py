@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import SparkSession
 
@@ -16,22 +16,29 @@ from adtally.sources.warehouse import Locations, Warehouse, Where
 
 
 def sandbox(
-    spark: SparkSession, where: Where, copied: Collection[Table] = (), empty: Collection[Table] = ()
+    spark: SparkSession,
+    where: Where,
+    copied: Collection[Table] = (),
+    empty: Collection[Table] = (),
+    declared: Mapping[str, Table] = BUILT_IN_TABLES,
 ) -> Warehouse:
     """A warehouse with new staging and gold folders, in which a job may change some tables.
 
-    These start as ``copied`` from ``where`` or as ``empty``. All other built-in tables are read
+    These start as ``copied`` from ``where`` or as ``empty``. All other ``declared`` tables are read
     where they lie.
     """
     origin = Warehouse(spark, where)
+    given = origin.locations
+    changing = {table.name for table in (*copied, *empty)}
     folder = new_folder(spark, "trial")
-    in_place = {
-        name: origin.locations.path(table)
-        for name, table in BUILT_IN_TABLES.items()
-        if table not in copied and table not in empty
-    }
-    gold, staging = join_path(folder, "gold"), join_path(folder, "staging")
-    private = Warehouse(spark, Locations(origin.locations.source, gold, staging, in_place))
+    locations = Locations(
+        given.source,
+        gold=join_path(folder, "gold"),
+        staging=join_path(folder, "staging"),
+        paths={name: given.path(table) for name, table in declared.items() if name not in changing},
+        connections={name: way for name, way in given.connections.items() if name not in changing},
+    )
+    private = Warehouse(spark, locations)
     adopt(origin, private, copied)
     return private
 
