@@ -29,12 +29,14 @@ TRIAL_RUNS: tuple[Query, ...] = (
     loads.backfill_explicit_window,
     loads.load_then_verify,
     loads.configured_sql_dataset,
+    loads.configured_sql_upsert,
     loads.social_fiscal_summary,
     recovery.restart_after_stop,
     recovery.catch_up_in_slices,
     recovery.successive_daily_loads,
     recovery.reload_changed_days,
     recovery.repair_gold_copies,
+    recovery.compact_delivery_logs,
     staging.staging_write_modes,
     staging.coerce_strict_decimal,
     staging.coerce_declared_schema,
@@ -57,11 +59,13 @@ CHECKS: tuple[Query, ...] = (
     reconciliation.check_two_sided_period,
     reconciliation.check_line_drift,
     reconciliation.check_breakdown_totals,
+    reconciliation.check_campaign_moves,
     reconciliation.check_social_overlap,
     completeness.check_report_date_rows,
     completeness.check_meta_completeness,
     completeness.check_missing_days,
     completeness.check_unknown_lines,
+    completeness.check_held_up_lines,
     deliveries.source_freshness,
     deliveries.source_measure_profile,
     deliveries.late_arrival_profile,

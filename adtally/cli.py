@@ -13,16 +13,18 @@ from adtally.catalog import Query, all_queries
 from adtally.config.reader import choose, configured_connections, packaged_config
 from adtally.errors import AdtallyError, ConfigError
 from adtally.jobs import recovery
+from adtally.jobs.compact import compact
 from adtally.jobs.export import export_line_facts, write_statements
-from adtally.jobs.load import run_load
+from adtally.jobs.load import Loader, run_load
 from adtally.jobs.social import run_social_summary
 from adtally.jobs.verify import run_verification
-from adtally.plans.load_config import Dataset, configured_datasets
+from adtally.plans.load_config import Dataset, configured_datasets, select_datasets
 from adtally.plans.period import ReportDates
 from adtally.plans.window import LoadWindow, given_date
+from adtally.runtime.files import exists
 from adtally.runtime.session import open_session
 from adtally.sinks.curated import CuratedTable
-from adtally.sources.tables import LOADED_TABLES
+from adtally.sources.tables import DELIVERY_LOGS, Table
 from adtally.sources.warehouse import Locations, Warehouse
 from adtally.streaming import alerts, facts, monitors
 from adtally.streaming.progress import StreamSettings
@@ -69,9 +71,17 @@ def _load(args: Namespace) -> None:
     run_load(warehouse.spark, config, warehouse.locations, args.datasets, *dates)
 
 
+def _plan(args: Namespace) -> None:
+    """Show between which dates each dataset would load, without loading anything."""
+    loader = Loader(_warehouse(args))
+    for dataset in select_datasets(_datasets(args), args.datasets):
+        window = loader.window(dataset, args.start_date, args.end_date)
+        print(dataset.name, window.start, window.end, "load" if window.has_days else "skip")
+
+
 def _verify(args: Namespace) -> None:
     """Run the configured checks and publish them as one HTML report."""
-    warehouse = _warehouse(args)
+    warehouse = _loaded_warehouse(args)
     config = args.config or packaged_config("verification")
     dates = args.start_date, args.end_date, args.report_date
     run_verification(warehouse.spark, config, warehouse.locations, args.output, *dates)
@@ -88,7 +98,7 @@ def _adopt(args: Namespace) -> None:
     """Copy existing curated tables into a new gold folder, in the layout that loads maintain."""
     warehouse = _warehouse(args)
     origin = Warehouse(warehouse.spark, replace(warehouse.locations, gold=args.origin))
-    recovery.adopt(origin, Warehouse(warehouse.spark, args.gold), LOADED_TABLES.values())
+    recovery.adopt(origin, Warehouse(warehouse.spark, args.gold), _targets(args))
 
 
 def _catch_up(args: Namespace) -> None:
@@ -99,26 +109,33 @@ def _catch_up(args: Namespace) -> None:
 
 def _reload(args: Namespace) -> None:
     """Replace the loaded days for which source rows have arrived since a given moment."""
-    recovery.reload_days_changed_since(_warehouse(args), _dataset(args), args.since)
+    recovery.reload_days_changed_since(_loaded_warehouse(args), _dataset(args), args.since)
 
 
 def _repair(args: Namespace) -> None:
     """Remove the rows that retried loads left twice in the curated tables."""
-    warehouse = _warehouse(args)
-    for table in LOADED_TABLES.values():
+    warehouse = _loaded_warehouse(args)
+    for table in _targets(args):
         recovery.remove_copies(CuratedTable.of(warehouse, table))
 
 
+def _compact(args: Namespace) -> None:
+    """Store the current rows of the delivery logs for the days that have changed."""
+    warehouse = _warehouse(args)
+    for log in DELIVERY_LOGS:
+        compact(warehouse, log)
+
+
 def _export(args: Namespace) -> None:
     """Write the curated line facts strictly between two dates, or all, as daily CSV files."""
     window = LoadWindow(args.start_date, args.end_date or date.max)
-    export_line_facts(_warehouse(args), args.output, window)
+    export_line_facts(_loaded_warehouse(args), args.output, window)
 
 
 def _statements(args: Namespace) -> None:
     """Write one HTML statement per advertiser, by default for the verification's period."""
     period = ReportDates.resolve(args.start_date, args.end_date).period()
-    logger.info("wrote %s", write_statements(_warehouse(args), period, args.output))
+    logger.info("wrote %s", write_statements(_loaded_warehouse(args), period, args.output))
 
 
 def _stream(args: Namespace) -> None:
@@ -131,7 +148,7 @@ def _query(args: Namespace) -> None:
     """Run a check, report, model or trial run; show its first rows or store all as Parquet."""
     query = choose(all_queries(), args.name, "query")
     parameters = dict(_query_parameter(query, setting) for setting in args.set)
-    warehouse = _warehouse(args)
+    warehouse = _loaded_warehouse(args)
     result = query(warehouse.spark, warehouse.locations, **parameters)
     if args.output:
         result.write.parquet(args.output)
@@ -140,9 +157,10 @@ def _query(args: Namespace) -> None:
 
 
 def _queries(_: Namespace) -> None:
-    """List the queries."""
+    """List the queries, with the parameters that --set can change and their defaults."""
     for name, query in all_queries().items():
-        print(f"{name:33}{inspect.getdoc(query).splitlines()[0]}")
+        defaults = [f"[{parameter}={value}]" for parameter, value in _defaults(query).items()]
+        print(f"{name:32}", inspect.getdoc(query).splitlines()[0], *defaults)
 
 
 def _parser() -> ArgumentParser:
@@ -154,7 +172,7 @@ def _parser() -> ArgumentParser:
     def command(run: Callable[[Namespace], None], *folders: str) -> ArgumentParser:
         name = run.__name__.strip("_").replace("_", "-")
         sub = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        sub.set_defaults(run=run, source=None, staging=None)
+        sub.set_defaults(run=run, source=None, staging=None, use_compacted=False)
         for layer in folders:
             sub.add_argument(f"--{layer}", required=True, help=f"folder of the {layer} tables")
         return sub
@@ -164,8 +182,10 @@ def _parser() -> ArgumentParser:
             sub.add_argument(f"--{name}-date", type=_date, help="yyyy-MM-dd, or NA (the default)")
 
     load = command(_load, "source", "staging", "gold")
-    load.add_argument("--datasets", help="comma-separated names; all if left out")
-    dates(load, "start", "end")
+    plan = command(_plan, "source", "gold")
+    for sub in (load, plan):
+        sub.add_argument("--datasets", help="comma-separated names; all if left out")
+        dates(sub, "start", "end")
 
     verify = command(_verify, "source", "gold")
     verify.add_argument("--output", required=True, help="the HTML file to write")
@@ -184,7 +204,9 @@ def _parser() -> ArgumentParser:
     reload.add_argument("--dataset", required=True)
     reload.add_argument("--since", required=True, type=datetime.fromisoformat, help="in UTC")
 
-    command(_repair, "gold")
+    repair = command(_repair, "gold")
+
+    command(_compact, "source", "gold")
 
     for sub in (command(_export, "gold"), command(_statements, "gold")):
         sub.add_argument("--output", required=True, help="the folder to write to")
@@ -203,7 +225,9 @@ def _parser() -> ArgumentParser:
 
     command(_queries)
 
-    for sub in (load, verify, social, catch_up, reload):
+    for sub in (verify, query):
+        sub.add_argument("--use-compacted", action="store_true", help="read what 'compact' stored")
+    for sub in (load, plan, verify, social, adopt, catch_up, reload, repair):
         sub.add_argument("--config", help="a TOML, YAML or JSON file; the packaged one if left out")
     return parser
 
@@ -217,24 +241,40 @@ def _date(text: str) -> date | None:
 
 def _warehouse(args: Namespace) -> Warehouse:
     connections = configured_connections(args.connections or {})
-    source = args.source or args.gold
-    locations = Locations(source, args.gold, args.staging, connections=connections)
+    folders = args.source or args.gold, args.gold, args.staging
+    locations = Locations(*folders, connections=connections, use_compacted=args.use_compacted)
     return Warehouse(open_session("adtally"), locations)
 
 
+def _loaded_warehouse(args: Namespace) -> Warehouse:
+    """Refuses a gold folder that is not there; a mistyped one would pass for empty tables."""
+    warehouse = _warehouse(args)
+    if not exists(warehouse.spark, args.gold):
+        raise ConfigError(f"there is no gold folder {args.gold}")
+    return warehouse
+
+
+def _datasets(args: Namespace) -> list[Dataset]:
+    return configured_datasets(args.config or packaged_config("daily_load"))
+
+
 def _dataset(args: Namespace) -> Dataset:
-    datasets = configured_datasets(args.config or packaged_config("daily_load"))
-    return choose({dataset.name: dataset for dataset in datasets}, args.dataset, "dataset")
+    return choose({dataset.name: dataset for dataset in _datasets(args)}, args.dataset, "dataset")
+
+
+def _targets(args: Namespace) -> list[Table]:
+    return list(dict.fromkeys(dataset.target for dataset in _datasets(args) if dataset.target))
+
+
+def _defaults(query: Query) -> dict[str, object]:
+    parameters = inspect.signature(query).parameters.values()
+    return {each.name: each.default for each in parameters if type(each.default) in _VALUE_READERS}
 
 
 def _query_parameter(query: Query, setting: str) -> tuple[str, object]:
     name, _, text = setting.partition("=")
-    readers = {
-        parameter.name: _VALUE_READERS[type(parameter.default)]
-        for parameter in inspect.signature(query).parameters.values()
-        if type(parameter.default) in _VALUE_READERS
-    }
+    read = _VALUE_READERS[type(choose(_defaults(query), name, "parameter"))]
     try:
-        return name, choose(readers, name, "parameter")(text)
+        return name, read(text)
     except ValueError as error:
         raise ConfigError(f"parameter '{name}': {error}") from None

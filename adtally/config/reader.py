@@ -71,6 +71,12 @@ def choose(choices: Mapping[str, Choice], name: str, what: str) -> Choice:
     return choices[name]
 
 
+def listed(entry: Settings, key: str) -> tuple[str, ...]:
+    """The texts that an entry lists under ``key``; a single one need not be written as a list."""
+    value = entry.get(key) or ()
+    return (value,) if isinstance(value, str) else tuple(value)
+
+
 def declared_tables(settings: Settings) -> dict[str, Table]:
     """The built-in tables and those that the configuration declares under ``tables``."""
     tables = dict(BUILT_IN_TABLES)
@@ -99,7 +105,7 @@ def _table(name: str, entry: Settings) -> Table:
     table = Table(
         check_name(name, what),
         entry["columns"],
-        keys=tuple(entry.get("keys", ())),
+        keys=listed(entry, "keys"),
         curated=choose({"source": False, "gold": True}, entry["layer"], "layer"),
         dated_by=entry.get("dated_by", Table.dated_by),
     )

@@ -12,6 +12,7 @@ from adtally.operators.frames import stack
 from adtally.plans.period import Period
 from adtally.plans.window import ALL_DAYS, LoadWindow
 from adtally.runtime.files import join_path
+from adtally.runtime.scratch import temporary_table
 from adtally.sinks.csv_files import write_daily_csv
 from adtally.sinks.html import SECTION_END, SECTION_START, write_documents
 from adtally.sources.tables import GOLD_LINE, Table
@@ -57,7 +58,14 @@ def write_statements(warehouse: Warehouse, period: Period, folder: str) -> str:
 
     A statement lists every line of the advertiser, by ascending id, with its spend in the period.
     """
-    lines = _statement_lines(warehouse, period)
+    target = join_path(folder, f"{period.first}_{period.last}")
+    with temporary_table(_statement_lines(warehouse, period), "statement-lines") as lines:
+        write_documents(_statement_pieces(lines), "advertiser_id", ["part", "line_id"], target)
+    return target
+
+
+def _statement_pieces(lines: DataFrame) -> DataFrame:
+    """Each statement's start, rows and end as ``html``, in that order of ``part``."""
     cells = [
         escape_html(cell_text(F.col(name), lines.schema[name].dataType))
         for name in ("line_id", "campaign_name", "spend")
@@ -68,14 +76,10 @@ def write_statements(warehouse: Warehouse, period: Period, folder: str) -> str:
         "line_id",
         F.format_string(_STATEMENT_ROW, *cells).alias("html"),
     )
-    frame = F.create_map(
-        F.lit(0), F.format_string(_STATEMENT_START, "advertiser_id"), F.lit(2), F.lit(_STATEMENT_END)
-    )
+    start = F.format_string(_STATEMENT_START, "advertiser_id")
+    ends = F.explode(F.create_map(F.lit(0), start, F.lit(2), F.lit(_STATEMENT_END)))
     advertisers = lines.select("advertiser_id").distinct()
-    frames = advertisers.select("advertiser_id", F.explode(frame).alias("part", "html"))
-    target = join_path(folder, f"{period.first}_{period.last}")
-    write_documents(stack([rows, frames]), "advertiser_id", ["part", "line_id"], target)
-    return target
+    return stack([rows, advertisers.select("advertiser_id", ends.alias("part", "html"))])
 
 
 def _statement_lines(warehouse: Warehouse, period: Period) -> DataFrame:

@@ -6,7 +6,7 @@ import logging
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +21,7 @@ from adtally.plans.window import (
     DateParameter,
     LoadWindow,
     common_end,
+    earliest_date,
     given_date,
     latest_dates,
 )
@@ -62,8 +63,8 @@ def run_load(
     Each loads the days strictly between two dates. Unless given, the start is the last day that
     its curated table holds, so a new run continues where the last one got to, and the end is the
     day after the last one that all its sources have reached. Days already loaded are revisited
-    only if an earlier start is given. A dataset with no day to load is skipped. An error ends the
-    run; the datasets before it stay loaded.
+    only if an earlier start is given or the dataset looks back. A dataset with no day to load is
+    skipped. An error ends the run; the datasets before it stay loaded.
     """
     start, end = given_date(start_date), given_date(end_date)
     selected = select_datasets(configured_datasets(config), datasets)
@@ -81,6 +82,8 @@ class Loader:
         self, datasets: Sequence[Dataset], start: date | None = None, end: date | None = None
     ) -> Iterator[LoadResult]:
         """Load the datasets in turn, yielding each result as soon as it is stored."""
+        for target in {dataset.target for dataset in datasets} - {None}:
+            CuratedTable.of(self.warehouse, target).finish_rewrite()
         with self._shared_media(datasets, start, end) as media:
             for dataset in datasets:
                 yield self.load(dataset, self.window(dataset, start, end), media)
@@ -90,13 +93,15 @@ class Loader:
     ) -> LoadWindow:
         """The dataset's window; each bound that is not given is derived."""
         if start is None and dataset.target:
-            start = CuratedTable.of(self.warehouse, dataset.target).loaded_through()
+            loaded_through = CuratedTable.of(self.warehouse, dataset.target).loaded_through()
+            start = loaded_through and loaded_through - timedelta(days=dataset.lookback_days)
         if end is None:
             # A curated table that serves as a source may have been loaded earlier in this run.
             known = self._source_dates
             to_ask = [each for each in dataset.sources if each.curated or each not in known]
             known.update(latest_dates(self.warehouse, to_ask, likely_from=start))
-            end = common_end(known[source] for source in dataset.sources)
+            stated = [earliest_date(query.run(self.warehouse, {})) for query in dataset.reached]
+            end = common_end([*(known[source] for source in dataset.sources), *stated])
         return LoadWindow(start, end)
 
     def load(
@@ -106,7 +111,7 @@ class Loader:
         if not window.has_days:
             logger.info("%s: no day between %s and %s", dataset.name, window.start, window.end)
             return LoadResult(dataset, window, 0)
-        rows = self.publish(dataset, self.stage(dataset, window, media))
+        rows = self.publish(dataset, window, self.stage(dataset, window, media))
         logger.info("%s: %d rows between %s and %s", dataset.name, rows, window.start, window.end)
         return LoadResult(dataset, window, rows)
 
@@ -129,12 +134,18 @@ class Loader:
             logger.debug("%s: first rows %s", dataset.name, batch.take(_PREVIEW_ROWS))
         return batch
 
-    def publish(self, dataset: Dataset, batch: DataFrame) -> int:
+    def publish(self, dataset: Dataset, window: LoadWindow, batch: DataFrame) -> int:
         """Bring a staged batch into the dataset's curated table, if it has one; count its rows."""
         if not dataset.target:
             return batch.count()
         target = CuratedTable.of(self.warehouse, dataset.target)
-        return target.replace_days(batch) if dataset.whole_days else target.upsert(batch)
+        write = target.replace_days if dataset.whole_days else target.upsert
+        if not dataset.merge:
+            return write(batch)
+        merged = dataset.merge.run(self.warehouse, window.parameters(), staged=batch)
+        with temporary_table(merged, "merged") as rows:
+            write(rows)
+        return batch.count()
 
     def _shared_media(
         self, datasets: Sequence[Dataset], start: date | None, end: date | None
@@ -144,8 +155,7 @@ class Loader:
         That saves all but one of the run's largest shuffles.
         """
         readers = [dataset for dataset in datasets if dataset.build in MEDIA_BUILDERS]
-        end_may_move = any(source.curated for dataset in readers for source in dataset.sources)
-        if len(readers) < 2 or end_may_move:
+        if len(readers) < 2 or any(dataset.may_wait_for_gold for dataset in readers):
             return nullcontext()
         windows = [self.window(dataset, start, end) for dataset in readers]
         due = [window for window in windows if window.has_days]

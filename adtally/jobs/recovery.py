@@ -34,6 +34,7 @@ def catch_up(warehouse: Warehouse, dataset: Dataset, slice_days: int) -> Iterato
     if slice_days < 1:
         raise ConfigError("a slice must hold at least one day")
     _require_daily_facts(dataset)
+    dataset = replace(dataset, lookback_days=0)
     loader = Loader(warehouse)
     backlog = loader.window(dataset).restrict(report_dates(loader.warehouse, dataset.sources))
     pending = distinct_days(backlog)
@@ -70,6 +71,7 @@ def remove_copies(target: CuratedTable) -> int:
 
     Only the partitions that hold a repeated key are rewritten.
     """
+    target.finish_rewrite()
     table = target.table
     repeats = target.read().groupBy(*table.keys).agg((F.count("*") - 1).alias("_surplus"))
     surplus = repeats.where(F.col("_surplus") > 0).groupBy(target.partition).sum("_surplus")
@@ -78,7 +80,7 @@ def remove_copies(target: CuratedTable) -> int:
         rows = target.read_partitions(surplus_per_partition)
         is_versioned = table.is_dated and not table.is_daily
         kept = latest_rows(rows, table.keys, table.dated_by) if is_versioned else rows.distinct()
-        target.replace_partitions(kept)
+        target.rewrite_partitions(kept)
     removed = sum(surplus_per_partition.values())
     logger.info("%s: removed %d row(s)", table.name, removed)
     return removed

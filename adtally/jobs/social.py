@@ -9,7 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from adtally.config.reader import Config, check_keys, read_config
 from adtally.datasets.social import social_summary
 from adtally.sinks.staging import check_write_mode
-from adtally.sources.tables import FISCAL_CALENDAR, SOCIAL_ENTERPRISE, SOCIAL_NETWORK, SOCIAL_SUMMARY
+from adtally.sources.tables import (
+    FISCAL_CALENDAR,
+    SOCIAL_ENTERPRISE,
+    SOCIAL_NETWORK,
+    SOCIAL_SUMMARY,
+)
 from adtally.sources.warehouse import Locations, Warehouse
 
 _TABLES = (SOCIAL_NETWORK, SOCIAL_ENTERPRISE, FISCAL_CALENDAR, SOCIAL_SUMMARY)

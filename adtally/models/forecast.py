@@ -55,11 +55,9 @@ def campaign_spend_forecast(
 
     day = F.col("report_date")
     in_flight = day.between(F.coalesce("starts", day), F.coalesce("flight_end", day))
-    forecasts = lines.withColumn("report_date", F.explode(F.sequence(*map(F.lit, ahead)))).select(
-        "campaign_id",
-        "report_date",
-        F.when(in_flight, F.col("level") * pattern[F.weekday(day)]).otherwise(0.0).alias("forecast"),
-    )
+    forecast = F.when(in_flight, F.col("level") * pattern[F.weekday(day)]).otherwise(0.0)
+    line_days = lines.withColumn("report_date", F.explode(F.sequence(*map(F.lit, ahead))))
+    forecasts = line_days.select("campaign_id", "report_date", forecast.alias("forecast"))
     actuals = with_setup(ahead.restrict(daily), warehouse, "campaign_id")
     return (
         stack([forecasts, actuals])
@@ -95,7 +93,8 @@ def _line_levels(adjusted: DataFrame) -> DataFrame:
 def _expected_levels(levels: DataFrame, warehouse: Warehouse, today: date) -> DataFrame:
     """The lines of running campaigns, with the daily ``level`` and the days on which it applies."""
     setups = line_setups(warehouse, "campaign_id", "budget", "flight_start", "flight_end")
-    lines = materialize(setups.dropna(subset="campaign_id").join(levels, "line_id", "left"), "lines")
+    in_campaigns = setups.dropna(subset="campaign_id")
+    lines = materialize(in_campaigns.join(levels, "line_id", "left"), "lines")
     running = (
         lines.where(F.col("silent_days") < _RUNNING_DAYS)
         .groupBy("campaign_id")

@@ -27,10 +27,10 @@ def rake(cells: DataFrame, group: str, weight: str, targets: Mapping[str, str])
             rows = pa.RecordBatch.from_struct_array(batch["cells"].flatten())
             frame = rows.to_pandas()
             owner = batch["cells"].value_parent_indices().to_numpy()
-            margins = [
-                (frame.groupby([owner, label], dropna=False).ngroup().to_numpy(), frame[to].to_numpy())
-                for label, to in targets.items()
-            ]
+            margins = []
+            for label, target in targets.items():
+                same_label = frame.groupby([owner, label], dropna=False).ngroup()
+                margins.append((same_label.to_numpy(), frame[target].to_numpy()))
             fitted = frame[weight].to_numpy(copy=True)
             unsettled = np.arange(len(frame))
             for _ in range(_MAX_SWEEPS):

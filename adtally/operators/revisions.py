@@ -16,7 +16,8 @@ def latest_rows(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame
     Spark runs ``row_number() = 1`` as a partial window group limit: every task keeps only its own
     best row per key before the shuffle. So however many copies or versions one key has, they never
     meet in one task. This is as safe as ``max_by`` and much faster where there are text columns.
-    Filters on the keys reach the scan, and columns that nobody reads are pruned.
+    Filters on the keys reach the scan, and columns that nobody reads are pruned. Name the most
+    selective key first: sorting is fast while that one alone tells rows apart.
     """
     newest_first = Window.partitionBy(*keys).orderBy(F.desc(version))
     return rows.withColumn("_nth", F.row_number().over(newest_first)).where("_nth = 1").drop("_nth")

@@ -7,7 +7,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adtally.config.reader import Config, Settings, check_keys, choose, declared_tables, read_config
+from adtally.config.reader import (
+    Config,
+    Settings,
+    check_keys,
+    choose,
+    declared_tables,
+    listed,
+    read_config,
+)
 from adtally.errors import ConfigError
 from adtally.plans.period import ReportDates
 from adtally.plans.templates import QueryTemplate
@@ -32,14 +40,19 @@ def _over_period(query: Callable[..., DataFrame]) -> CheckQuery:
 
 BUILT_IN_CHECKS: dict[str, CheckQuery] = {
     "gold_vs_source": _undated(reconciliation.check_gold_vs_source),
+    "gold_vs_source_in_period": _over_period(reconciliation.check_gold_vs_source),
     "report_date_rows": _on_report_date(completeness.check_report_date_rows),
     "meta_completeness": _on_report_date(completeness.check_meta_completeness),
     "two_sided_period": _over_period(reconciliation.check_two_sided_period),
     "line_drift": _undated(reconciliation.check_line_drift),
+    "line_drift_in_period": _over_period(reconciliation.check_line_drift),
     "breakdown_totals": _undated(reconciliation.check_breakdown_totals),
+    "breakdown_totals_in_period": _over_period(reconciliation.check_breakdown_totals),
+    "campaign_moves": _undated(reconciliation.check_campaign_moves),
     "social_overlap": _undated(reconciliation.check_social_overlap),
     "missing_days": _undated(completeness.check_missing_days),
     "unknown_lines": _undated(completeness.check_unknown_lines),
+    "held_up_lines": _undated(completeness.check_held_up_lines),
     "source_freshness": _undated(deliveries.source_freshness),
 }
 
@@ -72,7 +85,7 @@ def _check(entry: Settings, tables: Mapping[str, Table]) -> Check:
     else:
         query = _template_query(QueryTemplate(entry["sql"], tables))
     name = entry["name"]
-    return Check(name, entry.get("title", name), query, tuple(entry.get("order_by", ())))
+    return Check(name, entry.get("title", name), query, listed(entry, "order_by"))
 
 
 def _template_query(template: QueryTemplate) -> CheckQuery:

@@ -5,7 +5,6 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
-from datetime import date
 
 from pyspark.sql import DataFrame
 
@@ -16,6 +15,7 @@ from adtally.config.reader import (
     check_name,
     choose,
     declared_tables,
+    listed,
     read_config,
 )
 from adtally.datasets.campaigns import campaign_discrepancies, campaign_history
@@ -39,6 +39,20 @@ BUILDERS: dict[str, Builder] = {
     "campaign_discrepancies": lambda inputs: campaign_discrepancies(inputs.warehouse),
 }
 
+_DATASET_KEYS = (
+    "builder",
+    "sql",
+    "sources",
+    "reached_sql",
+    "lookback_days",
+    "schema",
+    "audit",
+    "write_mode",
+    "target",
+    "upsert_sql",
+    "publish",
+)
+
 
 @dataclass(frozen=True)
 class Dataset:
@@ -49,10 +63,14 @@ class Dataset:
         build: Makes the rows of a window.
         target: The curated table that they are upserted into; without one they are only staged.
         sources: The tables whose slowest one ends the window.
+        reached: Queries that each give a further last day, beyond which the window must not go.
+        lookback_days: How many days that are loaded already a derived window takes in again, for
+            the sake of late rows.
         write_mode: Whether the staging table is overwritten or appended to.
         schema: Type tags enforced before staging.
         audit: Delivery logs whose unreadable text in the window is reported, because the builder
             converts it before summing.
+        merge: A query that makes the rows to publish from the staged batch, if these differ.
         whole_days: Whether the staged days replace the stored ones whole, instead of key by key.
     """
 
@@ -60,14 +78,26 @@ class Dataset:
     build: Builder
     target: Table | None = None
     sources: tuple[Table, ...] = ()
+    reached: tuple[QueryTemplate, ...] = ()
+    lookback_days: int = 0
     write_mode: str = "overwrite"
     schema: Mapping[str, str] = field(default_factory=dict)
     audit: tuple[Table, ...] = ()
+    merge: QueryTemplate | None = None
     whole_days: bool = False
 
     def __post_init__(self) -> None:
         if self.whole_days and not (self.target and self.target.is_daily):
             raise ConfigError(f"dataset '{self.name}' needs a target keyed by day to replace days")
+        if self.merge and not self.target:
+            raise ConfigError(f"dataset '{self.name}' needs a target for its upsert_sql")
+        if not isinstance(self.lookback_days, int) or self.lookback_days < 0:
+            raise ConfigError(f"dataset '{self.name}' needs a whole number of days to look back")
+
+    @property
+    def may_wait_for_gold(self) -> bool:
+        """Whether loading another dataset first can move the end of this one's window."""
+        return bool(self.reached) or any(source.curated for source in self.sources)
 
 
 def configured_datasets(config: Config) -> list[Dataset]:
@@ -95,8 +125,7 @@ def select_datasets(
 
 def _dataset(entry: Settings, tables: Mapping[str, Table]) -> Dataset:
     what = f"dataset '{entry.get('name')}'"
-    optional = ("builder", "sql", "target", "sources", "write_mode", "schema", "audit", "publish")
-    check_keys(entry, what, ("name",), optional)
+    check_keys(entry, what, ("name",), _DATASET_KEYS)
     if ("builder" in entry) == ("sql" in entry):
         raise ConfigError(f"{what} needs either a builder or sql")
     if "builder" in entry:
@@ -108,23 +137,21 @@ def _dataset(entry: Settings, tables: Mapping[str, Table]) -> Dataset:
     dated = {name: table for name, table in tables.items() if table.is_dated}
     logs = {table.name: table for table in DELIVERY_LOGS}
     replaces_days = {"upsert": False, "replace_days": True}
+    upsert_sql = entry.get("upsert_sql")
     return Dataset(
         name=check_name(entry["name"].strip(), what),
         build=build,
         target=choose(targets, entry["target"], "keyed gold table") if "target" in entry else None,
-        sources=tuple(choose(dated, name, "dated table") for name in entry.get("sources", ())),
+        sources=tuple(choose(dated, name, "dated table") for name in listed(entry, "sources")),
+        reached=tuple(QueryTemplate(text, tables) for text in listed(entry, "reached_sql")),
+        lookback_days=entry.get("lookback_days", 0),
         write_mode=check_write_mode(entry.get("write_mode", "overwrite")),
         schema=entry.get("schema") or {},
-        audit=tuple(choose(logs, name, "delivery log") for name in entry.get("audit", ())),
+        audit=tuple(choose(logs, name, "delivery log") for name in listed(entry, "audit")),
+        merge=QueryTemplate(upsert_sql, tables, given=["staged"]) if upsert_sql else None,
         whole_days=choose(replaces_days, entry.get("publish", "upsert"), "way to publish"),
     )
 
 
 def _template_builder(template: QueryTemplate) -> Builder:
-    """Binds the window's exclusive bounds; a missing lower bound becomes the earliest date."""
-
-    def build(inputs: Inputs) -> DataFrame:
-        bounds = {"start_date": inputs.window.start or date.min, "end_date": inputs.window.end}
-        return template.run(inputs.warehouse, bounds)
-
-    return build
+    return lambda inputs: template.run(inputs.warehouse, inputs.window.parameters())

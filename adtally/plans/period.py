@@ -26,6 +26,8 @@ class Period(NamedTuple):
 
     def restrict(self, rows: DataFrame) -> DataFrame:
         """The rows whose ``report_date`` is in the period."""
+        if self == (date.min, date.max):
+            return rows
         return rows.where(F.col("report_date").between(self.first, self.last))
 
     def days(self, spark: SparkSession) -> DataFrame:

@@ -7,12 +7,13 @@ text. Write ``{{`` and ``}}`` for literal braces. Besides the tables, these view
 * ``{current_engagement_metrics}``, ``{current_conversion_metrics}``, ``{current_product_metrics}``:
   the highest revision of every record, with amount and date text converted;
 * ``{line_setups}``: each line's latest booking, likewise converted;
-* ``{line_descriptions}``: each line's latest curated description.
+* ``{line_descriptions}``: each line's latest curated description;
+* ``{staged}``, in a dataset's ``upsert_sql`` only: the batch that has just been staged.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from datetime import date
 from functools import partial
 from string import Formatter
@@ -33,13 +34,13 @@ _VIEWS: dict[str, Callable[[Warehouse], DataFrame]] = {
 
 
 class QueryTemplate:
-    """SQL text whose table names were checked against the declared ``tables``."""
+    """SQL text that names only declared ``tables``, views and the frames ``given`` when it runs."""
 
-    def __init__(self, text: str, tables: Mapping[str, Table]) -> None:
+    def __init__(self, text: str, tables: Mapping[str, Table], given: Collection[str] = ()) -> None:
         known = {name: partial(Warehouse.read, table=table) for name, table in tables.items()}
         known.update(_VIEWS)
         try:
-            names = {name for _, name, _, _ in Formatter().parse(text) if name is not None}
+            names = {name for _, name, _, _ in Formatter().parse(text)} - {None, *given}
         except ValueError as error:
             raise ConfigError(f"query template cannot be read: {error}") from None
         if unknown := sorted(names - known.keys()):
@@ -47,9 +48,9 @@ class QueryTemplate:
         self.text = text
         self._readers = {name: known[name] for name in names}
 
-    def run(self, warehouse: Warehouse, dates: Mapping[str, date]) -> DataFrame:
+    def run(self, warehouse: Warehouse, dates: Mapping[str, date], **given: DataFrame) -> DataFrame:
         """The query over the warehouse's tables, not yet executed."""
-        frames = {name: read(warehouse) for name, read in self._readers.items()}
+        frames = {name: read(warehouse) for name, read in self._readers.items()} | given
         text = self.text if frames else self.text.format()
         literals = {name: F.expr(f"DATE '{day.isoformat()}'") for name, day in dates.items()}
         return warehouse.spark.sql(text, args=literals, **frames)

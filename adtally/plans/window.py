@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 
@@ -49,12 +49,16 @@ class LoadWindow:
     only: tuple[date, ...] | None = None
 
     @classmethod
-    def of_days_in(cls, rows: DataFrame) -> LoadWindow:
-        """The window of just those days that occur as ``report_date`` in the rows."""
-        days = distinct_days(rows)
+    def of_days(cls, days: Collection[date]) -> LoadWindow:
+        """The window of just these days."""
         if not days:
             return cls(None, None, ())
-        return cls(days[0] - ONE_DAY, days[-1] + ONE_DAY, tuple(days))
+        return cls(min(days) - ONE_DAY, max(days) + ONE_DAY, tuple(sorted(days)))
+
+    @classmethod
+    def of_days_in(cls, rows: DataFrame) -> LoadWindow:
+        """The window of just those days that occur as ``report_date`` in the rows."""
+        return cls.of_days(distinct_days(rows))
 
     @classmethod
     def spanning(cls, windows: Sequence[LoadWindow]) -> LoadWindow:
@@ -83,6 +87,10 @@ class LoadWindow:
         """The rows whose ``report_date`` is in the window."""
         return rows.where(self.holds_row())
 
+    def parameters(self) -> dict[str, date]:
+        """The exclusive bounds as a query template names them; no start is the earliest date."""
+        return {"start_date": self.start or date.min, "end_date": self.end}
+
 
 ALL_DAYS = LoadWindow(None, date.max)
 
@@ -103,6 +111,12 @@ def distinct_days(rows: DataFrame, column: str = "report_date") -> list[date]:
     return sorted(day for (day,) in rows.select(column).distinct().collect() if day)
 
 
+def earliest_date(rows: DataFrame) -> date | None:
+    """The earliest day in the first column; None if there are no rows or one has no date."""
+    days = coerce(rows.select(rows[0].alias("day")), {"day": "date"})
+    return days.agg(F.when(F.count("day") == F.count("*"), F.min("day"))).first()[0]
+
+
 def report_dates(warehouse: Warehouse, tables: Iterable[Table]) -> DataFrame:
     """The day of every stored row as ``report_date``, with the name of its table as ``source``."""
 

@@ -1,4 +1,4 @@
-"""Checks that nothing is missing: days, descriptions and bookings."""
+"""Checks that nothing is missing: days, descriptions, bookings and deliveries."""
 
 from __future__ import annotations
 
@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from adtally.datasets.facts import LINE_DAY
 from adtally.datasets.lines import lacks
-from adtally.functions.measures import total
+from adtally.functions.measures import ratio, total
 from adtally.operators.frames import stack, stack_labelled
-from adtally.sources.tables import BOOKINGS, DELIVERY_LOGS, FACT_TABLES, GOLD_META
+from adtally.sources.tables import BOOKINGS, DELIVERY_LOGS, DUE_AFTER_DAYS, FACT_TABLES, GOLD_META
 from adtally.sources.warehouse import Warehouse, Where
 
 _DESCRIPTION_ATTRIBUTES = tuple(name for name in GOLD_META.columns if name not in LINE_DAY)
@@ -157,3 +157,38 @@ def check_unknown_lines(spark: SparkSession, where: Where) -> DataFrame:
             F.max("report_date").alias("last_date"),
         )
     )
+
+
+def check_held_up_lines(
+    spark: SparkSession, where: Where, tolerated_share: float = 0.1
+) -> DataFrame:
+    """Find the days that a source delivered for only a part of its lines when they were due.
+
+    A load takes a day as soon as any row for it is there, so these are the days to reload. A line
+    is late if none of its rows came by the due date; ``complete_on`` is when the last line came.
+    A day is ``held_up`` if more than ``tolerated_share`` of its lines were late, ``silent`` if all.
+    """
+    warehouse = Warehouse(spark, where)
+    logs = {
+        log.name: warehouse.read(log)
+        .groupBy(*LINE_DAY)
+        .agg(F.min("loaded_at").cast("date").alias("came_on"))
+        .withColumn("due_date", F.date_add("report_date", days))
+        for log, days in DUE_AFTER_DAYS.items()
+    }
+    status = (
+        F.when(F.col("late_lines") == F.col("line_count"), "silent")
+        .when(F.col("late_share") > tolerated_share, "held_up")
+        .otherwise("ok")
+    )
+    return (
+        stack_labelled("source", logs)
+        .groupBy("source", "report_date", "due_date")
+        .agg(
+            F.max("came_on").alias("complete_on"),
+            F.count("*").alias("line_count"),
+            F.count_if(F.col("came_on") > F.col("due_date")).alias("late_lines"),
+        )
+        .withColumn("late_share", ratio("late_lines", "line_count"))
+        .withColumn("status", status)
+    )

@@ -18,6 +18,7 @@ from adtally.functions.measures import (
     ratio,
     total,
 )
+from adtally.operators.counting import count_distinct_ids
 from adtally.operators.frames import stack_labelled
 from adtally.operators.revisions import RECORD_KEY
 from adtally.sources.tables import CONVERSIONS, DELIVERY_LOGS, ENGAGEMENT, PRODUCTS
@@ -36,7 +37,8 @@ def source_freshness(spark: SparkSession, where: Where) -> DataFrame:
     An empty source has a row too; it leaves no common end and is the one that holds back.
     """
     warehouse = Warehouse(spark, where)
-    extents = stack_labelled("source", {log.name: _extent(warehouse.read(log)) for log in DELIVERY_LOGS})
+    per_source = {log.name: _extent(warehouse.read(log)) for log in DELIVERY_LOGS}
+    extents = stack_labelled("source", per_source)
     all_delivered = F.count("last_date") == len(DELIVERY_LOGS)
     together = extents.agg(
         F.collect_list(F.struct("*")).alias("sources"),
@@ -61,7 +63,9 @@ def source_measure_profile(spark: SparkSession, where: Where) -> DataFrame:
         log.name: _daily_profile(warehouse.read(log), measures)
         for log, measures in _NUMERIC_MEASURES.items()
     }
-    return stack_labelled("source", profiles)
+    rows = stack_labelled("source", profiles)
+    leading = ("source", "report_date", "measure", "row_count", "records")
+    return rows.select(*leading, *rows.drop(*leading).columns)
 
 
 def late_arrival_profile(spark: SparkSession, where: Where) -> DataFrame:
@@ -139,7 +143,6 @@ def _daily_profile(deliveries: DataFrame, measures: Sequence[str]) -> DataFrame:
         F.struct(
             F.lit(name).alias("measure"),
             F.count("*").alias("row_count"),
-            F.count_distinct("record_id").alias("records"),
             F.count_if(F.col(name).isNull()).alias("null_count"),
             F.count_if(F.col(name) == 0).alias("zero_count"),
             F.count_if(F.col(name) < 0).alias("negative_count"),
@@ -149,4 +152,5 @@ def _daily_profile(deliveries: DataFrame, measures: Sequence[str]) -> DataFrame:
         for name in measures
     ]
     days = deliveries.groupBy("report_date").agg(F.array(*profiles).alias("profiles"))
-    return days.select("report_date", F.inline("profiles"))
+    records = count_distinct_ids(deliveries, ["report_date"], "record_id", "records")
+    return days.join(records, "report_date").select("report_date", "records", F.inline("profiles"))

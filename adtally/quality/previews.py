@@ -45,7 +45,8 @@ def load_window_plan(
         sources = [source.name for source in dataset.sources]
         for scenario, (start, end) in scenarios.items():
             window = LoadWindow(start or latest[dataset.target], end or derived_end)
-            rows.append((dataset.name, scenario, window.start, window.end, window.has_days, sources))
+            plan = dataset.name, scenario, window.start, window.end, window.has_days, sources
+            rows.append(plan)
     plans = literal_frame(
         spark,
         rows,
@@ -54,8 +55,8 @@ def load_window_plan(
     )
 
     daily_rows = report_dates(warehouse, DELIVERY_LOGS).groupBy("source", "report_date").count()
-    day = F.col("report_date")
-    inside = (F.col("start_date").isNull() | (day > F.col("start_date"))) & (day < F.col("end_date"))
+    day, start_date = F.col("report_date"), F.col("start_date")
+    inside = (start_date.isNull() | (day > start_date)) & (day < F.col("end_date"))
     return (
         plans.withColumn("source", F.explode("sources"))
         .join(daily_rows, "source", "left")

@@ -1,7 +1,8 @@
 """Checks that two views of the same figures agree.
 
 Each side is summed to the grain of the comparison before the sides meet, and all comparisons are
-exact.
+exact. A check over all days can be kept to those from ``first_day`` through ``last_day``; it then
+reads no others.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.datasets.facts import LINE_DAY, MEDIA_SOURCES, line_day_totals, media_rows
+from adtally.datasets.lines import line_setups
 from adtally.datasets.social import social_rows
 from adtally.functions.measures import (
     MEDIA_MEASURES,
@@ -33,23 +35,32 @@ from adtally.sources.warehouse import Warehouse, Where
 _MEDIA_DATASETS = ["line", "age", "gender"]
 
 
-def check_gold_vs_source(spark: SparkSession, where: Where) -> DataFrame:
+def check_gold_vs_source(
+    spark: SparkSession, where: Where, first_day: date = date.min, last_day: date = date.max
+) -> DataFrame:
     """Compare the daily line counts and totals of the four curated fact tables with their sources.
 
     One row per dataset, day and metric. Curated rows count as stored, so a day that was loaded
     twice differs. The three media datasets share one pass over their sources.
     """
     warehouse = Warehouse(spark, where)
+
+    def per_day(rows: DataFrame, measures: Sequence[str], into: str) -> DataFrame:
+        lines = F.count_distinct("line_id").cast(MONEY).alias("lines")
+        sums = [money_total(name).alias(name) for name in measures]
+        days = Period(first_day, last_day).restrict(rows).groupBy("report_date").agg(lines, *sums)
+        return days.unpivot("report_date", None, "metric", into)
+
     source = _per_dataset(
-        media=_daily_metrics(media_rows(warehouse), MEDIA_MEASURES, "source_value"),
-        products=_daily_metrics(warehouse.current(PRODUCTS), PRODUCT_MEASURES, "source_value"),
+        media=per_day(media_rows(warehouse), MEDIA_MEASURES, "source_value"),
+        products=per_day(warehouse.current(PRODUCTS), PRODUCT_MEASURES, "source_value"),
     )
     gold = {
-        name: _daily_metrics(warehouse.read(table), _measures(name), "gold_value")
+        name: per_day(warehouse.read(table), _measures(name), "gold_value")
         for name, table in FACT_TABLES.items()
     }
-    both = source.join(stack_labelled("dataset", gold), ["dataset", "report_date", "metric"], "full")
-    return both.withColumns(
+    keys = ["dataset", "report_date", "metric"]
+    return source.join(stack_labelled("dataset", gold), keys, "full").withColumns(
         {
             "delta": money_difference("gold_value", "source_value"),
             "status": _status(gold="gold_value", source="source_value"),
@@ -110,7 +121,9 @@ def check_two_sided_period(
     ).withColumns({"delta": money_difference("line_revenue", "sku_sales"), "status": status})
 
 
-def check_line_drift(spark: SparkSession, where: Where) -> DataFrame:
+def check_line_drift(
+    spark: SparkSession, where: Where, first_day: date = date.min, last_day: date = date.max
+) -> DataFrame:
     """List the lines whose curated figures differ from the sources, on days that both sides have.
 
     ``differing`` names the unequal measures of a line that both sides report. The shared days are
@@ -118,7 +131,8 @@ def check_line_drift(spark: SparkSession, where: Where) -> DataFrame:
     """
     warehouse = Warehouse(spark, where)
     sides = (
-        report_dates(warehouse, [GOLD_LINE, *MEDIA_SOURCES])
+        Period(first_day, last_day)
+        .restrict(report_dates(warehouse, [GOLD_LINE, *MEDIA_SOURCES]))
         .select("report_date", (F.col("source") == GOLD_LINE.name).alias("is_gold"))
         .groupBy("report_date")
         .agg((F.min("is_gold") != F.max("is_gold")).alias("on_both"))
@@ -143,13 +157,15 @@ def check_line_drift(spark: SparkSession, where: Where) -> DataFrame:
 
 
 def line_facts_beside_sources(warehouse: Warehouse, window: LoadWindow) -> DataFrame:
-    """Per line and day, the five measures as the structs ``gold`` and ``source``, null if absent."""
+    """Per line and day, the five measures as structs ``gold`` and ``source``, null if absent."""
     gold = window.restrict(warehouse.read(GOLD_LINE)).select(*LINE_DAY, *MEDIA_MEASURES)
     source = line_day_totals(window.restrict(media_rows(warehouse)))
     return side_by_side({"gold": gold.dropDuplicates(list(LINE_DAY)), "source": source}, LINE_DAY)
 
 
-def check_breakdown_totals(spark: SparkSession, where: Where) -> DataFrame:
+def check_breakdown_totals(
+    spark: SparkSession, where: Where, first_day: date = date.min, last_day: date = date.max
+) -> DataFrame:
     """List the lines and days whose curated age or gender rows do not add up to the line figures.
 
     Copies count once. The deltas are breakdown minus line, an absent side counting as 0.
@@ -158,7 +174,8 @@ def check_breakdown_totals(spark: SparkSession, where: Where) -> DataFrame:
 
     def side(name: str) -> DataFrame:
         table = FACT_TABLES[name]
-        return line_day_totals(warehouse.read(table).dropDuplicates(list(table.keys)))
+        stored = Period(first_day, last_day).restrict(warehouse.read(table))
+        return line_day_totals(stored.dropDuplicates(list(table.keys)))
 
     def measure(name: str) -> list[Column]:
         return [F.coalesce(F.col(side)[name], F.lit(0)) for side in ("parts", "line")]
@@ -182,6 +199,31 @@ def check_breakdown_totals(spark: SparkSession, where: Where) -> DataFrame:
     )
 
 
+def check_campaign_moves(spark: SparkSession, where: Where) -> DataFrame:
+    """Find curated line facts that are stored under another campaign than the line is in now.
+
+    Facts keep the campaign that was known when they were loaded. So these are the days and the
+    spend by which a campaign's curated history differs from a report on the sources, and which a
+    reload would move. Copies count once; lines without a booking are left out.
+    """
+    warehouse = Warehouse(spark, where)
+    stored = (
+        warehouse.read(GOLD_LINE)
+        .select(*LINE_DAY, F.col("campaign_id").alias("stored_campaign_id"), "spend")
+        .distinct()
+        .groupBy("line_id", "stored_campaign_id")
+        .agg(
+            F.count("*").alias("day_count"),
+            F.min("report_date").alias("first_date"),
+            F.max("report_date").alias("last_date"),
+            *totals("spend"),
+        )
+    )
+    present = line_setups(warehouse, "campaign_id").toDF("line_id", "present_campaign_id")
+    has_moved = ~F.col("stored_campaign_id").eqNullSafe(F.col("present_campaign_id"))
+    return present.join(stored, "line_id").where(has_moved)
+
+
 def check_social_overlap(spark: SparkSession, where: Where) -> DataFrame:
     """Find campaigns that both social feeds report on the same days, which a summary counts twice.
 
@@ -225,17 +267,6 @@ def _measures(dataset: str) -> Sequence[str]:
     return MEDIA_MEASURES if dataset in _MEDIA_DATASETS else PRODUCT_MEASURES
 
 
-def _daily_metrics(rows: DataFrame, measures: Sequence[str], into: str) -> DataFrame:
-    return (
-        rows.groupBy("report_date")
-        .agg(
-            F.count_distinct("line_id").cast(MONEY).alias("lines"),
-            *(money_total(name).alias(name) for name in measures),
-        )
-        .unpivot("report_date", None, "metric", into)
-    )
-
-
 def _per_dataset(media: DataFrame, products: DataFrame) -> DataFrame:
     """The sources' summaries, repeated for each dataset that is built from them."""
     for_media = media.select(F.explode(F.lit(_MEDIA_DATASETS)).alias("dataset"), "*")

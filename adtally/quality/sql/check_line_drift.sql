@@ -13,4 +13,5 @@ SELECT * FROM (
     FULL JOIN line_facts AS fresh USING (line_id, report_date)
 )
 WHERE (status <> 'differs' OR differing IS NOT NULL)
-  AND report_date IN (SELECT report_date FROM gold_line INTERSECT SELECT report_date FROM media_rows)
+  AND report_date IN (SELECT report_date FROM gold_line
+                      INTERSECT SELECT report_date FROM media_rows)

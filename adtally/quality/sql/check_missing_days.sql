@@ -1,6 +1,7 @@
 WITH gaps AS (
     SELECT dataset, line_id, report_date + 1 AS gap_start,
-           lead(report_date) OVER (PARTITION BY dataset, line_id ORDER BY report_date) - 1 AS gap_end
+           lead(report_date) OVER (PARTITION BY dataset, line_id ORDER BY report_date) - 1
+               AS gap_end
     FROM all_gold_facts WHERE dataset <> 'sku'
     QUALIFY gap_end >= gap_start
 ),

@@ -1,7 +1,8 @@
 WITH extents AS (
     SELECT source, min(report_date) AS first_date, max(report_date) AS last_date,
            max(loaded_at) AS last_loaded_at
-    FROM (VALUES ('engagement_metrics'), ('conversion_metrics'), ('product_metrics')) AS names (source)
+    FROM (VALUES ('engagement_metrics'), ('conversion_metrics'), ('product_metrics'))
+        AS names (source)
     LEFT JOIN all_deliveries USING (source)
     GROUP BY 1
 )

@@ -24,11 +24,8 @@ def line_setup_versions(spark: SparkSession, where: Where) -> DataFrame:
     A save that changes none of the three extends the period; a return to earlier values starts a
     new one. A line's periods neither overlap nor leave gaps.
     """
-    versions = (
-        Warehouse(spark, where)
-        .typed(BOOKINGS)
-        .select("line_id", "updated_at", "campaign_id", fold_label("status").alias("status"), "budget")
-    )
+    tracked = "campaign_id", fold_label("status").alias("status"), "budget"
+    versions = Warehouse(spark, where).typed(BOOKINGS).select("line_id", "updated_at", *tracked)
     return validity_periods(versions, "line_id", "updated_at")
 
 
@@ -53,16 +50,17 @@ def line_renewal_chains(spark: SparkSession, where: Where) -> DataFrame:
 def spend_by_status_in_force(spark: SparkSession, where: Where) -> DataFrame:
     """Credit each day's delivery to the campaign and status that the line had on that day.
 
-    This exposes spend on paused or ended lines. Delivery before any booking has status ``no_setup``.
+    This exposes spend on paused or ended lines. Delivery before any booking is ``no_setup``.
     """
     warehouse = Warehouse(spark, where)
     delivery = warehouse.current(ENGAGEMENT).groupBy(*LINE_DAY).agg(*totals("impressions", "spend"))
     versions = warehouse.read(BOOKINGS).select(
         "line_id", "updated_at", "campaign_id", clean_label("status").alias("status")
     )
+    status = F.coalesce("booking.status", F.lit("no_setup"))
     return (
         as_of_day(delivery, versions, "line_id", "report_date", "updated_at", into="booking")
-        .groupBy("booking.campaign_id", F.coalesce("booking.status", F.lit("no_setup")).alias("status"))
+        .groupBy("booking.campaign_id", status.alias("status"))
         .agg(F.count("*").alias("line_days"), *totals("impressions", "spend"))
     )
 

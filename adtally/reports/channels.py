@@ -22,9 +22,10 @@ def channel_totals(warehouse: Warehouse, period: Sequence[str]) -> DataFrame:
     """Impressions, spend and revenue per ``channel``, advertiser and the given fiscal columns."""
     display = with_fiscal(media_rows(warehouse), warehouse, *period)
     social = with_fiscal(network_rows(warehouse), warehouse, *period)
+    owner = ["advertiser_id"]
     channels = {
-        "display": totals_by_setup(display, warehouse, ["advertiser_id"], period, _CHANNEL_MEASURES),
-        "social": social.groupBy("advertiser_id", *period).agg(*totals(*_CHANNEL_MEASURES)),
+        "display": totals_by_setup(display, warehouse, owner, period, _CHANNEL_MEASURES),
+        "social": social.groupBy(*owner, *period).agg(*totals(*_CHANNEL_MEASURES)),
     }
     return stack_labelled("channel", channels)
 
@@ -53,7 +54,8 @@ def social_year_over_year(spark: SparkSession, where: Where) -> DataFrame:
     warehouse = Warehouse(spark, where)
     week = ("fiscal_year", "fiscal_week")
     year_so_far = Window.partitionBy("origin", "fiscal_year").orderBy("fiscal_week")
-    year_before = Window.partitionBy("origin", "fiscal_week").orderBy("fiscal_year").rangeBetween(-1, -1)
+    same_week = Window.partitionBy("origin", "fiscal_week")
+    year_before = same_week.orderBy("fiscal_year").rangeBetween(-1, -1)
     return (
         with_fiscal(social_rows(warehouse), warehouse, *week, how="inner")
         .groupBy("origin", *week)

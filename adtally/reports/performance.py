@@ -47,7 +47,7 @@ def campaign_scorecard(spark: SparkSession, where: Where) -> DataFrame:
 
 
 def advertiser_rollup(spark: SparkSession, where: Where) -> DataFrame:
-    """Total delivery per ad, line, campaign, advertiser and network, with shares of the level above.
+    """Total delivery per ad, line, campaign, advertiser and network, with each one's share.
 
     ``level`` tells an id that is null in the data from one that the level does not group by.
     """

@@ -9,7 +9,8 @@ WITH lags AS (
     GROUP BY ALL
 )
 SELECT *, CASE WHEN lag_days IS NOT NULL THEN
-              sum(conversions) OVER (curve ORDER BY lag_days) / nullif(sum(conversions) OVER curve, 0)
+              sum(conversions) OVER (curve ORDER BY lag_days)
+              / nullif(sum(conversions) OVER curve, 0)
           END AS cumulative_share
 FROM lags
 WINDOW curve AS (PARTITION BY advertiser_id, attribution, lag_days IS NULL)

@@ -4,7 +4,8 @@ WITH weeks AS (
     GROUP BY ALL
 )
 SELECT weeks.*,
-       sum(weeks.spend) OVER (PARTITION BY weeks.origin, weeks.fiscal_year ORDER BY weeks.fiscal_week)
+       sum(weeks.spend) OVER (
+           PARTITION BY weeks.origin, weeks.fiscal_year ORDER BY weeks.fiscal_week)
            AS year_to_date_spend,
        earlier.spend AS prior_spend,
        weeks.spend::DOUBLE / nullif(earlier.spend, 0)::DOUBLE AS growth_ratio

@@ -35,6 +35,16 @@ def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
         file_system.delete(made_here, True)
 
 
+@contextmanager
+def recovery_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a new folder in ``parent`` that readers ignore; remove it only if the block succeeds."""
+    path = join_path(parent, f"_recovery-{uuid.uuid4().hex}")
+    file_system, made_here = locate(spark, path)
+    file_system.mkdirs(made_here)
+    yield path
+    file_system.delete(made_here, True)
+
+
 def materialize(frame: DataFrame, purpose: str, within: str | None = None) -> DataFrame:
     """Compute the frame once into a scratch table and return that table.
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DecimalType
 
 from adtally.functions.text import decimal_text, quoted
-from adtally.sinks.partitions import overwrite_partitions
+from adtally.sinks.partitions import gather, overwrite_partitions
 from adtally.sources.tables import Table
 
 _DIALECT = {
@@ -32,7 +32,8 @@ def write_daily_csv(rows: DataFrame, folder: str) -> None:
         for field in rows.schema
         if isinstance(field.dataType, DecimalType)
     }
-    overwrite_partitions(rows.withColumns(in_full), "report_date").options(**_DIALECT).csv(folder)
+    as_text = gather(rows, "report_date").withColumns(in_full)
+    overwrite_partitions(as_text, "report_date").options(**_DIALECT).csv(folder)
 
 
 def read_daily_csv(spark: SparkSession, folder: str, table: Table) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator
 from contextlib import contextmanager
 from datetime import date
 from typing import NamedTuple
@@ -16,7 +16,8 @@ from adtally.errors import ConfigError, RepeatedKeyError
 from adtally.operators.frames import literal_frame
 from adtally.operators.upsert import merge_rows
 from adtally.runtime import files
-from adtally.sinks.partitions import overwrite_partitions
+from adtally.runtime.scratch import recovery_folder
+from adtally.sinks.partitions import gather, overwrite_partitions
 from adtally.sources.tables import Table
 from adtally.sources.warehouse import Warehouse, read_table
 
@@ -32,6 +33,9 @@ _BUCKETS = 8
 # Lists the new days of a batch until all of it has been swapped in.
 _UNFINISHED_DAYS = "_UNFINISHED_DAYS"
 
+# Names the saved copy of rewritten partitions until all of them have been swapped in.
+_UNFINISHED_REWRITE = "_UNFINISHED_REWRITE"
+
 
 class _Extent(NamedTuple):
     """How many rows a batch has and where they fall."""
@@ -47,8 +51,9 @@ class CuratedTable:
     It is partitioned by day if that is part of its key, and otherwise by a hash of the key. Either
     way a key has one possible partition, so a change reads and rewrites only the partitions it
     touches, however long the history. Spark's dynamic partition overwrite swaps them in after every
-    task has succeeded: a failed job or a lost executor changes nothing. One job at a time may
-    write to a table.
+    task has succeeded: a failed job or a lost executor changes nothing. The swap itself is not
+    atomic, so two notes in the table's folder let the next run make good an application that died
+    in the middle of it. One job at a time may write to a table.
     """
 
     def __init__(self, spark: SparkSession, path: str, table: Table) -> None:
@@ -56,7 +61,8 @@ class CuratedTable:
         self.path = path
         self.table = table
         self._partition_name = table.dated_by if table.is_daily else _BUCKET
-        self._unfinished_note = files.join_path(path, _UNFINISHED_DAYS)
+        self._days_note = files.join_path(path, _UNFINISHED_DAYS)
+        self._rewrite_note = files.join_path(path, _UNFINISHED_REWRITE)
 
     @classmethod
     def of(cls, warehouse: Warehouse, table: Table) -> CuratedTable:
@@ -109,8 +115,11 @@ class CuratedTable:
         """
         batch = self._conform(batch)
         with self._admitting(batch) as extent:
-            stored = self.read_partitions(extent.partitions)
-            self.replace_partitions(merge_rows(stored, batch, self.table.keys))
+            if extent.partitions & self._stored_partitions():
+                stored = self.read_partitions(extent.partitions)
+                self.rewrite_partitions(merge_rows(stored, batch, self.table.keys))
+            else:
+                self.replace_partitions(batch, extent.partitions)
         return extent.rows
 
     def replace_days(self, batch: DataFrame) -> int:
@@ -119,19 +128,44 @@ class CuratedTable:
             raise ConfigError(f"'{self.table.name}' is not keyed by day")
         batch = self._conform(batch)
         with self._admitting(batch) as extent:
-            self.replace_partitions(batch)
+            self.replace_partitions(batch, extent.partitions)
         return extent.rows
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Make ``rows``, unchecked, the whole content of the partitions they fall in."""
+    def replace_partitions(self, rows: DataFrame, partitions: Collection[str] = ()) -> None:
+        """Make ``rows``, unchecked, the whole content of the partitions they fall in.
+
+        Name those ``partitions`` if they are known. Rows for a single one, such as the one new day
+        of a daily load, are then written as they lie, without a shuffle.
+        """
         self._stored_partitions()
         placed = self._conform(rows).withColumn(self._partition_name, self._partition_value())
+        if len(partitions) != 1:
+            placed = gather(placed, self._partition_name)
         overwrite_partitions(placed, self._partition_name).parquet(self.path)
 
+    def rewrite_partitions(self, rows: DataFrame) -> None:
+        """Like :meth:`replace_partitions`, for rows that are made from the stored ones.
+
+        No source could bring those back, so they are saved before the swap begins.
+        """
+        with recovery_folder(self.spark, self.path) as folder:
+            saved = files.join_path(folder, "rows")
+            self._conform(rows).write.parquet(saved)
+            files.write_text(self.spark, self._rewrite_note, saved.removeprefix(self.path))
+            self.finish_rewrite()
+
+    def finish_rewrite(self) -> None:
+        """Swap in the saved rows of a rewrite, if one has begun and not ended."""
+        if saved := files.read_text(self.spark, self._rewrite_note).strip("/"):
+            reader = self.spark.read.schema(self.table.ddl)
+            self.replace_partitions(reader.parquet(files.join_path(self.path, saved)))
+            files.write_text(self.spark, self._rewrite_note, "")
+
     @contextmanager
     def _admitting(self, batch: DataFrame) -> Iterator[_Extent]:
         """Check the batch's keys, and keep its new days noted until the block has written it."""
         extent = self._checked_extent(batch)
+        self.finish_rewrite()
         latest = max(self._stored_days(), default=date.min) if self.table.is_daily else date.min
         unfinished = self._unfinished_days() | {day for day in extent.days if day > latest}
         if unfinished:
@@ -185,8 +219,8 @@ class CuratedTable:
         return set(map(date.fromisoformat, self._stored_partitions() - {_NULL_PARTITION}))
 
     def _unfinished_days(self) -> set[date]:
-        noted = files.read_text(self.spark, self._unfinished_note)
+        noted = files.read_text(self.spark, self._days_note)
         return set(map(date.fromisoformat, noted.split()))
 
     def _note_unfinished_days(self, days: Iterable[date]) -> None:
-        files.write_text(self.spark, self._unfinished_note, "\n".join(map(str, sorted(days))))
+        files.write_text(self.spark, self._days_note, "\n".join(map(str, sorted(days))))

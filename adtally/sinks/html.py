@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from adtally.functions.text import cell_text, escape_html, quoted, unescape_html
 from adtally.operators.frames import literal_frame
 from adtally.runtime.files import OutputFile, has_data
+from adtally.sinks.partitions import overwrite_partitions
 
 # The layout of a document.
 DOCUMENT_START = " "
@@ -56,7 +57,8 @@ def write_report(spark: SparkSession, sections: Sequence[Section], path: str) ->
         document.write(DOCUMENT_START)
         for section in sections:
             header = "".join(_HEADER_CELL % escape(name, quote=False) for name in section.columns)
-            document.write(SECTION_START % escape(section.title, quote=False) + _TABLE_START % header)
+            document.write(SECTION_START % escape(section.title, quote=False))
+            document.write(_TABLE_START % header)
             document.copy_parts(section.folder)
             document.write(_TABLE_END + SECTION_END)
 
@@ -94,16 +96,14 @@ def write_documents(pieces: DataFrame, key: str, order_by: Sequence[str], folder
 
     The pieces are sorted with spilling and streamed out, so a document of any size fits. Spark's
     text writer ends every row with a separator; the ``>`` that ends every piece serves as that.
+
+    The number of tasks is stated, because Spark would choose it by bytes and so leave thousands of
+    short documents, each a file to open, to a single task.
     """
-    (
-        pieces.repartition(key)
-        .sortWithinPartitions(key, *order_by)
-        .select(key, F.left("html", F.length("html") - 1))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(key)
-        .text(folder, lineSep=">")
-    )
+    tasks = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    in_order = pieces.repartition(tasks, key).sortWithinPartitions(key, *order_by)
+    unclosed = in_order.select(key, F.left("html", F.length("html") - 1))
+    overwrite_partitions(unclosed, key).text(folder, lineSep=">")
 
 
 def read_documents(spark: SparkSession, folder: str, key: str) -> DataFrame:

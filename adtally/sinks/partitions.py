@@ -10,18 +10,21 @@ _SMALL_WRITE_TASKS = 16
 
 
 def overwrite_partitions(rows: DataFrame, *columns: str) -> DataFrameWriter:
-    """A writer that replaces the partitions in which ``rows`` fall and keeps all others.
+    """A writer that replaces the partitions in which ``rows`` fall and keeps all others."""
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    return writer.partitionBy(*columns)
+
+
+def gather(rows: DataFrame, *columns: str) -> DataFrame:
+    """Shuffle rows of many partitions so that they are written as few files of even size.
 
     Rebalancing gathers a small partition into one file and spreads a large one over many tasks.
     It would leave a very small write to one task that opens file after file, so that is spread
     over a fixed number of tasks instead.
     """
     if _input_bytes(rows) <= _SMALL_INPUT_BYTES:
-        spread = rows.repartition(_SMALL_WRITE_TASKS, *columns)
-    else:
-        spread = rows.hint("rebalance", *columns)
-    writer = spread.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    return writer.partitionBy(*columns)
+        return rows.repartition(_SMALL_WRITE_TASKS, *columns)
+    return rows.hint("rebalance", *columns)
 
 
 def _input_bytes(rows: DataFrame) -> int:

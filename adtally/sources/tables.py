@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from adtally.functions.measures import MONEY
 from adtally.functions.text import quoted
@@ -256,11 +256,21 @@ SOCIAL_SUMMARY = Table(
 DELIVERY_LOGS = (ENGAGEMENT, CONVERSIONS, PRODUCTS)
 SOURCE_TABLES = (*DELIVERY_LOGS, BOOKINGS, SOCIAL_NETWORK, SOCIAL_ENTERPRISE, FISCAL_CALENDAR)
 
+# How many days after the day they report on a feed's figures are due.
+DUE_AFTER_DAYS = {ENGAGEMENT: 1, CONVERSIONS: 2, PRODUCTS: 3}
+
+# Where the compaction job keeps each delivery log's current rows.
+COMPACTED_LOGS = {
+    log: replace(log, name=f"compacted_{log.name}", keys=("record_id", "report_date"), curated=True)
+    for log in DELIVERY_LOGS
+}
+
 # Curated tables under the names of the datasets that load them.
 FACT_TABLES = {"line": GOLD_LINE, "age": GOLD_AGE, "gender": GOLD_GENDER, "sku": GOLD_SKU}
 DATED_TABLES = {**FACT_TABLES, "meta": GOLD_META}
 LOADED_TABLES = {**DATED_TABLES, "history": GOLD_HISTORY, "discrepancy": GOLD_DISCREPANCY}
 
 BUILT_IN_TABLES = {
-    table.name: table for table in (*SOURCE_TABLES, *LOADED_TABLES.values(), SOCIAL_SUMMARY)
+    table.name: table
+    for table in (*SOURCE_TABLES, *COMPACTED_LOGS.values(), *LOADED_TABLES.values(), SOCIAL_SUMMARY)
 }

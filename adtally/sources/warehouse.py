@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import datetime
 from os import PathLike
 
@@ -19,7 +19,7 @@ from adtally.operators.frames import literal_frame
 from adtally.operators.revisions import current_rows
 from adtally.runtime.files import exists, is_file, join_path
 from adtally.sources.connections import Connection
-from adtally.sources.tables import Table
+from adtally.sources.tables import COMPACTED_LOGS, Table
 
 
 @dataclass(frozen=True)
@@ -32,6 +32,8 @@ class Locations:
         staging: The batches on their way from the sources to gold; only loads need it.
         paths: Full paths of single tables, by name, that lie outside their layer's folder.
         connections: How to read single tables, by name, that are not Parquet in these folders.
+        use_compacted: Whether checks and reports take the current source rows as the last
+            compaction stored them, instead of from the delivery logs. Loads never do.
     """
 
     source: str
@@ -39,6 +41,7 @@ class Locations:
     staging: str | None = None
     paths: Mapping[str, str] = field(default_factory=dict)
     connections: Mapping[str, Connection] = field(default_factory=dict)
+    use_compacted: bool = False
 
     @classmethod
     def in_one_folder(cls, folder: str | PathLike) -> Locations:
@@ -93,7 +96,11 @@ class Warehouse:
 
     def current(self, table: Table) -> DataFrame:
         """The typed rows of a delivery log that count: every record's highest revision, once."""
-        return current_rows(self.typed(table))
+        if not self.locations.use_compacted or self.as_of is not None:
+            return current_rows(self.typed(table))
+        if not self.has(COMPACTED_LOGS[table]):
+            raise ConfigError(f"'{table.name}' has not been compacted yet")
+        return self.typed(COMPACTED_LOGS[table])
 
     def stream(self, table: Table, options: Mapping[str, str] | None = None) -> DataFrame:
         """A source as a stream of the files that arrive in it."""
@@ -111,11 +118,13 @@ class Snapshot(Warehouse):
     """A warehouse for the length of one run, which lists the files of each source only once.
 
     All steps of the run then see the same deliveries, whatever arrives meanwhile. Curated tables
-    are always read afresh, because the run itself changes them.
+    are always read afresh, because the run itself changes them. Compacted logs are not used: they
+    may lack days that the run finds in the logs and takes for complete.
     """
 
     def __init__(self, warehouse: Warehouse) -> None:
-        super().__init__(warehouse.spark, warehouse.locations, warehouse.as_of)
+        logs_only = replace(warehouse.locations, use_compacted=False)
+        super().__init__(warehouse.spark, logs_only, warehouse.as_of)
         self._sources: dict[Table, DataFrame] = {}
 
     def read(self, table: Table) -> DataFrame:

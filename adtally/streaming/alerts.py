@@ -8,14 +8,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from adtally.datasets.facts import LINE_DAY
 from adtally.datasets.lines import line_setups
-from adtally.functions.measures import MONEY, totals
-from adtally.operators.revisions import RECORD_KEY, current_rows
+from adtally.functions.measures import MONEY
+from adtally.operators.frames import stack
+from adtally.operators.revisions import RECORD_KEY
 from adtally.runtime.scratch import temporary_table
 from adtally.sinks.curated import CuratedTable
 from adtally.sources.tables import ENGAGEMENT, Table
 from adtally.sources.warehouse import Warehouse
 from adtally.streaming.ledger import record_batch
 from adtally.streaming.progress import StreamSettings
+from adtally.streaming.totals import RECORDS, updated_totals
 
 THRESHOLD_PERCENTAGES = [50, 90, 100]
 
@@ -39,7 +41,7 @@ BUDGET_ALERTS = Table(
 
 _DAILY_SPEND = Table(
     "daily_spend",
-    {"line_id": "bigint", "report_date": "date", "spend": MONEY},
+    {"line_id": "bigint", "report_date": "date", "spend": MONEY, RECORDS: "bigint"},
     keys=LINE_DAY,
     curated=True,
 )
@@ -48,21 +50,26 @@ _DAILY_SPEND = Table(
 def start_budget_alerts(warehouse: Warehouse, settings: StreamSettings) -> StreamingQuery:
     """Maintain ``budget_alerts``: the first day on which each line's spend reached each threshold.
 
-    A micro-batch rebuilds the daily spend of the days it touches. It then judges anew every line
-    that any revision of those days names, so a line that loses a record loses its alert too.
+    A micro-batch updates the daily spend of the days it touches. It then judges anew every line
+    that any revision of its records names, so a line that loses a record loses its alert too.
     """
-    arrivals = settings.read(warehouse, ENGAGEMENT).select(*RECORD_KEY, "revision", "line_id", "spend")
+    feed = settings.read(warehouse, ENGAGEMENT)
+    arrivals = feed.select(*RECORD_KEY, "revision", "line_id", "spend")
     daily = CuratedTable(warehouse.spark, settings.folder(BUDGET_ALERTS, "daily"), _DAILY_SPEND)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        delivered = record_batch(batch, batch_id, settings.folder(BUDGET_ALERTS, "ledger"))
-        daily.replace_partitions(current_rows(delivered).groupBy(*LINE_DAY).agg(*totals("spend")))
-        budgets = (
+        entry = record_batch(batch, batch_id, settings.folder(BUDGET_ALERTS, "ledger"))
+        daily.replace_partitions(updated_totals(entry, daily, ["spend"]))
+        revisions = stack([entry.arrived, entry.earlier_with_same(RECORD_KEY)])
+        to_judge = (
             line_setups(warehouse, "budget")
             .where(F.col("budget") > 0)
-            .join(delivered.select("line_id").distinct(), "line_id")
+            .join(revisions.select("line_id").distinct(), "line_id")
         )
-        with temporary_table(_thresholds(budgets, daily.read()), "alerts") as alerts:
+        with (
+            temporary_table(to_judge, "budgets") as budgets,
+            temporary_table(_thresholds(budgets, daily.read()), "alerts") as alerts,
+        ):
             CuratedTable.of(warehouse, BUDGET_ALERTS).upsert(alerts)
 
     return settings.start(arrivals, BUDGET_ALERTS, update)
@@ -74,12 +81,13 @@ def raised_alerts(warehouse: Warehouse) -> DataFrame:
 
 
 def _thresholds(budgets: DataFrame, daily_spend: DataFrame) -> DataFrame:
+    """A row for every line of ``budgets`` and every threshold, even if it has no spend left."""
     so_far = F.sum("spend").over(Window.partitionBy("line_id").orderBy("report_date"))
     spent = F.col("spend_to_date").cast(_FACTOR) * F.lit(100).cast(_PERCENTAGE)
     limit = F.col("budget").cast(_FACTOR) * F.col("threshold_pct").cast(_PERCENTAGE)
     reached_on = F.when(spent >= limit, F.col("report_date"))
     return (
-        budgets.join(daily_spend, "line_id", "left")
+        stack([daily_spend.join(budgets, "line_id"), budgets])
         .withColumn("spend_to_date", so_far)
         .withColumn("threshold_pct", F.explode(F.lit(THRESHOLD_PERCENTAGES)))
         .groupBy("line_id", "threshold_pct", "budget")

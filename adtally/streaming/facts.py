@@ -1,8 +1,8 @@
 """Line and SKU facts that follow their feeds, late rows and revisions included.
 
-A record never changes its day. So each micro-batch rebuilds just the days it touches from the
-ledger, and a record that a revision moves to another line takes its figures along. The tables are
-apart from those of the daily load, whose last day has to be a complete one.
+A record never changes its day, so each micro-batch rewrites just the days it touches. A record that
+a revision moves to another line takes its figures along. The tables are apart from those of the
+daily load, whose last day has to be a complete one.
 """
 
 from __future__ import annotations
@@ -13,18 +13,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from adtally.datasets.facts import MEDIA_SOURCES, as_facts, line_day_totals
-from adtally.functions.measures import MEDIA_MEASURES, MONEY, PRODUCT_MEASURES, totals
+from adtally.datasets.facts import MEDIA_SOURCES, as_facts
+from adtally.functions.measures import MEDIA_MEASURES, MONEY, PRODUCT_MEASURES
 from adtally.operators.coercion import conversions
-from adtally.operators.frames import stack_labelled
-from adtally.operators.revisions import RECORD_KEY, current_rows, latest_rows
+from adtally.operators.frames import stack, stack_labelled
+from adtally.operators.revisions import RECORD_KEY
 from adtally.sinks.curated import CuratedTable
 from adtally.sources.tables import GOLD_LINE, GOLD_SKU, PRODUCTS, Table
 from adtally.sources.warehouse import Warehouse
 from adtally.streaming.ledger import record_batch
 from adtally.streaming.progress import StreamSettings
+from adtally.streaming.totals import RECORDS, updated_totals
 
-LIVE_LINE = replace(GOLD_LINE, name="live_line")
+LIVE_LINE = replace(GOLD_LINE, name="live_line", columns={**GOLD_LINE.columns, RECORDS: "bigint"})
 
 LIVE_SKU = Table(
     "live_sku",
@@ -35,6 +36,7 @@ LIVE_SKU = Table(
         "units": "bigint",
         "sales_amount": MONEY,
         "rejected": "bigint",
+        RECORDS: "bigint",
     },
     keys=GOLD_SKU.keys,
     curated=True,
@@ -54,12 +56,12 @@ def start_line_facts(warehouse: Warehouse, settings: StreamSettings) -> Streamin
     arrivals = stack_labelled("source", feeds).select(
         "source", *RECORD_KEY, "revision", "line_id", *MEDIA_MEASURES
     )
+    facts = CuratedTable.of(warehouse, LIVE_LINE)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        delivered = record_batch(batch, batch_id, settings.folder(LIVE_LINE, "ledger"))
-        counting = latest_rows(delivered, ["source", *RECORD_KEY], "revision")
-        facts = as_facts(line_day_totals(counting), warehouse, LIVE_LINE)
-        CuratedTable.of(warehouse, LIVE_LINE).replace_partitions(facts)
+        entry = record_batch(batch, batch_id, settings.folder(LIVE_LINE, "ledger"))
+        sums = updated_totals(entry, facts, MEDIA_MEASURES, [*RECORD_KEY, "source"])
+        facts.replace_partitions(as_facts(sums, warehouse, LIVE_LINE))
 
     return settings.start(arrivals, LIVE_LINE, update)
 
@@ -80,17 +82,15 @@ def start_sku_facts(warehouse: Warehouse, settings: StreamSettings) -> Streaming
         "units",
         amount.value.alias("sales_amount"),
         F.when(amount.failed, amount.raw).alias("raw_value"),
+        amount.failed.cast("int").alias("rejected"),
     )
+    facts = CuratedTable.of(warehouse, LIVE_SKU)
+    set_aside = CuratedTable.of(warehouse, REJECTED_AMOUNTS)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        delivered = record_batch(batch, batch_id, settings.folder(LIVE_SKU, "ledger"))
-        facts = (
-            current_rows(delivered)
-            .groupBy(*LIVE_SKU.keys)
-            .agg(*totals(*PRODUCT_MEASURES), F.count("raw_value").alias("rejected"))
-        )
-        rejects = delivered.dropna(subset="raw_value").select(*REJECTED_AMOUNTS.columns).distinct()
-        CuratedTable.of(warehouse, LIVE_SKU).replace_partitions(facts)
-        CuratedTable.of(warehouse, REJECTED_AMOUNTS).replace_partitions(rejects)
+        entry = record_batch(batch, batch_id, settings.folder(LIVE_SKU, "ledger"))
+        facts.replace_partitions(updated_totals(entry, facts, [*PRODUCT_MEASURES, "rejected"]))
+        rejects = stack([entry.earlier, entry.arrived]).where(F.col("raw_value").isNotNull())
+        set_aside.replace_partitions(rejects.select(*REJECTED_AMOUNTS.columns).distinct())
 
     return settings.start(arrivals, LIVE_SKU, update)

@@ -7,40 +7,86 @@ and cost nothing until a late row touches them.
 
 from __future__ import annotations
 
-from datetime import timedelta
+from collections.abc import Sequence
+from dataclasses import dataclass
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from adtally.runtime.files import join_path
+from adtally.operators.joins import lookup
+from adtally.runtime.files import join_path, read_text, write_text
+from adtally.sinks.partitions import overwrite_partitions
 
 # Late rows spread a micro-batch over many days. Folders by week keep that to a few files per task.
 _WEEK = "week_of"
 _BATCH = "micro_batch"
 
+# Holds the id of the last micro-batch that was begun.
+_LAST_BEGUN = "_LAST_BEGUN"
 
-def record_batch(
-    batch: DataFrame, batch_id: int, ledger: str, day: str = "report_date"
-) -> DataFrame:
-    """Add a micro-batch to the ledger; return all rows ever delivered for the days it touches.
+
+@dataclass(frozen=True)
+class Entry:
+    """A micro-batch in the ledger.
+
+    Attributes:
+        arrived: Its rows.
+        days: The days that they belong to.
+        earlier: The rows that the micro-batches before it brought for those days.
+        follows_on: Whether the stream's tables are just as the previous micro-batch left them.
+            That is not so for the first one, nor for one that is repeated after a failure.
+    """
+
+    arrived: DataFrame
+    days: Sequence[date]
+    earlier: DataFrame
+    follows_on: bool
+
+    def earlier_with_same(self, keys: Sequence[str]) -> DataFrame:
+        """The earlier rows that agree in ``keys`` with a row that has just arrived."""
+        return lookup(self.earlier, self.arrived.select(*keys).distinct(), keys, "left_semi")
+
+
+def record_batch(batch: DataFrame, batch_id: int, ledger: str, day: str = "report_date") -> Entry:
+    """Add a micro-batch to the ledger. Call this before changing any of the stream's tables.
 
     The batch is read once and not shuffled. If it is repeated after a restart, it overwrites its
     own files, so nothing is there twice.
     """
+    spark = batch.sparkSession
+    follows_on = _begin(spark, ledger, batch_id)
+    days = _append(batch, batch_id, ledger, day)
+    nothing = batch.limit(0)
+    if not days:
+        return Entry(nothing, days, nothing, follows_on)
+
+    def read(folders: Sequence[str]) -> DataFrame:
+        return spark.read.schema(batch.schema).option("basePath", ledger).parquet(*folders)
+
+    mondays = sorted({each - timedelta(days=each.weekday()) for each in days})
+    weeks = [join_path(ledger, f"{_WEEK}={monday}") for monday in mondays]
+    arrived = read([join_path(week, f"{_BATCH}={batch_id}") for week in weeks])
+    came_before = (F.col(_BATCH) < batch_id) & F.col(day).isin(days)
+    earlier = read(weeks).where(came_before) if batch_id else nothing
+    return Entry(arrived.select(*batch.columns), days, earlier.select(*batch.columns), follows_on)
+
+
+def _begin(spark: SparkSession, ledger: str, batch_id: int) -> bool:
+    """Note that the micro-batch has begun; tell whether the last to begin was the one before."""
+    note = join_path(ledger, _LAST_BEGUN)
+    last_begun = read_text(spark, note)
+    write_text(spark, note, str(batch_id))
+    return last_begun == str(batch_id - 1)
+
+
+def _append(batch: DataFrame, batch_id: int, ledger: str, day: str) -> list[date]:
+    """Store the micro-batch and return its days."""
     touched = Observation()
-    (
+    placed = (
         batch.observe(touched, F.collect_set(day).alias("days"))
         .withColumns({_WEEK: F.date_sub(day, F.weekday(day)), _BATCH: F.lit(batch_id)})
         .sortWithinPartitions(_WEEK, _BATCH, day)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(_WEEK, _BATCH)
-        .parquet(ledger)
     )
-    days = touched.get["days"]
-    if not days:
-        return batch.limit(0)
-    mondays = {each - timedelta(days=each.weekday()) for each in days}
-    folders = [join_path(ledger, f"{_WEEK}={monday}") for monday in sorted(mondays)]
-    reader = batch.sparkSession.read.schema(batch.schema).option("basePath", ledger)
-    return reader.parquet(*folders).where(F.col(day).isin(days)).select(*batch.columns)
+    overwrite_partitions(placed, _WEEK, _BATCH).parquet(ledger)
+    return touched.get["days"]

@@ -11,7 +11,7 @@ from adtally.functions.measures import MONEY, money_total
 from adtally.operators.frames import stack
 from adtally.runtime.scratch import temporary_table
 from adtally.sinks.curated import CuratedTable
-from adtally.sources.tables import CONVERSIONS, ENGAGEMENT, PRODUCTS, Table
+from adtally.sources.tables import CONVERSIONS, DUE_AFTER_DAYS, ENGAGEMENT, PRODUCTS, Table
 from adtally.sources.warehouse import Warehouse
 from adtally.streaming.ledger import record_batch
 from adtally.streaming.progress import StreamSettings
@@ -19,9 +19,6 @@ from adtally.streaming.progress import StreamSettings
 # The column that tells when each source reached a day.
 _REACHED_AT = {ENGAGEMENT: "engagement_at", CONVERSIONS: "conversion_at", PRODUCTS: "product_at"}
 
-# Engagement figures are due this many days after the day they report on.
-_DUE_AFTER_DAYS = 1
-
 SOURCE_FRONTIER = Table(
     "source_frontier",
     {
@@ -72,8 +69,8 @@ def start_source_frontier(warehouse: Warehouse, settings: StreamSettings) -> Str
 def start_arrival_monitor(warehouse: Warehouse, settings: StreamSettings) -> StreamingQuery:
     """Maintain ``hourly_arrivals``: the engagement rows of each hour, repeated, revised or late.
 
-    A copy has its original's arrival time, so the ledger is kept by day of arrival, and a
-    micro-batch normally touches today's alone.
+    A copy has its original's arrival time, so the ledger is kept by day of arrival. A micro-batch
+    counts anew the hours it touches, which are normally the last one or two.
     """
     arrival_date = F.col("loaded_at").cast("date")
     arrivals = settings.read(warehouse, ENGAGEMENT).select(
@@ -86,7 +83,8 @@ def start_arrival_monitor(warehouse: Warehouse, settings: StreamSettings) -> Str
 
     def update(batch: DataFrame, batch_id: int) -> None:
         ledger = settings.folder(HOURLY_ARRIVALS, "ledger")
-        delivered = record_batch(batch, batch_id, ledger, day="arrival_date")
+        entry = record_batch(batch, batch_id, ledger, day="arrival_date")
+        delivered = stack([entry.arrived, entry.earlier_with_same(["hour_start"])])
         with temporary_table(_hourly_counts(delivered), "hours") as hours:
             CuratedTable.of(warehouse, HOURLY_ARRIVALS).upsert(hours)
 
@@ -110,7 +108,7 @@ def _frontier(first_arrivals: DataFrame) -> DataFrame:
 
 
 def _hourly_counts(delivered: DataFrame) -> DataFrame:
-    is_late = F.datediff("arrival_date", "report_date") > _DUE_AFTER_DAYS
+    is_late = F.datediff("arrival_date", "report_date") > DUE_AFTER_DAYS[ENGAGEMENT]
     return (
         delivered.groupBy(*delivered.columns)
         .agg(F.count("*").alias("times"))

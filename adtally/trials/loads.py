@@ -48,8 +48,7 @@ def daily_load_job(
     )
     if not results:
         return runs.withColumn("gold_rows", F.lit(0).cast("bigint"))
-    stored = {run.dataset.name: warehouse.read(run.dataset.target).distinct() for run in results}
-    sizes = {name: rows.agg(F.count("*").alias("gold_rows")) for name, rows in stored.items()}
+    sizes = {run.dataset.name: _distinct_rows(warehouse, run.dataset.target) for run in results}
     return runs.join(stack_labelled("dataset", sizes), "dataset")
 
 
@@ -131,12 +130,26 @@ def configured_sql_dataset(
     return warehouse.read(targets[-1])
 
 
+def configured_sql_upsert(spark: SparkSession, where: Where) -> DataFrame:
+    """The curated descriptions after a refresh whose configured upsert never blanks an attribute.
+
+    Where a line's latest booking lacks a value or has an unreadable one, the stored value stays.
+    """
+    return configured_sql_dataset(spark, where, packaged_config("lasting_descriptions")).distinct()
+
+
 def social_fiscal_summary(spark: SparkSession, where: Where) -> DataFrame:
     """The second channel's summary by fiscal week, rebuilt from its two feeds and stored."""
     warehouse = sandbox(spark, where, empty=[SOCIAL_SUMMARY])
     return run_social_summary(spark, packaged_config("social_summary"), warehouse.locations)
 
 
+def _distinct_rows(warehouse: Warehouse, table: Table) -> DataFrame:
+    """Their number, as ``gold_rows``. Stored rows that agree in key and day are copies."""
+    telling = [name for name in table.columns if name in {*table.keys, table.dated_by}]
+    return warehouse.read(table).select(telling).distinct().agg(F.count("*").alias("gold_rows"))
+
+
 def _after_load(
     spark: SparkSession,
     where: Where,

@@ -8,14 +8,21 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adtally.functions.measures import MONEY, money_difference, money_total, total
+from adtally.functions.measures import MONEY, money_difference, money_total, total, totals
+from adtally.jobs.compact import compact
 from adtally.jobs.load import Loader, LoadResult
 from adtally.jobs.recovery import catch_up, reload_days_changed_since, remove_copies
 from adtally.operators.frames import literal_frame, stack, stack_labelled
 from adtally.plans.window import LoadWindow
 from adtally.runtime.concurrency import run_together
 from adtally.sinks.curated import CuratedTable
-from adtally.sources.tables import DATED_TABLES, ENGAGEMENT, GOLD_LINE
+from adtally.sources.tables import (
+    COMPACTED_LOGS,
+    DATED_TABLES,
+    DELIVERY_LOGS,
+    ENGAGEMENT,
+    GOLD_LINE,
+)
 from adtally.sources.warehouse import Warehouse, Where
 from adtally.trials.sandbox import daily_dataset, sandbox
 
@@ -33,8 +40,8 @@ def restart_after_stop(
 
     def account(run_no: int, window: LoadWindow, outcome: str) -> tuple:
         stored = warehouse.read(GOLD_LINE).select(*GOLD_LINE.keys, "spend").distinct()
-        rows, spend = stored.agg(F.count("*"), money_total("spend")).first()
-        return run_no, window.start, window.end, outcome if window.has_days else "skipped", rows, spend
+        gold = stored.agg(F.count("*"), money_total("spend")).first()
+        return run_no, window.start, window.end, outcome if window.has_days else "skipped", *gold
 
     stopped = Loader(warehouse)
     window = stopped.window(dataset, end=first_end)
@@ -60,7 +67,7 @@ def catch_up_in_slices(spark: SparkSession, where: Where, slice_days: int = 14)
     warehouse = sandbox(spark, where, [GOLD_LINE])
     slices = list(catch_up(warehouse, daily_dataset("line"), slice_days))
     stored = warehouse.read(GOLD_LINE).select(*GOLD_LINE.keys, "spend").distinct()
-    days = stored.groupBy("report_date").agg(F.count("*").alias("rows"), F.sum("spend").alias("spend"))
+    days = stored.groupBy("report_date").agg(F.count("*").alias("rows"), *totals("spend"))
 
     def account(slice_no: int, result: LoadResult) -> Column:
         day = F.when(result.window.holds_row(), F.col("report_date"))
@@ -121,7 +128,7 @@ def successive_daily_loads(
 def reload_changed_days(
     spark: SparkSession, where: Where, since: datetime = datetime(2024, 4, 28)
 ) -> DataFrame:
-    """The line table after replacing, whole, the loaded days that have had deliveries since then."""
+    """The line table after replacing, whole, the loaded days with deliveries since then."""
     warehouse = sandbox(spark, where, [GOLD_LINE])
     reload_days_changed_since(warehouse, daily_dataset("line"), since)
     return warehouse.read(GOLD_LINE).distinct()
@@ -137,8 +144,8 @@ def repair_gold_copies(spark: SparkSession, where: Where) -> DataFrame:
     run_together(spark, remove_copies, targets)
 
     def dates(warehouse: Warehouse) -> DataFrame:
-        days = {name: warehouse.read(table).select("report_date") for name, table in DATED_TABLES.items()}
-        return stack_labelled("dataset", days)
+        stored = {name: warehouse.read(table) for name, table in DATED_TABLES.items()}
+        return stack_labelled("dataset", stored).select("dataset", "report_date")
 
     states = {"before": dates(Warehouse(spark, where)), "after": dates(repaired)}
     return (
@@ -147,3 +154,27 @@ def repair_gold_copies(spark: SparkSession, where: Where) -> DataFrame:
         .agg(*(F.count_if(F.col("state") == state).alias(f"rows_{state}") for state in states))
         .withColumn("rows_removed", F.col("rows_before") - F.col("rows_after"))
     )
+
+
+def compact_delivery_logs(spark: SparkSession, where: Where) -> DataFrame:
+    """Store the current rows of the three delivery logs; count what that leaves of each day.
+
+    ``revised_rows`` are the current rows above revision 1, and ``rows_shed`` the copies and
+    superseded revisions that reports no longer have to read.
+    """
+    warehouse = sandbox(spark, where, empty=COMPACTED_LOGS.values())
+    run_together(spark, lambda log: compact(warehouse, log), DELIVERY_LOGS)
+    before_and_after = {
+        log.name: stack([warehouse.read(log).select("report_date"), warehouse.read(compacted)])
+        for log, compacted in COMPACTED_LOGS.items()
+    }
+    return (
+        stack_labelled("source", before_and_after)
+        .groupBy("source", "report_date")
+        .agg(
+            F.count_if(F.col("revision").isNull()).alias("delivered_rows"),
+            F.count("revision").alias("current_rows"),
+            F.count_if(F.col("revision") > 1).alias("revised_rows"),
+        )
+        .withColumn("rows_shed", F.col("delivered_rows") - F.col("current_rows"))
+    )

@@ -3,7 +3,8 @@ SELECT advertiser_id, count(*) AS line_count,
        || '<tr><th>line</th><th>campaign</th><th>spend</th></tr>'
        || string_agg(
            '<tr><td>' || line_id || '</td><td>'
-           || coalesce(campaign_name.replace('&', '&amp;').replace('<', '&lt;').replace('>', '&gt;'),
+           || coalesce(campaign_name.replace('&', '&amp;').replace('<', '&lt;')
+                       .replace('>', '&gt;'),
                        'None')
            || '</td><td>' || spend || '</td></tr>', '' ORDER BY line_id)
        || '</table></div><div> </div>' AS html

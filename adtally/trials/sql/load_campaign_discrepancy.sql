@@ -6,7 +6,8 @@ WITH members AS (
 ),
 steps AS (
     SELECT campaign_id,
-           report_date - lag(report_date) OVER (PARTITION BY campaign_id ORDER BY report_date) AS days
+           report_date - lag(report_date) OVER (PARTITION BY campaign_id ORDER BY report_date)
+               AS days
     FROM gold_line
 )
 SELECT * FROM (

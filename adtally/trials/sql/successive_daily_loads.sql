@@ -19,7 +19,8 @@ reach AS (
 bounds AS (
     SELECT run_date, reached, greatest(
                (SELECT lower_bound FROM derived_windows WHERE dataset = 'line'),
-               max(reached) OVER (ORDER BY run_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+               max(reached) OVER (
+                        ORDER BY run_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
            ) AS loaded
     FROM reach
 ),

@@ -6,7 +6,6 @@ import logging
 from collections.abc import Sequence
 from datetime import date
 
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +14,7 @@ from adtally.errors import CoercionError, RepeatedKeyError
 from adtally.functions.measures import totals
 from adtally.jobs.load import Loader
 from adtally.operators.coercion import Schema, coerce, enforce, first_strict_failure
+from adtally.operators.counting import count_distinct_ids
 from adtally.operators.frames import literal_frame, stack_labelled
 from adtally.plans.load_config import configured_datasets
 from adtally.plans.window import LoadWindow
@@ -51,14 +51,13 @@ def staging_write_modes(
         return read_staged(spark, path, rows.schema)
 
     tables = dict(zip(WRITE_MODES, run_together(spark, stage_all, WRITE_MODES)))
+    staged = stack_labelled("write_mode", tables)
+    keys = ["write_mode", "report_date"]
     return (
-        stack_labelled("write_mode", tables)
-        .groupBy("write_mode", "report_date")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct("record_id").alias("records"),
-            *totals("spend"),
-        )
+        staged.groupBy(*keys)
+        .agg(F.count("*").alias("row_count"), *totals("spend"))
+        .join(count_distinct_ids(staged, keys, "record_id", "records"), keys)
+        .select(*keys, "row_count", "records", "spend")
     )
 
 
@@ -87,8 +86,8 @@ def coerce_declared_schema(spark: SparkSession, where: Where) -> DataFrame:
     shown = [name for name in bookings.columns if name in {*BOOKINGS.keys, "status", *schema}]
     staged = _stage_unless_refused(warehouse, "bookings", bookings, schema)
     if staged is None:
-        blamed = bookings.select(*shown, first_strict_failure(bookings, schema).alias("failed_column"))
-        return coerce(blamed, schema).distinct()
+        to_blame = first_strict_failure(bookings, schema).alias("failed_column")
+        return coerce(bookings.select(*shown, to_blame), schema).distinct()
     return staged.select(*shown, F.lit(None).cast("string").alias("failed_column"))
 
 

@@ -11,17 +11,18 @@ from adtally.runtime.scratch import new_folder
 from adtally.sources.warehouse import Warehouse, Where
 from adtally.streaming import alerts, facts, monitors
 from adtally.streaming.progress import StreamSettings
+from adtally.streaming.totals import RECORDS
 from adtally.trials.sandbox import sandbox
 
 
 def stream_line_facts(spark: SparkSession, where: Where) -> DataFrame:
     """Line facts of all days, streamed from the engagement and conversion feeds."""
-    return _drained(spark, where, facts.start_line_facts).read(facts.LIVE_LINE)
+    return _drained(spark, where, facts.start_line_facts).read(facts.LIVE_LINE).drop(RECORDS)
 
 
 def stream_sku_facts(spark: SparkSession, where: Where) -> DataFrame:
     """SKU facts of all days, streamed from the product feed, with counts of bad amounts."""
-    return _drained(spark, where, facts.start_sku_facts).read(facts.LIVE_SKU)
+    return _drained(spark, where, facts.start_sku_facts).read(facts.LIVE_SKU).drop(RECORDS)
 
 
 def stream_source_frontier(spark: SparkSession, where: Where) -> DataFrame:

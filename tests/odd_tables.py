@@ -48,7 +48,11 @@ SOURCE_DAYS = [
     *days("2024-05-15", "2024-05-16"),
     *days("2024-06-12", "2024-06-26"),
 ]
-GOLD_DAYS = [*days("2024-03-31", "2024-04-01"), *days("2024-04-07", "2024-04-09"), *SOURCE_DAYS[3:7]]
+GOLD_DAYS = [
+    *days("2024-03-31", "2024-04-01"),
+    *days("2024-04-07", "2024-04-09"),
+    *days("2024-04-18", "2024-04-21"),
+]
 
 
 def odd_rows(seed: int) -> dict[str, list[dict]]:
@@ -132,7 +136,7 @@ def _deliveries(random: Random, records: int, **choices: Sequence) -> list[dict]
         usual_day = random.choice(SOURCE_DAYS)
         for revision in random.sample([1, 2, 3, 7], random.choice([1, 1, 2, 3])):
             day = random.choice([usual_day] * 9 + [random.choice(SOURCE_DAYS)])
-            delay = timedelta(days=random.choice([-1, 1, 1, 1, 2, 9, 30]), hours=random.choice([0, 2.5, 12]))
+            delay = timedelta(**_pick(random, days=[-1, 1, 1, 1, 2, 9, 30], hours=[0, 2.5, 12]))
             rows.append(
                 {
                     **_pick(random, line_id=[*LINES, UNBOOKED_LINE], **choices),
@@ -173,7 +177,9 @@ def _bookings(random: Random, date_texts: Sequence[str | None]) -> list[dict]:
     return rows
 
 
-def _curated(random: Random, filled: float, labels: dict[str, Sequence], **choices: Sequence) -> list[dict]:
+def _curated(
+    random: Random, filled: float, labels: dict[str, Sequence], **choices: Sequence
+) -> list[dict]:
     """A row for the share ``filled`` of all lines, days and labels."""
     keys = {"line_id": [*LINES, UNBOOKED_LINE], "report_date": GOLD_DAYS, **labels}
     return [

@@ -45,7 +45,7 @@ def arrow_table(table: Table, rows: Iterable[Mapping[str, object]]) -> pa.Table:
         return value
 
     schema = pa.schema({name: _ARROW_TYPES[kind] for name, kind in table.columns.items()})
-    cells = [{name: typed(value, table.columns[name]) for name, value in row.items()} for row in rows]
+    cells = [{name: typed(row[name], table.columns[name]) for name in row} for row in rows]
     return pa.Table.from_pylist(cells, schema)
 
 
@@ -54,12 +54,13 @@ def write_tables(folder: Path, **rows: Iterable[Mapping[str, object]]) -> str:
     assert rows.keys() <= {table.name for table in INPUT_TABLES}
     folder.mkdir(parents=True, exist_ok=True)
     for table in INPUT_TABLES:
-        pq.write_table(arrow_table(table, rows.get(table.name, ())), folder / f"{table.name}.parquet")
+        content = arrow_table(table, rows.get(table.name, ()))
+        pq.write_table(content, folder / f"{table.name}.parquet")
     return str(folder)
 
 
 def delivery(record_id: int, day: str, **values: object) -> dict:
-    """A row of a delivery log: unless stated, a first revision for line 1 that came next morning."""
+    """A row of a delivery log: unless stated, a first revision for line 1 that came on time."""
     arrival = datetime.fromisoformat(day) + timedelta(hours=30)
     usual = {"revision": 1, "line_id": 1, "loaded_at": arrival}
     return {**usual, "record_id": record_id, "report_date": day, **values}

@@ -39,7 +39,9 @@ def test_a_day_of_operations(spark, odd_tables, tmp_path):
     run(f"export {gold} {period} --output {tmp_path}/out/csv")
     run(f"statements {gold} {period} --output {tmp_path}/out/statements")
     run(f"stream source-frontier {reading} --state {tmp_path}/state")
-    run(f"query top_skus_per_campaign {reading} --set top=1 --output {tmp_path}/out/best")
+    run(f"compact {reading}")
+    best_seller = "top_skus_per_campaign --set top=1 --use-compacted"
+    run(f"query {best_seller} {reading} --output {tmp_path}/out/best")
     published = {name.split("/")[0] for name in files_below(tmp_path / "out")}
     assert published == {"report.html", "csv", "statements", "best"}
     assert {row.sales_rank for row in spark.read.parquet(f"{tmp_path}/out/best").collect()} == {1}
@@ -59,6 +61,19 @@ def test_a_refusal_is_logged_and_sets_the_exit_status(odd_tables, caplog, argume
     assert complaint in caplog.text
 
 
+def test_a_mistyped_gold_folder_is_not_taken_for_empty_tables(tmp_path, caplog):
+    assert main(f"export --gold {tmp_path}/glod --output {tmp_path}/out".split()) == 1
+    assert "no gold folder" in caplog.text
+
+
+def test_a_plan_shows_the_windows_and_writes_nothing(odd_tables, tmp_path, capsys):
+    plan = f"plan --source {odd_tables} --gold {tmp_path} --datasets line".split()
+    assert main(plan) == main([*plan, "--start-date", "2024-06-26"]) == 0
+    shown = capsys.readouterr().out.splitlines()
+    assert shown == ["line None 2024-06-27 load", "line 2024-06-26 2024-06-27 skip"]
+    assert not any(tmp_path.iterdir())
+
+
 def test_a_bad_date_is_refused_with_the_arguments(capsys):
     with pytest.raises(SystemExit):
         main("load --source a --staging b --gold c --start-date 2024-02-30".split())

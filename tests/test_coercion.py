@@ -73,7 +73,8 @@ def test_absent_columns_are_skipped_and_the_others_keep_their_place(spark):
 
 
 def test_the_first_declared_failure_is_the_one_reported(spark):
-    rows = literal_frame(spark, [("x", "x", "x"), ("x", "1", "x"), ("1", "1", "x")], "a string, b string, c string")
+    values = [("x", "x", "x"), ("x", "1", "x"), ("1", "1", "x")]
+    rows = literal_frame(spark, values, "a string, b string, c string")
     schema = {"c": "bignum", "b": "int64", "a": "int64"}
     assert rows_of(rows.select(first_strict_failure(rows, schema))) == [(None,), ("a",), ("b",)]
     assert rows_of(coerce(rows, schema)) == [(None, None, None), (None, 1, None), (1, 1, None)]

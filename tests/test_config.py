@@ -63,6 +63,11 @@ def test_a_missing_file_is_a_configuration_error(tmp_path):
         ({"sources": ["campaign_data"]}, "unknown dated table"),
         ({"write_mode": "ignore"}, "write mode 'ignore'"),
         ({"name": "../gold"}, "letters, digits"),
+        ({"lookback_days": -1}, "days to look back"),
+        ({"lookback_days": "3"}, "days to look back"),
+        ({"reached_sql": "SELECT max(report_date) FROM {staged}"}, "unknown tables"),
+        ({"upsert_sql": "SELECT * FROM {stagged}"}, "unknown tables"),
+        ({"target": "gold_meta", "publish": "replace_days"}, "keyed by day"),
     ],
 )
 def test_a_faulty_dataset_is_refused(change, complaint):

@@ -19,4 +19,5 @@ def test_query_agrees_with_its_sql(spark, request, name, tables):
 
 def test_only_estimates_and_models_lack_sql():
     unstated = {query.__module__ for name, query in all_queries().items() if name not in STATED}
-    assert all(name.startswith(("adtally.models", "adtally.reports.estimates")) for name in unstated)
+    inexact = ("adtally.models", "adtally.reports.estimates")
+    assert all(module.startswith(inexact) for module in unstated)

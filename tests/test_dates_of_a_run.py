@@ -61,7 +61,8 @@ def test_a_window_of_single_days_skips_those_between(spark):
 
 
 def test_report_dates_are_derived_from_today():
-    assert ReportDates.resolve(today=january(22)) == ReportDates(january(9), january(20), january(21))
+    derived = ReportDates.resolve(today=january(22))
+    assert derived == ReportDates(january(9), january(20), january(21))
     assert date.today() - ReportDates.resolve().report <= timedelta(days=1)
 
 

@@ -63,12 +63,12 @@ def test_cpm_quantiles(spark, folder):
 
 
 def test_frequent_skus(spark, folder):
-    counts = dict(
-        duckdb_rows(folder, "SELECT sku, count(*) FROM current_products WHERE sku NOTNULL GROUP BY 1")
-    )
+    per_sku = "SELECT sku, count(*) FROM current_products WHERE sku NOTNULL GROUP BY 1"
+    counts = dict(duckdb_rows(folder, per_sku))
     total = sum(counts.values())
     found = rows_of(approx_frequent_skus(spark, folder))
-    assert {sku for sku, rows in counts.items() if rows >= 0.005 * total} <= {row[0] for row in found}
+    frequent = {sku for sku, rows in counts.items() if rows >= 0.005 * total}
+    assert frequent <= {row[0] for row in found}
     for sku, estimate, total_rows in found:
         assert total_rows == total and counts[sku] >= 0.004 * total
         assert abs(estimate - counts[sku]) <= 0.001 * total

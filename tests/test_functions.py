@@ -89,7 +89,8 @@ class TestInEitherAnsiMode:
         assert cells == [*texts[:-1], "None"]
 
     def test_ratio_is_null_without_a_divisor(self, spark):
-        assert evaluate(spark, lambda text: ratio(F.lit(1), text), ["4", "0", None]) == [0.25, None, None]
+        ratios = evaluate(spark, lambda text: ratio(F.lit(1), text), ["4", "0", None])
+        assert ratios == [0.25, None, None]
 
 
 # Few distinct digits make ties, carries and long runs of zeros likely.
@@ -104,7 +105,10 @@ AMOUNT_TEXTS = st.from_regex(
 def test_amounts_and_prices_agree_with_exact_arithmetic(spark, texts):
     found = evaluate(spark, lambda text: F.struct(parse_amount(text), parse_price(text)), texts)
     assert [tuple(pair.values()) for pair in found] == [
-        (exactly_rounded(text, 9, ROUND_HALF_EVEN, 10**19), exactly_rounded(text, 18, ROUND_HALF_UP, 10**20))
+        (
+            exactly_rounded(text, 9, ROUND_HALF_EVEN, 10**19),
+            exactly_rounded(text, 18, ROUND_HALF_UP, 10**20),
+        )
         for text in texts
     ]
 

@@ -1,5 +1,6 @@
 """The daily load and the jobs that recover from trouble with it."""
 
+import os
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -8,12 +9,19 @@ import pytest
 
 from adtally.config.reader import packaged_config
 from adtally.errors import CoercionError, ConfigError
-from adtally.jobs.load import run_load
+from adtally.jobs.load import Loader, run_load
 from adtally.jobs.recovery import adopt, catch_up, reload_days_changed_since, remove_copies
 from adtally.jobs.social import run_social_summary
+from adtally.plans.load_config import configured_datasets
 from adtally.plans.window import LoadWindow
 from adtally.sinks.curated import CuratedTable
-from adtally.sources.tables import GOLD_HISTORY, GOLD_LINE, GOLD_META, LOADED_TABLES
+from adtally.sources.tables import (
+    GOLD_DISCREPANCY,
+    GOLD_HISTORY,
+    GOLD_LINE,
+    GOLD_META,
+    LOADED_TABLES,
+)
 from adtally.sources.warehouse import Locations, Warehouse
 from adtally.trials.sandbox import daily_dataset
 from tests.support import delivery, fact, files_below, rows_of, write_tables
@@ -34,7 +42,9 @@ TABLES = {
         delivery(1, "2024-01-02", sku="007", units=1, sales_amount="1.5"),
         delivery(2, "2024-01-02", sku="007", units=2, sales_amount="n/a"),
     ],
-    "campaign_data": [{"line_id": 1, "updated_at": "2023-12-01", "campaign_id": 10, "budget": "TBD"}],
+    "campaign_data": [
+        {"line_id": 1, "updated_at": "2023-12-01", "campaign_id": 10, "budget": "TBD"},
+    ],
     "gold_line": [fact(1, "2024-01-01", spend=100), fact(9, "2024-01-01", spend=900)],
 }
 
@@ -60,6 +70,11 @@ def load(warehouse, *arguments, config=DAILY_LOAD):
     return run_load(warehouse.spark, config, warehouse.locations, *arguments)
 
 
+def line_config(**changes):
+    """The line dataset alone, with some of its settings changed."""
+    return {"datasets": [DAILY_LOAD["datasets"][0] | changes]}
+
+
 def line_spend(warehouse):
     rows = rows_of(warehouse.read(GOLD_LINE).select("report_date", "line_id", "spend"))
     return [(day.day, line_id, spend) for day, line_id, spend in rows]
@@ -75,7 +90,8 @@ def test_later_datasets_see_earlier_ones_and_a_second_run_changes_nothing(wareho
     assert all(result.ran for result in load(warehouse))
     assert rows_of(warehouse.read(GOLD_HISTORY).select("campaign_id", "spend")) == [(10, 5)]
     stored = [rows_of(warehouse.read(table)) for table in LOADED_TABLES.values()]
-    assert [result.dataset.name for result in load(warehouse) if result.ran] == ["history", "discrepancy"]
+    ran_again = [result.dataset.name for result in load(warehouse) if result.ran]
+    assert ran_again == ["history", "discrepancy"]
     assert [rows_of(warehouse.read(table)) for table in LOADED_TABLES.values()] == stored
 
 
@@ -91,6 +107,46 @@ def test_late_rows_wait_for_a_backfill(warehouse, deliver):
     assert line_spend(warehouse) == [(1, 1, 1), (1, 9, 900), (2, 1, 52), (3, 1, 3), (4, 1, 4)]
 
 
+@pytest.mark.parametrize(("publish", "kept"), [("upsert", [(1, 9, 900)]), ("replace_days", [])])
+def test_a_dataset_that_looks_back_loads_its_last_days_again(warehouse, publish, kept):
+    (result,) = load(warehouse, config=line_config(lookback_days=1, publish=publish))
+    assert result.window == LoadWindow(date(2023, 12, 31), january(4))
+    assert line_spend(warehouse) == [(1, 1, 1), *kept, (2, 1, 2), (3, 1, 3)]
+
+
+@pytest.mark.parametrize(
+    ("sql", "end"),
+    [
+        ("SELECT max(report_date) FROM {product_metrics}", january(3)),
+        ("VALUES ('2024-01-09'), ('2024-01-01')", january(2)),
+        ("SELECT DATE '2024-01-09'", january(4)),
+        ("VALUES ('2024-01-09'), (NULL)", None),
+        ("SELECT report_date FROM {gold_age}", None),
+    ],
+)
+def test_a_query_can_end_the_window_earlier_but_not_later(warehouse, sql, end):
+    (dataset,) = configured_datasets(line_config(reached_sql=sql))
+    assert Loader(warehouse).window(dataset) == LoadWindow(january(1), end)
+
+
+def test_a_configured_upsert_decides_what_reaches_the_curated_table(warehouse):
+    insert_only = """SELECT * FROM {staged} ANTI JOIN (
+                         SELECT * FROM {gold_line} WHERE report_date > :start_date
+                     ) USING (line_id, report_date)"""
+    for _ in range(2):
+        (result,) = load(warehouse, None, "2023-12-31", config=line_config(upsert_sql=insert_only))
+        assert result.staged_rows == 3
+        assert line_spend(warehouse) == [(1, 1, 100), (1, 9, 900), (2, 1, 2), (3, 1, 3)]
+
+
+def test_a_discrepancy_that_is_resolved_is_set_to_zero(warehouse):
+    load(warehouse, "line,discrepancy")
+    assert rows_of(warehouse.read(GOLD_DISCREPANCY)) == [(10, "no_meta", 1)]
+    load(warehouse, "meta,discrepancy")
+    findings = rows_of(warehouse.read(GOLD_DISCREPANCY))
+    assert findings == [(10, "missing_attribute", 1), (10, "no_meta", 0)]
+
+
 def test_nothing_is_written_for_an_empty_window_an_empty_source_or_a_bad_date(warehouse, deliver):
     before = files_below(warehouse.locations.gold)
     assert not any(result.ran for result in load(warehouse, None, "2024-01-02", "2024-01-03"))
@@ -121,11 +177,15 @@ def test_values_turned_to_null_are_stored_and_logged(spark, warehouse, caplog):
 
 def test_an_error_ends_the_run_and_keeps_what_came_before(warehouse):
     line, age = DAILY_LOAD["datasets"][:2]
-    budgets = {"name": "budgets", "sql": "FROM {campaign_data} SELECT *", "schema": {"budget": "bignumeric"}}
+    budgets = {
+        "name": "budgets",
+        "sql": "SELECT * FROM {campaign_data}",
+        "schema": {"budget": "bignumeric"},
+    }
     with pytest.raises(CoercionError, match="'budget'.*'bignumeric'"):
         load(warehouse, config={"datasets": [line, budgets, age]})
-    assert [path.name for path in Path(warehouse.locations.staging).iterdir()] == ["staged_line.parquet"]
-    assert [path.name for path in Path(warehouse.locations.gold).iterdir()] == ["gold_line.parquet"]
+    assert os.listdir(warehouse.locations.staging) == ["staged_line.parquet"]
+    assert os.listdir(warehouse.locations.gold) == ["gold_line.parquet"]
     assert len(line_spend(warehouse)) == 4
 
 
@@ -153,10 +213,13 @@ def test_a_dataset_from_a_template_is_loaded_incrementally(spark, warehouse, del
 
 
 def test_an_interrupted_catch_up_goes_on_where_it_stopped_and_skips_silence(warehouse, deliver):
-    late_january = [delivery(9, "2024-01-30", spend=30)]
-    deliver(engagement_metrics=ENGAGEMENT + late_january, conversion_metrics=[delivery(1, "2024-01-31")])
+    deliver(
+        engagement_metrics=[*ENGAGEMENT, delivery(9, "2024-01-30", spend=30)],
+        conversion_metrics=[delivery(1, "2024-01-31")],
+    )
     line = daily_dataset("line")
-    assert next(catch_up(warehouse, line, slice_days=2)).window == LoadWindow(january(1), january(4))
+    first_slice = next(catch_up(warehouse, line, slice_days=2))
+    assert first_slice.window == LoadWindow(january(1), january(4))
     assert [result.window for result in catch_up(warehouse, line, slice_days=2)] == [
         LoadWindow(january(3), january(5)),
         LoadWindow(january(4), january(31)),
@@ -181,7 +244,7 @@ def test_only_tables_keyed_by_day_can_be_reloaded_by_day(warehouse):
 
 
 @pytest.mark.parametrize("table", [GOLD_LINE, GOLD_META], ids=lambda table: table.name)
-def test_a_repair_keeps_every_key_and_a_second_one_writes_nothing(spark, odd_tables, tmp_path, table):
+def test_a_repair_keeps_every_key_and_a_second_writes_nothing(spark, odd_tables, tmp_path, table):
     given, repaired = Warehouse(spark, odd_tables), Warehouse(spark, str(tmp_path))
     adopt(given, repaired, [table])
     assert remove_copies(CuratedTable.of(repaired, table)) > 0
@@ -198,7 +261,7 @@ def test_adopting_never_overwrites(spark, warehouse):
 
 
 @pytest.mark.parametrize(("mode", "times"), [("overwrite", 1), ("append", 2)])
-def test_the_social_summary_goes_where_and_how_it_is_configured(spark, odd_tables, tmp_path, mode, times):
+def test_the_social_summary_is_written_as_configured(spark, odd_tables, tmp_path, mode, times):
     config = {"write_mode": mode, "paths": {"social_summary": "{gold}/weekly"}}
     locations = Locations(odd_tables, str(tmp_path))
     first = rows_of(run_social_summary(spark, config, locations))

@@ -1,13 +1,14 @@
 """Operators against brute-force versions, on small random rows."""
 
 from datetime import datetime, timedelta
-from itertools import groupby
+from itertools import groupby, product
 from random import Random
 
 import numpy as np
 import pytest
 
 from adtally.operators.ancestry import find_roots
+from adtally.operators.counting import count_distinct_ids
 from adtally.operators.joins import as_of_day, lookup, side_by_side
 from adtally.operators.periods import validity_periods
 from adtally.operators.raking import rake
@@ -20,7 +21,8 @@ VERSION_COLUMNS = {"key": "bigint", "saved": "timestamp_ntz", "value": "string"}
 
 def frame(spark, rows, **columns):
     table = Table("rows", columns)
-    return spark.createDataFrame(arrow_table(table, (dict(zip(columns, row)) for row in rows)), table.ddl)
+    named = (dict(zip(columns, row)) for row in rows)
+    return spark.createDataFrame(arrow_table(table, named), table.ddl)
 
 
 def saved_versions(seed):
@@ -35,7 +37,8 @@ def saved_versions(seed):
     return versions
 
 
-def test_validity_periods_equal_those_of_one_sorted_pass(spark):
+@pytest.mark.parametrize("slices", [1, 7, 512])
+def test_validity_periods_equal_those_of_one_sorted_pass(spark, slices):
     versions = saved_versions(seed=1)
     expected = []
     for key, saves in groupby(versions, lambda save: save[0]):
@@ -44,19 +47,36 @@ def test_validity_periods_equal_those_of_one_sorted_pass(spark):
         for number, (run, end) in enumerate(zip(runs, ends), start=1):
             expected.append((key, number, run[0][2], run[0][1], end, len(run)))
     saved = frame(spark, versions + versions[::7], **VERSION_COLUMNS)
-    assert rows_of(validity_periods(saved, "key", "saved")) == expected
+    assert rows_of(validity_periods(saved, "key", "saved", slices)) == expected
 
 
 def test_as_of_day_takes_the_last_version_saved_by_the_end_of_the_day(spark):
     versions = saved_versions(seed=2)
-    asked = [(key, START.date() + timedelta(days=days)) for key in range(31) for days in range(-1, 12)]
+    days = [START.date() + timedelta(days=offset) for offset in range(-1, 12)]
+    asked = list(product(range(31), days))
     expected = []
     for key, day in asked:
         known = [value for each, saved, value in versions if each == key and saved.date() <= day]
         expected.append((key, day, bool(known), known[-1] if known else None))
-    rows, saved = frame(spark, asked, key="bigint", day="date"), frame(spark, versions, **VERSION_COLUMNS)
+    rows = frame(spark, asked, key="bigint", day="date")
+    saved = frame(spark, versions, **VERSION_COLUMNS)
     found = as_of_day(rows, saved, "key", "day", "saved", into="version")
-    assert rows_of(found.selectExpr("key", "day", "version IS NOT NULL", "version.value")) == expected
+    values = found.selectExpr("key", "day", "version IS NOT NULL", "version.value")
+    assert rows_of(values) == expected
+
+
+def test_distinct_ids_are_counted_exactly_whether_dense_scattered_or_negative(spark):
+    random = Random(5)
+    ids = {
+        "dense": [random.randint(-300, 300) for _ in range(900)],
+        "extreme": [-(2**63), -65, -64, -1, -1, 0, 31, 32, 63, 64, 2**63 - 1, None],
+        "null": [None, None],
+        "scattered": [random.getrandbits(63) for _ in range(50)] * 2,
+    }
+    pairs = [(kind, each) for kind, values in ids.items() for each in values]
+    rows = frame(spark, pairs, kind="string", id="bigint")
+    counts = count_distinct_ids(rows, ["kind"], "id", "n")
+    assert rows_of(counts) == [(kind, len(set(values) - {None})) for kind, values in ids.items()]
 
 
 def test_lookup_matches_null_with_null_and_not_with_zero(spark):
@@ -90,7 +110,8 @@ def test_roots_equal_those_found_by_walking(spark, parents):
         return None, None
 
     links = frame(spark, parents.items(), id="bigint", parent="bigint")
-    assert rows_of(find_roots(links, "id", "parent")) == [(node, *walk(node)) for node in sorted(parents)]
+    expected = [(node, *walk(node)) for node in sorted(parents)]
+    assert rows_of(find_roots(links, "id", "parent")) == expected
 
 
 def test_raking_meets_both_margins_and_keeps_the_odds_ratios(spark):
@@ -100,8 +121,10 @@ def test_raking_meets_both_margins_and_keeps_the_odds_ratios(spark):
         seed = 10 ** random.uniform(0, 6, shape)
         by_row, by_column = (random.dirichlet(np.ones(size)) for size in shape)
         tables.append((seed, by_row, by_column))
-        cells += [(group, i or None, j, seed[i, j], by_row[i], by_column[j]) for i, j in np.ndindex(shape)]
-    columns = dict.fromkeys(("group", "i", "j"), "bigint") | dict.fromkeys(("w", "a", "b"), "double")
+        for i, j in np.ndindex(shape):
+            cells.append((group, i or None, j, seed[i, j], by_row[i], by_column[j]))
+    columns = dict.fromkeys(("group", "i", "j"), "bigint")
+    columns |= dict.fromkeys(("w", "a", "b"), "double")
     raked = rows_of(rake(frame(spark, cells, **columns), "group", "w", {"i": "a", "j": "b"}))
     for group, (seed, by_row, by_column) in enumerate(tables):
         fitted = np.reshape([row[3] for row in raked if row[0] == group], seed.shape)

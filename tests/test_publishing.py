@@ -87,8 +87,9 @@ def test_templates_get_the_derived_or_the_given_dates(spark, verify, report, dat
 )
 def test_a_check_that_raises_leaves_the_older_report(verify, report, broken):
     report.write_text("older")
+    checks = {"name": "first", "sql": "SELECT 1"}, {"name": "second", **broken}
     with pytest.raises(CheckError, match="check 'second' failed"):
-        verify({"name": "first", "sql": "SELECT 1"}, {"name": "second", **broken}, report_date=TODAY)
+        verify(*checks, report_date=TODAY)
     assert report.read_text() == "older"
 
 
@@ -104,7 +105,7 @@ def test_every_built_in_check_can_be_a_section(spark, verify, report):
 
 
 # Made-up campaign names that are hard on file formats.
-HARD_NAMES = [*NAMES, "\r", "\n", '"', '\\"', ",", "\t", "nul\x00", "\x00", " \"x\" ", "y" * 100_000]
+HARD_NAMES = [*NAMES, "\r", "\n", '"', '\\"', ",", "\t", "nul\x00", "\x00", ' "x" ', "y" * 100_000]
 
 
 @pytest.fixture(scope="module")
@@ -117,8 +118,8 @@ def named_lines(spark, tmp_path_factory):
             for day in ("2024-04-09", "2024-04-10", "2024-04-10")
         ],
         gold_meta=[
-            {"line_id": line_id, "report_date": TODAY, "advertiser_id": line_id % 2, "campaign_name": name}
-            for line_id, name in enumerate(HARD_NAMES)
+            {"line_id": n, "report_date": TODAY, "advertiser_id": n % 2, "campaign_name": name}
+            for n, name in enumerate(HARD_NAMES)
         ],
     )
     return Warehouse(spark, folder)
@@ -136,8 +137,10 @@ def test_another_csv_reader_sees_the_same_values(named_lines, tmp_path):
     (file,) = (tmp_path / "report_date=2024-04-10").glob("*.csv")
     with file.open(encoding="utf-8", newline="") as lines:
         rows = {int(row["line_id"]): row for row in csv.DictReader(lines)}
-    assert [rows[line_id]["campaign_name"] for line_id in sorted(rows)] == [name or "" for name in HARD_NAMES]
-    assert {(row["spend"], row["revenue"]) for row in rows.values()} == {("-0.000000001", "0.000000000")}
+    names = [rows[line_id]["campaign_name"] for line_id in sorted(rows)]
+    assert names == [name or "" for name in HARD_NAMES]
+    amounts = {(row["spend"], row["revenue"]) for row in rows.values()}
+    assert amounts == {("-0.000000001", "0.000000000")}
 
 
 def test_each_advertiser_gets_one_file_however_often_statements_are_written(named_lines, tmp_path):

@@ -6,15 +6,15 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from adtally.catalog import all_queries
+from adtally.catalog import CHECKS, MODELS, REPORTS
 from adtally.datasets.facts import Inputs, line_facts, sku_facts
 from adtally.operators.joins import lookup
 from adtally.operators.revisions import latest_rows
 from adtally.plans.window import LoadWindow
 from adtally.sources.warehouse import Warehouse
-from tests.support import settings
+from tests.support import rows_of, settings
 
-READ_ONLY = {name: query for name, query in all_queries().items() if ".trials." not in query.__module__}
+READ_ONLY = {query.__name__: query for query in (*CHECKS, *REPORTS, *MODELS)}
 
 
 def plan_of(frame):
@@ -43,7 +43,7 @@ def test_no_cross_join_no_row_by_row_python_and_no_unreduced_versions(spark, emp
         (sku_facts, "product_metrics", "product_name"),
     ],
 )
-def test_the_window_and_the_choice_of_columns_reach_the_scans(spark, odd_tables, build, source, unread):
+def test_the_window_and_column_choice_reach_the_scans(spark, odd_tables, build, source, unread):
     window = LoadWindow(date(2024, 4, 21), date(2024, 4, 23))
     plan = plan_of(build(Inputs(Warehouse(spark, odd_tables), window)))
     scan = scan_of(plan, source)
@@ -54,8 +54,19 @@ def test_the_window_and_the_choice_of_columns_reach_the_scans(spark, odd_tables,
     assert scan_of(plan, "campaign_data").endswith(bookings)
 
 
+@pytest.mark.parametrize("name", ["check_gold_vs_source", "check_breakdown_totals"])
+def test_a_check_that_is_kept_to_a_period_reads_no_other_days(spark, odd_tables, name):
+    check, period = READ_ONLY[name], (date(2024, 4, 7), date(2024, 4, 19))
+    in_period = check(spark, odd_tables, *period)
+    scans = [line for line in plan_of(in_period).splitlines() if "FileScan" in line]
+    assert scans and all("LessThanOrEqual(report_date,2024-04-19)" in scan for scan in scans)
+    of_all_days = check(spark, odd_tables).where(F.col("report_date").between(*period))
+    assert rows_of(in_period) == rows_of(of_all_days)
+
+
 def test_best_sellers_are_cut_down_before_the_last_shuffle(spark, odd_tables):
-    assert "row_number(), 10, Partial" in plan_of(READ_ONLY["top_skus_per_campaign"](spark, odd_tables))
+    best_sellers = READ_ONLY["top_skus_per_campaign"](spark, odd_tables)
+    assert "row_number(), 10, Partial" in plan_of(best_sellers)
 
 
 def test_a_lookup_too_large_to_broadcast_splits_its_hot_key(spark):
@@ -66,7 +77,7 @@ def test_a_lookup_too_large_to_broadcast_splits_its_hot_key(spark):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
     }
     numbers = spark.range(90_000, numPartitions=8)
-    rows = numbers.select(F.greatest("id", F.lit(30_000)).alias("key"), F.sha1(F.col("id").cast("string")))
+    rows = numbers.selectExpr("greatest(id, 30000) AS key", "sha1(string(id))")
     setups = latest_rows(numbers.selectExpr("id AS key", "id AS version"), ["key"], "version")
     with settings(spark, too_large_to_broadcast):
         joined = lookup(rows, setups, ["key"])

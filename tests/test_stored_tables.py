@@ -1,5 +1,6 @@
 """Staging tables, curated tables and scratch space."""
 
+import shutil
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -95,7 +96,7 @@ def test_days_of_an_interrupted_commit_do_not_count_as_loaded(daily, rows, monke
     batch = rows(("a", DAY_2, 2), ("a", DAY_3, 3))
     commit = daily.replace_partitions
 
-    def die_after_the_last_day(merged):
+    def die_after_the_last_day(merged, _):
         commit(merged.where("n = 3"))
         raise KeyboardInterrupt
 
@@ -109,6 +110,29 @@ def test_days_of_an_interrupted_commit_do_not_count_as_loaded(daily, rows, monke
     assert (daily.read().count(), daily.loaded_through()) == (4, DAY_3)
 
 
+@pytest.mark.parametrize("declared", [DAILY, PER_LABEL], ids=lambda table: table.name)
+def test_rows_lost_in_an_interrupted_swap_come_back(spark, tmp_path, rows, monkeypatch, declared):
+    table = CuratedTable(spark, str(tmp_path), declared)
+    table.upsert(rows(*((str(n), DAY_1, n) for n in range(20))))
+
+    def die_with_the_old_partitions_gone(_):
+        for partition in tmp_path.glob("*=*"):
+            shutil.rmtree(partition)
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(table, "replace_partitions", die_with_the_old_partitions_gone)
+        table.upsert(rows(*((str(n), DAY_1, -n) for n in range(10, 60))))
+    table.upsert(rows(("next", DAY_2, 99)))
+    assert rows_of(table.read().select("n")) == [(n,) for n in (*range(-59, -9), *range(10), 99)]
+
+
+def test_a_finished_rewrite_leaves_no_copy_behind(daily, rows):
+    daily.upsert(rows(("a", DAY_1, 1)))
+    daily.upsert(rows(("b", DAY_1, 2)))
+    assert {Path(name).parent.name for name in files_below(daily.path)} == {f"report_date={DAY_1}"}
+
+
 def test_a_table_in_another_layout_is_read_but_not_written(daily, rows):
     rows(("a", DAY_1, 1)).write.parquet(daily.path)
     assert daily.read().count() == 1
@@ -125,7 +149,7 @@ def test_rows_that_lack_a_declared_column_are_refused(daily, rows):
 def test_a_large_day_is_written_by_several_tasks(spark, daily, monkeypatch):
     monkeypatch.setattr(partitions, "_SMALL_INPUT_BYTES", 0)
     day = F.when(F.col("id") > 0, DAY_1).otherwise(DAY_2)
-    many = spark.range(40_000, numPartitions=8).select(F.sha1(F.col("id").cast("string")), day, "id")
+    many = spark.range(40_000, numPartitions=8).select(F.expr("sha1(string(id))"), day, "id")
     with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k"}):
         daily.replace_partitions(many.toDF(*COLUMNS))
     assert len(files_below(f"{daily.path}/report_date={DAY_1}")) == 8
@@ -133,7 +157,7 @@ def test_a_large_day_is_written_by_several_tasks(spark, daily, monkeypatch):
 
 
 @pytest.mark.parametrize(("mode", "kept"), [("overwrite", [2]), ("append", [1, 2])])
-def test_staging_returns_its_own_batch_and_keeps_what_the_mode_says(spark, tmp_path, rows, mode, kept):
+def test_staging_returns_its_batch_and_keeps_what_the_mode_says(spark, tmp_path, rows, mode, kept):
     path = str(tmp_path / "staged")
     with settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
         stage(rows(("a", DAY_1, 1)), path, mode)

@@ -1,7 +1,7 @@
 """Streams give the batch result whatever the arrival order, batch borders and restarts."""
 
 from datetime import date
-from itertools import count
+from itertools import count, product
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -12,7 +12,9 @@ from adtally.crosscheck import crosscheck_sql
 from adtally.sources.tables import BOOKINGS, DELIVERY_LOGS, ENGAGEMENT, PRODUCTS
 from adtally.sources.warehouse import Locations, Warehouse
 from adtally.streaming import alerts, facts, monitors
+from adtally.streaming.ledger import record_batch
 from adtally.streaming.progress import StreamSettings
+from adtally.streaming.totals import RECORDS
 from adtally.trials import streams as trials
 from tests.odd_tables import odd_rows
 from tests.support import (
@@ -73,22 +75,35 @@ def test_shuffled_batches_and_a_crash_do_not_change_the_result(feeds, odd_tables
     start, table = STREAMS[trial]
     rows = odd_rows(seed=1)
 
-    def deliver_a_third(which):
-        for log in DELIVERY_LOGS:
-            feeds.deliver(log, *rows[log.name][which::3])
+    def deliver_quarters(*quarters):
+        for quarter, log in product(quarters, DELIVERY_LOGS):
+            feeds.deliver(log, *rows[log.name][quarter::4])
 
     feeds.deliver(BOOKINGS, *rows[BOOKINGS.name])
-    deliver_a_third(0)
+    deliver_quarters(0)
     feeds.drain(start)
-    deliver_a_third(1)
-    deliver_a_third(2)
+    deliver_quarters(1, 2, 3)
     with pytest.raises(StreamingQueryException, match="power cut"):
         feeds.drain(start, DyingBeforeProgressIsSaved)
     feeds.drain(start)
 
     is_alerts = table is alerts.BUDGET_ALERTS
     stored = alerts.raised_alerts(feeds.warehouse) if is_alerts else feeds.warehouse.read(table)
-    assert_same_result(stored, duckdb_result(odd_tables, crosscheck_sql(trial)))
+    assert_same_result(stored.drop(RECORDS), duckdb_result(odd_tables, crosscheck_sql(trial)))
+
+
+def test_the_ledger_tells_a_next_micro_batch_from_a_first_or_repeated_one(spark, tmp_path):
+    def record(batch_id, *record_ids):
+        rows = arrow_table(ENGAGEMENT, [delivery(each, "2024-01-01") for each in record_ids])
+        entry = record_batch(spark.createDataFrame(rows, ENGAGEMENT.ddl), batch_id, str(tmp_path))
+        met_before = entry.earlier_with_same(["record_id"]).select("record_id")
+        return entry.follows_on, entry.earlier.count(), rows_of(met_before)
+
+    assert record(0, 1, 2) == (False, 0, [])
+    assert record(1, 2, 3) == (True, 2, [(2,)])
+    assert record(1, 2, 3) == (False, 2, [(2,)])
+    assert record(2) == (True, 0, [])
+    assert record(3, 3, 3) == (True, 4, [(3,)])
 
 
 def test_a_revision_takes_its_record_to_another_line_and_touches_no_other_day(feeds):
@@ -101,7 +116,8 @@ def test_a_revision_takes_its_record_to_another_line_and_touches_no_other_day(fe
     feeds.deliver(ENGAGEMENT, delivery(1, "2024-01-01", revision=3, line_id=3, spend=7))
     feeds.deliver(ENGAGEMENT, delivery(1, "2024-01-01", revision=2, line_id=2, spend=6))
     feeds.drain(facts.start_line_facts)
-    assert rows_of(feeds.warehouse.read(facts.LIVE_LINE).select("line_id", "spend")) == [(1, 9), (3, 7)]
+    stored = feeds.warehouse.read(facts.LIVE_LINE)
+    assert rows_of(stored.select("line_id", "spend")) == [(1, 9), (3, 7)]
     assert len(before.items() & files_below(feeds.warehouse.locations.gold).items()) == 1
 
 
@@ -112,7 +128,7 @@ def test_each_bad_amount_is_set_aside_once_even_after_its_correction(feeds):
     feeds.drain(facts.start_sku_facts)
     day = date(2024, 1, 1)
     assert rows_of(feeds.warehouse.read(facts.REJECTED_AMOUNTS)) == [(1, 1, day, "n/a")]
-    assert rows_of(feeds.warehouse.read(facts.LIVE_SKU)) == [(1, day, "a", 2, 8, 0)]
+    assert rows_of(feeds.warehouse.read(facts.LIVE_SKU)) == [(1, day, "a", 2, 8, 0, 1)]
 
 
 def test_alerts_are_raised_exactly_at_the_threshold_and_withdrawn_with_the_record(feeds):
@@ -120,10 +136,10 @@ def test_alerts_are_raised_exactly_at_the_threshold_and_withdrawn_with_the_recor
         feeds.drain(alerts.start_budget_alerts)
         return rows_of(alerts.raised_alerts(feeds.warehouse).select("line_id", "threshold_pct"))
 
-    budgets = {1: "100", 2: "100.000000001"}
     feeds.deliver(
         BOOKINGS,
-        *({"line_id": line, "updated_at": "2024-01-01", "budget": text} for line, text in budgets.items()),
+        {"line_id": 1, "updated_at": "2024-01-01", "budget": "100"},
+        {"line_id": 2, "updated_at": "2024-01-01", "budget": "100.000000001"},
     )
     feeds.deliver(ENGAGEMENT, delivery(1, "2024-01-01", spend=90))
     assert standing() == [(1, 50), (1, 90)]
