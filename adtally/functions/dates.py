@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,6 +21,11 @@ def parse_timestamp(text: Column) -> Column:
     return F.when(text.rlike(rf"\A{_DATE} {_TIME}\z"), text.try_cast("timestamp_ntz"))
 
 
+def date_literal(day: date) -> Column:
+    """A literal for any day; ``lit`` fails before the year 1000 and shifts days of October 1582."""
+    return F.lit(day.isoformat()).cast("date")
+
+
 def timestamp_literal(moment: datetime) -> Column:
     """A zone-less literal; ``lit`` would read the moment in the machine's time zone."""
     return F.lit(moment.isoformat()).cast("timestamp_ntz")

@@ -7,15 +7,17 @@ from collections.abc import Iterable, Iterator
 from dataclasses import replace
 from datetime import date, datetime
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adtally.datasets.facts import Inputs
 from adtally.errors import ConfigError
-from adtally.functions.dates import timestamp_literal
+from adtally.functions.dates import date_literal, timestamp_literal
 from adtally.jobs.load import Loader, LoadResult
 from adtally.operators.frames import stack
 from adtally.operators.revisions import latest_rows
 from adtally.plans.load_config import Dataset
-from adtally.plans.window import ONE_DAY, LoadWindow, distinct_days, report_dates
+from adtally.plans.window import LoadWindow, day_after, distinct_days, report_dates
 from adtally.runtime.concurrency import run_together
 from adtally.runtime.files import has_data
 from adtally.sinks.curated import CuratedTable
@@ -40,7 +42,7 @@ def catch_up(warehouse: Warehouse, dataset: Dataset, slice_days: int) -> Iterato
     pending = distinct_days(backlog)
     while pending:
         in_slice = [day for day in pending if (day - pending[0]).days < slice_days]
-        yield loader.load(dataset, loader.window(dataset, end=in_slice[-1] + ONE_DAY))
+        yield loader.load(dataset, loader.window(dataset, end=day_after(in_slice[-1])))
         pending = pending[len(in_slice) :]
 
 
@@ -59,9 +61,14 @@ def reload_days_changed_since(
     loader = Loader(warehouse)
     deliveries = stack(loader.warehouse.read(source) for source in dataset.sources)
     is_news = F.col("loaded_at") >= timestamp_literal(since)
-    is_loaded = F.col("report_date") <= F.lit(loaded_through)
+    is_loaded = F.col("report_date") <= date_literal(loaded_through)
     changed = LoadWindow.of_days_in(deliveries.where(is_news & is_loaded))
-    loader.load(replace(dataset, whole_days=True), changed)
+
+    def build(inputs: Inputs) -> DataFrame:
+        # A query template knows only the window's bounds and builds the days between as well.
+        return changed.restrict(dataset.build(inputs), dataset.target.dated_by)
+
+    loader.load(replace(dataset, build=build, whole_days=True), changed)
     logger.info("%s: replaced %d day(s) changed since %s", dataset.name, len(changed.only), since)
     return list(changed.only)
 

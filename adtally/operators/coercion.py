@@ -22,6 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.errors import AnalysisException, ParseException
 from pyspark.sql import Column, DataFrame
@@ -168,10 +169,7 @@ def _can_compute(frame: DataFrame, value: Column) -> bool:
 
 def _convert(raw: Column, found: DataType, rule: _Rule) -> Column | None:
     """The converted value, null where that is impossible; None if there is nothing to do."""
-    try:
-        wanted = DataType.fromDDL(rule.sql_type)
-    except ParseException as error:
-        raise ConfigError(f"'{rule.sql_type}' is neither a type tag nor a SQL type") from error
+    wanted = _data_type(rule.sql_type)
     is_text = isinstance(found, StringType)
     if rule.parse and (is_text or (rule.parses_numbers and isinstance(found, NumericType))):
         return rule.parse(raw.cast("string")).cast(wanted)
@@ -181,3 +179,11 @@ def _convert(raw: Column, found: DataType, rule: _Rule) -> Column | None:
         # The cast alone would let 2^63 through as the largest bigint.
         return F.when(raw < 2.0**63, raw.try_cast(wanted))
     return raw.try_cast(wanted)
+
+
+@cache
+def _data_type(sql_type: str) -> DataType:
+    try:
+        return DataType.fromDDL(sql_type)
+    except ParseException as error:
+        raise ConfigError(f"'{sql_type}' is neither a type tag nor a SQL type") from error

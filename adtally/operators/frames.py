@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from adtally.functions.dates import date_literal
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null."""
@@ -23,7 +26,11 @@ def stack_labelled(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
 def literal_frame(spark: SparkSession, rows: Iterable[Sequence[object]], ddl: str) -> DataFrame:
     """A few rows, or none, as constants of the plan. No Python worker is needed to read them."""
     schema = StructType.fromDDL(ddl)
-    structs = [F.struct(*map(F.lit, row)).cast(schema) for row in rows]
+    structs = [F.struct(*map(_literal, row)).cast(schema) for row in rows]
     if not structs:
         return spark.sql(f"SELECT inline(CAST(array() AS array<struct<{ddl}>>)) LIMIT 0")
     return spark.range(1, numPartitions=1).select(F.inline(F.array(*structs)))
+
+
+def _literal(value: object) -> Column:
+    return date_literal(value) if type(value) is date else F.lit(value)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.errors import ConfigError
+from adtally.functions.dates import date_literal
 from adtally.plans.window import DERIVE, DateParameter, given_date
 
 # How many days before today the default period starts and ends, and the report date lies.
@@ -28,12 +29,12 @@ class Period(NamedTuple):
         """The rows whose ``report_date`` is in the period."""
         if self == (date.min, date.max):
             return rows
-        return rows.where(F.col("report_date").between(self.first, self.last))
+        return rows.where(F.col("report_date").between(*map(date_literal, self)))
 
     def days(self, spark: SparkSession) -> DataFrame:
         """One row per day, as ``report_date``."""
         offsets = spark.range((self.last - self.first).days + 1, numPartitions=1)
-        day = F.date_add(F.lit(self.first), F.col("id").cast("int"))
+        day = F.date_add(date_literal(self.first), F.col("id").cast("int"))
         return offsets.select(day.alias("report_date"))
 
 

@@ -11,7 +11,7 @@ starts AS (
     UNION ALL SELECT 'meta', max(report_date) FROM gold_meta
     UNION ALL SELECT unnest(['history', 'discrepancy']), NULL
 )
-SELECT dataset, start_date, coalesce(start_date, DATE '0001-01-01') AS lower_bound,
+SELECT dataset, start_date, coalesce(start_date, DATE '-infinity') AS lower_bound,
        1 + CASE dataset
            WHEN 'sku' THEN (SELECT max(report_date) FROM product_metrics)
            ELSE (SELECT least(engagement, purchases) FROM reached

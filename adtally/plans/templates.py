@@ -48,9 +48,11 @@ class QueryTemplate:
         self.text = text
         self._readers = {name: known[name] for name in names}
 
-    def run(self, warehouse: Warehouse, dates: Mapping[str, date], **given: DataFrame) -> DataFrame:
+    def run(
+        self, warehouse: Warehouse, dates: Mapping[str, date | str], **given: DataFrame
+    ) -> DataFrame:
         """The query over the warehouse's tables, not yet executed."""
         frames = {name: read(warehouse) for name, read in self._readers.items()} | given
         text = self.text if frames else self.text.format()
-        literals = {name: F.expr(f"DATE '{day.isoformat()}'") for name, day in dates.items()}
+        literals = {name: F.expr(f"DATE '{day}'") for name, day in dates.items()}
         return warehouse.spark.sql(text, args=literals, **frames)

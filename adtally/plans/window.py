@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adtally.errors import ConfigError
+from adtally.functions.dates import date_literal
 from adtally.functions.text import quoted
 from adtally.operators.coercion import coerce
 from adtally.operators.frames import stack_labelled
@@ -23,6 +24,10 @@ DERIVE = "NA"
 
 DateParameter = str | date | None
 
+# The days around all that a ``date`` can hold; a query template gets them for an open bound.
+_BEFORE_ALL_DAYS = "0000-12-31"
+_AFTER_ALL_DAYS = "+10000-01-01"
+
 
 def given_date(parameter: DateParameter) -> date | None:
     """The date that a job parameter states; None if it is left out or is ``NA``."""
@@ -41,7 +46,8 @@ class LoadWindow:
     """The days strictly between ``start`` and ``end``, or ``only`` some of them.
 
     A ``start`` of None means that nothing is loaded yet, so there is no lower bound. An ``end`` of
-    None means that a source has delivered nothing yet, so there is nothing to load.
+    None means that a source has delivered nothing yet, so there is nothing to load; one of
+    ``date.max`` sets no upper bound. Open bounds take in placeholder dates like 9999-12-31, too.
     """
 
     start: date | None
@@ -53,7 +59,8 @@ class LoadWindow:
         """The window of just these days."""
         if not days:
             return cls(None, None, ())
-        return cls(min(days) - ONE_DAY, max(days) + ONE_DAY, tuple(sorted(days)))
+        start = None if min(days) == date.min else min(days) - ONE_DAY
+        return cls(start, day_after(max(days)), tuple(sorted(days)))
 
     @classmethod
     def of_days_in(cls, rows: DataFrame) -> LoadWindow:
@@ -71,30 +78,36 @@ class LoadWindow:
         """Whether any day lies in the window."""
         return self.end is not None and (self.start is None or self.end - self.start > ONE_DAY)
 
-    def holds_row(self) -> Column:
-        """Whether a row's ``report_date`` is in the window; literal bounds that reach the scan."""
+    def holds_row(self, column: str = "report_date") -> Column:
+        """Whether a row's day is in the window, by literal bounds that reach the scan."""
         if not self.has_days:
             return F.lit(False)
-        day = F.col("report_date")
-        inside = day < F.lit(self.end)
+        day = F.col(column)
+        inside = day.isNotNull() if self.end == date.max else day < date_literal(self.end)
         if self.start is not None:
-            inside &= day > F.lit(self.start)
+            inside &= day > date_literal(self.start)
         if self.only is not None:
-            inside &= day.isin(*self.only)
+            inside &= day.isin(*map(date_literal, self.only))
         return inside
 
-    def restrict(self, rows: DataFrame) -> DataFrame:
-        """The rows whose ``report_date`` is in the window."""
-        return rows.where(self.holds_row())
+    def restrict(self, rows: DataFrame, column: str = "report_date") -> DataFrame:
+        """The rows whose day is in the window."""
+        return rows.where(self.holds_row(column))
 
-    def parameters(self) -> dict[str, date]:
-        """The exclusive bounds as a query template names them; no start is the earliest date."""
-        return {"start_date": self.start or date.min, "end_date": self.end}
+    def parameters(self) -> dict[str, date | str]:
+        """The exclusive bounds under the names by which a query template asks for them."""
+        end = _AFTER_ALL_DAYS if self.end == date.max else self.end
+        return {"start_date": self.start or _BEFORE_ALL_DAYS, "end_date": end}
 
 
 ALL_DAYS = LoadWindow(None, date.max)
 
 
+def day_after(day: date) -> date:
+    """The end of a window whose last day is ``day``."""
+    return day if day == date.max else day + ONE_DAY
+
+
 def common_end(source_dates: Iterable[date | None]) -> date | None:
     """The day after the last one that every source has reached; None if a source is empty.
 
@@ -103,7 +116,7 @@ def common_end(source_dates: Iterable[date | None]) -> date | None:
     reached = list(source_dates)
     if None in reached:
         return None
-    return min([*reached, date.max - ONE_DAY]) + ONE_DAY
+    return day_after(min(reached, default=date.max))
 
 
 def distinct_days(rows: DataFrame, column: str = "report_date") -> list[date]:
@@ -140,7 +153,7 @@ def latest_dates(
         return {}
     days = report_dates(warehouse, tables)
     if likely_from:
-        days = days.where(F.col("report_date") >= F.lit(likely_from))
+        days = days.where(F.col("report_date") >= date_literal(likely_from))
     found = dict(days.groupBy("source").agg(F.max("report_date")).collect())
     latest = {table: found.get(table.name) for table in tables}
     if likely_from:

@@ -165,15 +165,13 @@ def check_held_up_lines(
     """Find the days that a source delivered for only a part of its lines when they were due.
 
     A load takes a day as soon as any row for it is there, so these are the days to reload. A line
-    is late if none of its rows came by the due date; ``complete_on`` is when the last line came.
+    is late if none of its rows came by the due date; ``max_days_late`` is that of the last to come.
     A day is ``held_up`` if more than ``tolerated_share`` of its lines were late, ``silent`` if all.
     """
     warehouse = Warehouse(spark, where)
+    delay = F.datediff(F.min("loaded_at").cast("date"), "report_date")
     logs = {
-        log.name: warehouse.read(log)
-        .groupBy(*LINE_DAY)
-        .agg(F.min("loaded_at").cast("date").alias("came_on"))
-        .withColumn("due_date", F.date_add("report_date", days))
+        log.name: warehouse.read(log).groupBy(*LINE_DAY).agg((delay - days).alias("days_late"))
         for log, days in DUE_AFTER_DAYS.items()
     }
     status = (
@@ -183,11 +181,11 @@ def check_held_up_lines(
     )
     return (
         stack_labelled("source", logs)
-        .groupBy("source", "report_date", "due_date")
+        .groupBy("source", "report_date")
         .agg(
-            F.max("came_on").alias("complete_on"),
+            F.max("days_late").alias("max_days_late"),
             F.count("*").alias("line_count"),
-            F.count_if(F.col("came_on") > F.col("due_date")).alias("late_lines"),
+            F.count_if(F.col("days_late") > 0).alias("late_lines"),
         )
         .withColumn("late_share", ratio("late_lines", "line_count"))
         .withColumn("status", status)

@@ -1,4 +1,4 @@
-SELECT source, report_date, due_date, max(came_on) AS complete_on, count(*) AS line_count,
+SELECT source, report_date, max(came_on - due_date)::INT AS max_days_late, count(*) AS line_count,
        count(*) FILTER (came_on > due_date) AS late_lines, late_lines / line_count AS late_share,
        CASE WHEN late_share = 1 THEN 'silent' WHEN late_share > 0.1 THEN 'held_up' ELSE 'ok' END
            AS status

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 from adtally.errors import ConfigError, RepeatedKeyError
 from adtally.operators.frames import literal_frame
 from adtally.operators.upsert import merge_rows
+from adtally.plans.window import LoadWindow
 from adtally.runtime import files
 from adtally.runtime.scratch import recovery_folder
 from adtally.sinks.partitions import gather, overwrite_partitions
@@ -99,13 +100,14 @@ class CuratedTable:
         """
         if not self.table.is_dated:
             return None
-        doubtful_from = min(self._unfinished_days(), default=date.max)
-        if doubtful_from < date.max:
-            logger.warning("%s: a load from %s on did not finish", self.table.name, doubtful_from)
+        doubtful = min(self._unfinished_days(), default=None)
+        if doubtful:
+            logger.warning("%s: a load from %s on did not finish", self.table.name, doubtful)
         if self.table.is_daily:
-            return max((day for day in self._stored_days() if day < doubtful_from), default=None)
-        day = F.col(self.table.dated_by)
-        return self.read().where(day < F.lit(doubtful_from)).agg(F.max(day)).first()[0]
+            days = (day for day in self._stored_days() if not doubtful or day < doubtful)
+            return max(days, default=None)
+        certain = LoadWindow(None, doubtful or date.max).restrict(self.read(), self.table.dated_by)
+        return certain.agg(F.max(self.table.dated_by)).first()[0]
 
     def upsert(self, batch: DataFrame) -> int:
         """Let the batch's rows replace the stored rows of equal key, or add them; count them.

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.operators.joins import lookup
+from adtally.plans.window import LoadWindow
 from adtally.runtime.files import join_path, read_text, write_text
 from adtally.sinks.partitions import overwrite_partitions
 
@@ -67,7 +68,7 @@ def record_batch(batch: DataFrame, batch_id: int, ledger: str, day: str = "repor
     mondays = sorted({each - timedelta(days=each.weekday()) for each in days})
     weeks = [join_path(ledger, f"{_WEEK}={monday}") for monday in mondays]
     arrived = read([join_path(week, f"{_BATCH}={batch_id}") for week in weeks])
-    came_before = (F.col(_BATCH) < batch_id) & F.col(day).isin(days)
+    came_before = (F.col(_BATCH) < batch_id) & LoadWindow.of_days(days).holds_row(day)
     earlier = read(weeks).where(came_before) if batch_id else nothing
     return Entry(arrived.select(*batch.columns), days, earlier.select(*batch.columns), follows_on)
 
@@ -84,9 +85,9 @@ def _append(batch: DataFrame, batch_id: int, ledger: str, day: str) -> list[date
     """Store the micro-batch and return its days."""
     touched = Observation()
     placed = (
-        batch.observe(touched, F.collect_set(day).alias("days"))
+        batch.observe(touched, F.collect_set(day).cast("array<string>").alias("days"))
         .withColumns({_WEEK: F.date_sub(day, F.weekday(day)), _BATCH: F.lit(batch_id)})
         .sortWithinPartitions(_WEEK, _BATCH, day)
     )
     overwrite_partitions(placed, _WEEK, _BATCH).parquet(ledger)
-    return touched.get["days"]
+    return [date.fromisoformat(text) for text in touched.get["days"]]

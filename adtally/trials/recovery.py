@@ -71,7 +71,7 @@ def catch_up_in_slices(spark: SparkSession, where: Where, slice_days: int = 14)
 
     def account(slice_no: int, result: LoadResult) -> Column:
         day = F.when(result.window.holds_row(), F.col("report_date"))
-        stored_by_then = F.col("report_date") < F.lit(result.window.end)
+        stored_by_then = LoadWindow(None, result.window.end).holds_row()
         return F.struct(
             F.lit(slice_no),
             F.min(day),

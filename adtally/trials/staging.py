@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.config.reader import packaged_config
+from adtally.datasets.facts import as_facts
 from adtally.errors import CoercionError, RepeatedKeyError
-from adtally.functions.measures import totals
+from adtally.functions.measures import PRODUCT_MEASURES, totals
 from adtally.jobs.load import Loader
 from adtally.operators.coercion import Schema, coerce, enforce, first_strict_failure
 from adtally.operators.counting import count_distinct_ids
@@ -123,7 +124,7 @@ def upsert_duplicate_key_guard(spark: SparkSession, where: Where) -> DataFrame:
     target = CuratedTable.of(warehouse, GOLD_SKU)
     batch = LoadWindow(target.loaded_through(), date.max).restrict(warehouse.typed(PRODUCTS))
     try:
-        target.upsert(batch.withColumn("campaign_id", F.lit(None)))
+        target.upsert(as_facts(batch.fillna(0, PRODUCT_MEASURES), warehouse, GOLD_SKU))
     except RepeatedKeyError as refusal:
         logger.warning("%s", refusal)
 

@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 from adtally.runtime.session import open_session
-from tests.odd_tables import odd_rows
+from tests.odd_tables import odd_rows, with_placeholder_dates
 from tests.support import write_tables
 
 
@@ -48,6 +48,12 @@ def odd_tables(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("odd"), **odd_rows(seed=1))
 
 
+@pytest.fixture(scope="session")
+def placeholder_tables(tmp_path_factory) -> str:
+    rows = with_placeholder_dates(odd_rows(seed=2))
+    return write_tables(tmp_path_factory.mktemp("placeholders"), **rows)
+
+
 @pytest.fixture(scope="session")
 def empty_tables(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))

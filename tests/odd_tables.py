@@ -111,6 +111,31 @@ def odd_rows(seed: int) -> dict[str, list[dict]]:
     return {**tables, "fiscal_calendar": fiscal_calendar("2024-06-24")}
 
 
+def with_placeholder_dates(tables: dict[str, list[dict]]) -> dict[str, list[dict]]:
+    """The tables with further rows, dated as systems do when they know no date.
+
+    Only one source gets the last possible day, so that the day after the slowest one still exists.
+    """
+    early = [date.min, date(1582, 10, 10), date(1900, 1, 1)]
+    extended = {}
+    for name, rows in tables.items():
+        placeholders = [*early, date.max] if name == "engagement_metrics" else early
+        extended[name] = list(rows)
+        for number, (row, day) in enumerate(zip(rows, placeholders * 2), start=1):
+            saved_on = day if number <= len(placeholders) else date.max
+            moment = datetime.combine(saved_on, time(number))
+            changes = {
+                "record_id": -number,
+                "line_id": LINES[number],
+                "report_date": day,
+                "loaded_at": moment,
+                "updated_at": moment,
+            }
+            if known := {column: changes[column] for column in changes.keys() & row.keys()}:
+                extended[name].append(row | known)
+    return extended
+
+
 def fiscal_calendar(last_day: str) -> list[dict]:
     """A simple calendar of 52-week years that ends on ``last_day``."""
     return [

@@ -17,6 +17,24 @@ def test_query_agrees_with_its_sql(spark, request, name, tables):
     assert_same_result(query(spark, folder), duckdb_result(folder, crosscheck_sql(query)))
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "check_line_drift",
+        "compact_delivery_logs",
+        "configured_sql_dataset",
+        "first_load_empty_target",
+        "reload_changed_days",
+        "stream_arrival_monitor",
+        "stream_line_facts",
+        "upsert_change_audit",
+    ],
+)
+def test_queries_that_take_their_days_from_the_data_cope_with_any(spark, placeholder_tables, name):
+    expected = duckdb_result(placeholder_tables, crosscheck_sql(STATED[name]))
+    assert_same_result(STATED[name](spark, placeholder_tables), expected)
+
+
 def test_only_estimates_and_models_lack_sql():
     unstated = {query.__module__ for name, query in all_queries().items() if name not in STATED}
     inexact = ("adtally.models", "adtally.reports.estimates")

@@ -238,6 +238,22 @@ def test_a_reload_replaces_changed_days_whole_and_touches_no_other(warehouse, de
     assert len(before.items() & files_below(warehouse.locations.gold).items()) == 2
 
 
+def test_a_reload_from_a_template_leaves_the_days_between_the_changed_ones(warehouse, deliver):
+    load(warehouse, "line")
+    news = [delivery(day, f"2024-01-0{day}", revision=9, loaded_at="2024-01-20") for day in (1, 3)]
+    deliver(engagement_metrics=[*ENGAGEMENT, *news])
+    entry = {
+        "name": "line",
+        "target": "gold_line",
+        "sources": "engagement_metrics",
+        "sql": """SELECT * EXCEPT (spend), 7 AS spend FROM {gold_line}
+                  WHERE line_id = 1 AND report_date > :start_date AND report_date < :end_date""",
+    }
+    (dataset,) = configured_datasets({"datasets": [entry]})
+    reload_days_changed_since(warehouse, dataset, datetime(2024, 1, 20))
+    assert line_spend(warehouse) == [(1, 1, 7), (2, 1, 2), (3, 1, 7)]
+
+
 def test_only_tables_keyed_by_day_can_be_reloaded_by_day(warehouse):
     with pytest.raises(ConfigError, match="keyed by day"):
         reload_days_changed_since(warehouse, daily_dataset("meta"), datetime(2024, 1, 1))
