@@ -3,12 +3,13 @@
 Amount text is ASCII digits with an optional sign, decimal point and exponent, perhaps with spaces
 around: ``12.50``, `` 7 ``, ``.5``, ``1999e-2``. Every function here gives null for any other text,
 whatever the session's ANSI setting.
+
+Taking a text apart costs many times more than matching it. So that is done only for the few texts
+that a match has shown to be a possible tie or to have a far exponent.
 """
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -18,36 +19,31 @@ _AMOUNT_TEXT = r"\A *+[+-]?(?=\.?[0-9])([0-9]*+)\.?+([0-9]*+)(?:[eE]([+-]?[0-9]+
 # Nearly all amounts need neither rounding nor a range check; one match and one cast settle them.
 _SHORT_AMOUNT_TEXT = r"\A-?[0-9]{1,18}+(?:\.[0-9]{1,9}+)?\z"
 
+# Traits of text that is known to be an amount.
+_ZERO = r"\A[ +\-0.]*+(?:[eE]|\z)"
+_ENDS_IN_FIVE = r"5[0.]*+(?:[eE ]|\z)"
+_FAR_EXPONENT = r"[eE][+-]?[0-9]{3}"
+
 _AMOUNT = DecimalType(28, 9)
 _PRICE = DecimalType(38, 18)
 
 
-class _Digits(NamedTuple):
-    """Where the digits of amount text lie once its exponent is applied."""
-
-    all_zero: Column
-    before_point: Column
-    after_point: Column
-
-
 def parse_amount(text: Column) -> Column:
     """The value rounded once, half to even, to 9 places; null from a magnitude of 1e19.
 
     A cast rounds half up, which differs only on exact ties. A tie has exactly ten significant
     places, so those values alone are read at ten places, without loss, and rounded by ``bround``.
     """
-    digits = _digits(text)
+    _, after_point = _digits_around_point(text)
+    is_tie = text.rlike(_ENDS_IN_FIVE) & (after_point == _AMOUNT.scale + 1)
     ten_places = text.try_cast(DecimalType(_AMOUNT.precision + 1, _AMOUNT.scale + 1))
-    rounded = F.when(
-        ~digits.all_zero & (digits.after_point == _AMOUNT.scale + 1),
-        F.bround(ten_places, _AMOUNT.scale).try_cast(_AMOUNT),
-    ).otherwise(_nearest(text, digits, _AMOUNT))
-    return _if_readable(text, rounded, _AMOUNT)
+    to_even = F.bround(ten_places, _AMOUNT.scale).try_cast(_AMOUNT)
+    return _decimal(text, _AMOUNT, F.when(is_tie, to_even).otherwise(text.try_cast(_AMOUNT)))
 
 
 def parse_price(text: Column) -> Column:
     """The value rounded half away from zero to 18 places; null from a magnitude of 1e20."""
-    return _if_readable(text, _nearest(text, _digits(text), _PRICE), _PRICE)
+    return _decimal(text, _PRICE, text.try_cast(_PRICE))
 
 
 def parse_double(text: Column) -> Column:
@@ -64,20 +60,23 @@ def _if_finite(text: Column, value: Column) -> Column:
     return F.when(text.rlike(_AMOUNT_TEXT) & (F.abs(value) < float("inf")), value)
 
 
-def _if_readable(text: Column, rounded: Column, decimal: DecimalType) -> Column:
-    short = F.when(text.rlike(_SHORT_AMOUNT_TEXT), text.try_cast(decimal))
-    return short.when(text.rlike(_AMOUNT_TEXT), rounded)
+def _decimal(text: Column, decimal: DecimalType, rounded: Column) -> Column:
+    """``rounded``, unless the exponent settles the value: a cast would expand it digit by digit."""
+    before_point, after_point = _digits_around_point(text)
+    is_far = text.rlike(_FAR_EXPONENT)
+    vanishes = text.rlike(_ZERO) | (is_far & (before_point < -decimal.scale))
+    return (
+        F.when(text.rlike(_SHORT_AMOUNT_TEXT), text.try_cast(decimal))
+        .when(~text.rlike(_AMOUNT_TEXT), None)
+        .when(vanishes, F.lit(0).cast(decimal))
+        .when(is_far & (after_point <= -decimal.precision), None)
+        .otherwise(rounded)
+    )
 
 
-def _digits(text: Column) -> _Digits:
+def _digits_around_point(text: Column) -> tuple[Column, Column]:
+    """With the exponent applied: the digits before the point, and the significant ones after it."""
     whole, fraction, exponent = (F.regexp_extract(text, _AMOUNT_TEXT, group) for group in (1, 2, 3))
     significant = F.length(F.rtrim(F.concat(whole, fraction), F.lit("0")))
     before_point = F.length(whole) + F.coalesce(exponent.try_cast("double"), F.lit(0.0))
-    return _Digits(significant == 0, before_point, significant - before_point)
-
-
-def _nearest(text: Column, digits: _Digits, decimal: DecimalType) -> Column:
-    """Cast half up, settling extreme exponents first: the cast would expand them digit by digit."""
-    vanishes = digits.all_zero | (digits.before_point < -decimal.scale)
-    may_fit = digits.after_point > -decimal.precision
-    return F.when(vanishes, F.lit(0).cast(decimal)).when(may_fit, text.try_cast(decimal))
+    return before_point, significant - before_point

@@ -13,8 +13,10 @@ tag                 result           policy    text that it accepts
 ``str``             string           strict    any
 ==================  ===============  ========  ==================================================
 
-Any other tag is taken as the name of a Spark SQL type and is strict. A lenient tag turns a bad
-value into null; under a strict tag, :func:`enforce` refuses the whole frame. Null stays null.
+``object`` and ``category`` change no value. Any other tag is taken as the name of a Spark SQL type
+and is strict. A lenient tag turns a bad value into null; under a strict tag, :func:`enforce`
+refuses the whole frame. Null stays null.
+
 Declared columns that a frame lacks are skipped, undeclared ones are kept, and so is their order.
 """
 
@@ -63,9 +65,13 @@ _RULES = {
     "int8": _Rule("tinyint"),
     "bool": _Rule("boolean"),
     "datetime64[ns]": _Rule("timestamp_ntz", parse_timestamp, parses_numbers=True),
+    "datetime64[us]": _Rule("timestamp_ntz", parse_timestamp, parses_numbers=True),
     "str": _Rule("string"),
 }
 
+# These tags only say how pandas holds a column in memory.
+_STORAGE_TAGS = ("object", "category")
+
 
 @dataclass(frozen=True)
 class Conversion:
@@ -88,7 +94,7 @@ def conversions(frame: DataFrame, schema: Schema) -> list[Conversion]:
     found = {field.name: field.dataType for field in frame.schema}
     planned = []
     for name, tag in schema.items():
-        if name not in found:
+        if name not in found or tag in _STORAGE_TAGS:
             continue
         rule = _RULES.get(tag.lower(), _Rule(tag))
         raw = F.col(quoted(name))

@@ -5,11 +5,11 @@ The windows run over daily sums, so the busiest line brings no more rows to a ta
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from adtally.datasets.facts import LINE_DAY, media_rows
-from adtally.functions.measures import MONEY, ratio, total, totals
+from adtally.functions.measures import MONEY, money_difference, ratio, total, totals
 from adtally.sources.tables import ENGAGEMENT
 from adtally.sources.warehouse import Warehouse, Where
 
@@ -22,17 +22,24 @@ _DAILY_SPEND = "decimal(28,6)"
 def rolling_line_metrics(spark: SparkSession, where: Where) -> DataFrame:
     """Give every line and day its last twelve days' spend and revenue, and its spend before them.
 
-    The periods are calendar days, so days without rows count as 0.
+    The periods are calendar days, so days without rows count as 0. Each is the difference of two
+    running totals; a sliding window would add up all its days again for every row.
     """
     daily = media_rows(Warehouse(spark, where)).groupBy(*LINE_DAY).agg(*totals("spend", "revenue"))
-    trailing = _line_days(1 - PERIOD_DAYS, 0)
-    prior = _line_days(1 - 2 * PERIOD_DAYS, -PERIOD_DAYS)
+
+    def to_date(measure: str, periods_ago: int) -> Column:
+        days = _line_days(Window.unboundedPreceding, -periods_ago * PERIOD_DAYS)
+        return F.coalesce(F.sum(measure).over(days), F.lit(0))
+
+    def in_period(measure: str, periods_ago: int) -> Column:
+        return money_difference(to_date(measure, periods_ago), to_date(measure, periods_ago + 1))
+
     return daily.select(
         *LINE_DAY,
-        F.sum("spend").over(trailing).alias("spend_12d"),
-        F.sum("revenue").over(trailing).alias("revenue_12d"),
-        F.coalesce(F.sum("spend").over(prior), F.lit(0)).alias("prior_spend_12d"),
-        F.sum("spend").over(_line_days(Window.unboundedPreceding, 0)).alias("spend_to_date"),
+        in_period("spend", 0).alias("spend_12d"),
+        in_period("revenue", 0).alias("revenue_12d"),
+        in_period("spend", 1).alias("prior_spend_12d"),
+        to_date("spend", 0).alias("spend_to_date"),
     ).withColumn("roas_12d", ratio("revenue_12d", "spend_12d"))
 
 

@@ -7,9 +7,11 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from adtally.errors import ConfigError
+from adtally.operators.frames import literal_frame
+from adtally.runtime.files import exists, join_path
 
 WRITE_MODES = ("overwrite", "append")
 
@@ -37,13 +39,12 @@ def stage(rows: DataFrame, path: str, mode: str) -> DataFrame:
         .partitionBy(_BATCH)
         .parquet(path)
     )
-    return _batches(rows.sparkSession, path, rows.schema).where(F.col(_BATCH) == batch).drop(_BATCH)
+    spark, folder = rows.sparkSession, join_path(path, f"{_BATCH}={batch}")
+    if not exists(spark, folder):
+        return literal_frame(spark, [], rows.schema.toNullable().toDDL())
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 def read_staged(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Every batch that the staging table holds."""
-    return _batches(spark, path, schema).drop(_BATCH)
-
-
-def _batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    return spark.read.schema(StructType([*schema, StructField(_BATCH, StringType())])).parquet(path)
+    return spark.read.schema(schema).parquet(path).drop(_BATCH)

@@ -134,11 +134,13 @@ def upsert_duplicate_key_guard(spark: SparkSession, where: Where) -> DataFrame:
         .otherwise("copies")
     )
     return (
-        batch.groupBy(*GOLD_SKU.keys)
+        batch.groupBy(*GOLD_SKU.keys, *PRODUCTS.keys)
+        .count()
+        .groupBy(*GOLD_SKU.keys)
         .agg(
-            F.count("*").alias("staged_rows"),
+            F.sum("count").alias("staged_rows"),
             F.count_distinct("record_id").alias("records"),
-            F.count_distinct("record_id", "revision").alias("versions"),
+            F.count("*").alias("versions"),
         )
         .where(F.col("staged_rows") > 1)
         .withColumn("cause", cause)

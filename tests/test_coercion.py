@@ -68,7 +68,7 @@ def test_strict_tag_refuses_and_names_column_and_tag(spark, given_type, value, t
 
 def test_absent_columns_are_skipped_and_the_others_keep_their_place(spark):
     rows = literal_frame(spark, [("1", "2", "3")], "a string, `b.x y` string, c string")
-    typed = enforce(rows, {"z": "no such tag", "b.x y": "int64"})
+    typed = enforce(rows, {"z": "no such tag", "b.x y": "int64", "c": "category"})
     assert typed.dtypes == [("a", "string"), ("b.x y", "bigint"), ("c", "string")]
 
 
