@@ -24,6 +24,8 @@ _ZERO = r"\A[ +\-0.]*+(?:[eE]|\z)"
 _ENDS_IN_FIVE = r"5[0.]*+(?:[eE ]|\z)"
 _FAR_EXPONENT = r"[eE][+-]?[0-9]{3}"
 
+_TRAILING_ZEROS = r"(?<!0)0++\z"
+
 _AMOUNT = DecimalType(28, 9)
 _PRICE = DecimalType(38, 18)
 
@@ -77,6 +79,6 @@ def _decimal(text: Column, decimal: DecimalType, rounded: Column) -> Column:
 def _digits_around_point(text: Column) -> tuple[Column, Column]:
     """With the exponent applied: the digits before the point, and the significant ones after it."""
     whole, fraction, exponent = (F.regexp_extract(text, _AMOUNT_TEXT, group) for group in (1, 2, 3))
-    significant = F.length(F.rtrim(F.concat(whole, fraction), F.lit("0")))
+    significant = F.length(F.regexp_replace(F.concat(whole, fraction), _TRAILING_ZEROS, ""))
     before_point = F.length(whole) + F.coalesce(exponent.try_cast("double"), F.lit(0.0))
     return before_point, significant - before_point

@@ -109,10 +109,11 @@ class Loader:
     ) -> LoadResult:
         """Stage the window's rows and publish them; do nothing if the window holds no day."""
         if not window.has_days:
-            logger.info("%s: no day between %s and %s", dataset.name, window.start, window.end)
+            logger.info("%s: no day to load %s", dataset.name, window)
             return LoadResult(dataset, window, 0)
+        logger.info("%s: loading rows %s", dataset.name, window)
         rows = self.publish(dataset, window, self.stage(dataset, window, media))
-        logger.info("%s: %d rows between %s and %s", dataset.name, rows, window.start, window.end)
+        logger.info("%s: loaded %d row(s)", dataset.name, rows)
         return LoadResult(dataset, window, rows)
 
     def stage(

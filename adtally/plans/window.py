@@ -73,6 +73,13 @@ class LoadWindow:
         starts = [window.start for window in windows]
         return cls(None if None in starts else min(starts), max(window.end for window in windows))
 
+    def __str__(self) -> str:
+        if self.end is None:
+            return "until every source has delivered"
+        after = [f"after {self.start}"] if self.start else []
+        before = [f"before {self.end}"] if self.end < date.max else []
+        return " and ".join(after + before) or "of any date"
+
     @property
     def has_days(self) -> bool:
         """Whether any day lies in the window."""
