@@ -8,6 +8,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from adtally.runtime.scratch import materialize
+
 # Time is cut into this many slices, each of which holds about the same number of saves.
 _TIME_SLICES = 512
 
@@ -26,7 +28,7 @@ def validity_periods(
     """
     tracked = versions.drop(key, saved_at).columns
     saves = versions.select(key, F.col(saved_at).alias("at"), F.struct(*tracked).alias("values"))
-    runs = _runs_within_slices(_with_slice(saves, slices).distinct(), key)
+    runs = materialize(_runs_within_slices(_with_slice(saves, slices).distinct(), key), "runs")
     saves_before = F.col("saves_before") + F.col("position")
     ends_in_slice = _start(F.col("next_run.at"), F.col("next_run.position"))
     end = F.coalesce(ends_in_slice, "next_period")

@@ -17,6 +17,7 @@ from adtally.functions.measures import MONEY, money_difference, money_sum, ratio
 from adtally.functions.text import cell_text, clean_label, escape_html, unescape_html
 from tests.support import settings
 
+# Corrupted amounts, made up for the tests.
 NOT_AMOUNTS = [None, "", " ", "-", ".", "e5", "1e", "NaN", "Infinity", "1,204.50", "$1", "1_000"]
 NOT_AMOUNTS += ["1 2", "\t1", "1\n", "٥", "0x10", "1d", "1f", "--1", "12.5.0", "1e1.5"]
 

@@ -121,6 +121,16 @@ def test_a_revision_takes_its_record_to_another_line_and_touches_no_other_day(fe
     assert len(before.items() & files_below(feeds.warehouse.locations.gold).items()) == 1
 
 
+def test_replaying_a_feed_with_new_state_into_its_old_table_doubles_nothing(feeds, tmp_path):
+    feeds.deliver(BOOKINGS)
+    feeds.deliver(ENGAGEMENT, delivery(1, "2024-01-01", spend=5))
+    feeds.deliver(ENGAGEMENT, delivery(2, "2024-01-02", spend=9))
+    for state in ("lost", "new"):
+        feeds.state = str(tmp_path / state)
+        feeds.drain(facts.start_line_facts)
+        assert rows_of(feeds.warehouse.read(facts.LIVE_LINE).select("spend")) == [(5,), (9,)]
+
+
 def test_each_bad_amount_is_set_aside_once_even_after_its_correction(feeds):
     bad = delivery(1, "2024-01-01", sku="a", units=2, sales_amount="n/a")
     feeds.deliver(PRODUCTS, bad, bad)
