@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 
 from adtally.datasets.facts import Inputs
 from adtally.errors import ConfigError
-from adtally.functions.dates import date_literal, timestamp_literal
+from adtally.functions.dates import timestamp_literal
 from adtally.jobs.load import Loader, LoadResult
-from adtally.operators.frames import stack
 from adtally.operators.revisions import latest_rows
 from adtally.plans.load_config import Dataset
 from adtally.plans.window import LoadWindow, day_after, distinct_days, report_dates
@@ -55,14 +54,15 @@ def reload_days_changed_since(
     vanish. The files of all other days are left alone.
     """
     _require_daily_facts(dataset)
+    if untimed := [source.name for source in dataset.sources if "loaded_at" not in source.columns]:
+        raise ConfigError(f"there is no arrival time 'loaded_at' in {', '.join(untimed)}")
     loaded_through = CuratedTable.of(warehouse, dataset.target).loaded_through()
     if loaded_through is None:
         return []
     loader = Loader(warehouse)
-    deliveries = stack(loader.warehouse.read(source) for source in dataset.sources)
     is_news = F.col("loaded_at") >= timestamp_literal(since)
-    is_loaded = F.col("report_date") <= date_literal(loaded_through)
-    changed = LoadWindow.of_days_in(deliveries.where(is_news & is_loaded))
+    news = report_dates(loader.warehouse, dataset.sources, only=is_news)
+    changed = LoadWindow.of_days_in(LoadWindow(None, day_after(loaded_through)).restrict(news))
 
     def build(inputs: Inputs) -> DataFrame:
         # A query template knows only the window's bounds and builds the days between as well.

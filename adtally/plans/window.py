@@ -137,11 +137,14 @@ def earliest_date(rows: DataFrame) -> date | None:
     return days.agg(F.when(F.count("day") == F.count("*"), F.min("day"))).first()[0]
 
 
-def report_dates(warehouse: Warehouse, tables: Iterable[Table]) -> DataFrame:
-    """The day of every stored row as ``report_date``, with the name of its table as ``source``."""
+def report_dates(
+    warehouse: Warehouse, tables: Iterable[Table], only: Column | None = None
+) -> DataFrame:
+    """The day of all rows, or ``only`` some, as ``report_date``, with the table as ``source``."""
 
     def days(table: Table) -> DataFrame:
-        column = warehouse.read(table).select(F.col(quoted(table.dated_by)).alias("report_date"))
+        rows = warehouse.read(table) if only is None else warehouse.read(table).where(only)
+        column = rows.select(F.col(quoted(table.dated_by)).alias("report_date"))
         return coerce(column, {"report_date": "date"})
 
     return stack_labelled("source", {table.name: days(table) for table in tables})

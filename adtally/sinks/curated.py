@@ -139,7 +139,7 @@ class CuratedTable:
         Name those ``partitions`` if they are known. Rows for a single one, such as the one new day
         of a daily load, are then written as they lie, without a shuffle.
         """
-        self._stored_partitions()
+        self._stored_partitions()  # Refuses a table of another layout.
         placed = self._conform(rows).withColumn(self._partition_name, self._partition_value())
         if len(partitions) != 1:
             placed = gather(placed, self._partition_name)

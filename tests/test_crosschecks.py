@@ -1,5 +1,7 @@
 """Every query whose result SQL can state returns just that."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from adtally.catalog import all_queries
@@ -7,16 +9,27 @@ from adtally.crosscheck import crosscheck_sql
 from tests.support import assert_same_result, duckdb_result
 
 STATED = {name: query for name, query in all_queries().items() if crosscheck_sql(query)}
+TABLES = ("sample_tables", "odd_tables", "empty_tables")
 
 
-@pytest.mark.parametrize("tables", ["sample_tables", "odd_tables", "empty_tables"])
-@pytest.mark.parametrize("name", STATED)
-def test_query_agrees_with_its_sql(spark, request, name, tables):
-    folder = request.getfixturevalue(tables)
+def compare(spark, name, folder):
     query = STATED[name]
     assert_same_result(query(spark, folder), duckdb_result(folder, crosscheck_sql(query)))
 
 
+@pytest.fixture(scope="module", params=STATED)
+def comparisons(spark, request):
+    """One query's comparison on each set of tables. They run side by side, to save time."""
+    folders = {tables: request.getfixturevalue(tables) for tables in TABLES}
+    with ThreadPoolExecutor() as pool:
+        return {each: pool.submit(compare, spark, request.param, folders[each]) for each in TABLES}
+
+
+@pytest.mark.parametrize("tables", TABLES)
+def test_query_agrees_with_its_sql(comparisons, tables):
+    comparisons[tables].result()
+
+
 @pytest.mark.parametrize(
     "name",
     [
@@ -31,8 +44,7 @@ def test_query_agrees_with_its_sql(spark, request, name, tables):
     ],
 )
 def test_queries_that_take_their_days_from_the_data_cope_with_any(spark, placeholder_tables, name):
-    expected = duckdb_result(placeholder_tables, crosscheck_sql(STATED[name]))
-    assert_same_result(STATED[name](spark, placeholder_tables), expected)
+    compare(spark, name, placeholder_tables)
 
 
 def test_only_estimates_and_models_lack_sql():

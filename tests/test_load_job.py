@@ -1,6 +1,7 @@
 """The daily load and the jobs that recover from trouble with it."""
 
 import os
+from dataclasses import replace
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -21,6 +22,7 @@ from adtally.sources.tables import (
     GOLD_LINE,
     GOLD_META,
     LOADED_TABLES,
+    SOCIAL_ENTERPRISE,
 )
 from adtally.sources.warehouse import Locations, Warehouse
 from adtally.trials.sandbox import daily_dataset
@@ -254,6 +256,18 @@ def test_a_reload_from_a_template_leaves_the_days_between_the_changed_ones(wareh
     assert line_spend(warehouse) == [(1, 1, 7), (2, 1, 2), (3, 1, 7)]
 
 
+def test_a_reload_reads_each_sources_own_date_column_and_needs_arrival_times(warehouse, deliver):
+    deliver(social_enterprise_daily=[{"activity_date": "2024-01-01", "loaded_at": "2024-01-20"}])
+
+    def reload_after(source):
+        dataset = replace(daily_dataset("line"), sources=(source,))
+        return reload_days_changed_since(warehouse, dataset, datetime(2024, 1, 20))
+
+    assert reload_after(SOCIAL_ENTERPRISE) == [january(1)]
+    with pytest.raises(ConfigError, match="no arrival time"):
+        reload_after(GOLD_META)
+
+
 def test_only_tables_keyed_by_day_can_be_reloaded_by_day(warehouse):
     with pytest.raises(ConfigError, match="keyed by day"):
         reload_days_changed_since(warehouse, daily_dataset("meta"), datetime(2024, 1, 1))

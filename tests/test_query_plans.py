@@ -64,6 +64,12 @@ def test_a_check_that_is_kept_to_a_period_reads_no_other_days(spark, odd_tables,
     assert rows_of(in_period) == rows_of(of_all_days)
 
 
+def test_line_drift_in_a_period_is_that_of_all_days_cut_to_it(spark, odd_tables):
+    check, period = READ_ONLY["check_line_drift"], (date(2024, 4, 18), date(2024, 4, 19))
+    of_all_days = check(spark, odd_tables).where(F.col("report_date").between(*period))
+    assert rows_of(check(spark, odd_tables, *period)) == rows_of(of_all_days) != []
+
+
 def test_best_sellers_are_cut_down_before_the_last_shuffle(spark, odd_tables):
     best_sellers = READ_ONLY["top_skus_per_campaign"](spark, odd_tables)
     assert "row_number(), 10, Partial" in plan_of(best_sellers)
