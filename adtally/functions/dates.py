@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import date, datetime
 
 from pyspark.sql import Column
@@ -10,6 +11,9 @@ from pyspark.sql import functions as F
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 
+# The first and last of the days that the Gregorian calendar reform left out.
+_REFORM_GAP = (date(1582, 10, 5), date(1582, 10, 14))
+
 
 def parse_date(text: Column) -> Column:
     """The day that text of exactly the form ``yyyy-MM-dd`` names; null for anything else."""
@@ -26,6 +30,17 @@ def date_literal(day: date) -> Column:
     return F.lit(day.isoformat()).cast("date")
 
 
+def comparable_with(column: str, days: Iterable[date | None]) -> Column:
+    """The date column, hidden from filter pushdown if that would go wrong for one of the days.
+
+    On its way to a scan, a day in the calendar reform's gap moves, and files are wrongly skipped.
+    """
+    first, last = _REFORM_GAP
+    if any(day and first <= day <= last for day in days):
+        return F.date_from_unix_date(F.unix_date(column))
+    return F.col(column)
+
+
 def timestamp_literal(moment: datetime) -> Column:
     """A zone-less literal; ``lit`` would read the moment in the machine's time zone."""
     return F.lit(moment.isoformat()).cast("timestamp_ntz")

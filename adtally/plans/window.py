@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adtally.errors import ConfigError
-from adtally.functions.dates import date_literal
+from adtally.functions.dates import comparable_with, date_literal
 from adtally.functions.text import quoted
 from adtally.operators.coercion import coerce
 from adtally.operators.frames import stack_labelled
@@ -83,13 +83,15 @@ class LoadWindow:
     @property
     def has_days(self) -> bool:
         """Whether any day lies in the window."""
+        if self.end == date.max:
+            return self.start != date.max
         return self.end is not None and (self.start is None or self.end - self.start > ONE_DAY)
 
     def holds_row(self, column: str = "report_date") -> Column:
         """Whether a row's day is in the window, by literal bounds that reach the scan."""
         if not self.has_days:
             return F.lit(False)
-        day = F.col(column)
+        day = comparable_with(column, [self.start, self.end, *(self.only or ())])
         inside = day.isNotNull() if self.end == date.max else day < date_literal(self.end)
         if self.start is not None:
             inside &= day > date_literal(self.start)

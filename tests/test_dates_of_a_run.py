@@ -2,6 +2,8 @@
 
 from datetime import date, timedelta
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
 from hypothesis import settings as hypothesis_settings
@@ -60,6 +62,13 @@ def test_a_window_of_single_days_skips_those_between(spark):
     assert not LoadWindow.of_days_in(days.limit(0)).has_days
 
 
+@pytest.mark.parametrize("day", [date.min, date(1582, 10, 10), date(1582, 10, 15), date.max])
+def test_a_window_finds_a_placeholder_day_that_has_a_file_to_itself(spark, tmp_path, day):
+    pq.write_table(pa.table({"report_date": [day]}), tmp_path / "rows.parquet")
+    stored = spark.read.parquet(str(tmp_path))
+    assert distinct_days(LoadWindow.of_days([day]).restrict(stored)) == [day]
+
+
 def test_report_dates_are_derived_from_today():
     derived = ReportDates.resolve(today=january(22))
     assert derived == ReportDates(january(9), january(20), january(21))
