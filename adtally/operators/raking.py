@@ -1,4 +1,4 @@
-"""Iterative proportional fitting of many small tables at once."""
+"""The limit of iterative proportional fitting, for many small tables at once."""
 
 from __future__ import annotations
 
@@ -10,39 +10,67 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _TOLERANCE = 1e-12
-_MAX_SWEEPS = 1_000_000
+
+# Keeps Newton's equations solvable: one margin's factors can always be traded for another's.
+_RIDGE = 1e-14
+
+# Weights that differ by the whole range of a double settle in fewer steps than this.
+_STEPS_BEFORE_REFUSING = 5000
 
 
 def rake(cells: DataFrame, group: str, weight: str, targets: Mapping[str, str]) -> DataFrame:
     """Scale each group's positive ``weight`` until its sums per label meet their targets.
 
     ``targets`` maps each label column to the column that holds the wanted sum for the row's label.
-    A group's cells, one per combination of its labels, travel as one row. All groups of an Arrow
-    batch are then swept together, each until it has converged, without any further shuffle.
+    A group's cells, one per combination of its labels, travel as one row. The groups of an Arrow
+    batch with equally many labels are then fitted together, without any further shuffle.
+
+    Proportional sweeps alone crawl on a table that nearly falls apart into blocks, so each is
+    followed by a damped Newton step on the logarithms of the scale factors, which has the same
+    limit. Targets that no scaling meets fail the job; an unfinished fit is never returned.
     """
 
-    # Defined here so that it is shipped by value and executors need not have the package.
+    # Defined here so that they are shipped by value and executors need not have the package.
+    def settle(fitted: np.ndarray, labels: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+        """``wanted`` has a row per table, and ``labels`` a row per margin of places in it."""
+        size, table = wanted.shape[1], labels[0] // wanted.shape[1]
+        pairs = (labels[:, None] * size + labels % size).reshape(-1, len(fitted))
+        for _ in range(_STEPS_BEFORE_REFUSING):
+            for margin in labels:
+                fitted = fitted * (wanted.flat[margin] / np.bincount(margin, fitted)[margin])
+            overlaps = sum(np.bincount(pair, fitted, wanted.size * size) for pair in pairs)
+            overlaps = overlaps.reshape(-1, size, size)
+            sums = overlaps.diagonal(axis1=1, axis2=2)
+            errors = wanted / sums - 1
+            settled = (np.abs(errors) <= _TOLERANCE).all(axis=1)
+            if settled.all():
+                return fitted
+            equations = overlaps / sums[..., None] + _RIDGE * np.eye(size)
+            change = np.linalg.solve(equations, errors[..., None]).flat[labels].sum(axis=0)
+            largest = np.full(len(wanted), _TOLERANCE)
+            np.maximum.at(largest, table, np.abs(change))
+            fitted = fitted * np.exp(change * (~settled * np.log1p(largest) / largest)[table])
+        raise ArithmeticError("no scaling of the weights meets the targets")
+
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = pa.RecordBatch.from_struct_array(batch["cells"].flatten())
             frame = rows.to_pandas()
             owner = batch["cells"].value_parent_indices().to_numpy()
-            margins = []
-            for label, target in targets.items():
-                same_label = frame.groupby([owner, label], dropna=False).ngroup()
-                margins.append((same_label.to_numpy(), frame[target].to_numpy()))
+            numbers, sizes = [], 0
+            for label in targets:
+                ids = frame.groupby([owner, label], dropna=False).ngroup()
+                rank = ids.groupby(owner).rank(method="dense").astype(int)
+                numbers.append(sizes + rank.to_numpy() - 1)
+                sizes = sizes + rank.groupby(owner).transform("max").to_numpy()
             fitted = frame[weight].to_numpy(copy=True)
-            unsettled = np.arange(len(frame))
-            for _ in range(_MAX_SWEEPS):
-                is_off = np.zeros(len(unsettled), dtype=bool)
-                for margin, wanted in margins:
-                    ids = margin[unsettled]
-                    factor = wanted[unsettled] / np.bincount(ids, fitted[unsettled])[ids]
-                    fitted[unsettled] *= factor
-                    is_off |= np.abs(factor - 1) > _TOLERANCE
-                if not is_off.any():
-                    break
-                unsettled = unsettled[np.bincount(owner[unsettled], is_off)[owner[unsettled]] > 0]
+            for size in np.unique(sizes):
+                alike = sizes == size
+                tables, table = np.unique(owner[alike], return_inverse=True)
+                labels = table * size + np.array(numbers)[:, alike]
+                wanted = np.zeros((len(tables), size))
+                wanted.flat[labels] = frame[list(targets.values())].to_numpy()[alike].T
+                fitted[alike] = settle(fitted[alike], labels, wanted)
             yield rows.set_column(rows.schema.get_field_index(weight), weight, pa.array(fitted))
 
     typed = cells.withColumn(weight, F.col(weight).cast("double"))

@@ -6,6 +6,7 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.errors import PythonException
 
 from adtally.operators.ancestry import find_roots
 from adtally.operators.counting import count_distinct_ids
@@ -132,3 +133,35 @@ def test_raking_meets_both_margins_and_keeps_the_odds_ratios(spark):
         assert fitted.sum(axis=0) == pytest.approx(by_column, rel=1e-10)
         scale = fitted / seed
         assert scale == pytest.approx(np.outer(scale[:, 0], scale[0]) / scale[0, 0], rel=1e-9)
+
+
+def raked_tables(spark, tables):
+    cells = [
+        (group, i, j, seed[i, j], by_row[i], by_column[j])
+        for group, (seed, by_row, by_column) in enumerate(tables)
+        for i, j in np.ndindex(seed.shape)
+    ]
+    columns = dict.fromkeys("gij", "bigint") | dict.fromkeys("wab", "double")
+    raked = rows_of(rake(frame(spark, cells, **columns), "g", "w", {"i": "a", "j": "b"}))
+    return np.reshape([row[3] for row in raked], (len(tables), *tables[0][0].shape))
+
+
+def test_raking_settles_a_table_that_nearly_falls_apart(spark):
+    (fitted,) = raked_tables(spark, [(np.array([[1e15, 1e15], [1, 1e15]]), [0.5] * 2, [0.5] * 2)])
+    off = 0.5 / (1 + 1e15**0.5)
+    assert fitted == pytest.approx(np.array([[0.5 - off, off], [off, 0.5 - off]]), abs=1e-11)
+
+
+def test_raking_meets_extreme_margins_from_extreme_weights(spark):
+    random = np.random.default_rng(5)
+    seeds = 10 ** random.choice([0.0, 1.0, 9.0, 18.0], (500, 5, 3))
+    by_row, by_column = (10 ** random.choice([0.0, 6.0, 15.0], (500, size)) for size in (5, 3))
+    by_row, by_column = (each / each.sum(axis=1, keepdims=True) for each in (by_row, by_column))
+    fitted = raked_tables(spark, list(zip(seeds, by_row, by_column)))
+    assert fitted.sum(axis=2) == pytest.approx(by_row, rel=1e-10, abs=0)
+    assert fitted.sum(axis=1) == pytest.approx(by_column, rel=1e-10, abs=0)
+
+
+def test_raking_refuses_margins_that_contradict_each_other(spark):
+    with pytest.raises(PythonException, match="no scaling"):
+        raked_tables(spark, [(np.ones((2, 2)), [0.5, 0.5], [0.5, 0.6])])
