@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from adtally.datasets.calendar import with_fiscal
 from adtally.datasets.lines import with_setup
+from adtally.errors import ConfigError
 from adtally.functions.measures import ratio
 from adtally.sources.tables import ENGAGEMENT, PRODUCTS
 from adtally.sources.warehouse import Warehouse, Where
@@ -21,34 +22,32 @@ _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # A quantile's rank is off by at most one part in this many.
 _RANK_ACCURACY = 1000
 
-# With this many counters, a frequent item's count is off by at most 0.03% of all rows.
-_TRACKED_ITEMS = 10_000
+# With n counters, a count is off by under 3 / n of all rows. Spark allows no more than the limit.
+_COUNTERS_PER_FREQUENT_ITEM = 50
+_COUNTER_LIMIT = 1_000_000
 
 
 def approx_distinct_skus(spark: SparkSession, where: Where) -> DataFrame:
     """Estimate how many different products each advertiser's ads sold, per fiscal month and in all.
 
-    The figure for ``all`` is the union of the monthly HyperLogLog sketches, not another pass.
+    HyperLogLog sketches are built per line and month, so no SKU is shuffled for this count. The
+    figures of an advertiser and for ``all`` are unions of them, not further passes.
     """
     warehouse = Warehouse(spark, where)
     # A sketch ignores empty text, so it is fed the SKU's hash.
     sales = warehouse.current(PRODUCTS).dropna(subset="sku").withColumn("sku", F.xxhash64("sku"))
     per_line = (
         with_fiscal(sales, warehouse, "fiscal_year", "fiscal_month", how="inner")
-        .groupBy("line_id", "fiscal_year", "fiscal_month", "sku")
-        .agg(F.count("*").alias("row_count"))
-    )
-    months = (
-        with_setup(per_line, warehouse, "advertiser_id")
-        .groupBy("advertiser_id", "fiscal_year", "fiscal_month")
+        .groupBy("line_id", "fiscal_year", "fiscal_month")
         .agg(
-            F.sum("row_count").alias("row_count"),
+            F.count("*").alias("row_count"),
             F.hll_sketch_agg("sku", _HLL_LOG_REGISTERS).alias("sketch"),
         )
     )
     periods = F.array(F.format_string("%d-%02d", "fiscal_year", "fiscal_month"), F.lit("all"))
     return (
-        months.withColumn("period", F.explode(periods))
+        with_setup(per_line, warehouse, "advertiser_id")
+        .withColumn("period", F.explode(periods))
         .groupBy("advertiser_id", "period")
         .agg(
             F.sum("row_count").alias("row_count"),
@@ -78,12 +77,16 @@ def approx_cpm_quantiles(spark: SparkSession, where: Where) -> DataFrame:
 def approx_frequent_skus(spark: SparkSession, where: Where, min_share: float = 0.005) -> DataFrame:
     """Find, in one pass, the products that appear in at least ``min_share`` of the sales records.
 
-    The cut is made a tenth lower, which is more than the sketch can err for shares from 0.3%. So
-    no such product is missed, and a few just below the share may be reported as well.
+    The sketch is sized so that it errs by less than a tenth of the share, and the cut is made that
+    much lower. So no such product is missed, and a few just below the share may be reported as
+    well. A share too small for any sketch is refused.
     """
-    cut = 0.9 * min_share
+    smallest = _COUNTERS_PER_FREQUENT_ITEM / _COUNTER_LIMIT
+    if not smallest <= min_share <= 1:
+        raise ConfigError(f"the share must be between {smallest} and 1")
+    cut, counters = 0.9 * min_share, round(_COUNTERS_PER_FREQUENT_ITEM / min_share)
     most_frequent = F.call_function(
-        "approx_top_k", F.col("sku"), F.lit(math.ceil(2 / cut)), F.lit(_TRACKED_ITEMS)
+        "approx_top_k", F.col("sku"), F.lit(math.ceil(2 / cut)), F.lit(counters)
     )
     return (
         Warehouse(spark, where)

@@ -4,6 +4,7 @@ import math
 
 import pytest
 
+from adtally.errors import ConfigError
 from adtally.reports.estimates import (
     approx_cpm_quantiles,
     approx_distinct_skus,
@@ -72,3 +73,20 @@ def test_frequent_skus(spark, folder):
     for sku, estimate, total_rows in found:
         assert total_rows == total and counts[sku] >= 0.004 * total
         assert abs(estimate - counts[sku]) <= 0.001 * total
+
+
+@pytest.mark.parametrize("min_share", [0.001, 0.0002])
+def test_small_shares_give_complete_lists(spark, tmp_path, min_share):
+    counts = {f"often-{n}": 60 if n < 50 else 12 for n in range(500)}
+    skus = [sku for sku, rows in counts.items() for _ in range(rows)]
+    skus += [f"rare-{n}" for n in range(60_000 - len(skus))]
+    rows = [delivery(n, "2024-04-01", sku=sku) for n, sku in enumerate(skus)]
+    found = approx_frequent_skus(spark, write_tables(tmp_path, product_metrics=rows), min_share)
+    expected = {sku for sku, rows in counts.items() if rows >= min_share * 60_000}
+    assert {row[0] for row in rows_of(found)} == expected
+
+
+def test_a_share_that_no_sketch_can_serve_is_refused(spark, empty_tables):
+    assert rows_of(approx_frequent_skus(spark, empty_tables, 0.00005)) == []
+    with pytest.raises(ConfigError, match="share"):
+        approx_frequent_skus(spark, empty_tables, 0.00004)

@@ -75,6 +75,11 @@ def test_best_sellers_are_cut_down_before_the_last_shuffle(spark, odd_tables):
     assert "row_number(), 10, Partial" in plan_of(best_sellers)
 
 
+def test_skus_are_sketched_before_any_shuffle_by_sku(spark, odd_tables):
+    plan = plan_of(READ_ONLY["approx_distinct_skus"](spark, odd_tables))
+    assert "partial_hll_sketch_agg" in plan and not re.search(r"Exchange \w+\([^)]*sku", plan)
+
+
 def test_a_lookup_too_large_to_broadcast_splits_its_hot_key(spark):
     too_large_to_broadcast = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
