@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -16,6 +18,8 @@ from adtally.runtime.scratch import materialize
 from adtally.sources.tables import ENGAGEMENT, GOLD_AGE, GOLD_GENDER, Table
 from adtally.sources.warehouse import Warehouse, Where
 
+logger = logging.getLogger(__name__)
+
 AGE_BANDS = ("18-24", "25-34", "35-44", "45-54", "55-64", "65+")
 
 # K-means finds a local optimum, so it is started from several seeds and the best fit is kept.
@@ -99,4 +103,7 @@ def _best_kmeans(lines: DataFrame, clusters: int) -> KMeansModel:
         return KMeans(k=clusters, seed=seed, predictionCol="cluster", tol=1e-3).fit(lines)
 
     fits = run_together(lines.sparkSession, fit, _KMEANS_SEEDS)
-    return min(fits, key=lambda model: model.summary.trainingCost)
+    best = min(fits, key=lambda model: model.summary.trainingCost)
+    if best.summary.numIter >= best.getMaxIter():
+        logger.warning("the clusters had not settled after %d steps", best.getMaxIter())
+    return best

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.operators.joins import lookup
-from adtally.runtime.scratch import materialize
+from adtally.runtime.scratch import materialize, temporary_table
 from adtally.sources.tables import PRODUCTS
 from adtally.sources.warehouse import Warehouse, Where
 
@@ -34,15 +34,14 @@ def sku_category_model(
     """
     sales = Warehouse(spark, where).current(PRODUCTS).dropna(subset="sku")
     text = F.lower(F.concat_ws(" ", "product_name", "brand"))
-    listings = materialize(
-        sales.groupBy("sku", "category", text.alias("text")).agg(
-            F.count("*").alias("rows"), F.min("report_date").alias("first_date")
-        ),
-        "listings",
+    per_text = sales.groupBy("sku", "category", text.alias("text")).agg(
+        F.count("*").alias("rows"), F.min("report_date").alias("first_date")
     )
     words = F.array_distinct(F.regexp_extract_all("text", F.lit(_WORD), 0))
-    names = listings.select("sku", "text").distinct().select("sku", words.alias("words"))
-    examples = materialize(lookup(names, _known_categories(listings, test_from), ["sku"]), "names")
+    with temporary_table(per_text, "listings") as listings:
+        names = listings.select("sku", "text").distinct().select("sku", words.alias("words"))
+        known = _known_categories(listings, test_from)
+        examples = materialize(lookup(names, known, ["sku"]), "names")
 
     surest = F.struct(-F.col("confidence"), "predicted_category")
     return (

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -21,6 +22,8 @@ from adtally.runtime.scratch import materialize
 from adtally.sources.tables import ENGAGEMENT
 from adtally.sources.warehouse import Warehouse, Where
 
+logger = logging.getLogger(__name__)
+
 _COUNTS = ("impressions", "clicks")
 _AUDIENCE = ("age_band", "gender", "device")
 _FEATURES = (*_AUDIENCE, "objective")
@@ -84,9 +87,12 @@ def _fit(training: DataFrame) -> PipelineModel:
         inputCols=list(_FEATURES), outputCol="features", numFeatures=_HASHED_FEATURES
     )
     regression = LogisticRegression(
-        weightCol="weight", family="binomial", regParam=1e-6, maxIter=30, tol=1e-7
+        weightCol="weight", family="binomial", regParam=1e-6, tol=1e-7
     )
-    return Pipeline(stages=[hasher, regression]).fit(examples)
+    model = Pipeline(stages=[hasher, regression]).fit(examples)
+    if model.stages[-1].summary.totalIterations >= regression.getMaxIter():
+        logger.warning("the click model had not settled after %d steps", regression.getMaxIter())
+    return model
 
 
 def _with_general_rate(rows: DataFrame, model: PipelineModel) -> DataFrame:

@@ -27,8 +27,10 @@ from adtally.sources.warehouse import Warehouse, Where
 _MONEY = ("spend", "revenue")
 
 # An advertiser's own slope weighs as much as its channel's once its log spend has varied by this
-# sum of squares. The bounds keep returns positive and diminishing.
+# sum of squares.
 _PRIOR_VARIATION = 5.0
+
+# A budget is planned on returns that are positive and diminishing.
 _ELASTICITY_BOUNDS = (0.05, 0.95)
 
 # How many equal steps of moving budget are tried in each direction.
@@ -66,6 +68,11 @@ def cross_channel_budget_allocation(
     come from observation, not from an experiment; hence no channel's spend is moved by more than
     ``max_shift`` of it. The budget is what was spent in the last ``budget_days`` that the feeds
     have reached. ``marginal_roas`` is the revenue that one more unit of spend should bring.
+
+    That figure and ``standard_error`` belong to ``estimated_elasticity``, which may be negative.
+    The plan uses ``elasticity``, the estimate kept between 0.05 and 0.95; ``is_bounded`` tells
+    where the two differ, and ``at_limit`` where ``max_shift`` stopped the move. Spend of unknown
+    advertisers, and channels without spend in the last ``budget_days``, are left out.
     """
     warehouse = Warehouse(spark, where)
     reached = latest_dates(warehouse, [*MEDIA_SOURCES, SOCIAL_NETWORK])
@@ -85,11 +92,13 @@ def channel_elasticities(campaign_days: DataFrame, recent: LoadWindow) -> DataFr
             F.regr_count(*logs).alias("days"),
             F.regr_sxx(*logs).alias("variation"),
             F.regr_sxy(*logs).alias("covariation"),
+            F.regr_syy(*logs).alias("spread"),
+            F.greatest(F.regr_count(*logs) - 1, F.lit(0)).alias("comparisons"),
             *(F.sum(F.when(recent.holds_row(), F.col(name))).alias(name) for name in _MONEY),
         )
         .groupBy("advertiser_id", "channel")
         .agg(
-            *totals("days", "variation", "covariation"),
+            *totals("days", "variation", "covariation", "spread", "comparisons"),
             *(money_total(name).alias(f"recent_{name}") for name in _MONEY),
         ),
         "response-evidence",
@@ -99,13 +108,19 @@ def channel_elasticities(campaign_days: DataFrame, recent: LoadWindow) -> DataFr
     slope = (F.col("covariation") + _PRIOR_VARIATION * F.col("channel_slope")) / (
         F.col("variation") + _PRIOR_VARIATION
     )
+    unexplained = F.col("spread") - 2 * slope * F.col("covariation") + slope**2 * F.col("variation")
+    freedom = F.greatest(F.col("comparisons") - 1, F.lit(0))
+    noise = ratio(F.greatest(unexplained, F.lit(0.0)), freedom)
     lowest, highest = map(F.lit, _ELASTICITY_BOUNDS)
     spending = evidence.where(F.col("recent_spend") > 0)
     return spending.join(F.broadcast(two_channels), "channel").select(
         "advertiser_id",
         "channel",
         F.col("days").alias("observed_days"),
+        slope.alias("estimated_elasticity"),
+        F.sqrt(noise / (F.col("variation") + _PRIOR_VARIATION)).alias("standard_error"),
         F.least(F.greatest(slope, lowest), highest).alias("elasticity"),
+        (~slope.between(lowest, highest)).alias("is_bounded"),
         "recent_spend",
         "recent_revenue",
     )
@@ -122,24 +137,26 @@ def best_split(channels: DataFrame, max_shift: float) -> DataFrame:
 
     def outcome(steps: Column) -> Column:
         gain = _revenue_change(first, steps * step) + _revenue_change(second, -steps * step)
-        return F.struct(gain, -F.abs(steps), (steps * step).alias("to_first"))
+        at_limit = (F.abs(steps) == _SHIFT_STEPS).alias("at_limit")
+        return F.struct(gain, -F.abs(steps), (steps * step).alias("to_first"), at_limit)
 
     best = F.array_max(F.transform(F.sequence(F.lit(-_SHIFT_STEPS), F.lit(_SHIFT_STEPS)), outcome))
     channel = F.col("each")
-    marginal_roas = channel["elasticity"] * ratio(_earned(channel), channel["recent_spend"])
-    shift = F.when(F.col("position") == 0, F.col("to_first")).otherwise(-F.col("to_first"))
+    roas = ratio(_earned(channel), channel["recent_spend"])
+    shift = F.when(F.col("position") == 0, 1).otherwise(-1) * F.col("best.to_first")
     figures = F.struct(*channels.drop("advertiser_id").columns)
     return (
         channels.groupBy("advertiser_id")
         .agg(F.sort_array(F.collect_list(figures)).alias("channels"))
-        .withColumn("to_first", best["to_first"])
-        .select("advertiser_id", "to_first", F.posexplode("channels").alias("position", "each"))
+        .withColumn("best", best)
+        .select("advertiser_id", "best", F.posexplode("channels").alias("position", "each"))
         .select(
             "advertiser_id",
             "each.*",
-            marginal_roas.alias("marginal_roas"),
+            (channel["estimated_elasticity"] * roas).alias("marginal_roas"),
             (channel["recent_spend"] + shift).alias("proposed_spend"),
             _revenue_change(channel, shift).alias("expected_revenue_change"),
+            "best.at_limit",
         )
     )
 

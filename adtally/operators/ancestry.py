@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from adtally.operators.frames import stack
 from adtally.operators.joins import lookup
-from adtally.runtime.scratch import materialize, new_folder
+from adtally.runtime.scratch import materialize, temporary_folder
 
 
 def find_roots(nodes: DataFrame, node: str, parent: str) -> DataFrame:
@@ -22,8 +22,12 @@ def find_roots(nodes: DataFrame, node: str, parent: str) -> DataFrame:
     written to the shared scratch folder. A pass settles at least one node as long as any can be
     settled, so when it settles none, the rest lie on or lead into a loop.
     """
-    scratch = new_folder(nodes.sparkSession, "ancestry")
-    links = materialize(nodes.select(node, parent).toDF("node", "parent"), "links", scratch)
+    with temporary_folder(nodes.sparkSession, "ancestry") as scratch:
+        links = materialize(nodes.select(node, parent).toDF("node", "parent"), "links", scratch)
+        return materialize(_follow(links, scratch).withColumnRenamed("node", node), "roots")
+
+
+def _follow(links: DataFrame, scratch: str) -> DataFrame:
     moved = _first_step(links)
     settled = []
     for number in count():
@@ -34,7 +38,7 @@ def find_roots(nodes: DataFrame, node: str, parent: str) -> DataFrame:
             break
         moved = _jump(still_open, stack([*settled, still_open]))
     return stack([*settled, still_open]).select(
-        F.col("node").alias(node),
+        "node",
         F.when(F.col("settled"), F.col("ancestor")).alias("root"),
         F.when(F.col("settled"), F.col("steps")).cast("int").alias("depth"),
     )
