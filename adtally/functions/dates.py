@@ -2,15 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import re
+from collections.abc import Iterable, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from adtally.errors import ConfigError
+
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 
+# What the letters of a date pattern stand for.
+_FIELDS = {
+    "yyyy": "((?!0000)[0-9]{4})",
+    "MM": "([0-9]{2})",
+    "M": "([0-9]{1,2})",
+    "dd": "([0-9]{2})",
+    "d": "([0-9]{1,2})",
+    "HH": "(?:[01][0-9]|2[0-3])",
+    "mm": "[0-5][0-9]",
+    "ss": "[0-5][0-9]",
+}
+
 # The first and last of the days that the Gregorian calendar reform left out.
 _REFORM_GAP = (date(1582, 10, 5), date(1582, 10, 14))
 
@@ -20,6 +35,21 @@ def parse_date(text: Column) -> Column:
     return F.when(text.rlike(rf"\A{_DATE}\z"), text.try_cast("date"))
 
 
+def parse_date_by(text: Column, patterns: Sequence[str]) -> Column:
+    """The day that the text names by the first pattern that fits it whole, else null.
+
+    In a pattern, each letter of ``yyyy``, ``MM``, ``dd``, ``HH``, ``mm`` and ``ss`` is one ASCII
+    digit, and a lone ``M`` or ``d`` one or two. ``T``, ``Z`` and all other signs stand for
+    themselves. A time of day must be valid and is dropped.
+    """
+    return F.coalesce(*(_day_by(text, pattern) for pattern in patterns))
+
+
+def fitting_pattern(text: Column, patterns: Sequence[str]) -> Column:
+    """The pattern by which :func:`parse_date_by` reads the text; null if none fits."""
+    return F.coalesce(*(F.when(_day_by(text, each).isNotNull(), each) for each in patterns))
+
+
 def parse_timestamp(text: Column) -> Column:
     """The moment that text of exactly the form ``yyyy-MM-dd HH:mm:ss`` names, else null."""
     return F.when(text.rlike(rf"\A{_DATE} {_TIME}\z"), text.try_cast("timestamp_ntz"))
@@ -50,3 +80,14 @@ def start_of_hour(moment: Column) -> Column:
     """The first instant of the clock hour; ``date_trunc`` would pass through the session's zone."""
     midnight = moment.cast("date").cast("timestamp_ntz")
     return midnight + F.make_dt_interval(hours=F.hour(moment))
+
+
+def _day_by(text: Column, pattern: str) -> Column:
+    parts = [run[0] for run in re.finditer(r"(.)\1*", pattern, re.DOTALL)]
+    order = [part[0] for part in parts if part[0] in "yMd"]
+    unknown = [part for part in parts if part.isalpha() and part not in (*_FIELDS, "T", "Z")]
+    if unknown or sorted(order) != sorted("yMd"):
+        raise ConfigError(f"date pattern '{pattern}' must name year, month and day once each")
+    shape = r"\A" + "".join(_FIELDS.get(part) or re.escape(part) for part in parts) + r"\z"
+    rearranged = "-".join(f"${order.index(field) + 1}" for field in "yMd")
+    return F.when(text.rlike(shape), F.regexp_replace(text, shape, rearranged).try_cast("date"))

@@ -5,6 +5,7 @@ tag                 result           policy    text that it accepts
 ==================  ===============  ========  ==================================================
 ``bignum``          decimal(38,9)    lenient   amounts below 1e19, rounded half to even
 ``date``            date             lenient   exactly ``yyyy-MM-dd``
+``date(A|B|...)``   date             lenient   dates in one of the patterns, like ``MM/dd/yyyy``
 ``bignumeric``      decimal(38,18)   strict    amounts below 1e20, rounded half away from zero
 ``float64``         double           strict    finite amounts
 ``int64``           bigint           strict    integers; numbers are cut toward zero
@@ -24,7 +25,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, partial
 
 from pyspark.errors import AnalysisException, ParseException
 from pyspark.sql import Column, DataFrame
@@ -33,7 +34,7 @@ from pyspark.sql.types import DataType, DoubleType, FloatType, LongType, Numeric
 
 from adtally.errors import CoercionError, ConfigError
 from adtally.functions.amounts import parse_amount, parse_double, parse_float, parse_price
-from adtally.functions.dates import parse_date, parse_timestamp
+from adtally.functions.dates import parse_date, parse_date_by, parse_timestamp
 from adtally.functions.measures import MONEY
 from adtally.functions.text import quoted
 
@@ -96,7 +97,7 @@ def conversions(frame: DataFrame, schema: Schema) -> list[Conversion]:
     for name, tag in schema.items():
         if name not in found or tag in _STORAGE_TAGS:
             continue
-        rule = _RULES.get(tag.lower(), _Rule(tag))
+        rule = _rule(tag)
         raw = F.col(quoted(name))
         value = _convert(raw, found[name], rule)
         if value is None:
@@ -161,6 +162,18 @@ def lenient_outcomes(frame: DataFrame, schema: Schema) -> DataFrame | None:
     )
 
 
+def date_patterns(tag: str) -> list[str]:
+    """The patterns that a tag of the form ``date(A|B|...)`` declares; none for any other tag."""
+    return tag[5:-1].split("|") if tag.lower().startswith("date(") and tag.endswith(")") else []
+
+
+def _rule(tag: str) -> _Rule:
+    if patterns := date_patterns(tag):
+        parse = partial(parse_date_by, patterns=patterns)
+        return _Rule("date", parse, parses_numbers=True, strict=False)
+    return _RULES.get(tag.lower(), _Rule(tag))
+
+
 def _applied(frame: DataFrame, planned: Iterable[Conversion]) -> DataFrame:
     return frame.withColumns({each.column: each.value for each in planned})
 

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adtally.operators.coercion import conversions, lenient_outcomes
+from adtally.config.reader import packaged_config
+from adtally.functions.dates import fitting_pattern
+from adtally.operators.coercion import conversions, date_patterns, lenient_outcomes
 from adtally.operators.frames import stack_labelled
 from adtally.runtime.scratch import materialize
 from adtally.sources.tables import CONVERSIONS, PRODUCTS, SOURCE_TABLES
@@ -24,6 +26,22 @@ def coerce_lenient_date(spark: SparkSession, where: Where) -> DataFrame:
     return converted_versions(purchases, "exposure_date", "date", "nulled")
 
 
+def coerce_date_patterns(spark: SparkSession, where: Where) -> DataFrame:
+    """Every delivered exposure date, read in any of the spellings that its feed declares.
+
+    ``pattern`` is the first of them that fits, and ``nulled`` marks text that fits none.
+    """
+    schema = packaged_config("exposure_dates")["schema"]
+    purchases = Warehouse(spark, where).read(CONVERSIONS)
+    (conversion,) = conversions(purchases, schema)
+    return purchases.select(
+        *CONVERSIONS.keys,
+        conversion.value.alias(conversion.column),
+        fitting_pattern(conversion.raw, date_patterns(conversion.tag)).alias("pattern"),
+        conversion.failed.alias("nulled"),
+    ).distinct()
+
+
 def converted_versions(deliveries: DataFrame, column: str, tag: str, flag: str) -> DataFrame:
     """Per record and revision, a text column under ``tag`` and, as ``flag``, whether it failed."""
     (conversion,) = conversions(deliveries, {column: tag})

@@ -104,3 +104,34 @@ def test_unknown_tag_is_a_configuration_error(spark, tag):
 def test_impossible_conversion_names_column_and_tag(spark):
     with pytest.raises(ConfigError, match="'day'.*'bool'"):
         coerce(literal_frame(spark, [], "day date"), {"day": "bool"})
+
+
+def test_a_date_tag_reads_the_first_of_its_patterns_that_fits(spark):
+    readings = {
+        "04/02/2024": date(2024, 4, 2),
+        "13/01/2024": date(2024, 1, 13),
+        "2024-03-10 02:30:59": date(2024, 3, 10),
+        "15821010": date(1582, 10, 10),
+        "2.4.0001": date(1, 4, 2),
+        "31.12.9999": date.max,
+    }
+    unreadable = [
+        None,
+        "",
+        " 20240402",
+        "20240402\n",
+        "20230229",
+        "00000101",
+        "4/2/2024",
+        "2x4x2024",
+    ]
+    readings |= dict.fromkeys([*unreadable, "2024-04-02 24:00:00", "٢٠٢٤٠٤٠٢", "2024-04-02"])
+    frame = literal_frame(spark, [(text, text) for text in readings], "text string, day string")
+    tag = "date(MM/dd/yyyy|dd/MM/yyyy|yyyy-MM-dd HH:mm:ss|yyyyMMdd|d.M.yyyy)"
+    assert dict(rows_of(enforce(frame, {"day": tag}))) == readings
+
+
+@pytest.mark.parametrize("pattern", ["", "yyyy-MM", "yy-MM-dd", "yyyy-MMM-dd", "yyyy-MM-dd-d"])
+def test_a_date_pattern_must_name_one_day(spark, pattern):
+    with pytest.raises(ConfigError, match="date pattern"):
+        coerce(literal_frame(spark, [], "day string"), {"day": f"date({pattern})"})
