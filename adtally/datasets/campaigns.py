@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from adtally.datasets.facts import Inputs
 from adtally.datasets.lines import lacks, line_descriptions
 from adtally.functions.measures import totals
-from adtally.operators.frames import stack
-from adtally.sources.tables import GOLD_DISCREPANCY, GOLD_HISTORY, GOLD_LINE, GOLD_META
+from adtally.sources.tables import GOLD_HISTORY, GOLD_LINE, GOLD_META
 from adtally.sources.warehouse import Warehouse
 
 # Successive days of a campaign that lie further apart than this are a discrepancy.
@@ -17,71 +17,77 @@ MAX_DAYS_APART = 7
 _REQUIRED_ATTRIBUTES = ("campaign_name", "advertiser_id", "budget", "flight_start", "flight_end")
 
 
-def campaign_history(warehouse: Warehouse) -> DataFrame:
+def campaign_summary(warehouse: Warehouse) -> DataFrame:
+    """The line facts, copies once, summed per campaign and day and per campaign and line.
+
+    One scan gives both. ``per_day`` tells which of the two a row is.
+    """
+    sets = [("campaign_id", "report_date"), ("campaign_id", "line_id")]
+    return (
+        warehouse.read(GOLD_LINE)
+        .where(F.col("campaign_id").isNotNull())
+        .select("campaign_id", "line_id", "report_date", "impressions", "spend", "revenue")
+        .distinct()
+        .groupingSets(sets, "campaign_id", "report_date", "line_id")
+        .agg(
+            (F.grouping("line_id") == 1).alias("per_day"),
+            (F.max("impressions") > 0).alias("active"),
+            *totals("spend", "revenue"),
+        )
+    )
+
+
+def campaign_history(inputs: Inputs) -> DataFrame:
     """Each campaign's span, day and line counts and totals, under its latest advertiser and name.
 
     Copies count once. Among descriptions of equal date, that of the smallest line id is taken.
     """
-    facts = _campaign_facts(warehouse)
-    days = (
-        facts.select("campaign_id", "line_id", "report_date", "impressions", "spend", "revenue")
-        .distinct()
-        .groupBy("campaign_id", "report_date")
-        .agg((F.max("impressions") > 0).alias("active"), *totals("spend", "revenue"))
+    per_day = F.col("per_day")
+    of_days = {name: F.when(per_day, F.col(name)) for name in ("active", "spend", "revenue")}
+    figures = (
+        inputs.get(campaign_summary)
+        .withColumns(of_days)
         .groupBy("campaign_id")
         .agg(
             F.min("report_date").alias("first_date"),
             F.max("report_date").alias("last_date"),
-            F.count("*").alias("reported_days"),
+            F.count_if(per_day).alias("reported_days"),
             F.count_if("active").alias("active_days"),
+            F.count_if(~per_day).alias("line_count"),
             *totals("spend", "revenue"),
         )
     )
-    lines = facts.groupBy("campaign_id").agg(F.count_distinct("line_id").alias("line_count"))
-
     recency = F.struct(-F.unix_date("report_date"), "line_id")
     names = (
-        warehouse.read(GOLD_META)
+        inputs.warehouse.read(GOLD_META)
         .groupBy("campaign_id")
         .agg(F.min_by(F.struct("advertiser_id", "campaign_name"), recency).alias("latest"))
         .select("campaign_id", "latest.*")
     )
-    history = days.join(lines, "campaign_id").join(names, "campaign_id", "left")
-    return history.select(*GOLD_HISTORY.columns)
+    return figures.join(names, "campaign_id", "left").select(*GOLD_HISTORY.columns)
 
 
-def campaign_discrepancies(warehouse: Warehouse) -> DataFrame:
+def campaign_discrepancies(inputs: Inputs) -> DataFrame:
     """How often each kind of flaw occurs in a campaign's curated data.
 
     ``no_meta`` counts its lines without a description and ``missing_attribute`` those with an
     incomplete one, ``name_conflict`` its names beyond the first and ``date_gap`` its long silences.
-    A flaw that does not occur has no row, unless an earlier load published it. An upsert removes
-    nothing, so that one is set to 0.
+    A flaw that does not occur has no row.
     """
-    facts = _campaign_facts(warehouse)
-    counts = _description_flaws(facts, line_descriptions(warehouse)).unionByName(_gaps(facts))
-    published = warehouse.read(GOLD_DISCREPANCY).where(F.col("findings") > 0)
-    return (
-        stack([counts.where(F.col("findings") > 0), published.drop("findings")])
-        .groupBy(*GOLD_DISCREPANCY.keys)
-        .agg(*totals("findings"))
-    )
+    summary = inputs.get(campaign_summary)
+    lines, days = summary.where(~F.col("per_day")), summary.where("per_day")
+    flaws = _description_flaws(lines, line_descriptions(inputs.warehouse))
+    return flaws.unionByName(_gaps(days)).where(F.col("findings") > 0)
 
 
-def _campaign_facts(warehouse: Warehouse) -> DataFrame:
-    return warehouse.read(GOLD_LINE).where(F.col("campaign_id").isNotNull())
-
-
-def _description_flaws(facts: DataFrame, descriptions: DataFrame) -> DataFrame:
+def _description_flaws(lines: DataFrame, descriptions: DataFrame) -> DataFrame:
     verdicts = descriptions.select(
         "line_id",
         F.greatest(*map(lacks, _REQUIRED_ATTRIBUTES)).alias("incomplete"),
         F.when(~lacks("campaign_name"), F.col("campaign_name")).alias("name"),
     )
     return (
-        facts.select("campaign_id", "line_id")
-        .distinct()
-        .join(verdicts, "line_id", "left")
+        lines.join(verdicts, "line_id", "left")
         .groupBy("campaign_id")
         .agg(
             F.count_if(F.col("incomplete").isNull()).alias("no_meta"),
@@ -92,12 +98,10 @@ def _description_flaws(facts: DataFrame, descriptions: DataFrame) -> DataFrame:
     )
 
 
-def _gaps(facts: DataFrame) -> DataFrame:
+def _gaps(days: DataFrame) -> DataFrame:
     day_before = F.lag("report_date").over(Window.partitionBy("campaign_id").orderBy("report_date"))
     return (
-        facts.select("campaign_id", "report_date")
-        .distinct()
-        .withColumn("is_gap", F.datediff("report_date", day_before) > MAX_DAYS_APART)
+        days.withColumn("is_gap", F.datediff("report_date", day_before) > MAX_DAYS_APART)
         .groupBy("campaign_id")
         .agg(F.lit("date_gap").alias("kind"), F.count_if("is_gap").alias("findings"))
     )

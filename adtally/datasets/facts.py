@@ -7,6 +7,7 @@ the line setups last, when a busy line is down to a few rows a day.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +17,7 @@ from adtally.datasets.lines import latest_bookings, with_setup
 from adtally.functions.measures import MEDIA_MEASURES, PRODUCT_MEASURES, totals
 from adtally.functions.text import clean_label
 from adtally.operators.frames import stack
+from adtally.operators.joins import lookup
 from adtally.plans.window import LoadWindow
 from adtally.sources.tables import (
     CONVERSIONS,
@@ -33,6 +35,9 @@ from adtally.sources.warehouse import Warehouse
 MEDIA_SOURCES = (ENGAGEMENT, CONVERSIONS)
 LINE_DAY = ("line_id", "report_date")
 
+# Rows that are worked out from the tables and that several builders may need.
+Ingredient = Callable[[Warehouse], DataFrame]
+
 
 def media_rows(warehouse: Warehouse) -> DataFrame:
     """The current engagement and conversion rows: line, day, audience and the five measures.
@@ -45,6 +50,12 @@ def media_rows(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def line_attributes(warehouse: Warehouse) -> DataFrame:
+    """What the curated tables take from each line's last booking, amounts and dates still text."""
+    described = [name for name in GOLD_META.columns if name != GOLD_META.dated_by]
+    return latest_bookings(warehouse).select(*described)
+
+
 def line_day_totals(media: DataFrame, *labels: Column | str) -> DataFrame:
     """The five media measures per line, day and the given labels."""
     return media.groupBy(*LINE_DAY, *labels).agg(*totals(*MEDIA_MEASURES))
@@ -62,40 +73,48 @@ class Inputs:
     Attributes:
         warehouse: The tables.
         window: The days to build.
-        shared_media: :func:`media_rows` of at least those days, if the run has stored them so that
-            several datasets need not work them out again.
+        shared: Gives an ingredient, for at least those days, if the run has stored it so that
+            several datasets need not work it out again.
     """
 
     warehouse: Warehouse
     window: LoadWindow
-    shared_media: DataFrame | None = None
+    shared: Callable[[Ingredient], DataFrame | None] = lambda ingredient: None
+
+    def get(self, ingredient: Ingredient) -> DataFrame:
+        """The ingredient as stored, or else as worked out from the tables."""
+        stored = self.shared(ingredient)
+        return ingredient(self.warehouse) if stored is None else stored
 
     def media(self) -> DataFrame:
         """The window's :func:`media_rows`."""
-        shared = self.shared_media
-        return self.window.restrict(media_rows(self.warehouse) if shared is None else shared)
+        return self.window.restrict(self.get(media_rows))
+
+    def described(self, rows: DataFrame, table: Table) -> DataFrame:
+        """Rows per line in the table's columns, the missing ones from the line's last booking."""
+        return lookup(rows, self.get(line_attributes), ["line_id"]).select(*table.columns)
 
 
 def line_facts(inputs: Inputs) -> DataFrame:
     """Delivery and conversions per line and day."""
-    return as_facts(line_day_totals(inputs.media()), inputs.warehouse, GOLD_LINE)
+    return inputs.described(line_day_totals(inputs.media()), GOLD_LINE)
 
 
 def age_facts(inputs: Inputs) -> DataFrame:
     """Delivery and conversions per line, day and age band; null is a band of its own."""
-    return as_facts(line_day_totals(inputs.media(), "age_band"), inputs.warehouse, GOLD_AGE)
+    return inputs.described(line_day_totals(inputs.media(), "age_band"), GOLD_AGE)
 
 
 def gender_facts(inputs: Inputs) -> DataFrame:
     """Delivery and conversions per line, day and gender, however the source spells it."""
-    return as_facts(line_day_totals(inputs.media(), "gender"), inputs.warehouse, GOLD_GENDER)
+    return inputs.described(line_day_totals(inputs.media(), "gender"), GOLD_GENDER)
 
 
 def sku_facts(inputs: Inputs) -> DataFrame:
     """Units and sales per line, day and product. An unreadable amount adds nothing."""
     sales = inputs.window.restrict(inputs.warehouse.current(PRODUCTS))
     sums = sales.groupBy(*GOLD_SKU.keys).agg(*totals(*PRODUCT_MEASURES))
-    return as_facts(sums, inputs.warehouse, GOLD_SKU)
+    return inputs.described(sums, GOLD_SKU)
 
 
 def line_meta(inputs: Inputs) -> DataFrame:
@@ -104,8 +123,4 @@ def line_meta(inputs: Inputs) -> DataFrame:
     Budget and flight dates are left as text, for the dataset's schema to convert and report on.
     """
     reported = inputs.media().groupBy("line_id").agg(F.max("report_date").alias("report_date"))
-    bookings = latest_bookings(inputs.warehouse)
-    return reported.join(bookings, "line_id", "left").select(*GOLD_META.columns)
-
-
-MEDIA_BUILDERS = frozenset({line_facts, age_facts, gender_facts, line_meta})
+    return inputs.described(reported, GOLD_META)

@@ -32,6 +32,10 @@ class RepeatedKeyError(AdtallyError):
         self.repeated = repeated
 
 
+class LostDataError(AdtallyError):
+    """Stored data that a job builds on is gone, so going on would give wrong results."""
+
+
 class CheckError(AdtallyError):
     """A check of the verification report could not be computed."""
 

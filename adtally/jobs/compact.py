@@ -10,37 +10,45 @@ from __future__ import annotations
 import logging
 from datetime import date
 
+from pyspark.sql import functions as F
+
+from adtally.operators.frames import stack
 from adtally.operators.revisions import current_rows
 from adtally.plans.window import LoadWindow
 from adtally.runtime.files import join_path, read_text, write_text
 from adtally.sinks.curated import CuratedTable
 from adtally.sources.tables import COMPACTED_LOGS, Table
-from adtally.sources.warehouse import Warehouse
+from adtally.sources.warehouse import COMPACTED_FROM, Warehouse
 
 logger = logging.getLogger(__name__)
 
-# Has a line for each compacted day, with the number of rows that the log then held for it.
+# Has a line for each compacted day, with a checksum of the rows that the log then held for it.
 _COMPACTED_DAYS = "_COMPACTED_DAYS"
 
 
 def compact(warehouse: Warehouse, log: Table) -> list[date]:
-    """Rebuild the days of the log's compacted table that are out of date; return those days.
+    """Merge the days on which the log has changed into its compacted table; return those days.
 
-    A log is only added to, so a day has changed if its number of rows has, whatever arrival times
-    the new rows claim. Days are noted only after they are written, so an interrupted run is made
-    good by the next. Days that the log has dropped stay in the table.
+    A day has changed if the order-free checksum of its records and revisions has, whatever arrival
+    times the new rows claim. Each record keeps the highest revision that is stored or delivered, so
+    whatever the log has dropped stays in the table, be it a day or a part of one. Days are noted
+    only after they are written, so an interrupted run is made good by the next.
     """
-    target = CuratedTable.of(warehouse, COMPACTED_LOGS[log])
+    spark, target = warehouse.spark, CuratedTable.of(warehouse, COMPACTED_LOGS[log])
+    target.finish_rewrite()
     note = join_path(target.path, _COMPACTED_DAYS)
-    compacted = set(read_text(warehouse.spark, note).splitlines())
+    compacted = set(read_text(spark, note).splitlines())
 
-    deliveries = warehouse.read(log)
-    rows_per_day = sorted(deliveries.groupBy("report_date").count().collect())
-    states = {day: f"{day} {rows}" for day, rows in rows_per_day}
+    footprint, deliveries = warehouse.footprint(log), warehouse.read(log)
+    checksum = F.sum(F.xxhash64(*log.keys).cast("decimal(20,0)"))
+    checksums = sorted(deliveries.groupBy("report_date").agg(checksum).collect())
+    states = {day: f"{day} {value}" for day, value in checksums}
     changed = [day for day, state in states.items() if state not in compacted]
     if changed:
-        rows = current_rows(LoadWindow.of_days(changed).restrict(deliveries))
-        target.replace_partitions(rows, [str(day) for day in changed])
-    write_text(warehouse.spark, note, "\n".join(states.values()))
+        stored = target.read_partitions(map(str, changed))
+        delivered = LoadWindow.of_days(changed).restrict(deliveries)
+        target.rewrite_partitions(current_rows(stack([stored, delivered])))
+    write_text(spark, note, "\n".join(states.values()))
+    write_text(spark, join_path(target.path, COMPACTED_FROM), footprint)
     logger.info("%s: compacted %d of %d day(s)", log.name, len(changed), len(states))
     return changed

@@ -46,11 +46,12 @@ _STATEMENT_END = "</table>" + SECTION_END
 def export_line_facts(warehouse: Warehouse, folder: str, window: LoadWindow = ALL_DAYS) -> None:
     """Write the curated line facts with advertiser and campaign name as daily CSV files.
 
-    Copies are exported once. Exporting a day again replaces its files.
+    Copies are exported once. Exporting a window again replaces the files of its days. Exporting
+    everything also drops the days that have left the table.
     """
     facts = window.restrict(warehouse.read(GOLD_LINE)).distinct()
     described = with_description(facts, warehouse, "advertiser_id", "campaign_name")
-    write_daily_csv(described.select(*LINE_EXPORT.columns), folder)
+    write_daily_csv(described.select(*LINE_EXPORT.columns), folder, window != ALL_DAYS)
 
 
 def write_statements(warehouse: Warehouse, period: Period, folder: str) -> str:

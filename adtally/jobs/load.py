@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Iterator, Sequence
-from contextlib import AbstractContextManager, nullcontext
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import ExitStack, nullcontext
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.config.reader import Config
-from adtally.datasets.facts import MEDIA_BUILDERS, Inputs
+from adtally.datasets.campaigns import campaign_summary
+from adtally.datasets.facts import Ingredient, Inputs, media_rows
 from adtally.operators.coercion import conversions, enforce, lenient_outcomes
 from adtally.operators.frames import stack_labelled
 from adtally.plans.load_config import Dataset, configured_datasets, select_datasets
@@ -21,14 +24,17 @@ from adtally.plans.window import (
     DateParameter,
     LoadWindow,
     common_end,
+    day_after,
+    days_before,
     earliest_date,
     given_date,
     latest_dates,
 )
 from adtally.runtime.scratch import temporary_table
-from adtally.sinks.curated import CuratedTable
+from adtally.sinks.catalog_tables import open_target
 from adtally.sinks.staging import stage
-from adtally.sources.tables import Table
+from adtally.sinks.targets import Extent, Target
+from adtally.sources.tables import GOLD_LINE, Table
 from adtally.sources.warehouse import Locations, Snapshot, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -50,6 +56,14 @@ class LoadResult:
         return self.window.has_days
 
 
+@dataclass(frozen=True)
+class Batch:
+    """Staged rows, with their extent if they are known to hold each key of the target once."""
+
+    rows: DataFrame
+    extent: Extent | None = None
+
+
 def run_load(
     spark: SparkSession,
     config: Config,
@@ -77,24 +91,24 @@ class Loader:
     def __init__(self, warehouse: Warehouse) -> None:
         self.warehouse = Snapshot(warehouse)
         self._source_dates: dict[Table, date | None] = {}
+        self._shared = _SharedIngredients()
 
     def run(
         self, datasets: Sequence[Dataset], start: date | None = None, end: date | None = None
     ) -> Iterator[LoadResult]:
         """Load the datasets in turn, yielding each result as soon as it is stored."""
         for target in {dataset.target for dataset in datasets} - {None}:
-            CuratedTable.of(self.warehouse, target).finish_rewrite()
-        with self._shared_media(datasets, start, end) as media:
+            open_target(self.warehouse, target).finish_rewrite()
+        with _SharedIngredients(self._worth_sharing(datasets, start, end)) as self._shared:
             for dataset in datasets:
-                yield self.load(dataset, self.window(dataset, start, end), media)
+                yield self.load(dataset, self.window(dataset, start, end))
 
     def window(
         self, dataset: Dataset, start: date | None = None, end: date | None = None
     ) -> LoadWindow:
         """The dataset's window; each bound that is not given is derived."""
-        if start is None and dataset.target:
-            loaded_through = CuratedTable.of(self.warehouse, dataset.target).loaded_through()
-            start = loaded_through and loaded_through - timedelta(days=dataset.lookback_days)
+        if start is None:
+            start = days_before(self._loaded_through(dataset), dataset.lookback_days)
         if end is None:
             # A curated table that serves as a source may have been loaded earlier in this run.
             known = self._source_dates
@@ -104,77 +118,135 @@ class Loader:
             end = common_end([*(known[source] for source in dataset.sources), *stated])
         return LoadWindow(start, end)
 
-    def load(
-        self, dataset: Dataset, window: LoadWindow, media: DataFrame | None = None
-    ) -> LoadResult:
+    def load(self, dataset: Dataset, window: LoadWindow) -> LoadResult:
         """Stage the window's rows and publish them; do nothing if the window holds no day."""
         if not window.has_days:
             logger.info("%s: no day to load %s", dataset.name, window)
             return LoadResult(dataset, window, 0)
         logger.info("%s: loading rows %s", dataset.name, window)
-        rows = self.publish(dataset, window, self.stage(dataset, window, media))
+        rows = self.publish(dataset, window, self.stage(dataset, window))
         logger.info("%s: loaded %d row(s)", dataset.name, rows)
         return LoadResult(dataset, window, rows)
 
-    def stage(
-        self, dataset: Dataset, window: LoadWindow, media: DataFrame | None = None
-    ) -> DataFrame:
+    def stage(self, dataset: Dataset, window: LoadWindow) -> Batch:
         """Build the window's rows, enforce their types and store them; return the stored batch.
 
         Rows that need converting are set aside first. They are judged, staged and searched for
         rejected values, and are not to be built anew for each of these.
         """
-        built = dataset.build(Inputs(self.warehouse, window, media))
+        built = dataset.build(Inputs(self.warehouse, window, self._shared.get))
         path = self.warehouse.locations.staging_path(dataset.name)
-        needs_converting = bool(conversions(built, dataset.schema))
-        with temporary_table(built, "untyped") if needs_converting else nullcontext(built) as rows:
-            batch = stage(enforce(rows, dataset.schema), path, dataset.write_mode)
+        converted = {each.column for each in conversions(built, dataset.schema)}
+        with temporary_table(built, "untyped") if converted else nullcontext(built) as rows:
+            typed, extent = enforce(rows, dataset.schema), lambda: None
+            if _has_unique_keys(dataset, converted):
+                typed, extent = self._target(dataset).observed(typed)
+            batch = stage(typed, path, dataset.write_mode)
             self._report_rejects(dataset, window, rows)
         if logger.isEnabledFor(logging.DEBUG):
             logger.debug("%s: built as %s, staged as %s", dataset.name, built.dtypes, batch.dtypes)
             logger.debug("%s: first rows %s", dataset.name, batch.take(_PREVIEW_ROWS))
-        return batch
+        return Batch(batch, extent())
 
-    def publish(self, dataset: Dataset, window: LoadWindow, batch: DataFrame) -> int:
+    def publish(self, dataset: Dataset, window: LoadWindow, batch: Batch) -> int:
         """Bring a staged batch into the dataset's curated table, if it has one; count its rows."""
         if not dataset.target:
-            return batch.count()
-        target = CuratedTable.of(self.warehouse, dataset.target)
-        write = target.replace_days if dataset.whole_days else target.upsert
+            return batch.rows.count()
+        if dataset.target is GOLD_LINE:
+            self._shared.forget(campaign_summary)
+        write = getattr(self._target(dataset), dataset.way)
         if not dataset.merge:
-            return write(batch)
-        merged = dataset.merge.run(self.warehouse, window.parameters(), staged=batch)
+            return write(batch.rows, batch.extent)
+        merged = dataset.merge.run(self.warehouse, window.parameters(), staged=batch.rows)
         with temporary_table(merged, "merged") as rows:
             write(rows)
-        return batch.count()
-
-    def _shared_media(
+        return batch.rows.count()
+
+    def _target(self, dataset: Dataset) -> Target:
+        return open_target(self.warehouse, dataset.target, dataset.name if dataset.start else None)
+
+    def _loaded_through(self, dataset: Dataset) -> date | None:
+        if dataset.start:
+            day = earliest_date(dataset.start.run(self.warehouse, {}))
+            doubtful = dataset.target and self._target(dataset).first_unfinished_day()
+            day = days_before(doubtful, 1) if day and doubtful and doubtful <= day else day
+        else:
+            day = dataset.target and self._target(dataset).loaded_through()
+        if day and day > day_after(date.today()):
+            logger.warning(
+                "%s is loaded through %s, in the future, so no new day will be; "
+                "remove that day and keep such rows out with reached_sql",
+                dataset.name,
+                day,
+            )
+        return day
+
+    def _worth_sharing(
         self, datasets: Sequence[Dataset], start: date | None, end: date | None
-    ) -> AbstractContextManager[DataFrame | None]:
-        """Store the current engagement and conversion rows, if several datasets need them.
+    ) -> dict[Ingredient, Callable[[], DataFrame]]:
+        """How to work out each ingredient that several of the datasets need.
 
-        That saves all but one of the run's largest shuffles.
+        The current engagement and conversion rows, the run's largest shuffle, are kept to the days
+        of those datasets' windows, and so are shared only if these can be told beforehand.
         """
-        readers = [dataset for dataset in datasets if dataset.build in MEDIA_BUILDERS]
-        if len(readers) < 2 or any(dataset.may_wait_for_gold for dataset in readers):
-            return nullcontext()
-        windows = [self.window(dataset, start, end) for dataset in readers]
-        due = [window for window in windows if window.has_days]
-        if len(due) < 2:
-            return nullcontext()
-        return temporary_table(Inputs(self.warehouse, LoadWindow.spanning(due)).media(), "media")
+        uses = Counter(each for dataset in datasets for each in dataset.ingredients)
+        shared = {each: partial(each, self.warehouse) for each in uses if uses[each] > 1}
+        readers = [dataset for dataset in datasets if media_rows in dataset.ingredients]
+        if shared.pop(media_rows, None) and not any(each.may_wait_for_gold for each in readers):
+            windows = [self.window(dataset, start, end) for dataset in readers]
+            if len(due := [window for window in windows if window.has_days]) > 1:
+                shared[media_rows] = Inputs(self.warehouse, LoadWindow.spanning(due)).media
+        return shared
 
     def _report_rejects(self, dataset: Dataset, window: LoadWindow, built: DataFrame) -> None:
         """Stage and count the values that lenient tags turned to null, as ``<dataset>_rejects``."""
-        outcomes = {dataset.name: lenient_outcomes(built, dataset.schema)}
+        audited = {dataset.name: (built, dataset.schema)}
         for source in dataset.audit:
-            delivered = window.restrict(self.warehouse.read(source))
-            outcomes[source.name] = lenient_outcomes(delivered, source.text_tags)
-        outcomes = {name: frame for name, frame in outcomes.items() if frame is not None}
-        if not outcomes:
+            audited[source.name] = window.restrict(self.warehouse.read(source)), source.text_tags
+        lenient = [
+            (name, conversion.column)
+            for name, (rows, schema) in audited.items()
+            for conversion in conversions(rows, schema)
+            if not conversion.strict
+        ]
+        if not lenient:
             return
+        outcomes = {name: lenient_outcomes(*audited[name]) for name in dict(lenient)}
         rejects = stack_labelled("table_name", outcomes).where(F.col("raw_value").isNotNull())
+        label, counts = F.concat_ws(".", "table_name", "column_name"), Observation()
+        sums = [
+            F.sum(F.when(label == name, F.col("occurrences"))).alias(name)
+            for name in map(".".join, lenient)
+        ]
         path = self.warehouse.locations.staging_path(f"{dataset.name}_rejects")
-        per_column = stage(rejects, path, dataset.write_mode).groupBy("table_name", "column_name")
-        for table_name, column_name, values in per_column.sum("occurrences").collect():
-            logger.warning("%d value(s) of %s.%s became null", values, table_name, column_name)
+        stage(rejects.observe(counts, *sums), path, dataset.write_mode)
+        for name, values in counts.get.items():
+            if values:
+                logger.warning("%d value(s) of %s became null", values, name)
+
+
+class _SharedIngredients(ExitStack):
+    """Ingredients that are stored when first asked for, until the block ends."""
+
+    def __init__(self, recipes: Mapping[Ingredient, Callable[[], DataFrame]] | None = None) -> None:
+        super().__init__()
+        self._recipes = dict(recipes or {})
+        self._stored: dict[Ingredient, DataFrame] = {}
+        self.callback(self._recipes.clear)
+
+    def get(self, ingredient: Ingredient) -> DataFrame | None:
+        if ingredient not in self._recipes:
+            return None
+        if ingredient not in self._stored:
+            table = temporary_table(self._recipes[ingredient](), ingredient.__name__)
+            self._stored[ingredient] = self.enter_context(table)
+        return self._stored[ingredient]
+
+    def forget(self, ingredient: Ingredient) -> None:
+        self._stored.pop(ingredient, None)
+
+
+def _has_unique_keys(dataset: Dataset, converted: set[str]) -> bool:
+    """Whether the staged rows go unchanged into the table by whose keys they were just grouped."""
+    is_own_table = dataset.built_in and dataset.built_in.shape is dataset.target
+    return bool(is_own_table and not dataset.merge and converted.isdisjoint(dataset.target.keys))

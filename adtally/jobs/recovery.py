@@ -19,6 +19,7 @@ from adtally.plans.load_config import Dataset
 from adtally.plans.window import LoadWindow, day_after, distinct_days, report_dates
 from adtally.runtime.concurrency import run_together
 from adtally.runtime.files import has_data
+from adtally.sinks.catalog_tables import open_target
 from adtally.sinks.curated import CuratedTable
 from adtally.sources.tables import Table
 from adtally.sources.warehouse import Warehouse
@@ -54,9 +55,11 @@ def reload_days_changed_since(
     vanish. The files of all other days are left alone.
     """
     _require_daily_facts(dataset)
+    if dataset.start:
+        raise ConfigError(f"dataset '{dataset.name}' fills only a part of its target's days")
     if untimed := [source.name for source in dataset.sources if "loaded_at" not in source.columns]:
         raise ConfigError(f"there is no arrival time 'loaded_at' in {', '.join(untimed)}")
-    loaded_through = CuratedTable.of(warehouse, dataset.target).loaded_through()
+    loaded_through = open_target(warehouse, dataset.target).loaded_through()
     if loaded_through is None:
         return []
     loader = Loader(warehouse)
@@ -69,7 +72,7 @@ def reload_days_changed_since(
         return changed.restrict(dataset.build(inputs), dataset.target.dated_by)
 
     if changed.has_days:
-        loader.load(replace(dataset, build=build, whole_days=True), changed)
+        loader.load(replace(dataset, build=build, publish="replace_days"), changed)
     logger.info("%s: replaced %d day(s) changed since %s", dataset.name, len(changed.only), since)
     return list(changed.only)
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adtally.config.reader import Config, check_keys, read_config
 from adtally.datasets.social import social_summary
-from adtally.sinks.staging import check_write_mode
+from adtally.sinks.staging import check_write_mode, save
 from adtally.sources.tables import (
     FISCAL_CALENDAR,
     SOCIAL_ENTERPRISE,
@@ -35,5 +35,5 @@ def run_social_summary(spark: SparkSession, config: Config, locations: Locations
         for name, path in configured.items()
     }
     warehouse = Warehouse(spark, replace(locations, paths={**paths, **locations.paths}))
-    social_summary(warehouse).write.mode(mode).parquet(warehouse.locations.path(SOCIAL_SUMMARY))
+    save(social_summary(warehouse).write.mode(mode), warehouse.locations.path(SOCIAL_SUMMARY))
     return warehouse.read(SOCIAL_SUMMARY)

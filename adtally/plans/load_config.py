@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -18,31 +19,46 @@ from adtally.config.reader import (
     listed,
     read_config,
 )
-from adtally.datasets.campaigns import campaign_discrepancies, campaign_history
-from adtally.datasets.facts import Inputs, age_facts, gender_facts, line_facts, line_meta, sku_facts
+from adtally.datasets import campaigns, facts
+from adtally.datasets.facts import Ingredient, Inputs
 from adtally.errors import ConfigError
 from adtally.plans.templates import QueryTemplate
 from adtally.sinks.staging import check_write_mode
-from adtally.sources.tables import DELIVERY_LOGS, Table
+from adtally.sources.tables import DELIVERY_LOGS, LOADED_TABLES, Table
 
 logger = logging.getLogger(__name__)
 
 Builder = Callable[[Inputs], DataFrame]
 
-BUILDERS: dict[str, Builder] = {
-    "line_facts": line_facts,
-    "age_facts": age_facts,
-    "gender_facts": gender_facts,
-    "sku_facts": sku_facts,
-    "line_meta": line_meta,
-    "campaign_history": lambda inputs: campaign_history(inputs.warehouse),
-    "campaign_discrepancies": lambda inputs: campaign_discrepancies(inputs.warehouse),
+
+class BuiltIn(NamedTuple):
+    """One of the library's builders. It makes at most one row per key of the table ``shape``."""
+
+    build: Builder
+    shape: Table
+    ingredients: tuple[Ingredient, ...]
+
+
+_MEDIA = (facts.media_rows, facts.line_attributes)
+_CAMPAIGNS = (campaigns.campaign_summary,)
+
+BUILDERS = {
+    "line_facts": BuiltIn(facts.line_facts, LOADED_TABLES["line"], _MEDIA),
+    "age_facts": BuiltIn(facts.age_facts, LOADED_TABLES["age"], _MEDIA),
+    "gender_facts": BuiltIn(facts.gender_facts, LOADED_TABLES["gender"], _MEDIA),
+    "sku_facts": BuiltIn(facts.sku_facts, LOADED_TABLES["sku"], (facts.line_attributes,)),
+    "line_meta": BuiltIn(facts.line_meta, LOADED_TABLES["meta"], _MEDIA),
+    "campaign_history": BuiltIn(campaigns.campaign_history, LOADED_TABLES["history"], _CAMPAIGNS),
+    "campaign_discrepancies": BuiltIn(
+        campaigns.campaign_discrepancies, LOADED_TABLES["discrepancy"], _CAMPAIGNS
+    ),
 }
 
 _DATASET_KEYS = (
     "builder",
     "sql",
     "sources",
+    "start_sql",
     "reached_sql",
     "lookback_days",
     "schema",
@@ -63,6 +79,7 @@ class Dataset:
         build: Makes the rows of a window.
         target: The curated table that they are upserted into; without one they are only staged.
         sources: The tables whose slowest one ends the window.
+        start: A query for the last loaded day, if that is not the last day of the whole target.
         reached: Queries that each give a further last day, beyond which the window must not go.
         lookback_days: How many days that are loaded already a derived window takes in again, for
             the sake of late rows.
@@ -71,33 +88,57 @@ class Dataset:
         audit: Delivery logs whose unreadable text in the window is reported, because the builder
             converts it before summing.
         merge: A query that makes the rows to publish from the staged batch, if these differ.
-        whole_days: Whether the staged days replace the stored ones whole, instead of key by key.
+        publish: How the rows reach the target, if not in the usual :attr:`way`.
+        built_in: What is known about the builder, if it is one of the library's.
     """
 
     name: str
     build: Builder
     target: Table | None = None
     sources: tuple[Table, ...] = ()
+    start: QueryTemplate | None = None
     reached: tuple[QueryTemplate, ...] = ()
     lookback_days: int = 0
     write_mode: str = "overwrite"
     schema: Mapping[str, str] = field(default_factory=dict)
     audit: tuple[Table, ...] = ()
     merge: QueryTemplate | None = None
-    whole_days: bool = False
+    publish: str | None = None
+    built_in: BuiltIn | None = None
 
     def __post_init__(self) -> None:
-        if self.whole_days and not (self.target and self.target.is_daily):
+        if self.publish == "replace_days" and not (self.target and self.target.is_daily):
             raise ConfigError(f"dataset '{self.name}' needs a target keyed by day to replace days")
+        if self.publish == "replace_all" and (not self.target or self.target.is_dated):
+            raise ConfigError(f"dataset '{self.name}' needs an undated target to replace all rows")
         if self.merge and not self.target:
             raise ConfigError(f"dataset '{self.name}' needs a target for its upsert_sql")
         if not isinstance(self.lookback_days, int) or self.lookback_days < 0:
             raise ConfigError(f"dataset '{self.name}' needs a whole number of days to look back")
 
+    @property
+    def way(self) -> str:
+        """How the rows reach the target: ``upsert``, ``replace_days`` or ``replace_all``.
+
+        An upsert never removes a key. So unless the dataset fills only a part of its target, one
+        that is built whole replaces all rows, and one that looks back replaces its days: a revision
+        may have moved a record to another key since.
+        """
+        if self.publish or self.merge or self.start or not self.target:
+            return self.publish or "upsert"
+        if self.built_in and not (self.built_in.shape.is_dated or self.target.is_dated):
+            return "replace_all"
+        return "replace_days" if self.lookback_days and self.target.is_daily else "upsert"
+
+    @property
+    def ingredients(self) -> tuple[Ingredient, ...]:
+        """What the builder needs and might share with other datasets."""
+        return self.built_in.ingredients if self.built_in else ()
+
     @property
     def may_wait_for_gold(self) -> bool:
-        """Whether loading another dataset first can move the end of this one's window."""
-        return bool(self.reached) or any(source.curated for source in self.sources)
+        """Whether loading another dataset first can move this one's window."""
+        return bool(self.start or self.reached) or any(source.curated for source in self.sources)
 
 
 def configured_datasets(config: Config) -> list[Dataset]:
@@ -105,7 +146,12 @@ def configured_datasets(config: Config) -> list[Dataset]:
     settings = read_config(config)
     check_keys(settings, "the load configuration", optional=("tables", "datasets"))
     tables = declared_tables(settings)
-    return [_dataset(entry, tables) for entry in settings.get("datasets", ())]
+    datasets = [_dataset(entry, tables) for entry in settings.get("datasets", ())]
+    targets = [dataset.target for dataset in datasets]
+    for dataset in datasets:
+        if dataset.way != "upsert" and targets.count(dataset.target) > 1:
+            raise ConfigError(f"dataset '{dataset.name}' shares its target, so it can only upsert")
+    return datasets
 
 
 def select_datasets(
@@ -128,28 +174,28 @@ def _dataset(entry: Settings, tables: Mapping[str, Table]) -> Dataset:
     check_keys(entry, what, ("name",), _DATASET_KEYS)
     if ("builder" in entry) == ("sql" in entry):
         raise ConfigError(f"{what} needs either a builder or sql")
-    if "builder" in entry:
-        build = choose(BUILDERS, entry["builder"], "builder")
-    else:
-        build = _template_builder(QueryTemplate(entry["sql"], tables))
+    built_in = choose(BUILDERS, entry["builder"], "builder") if "builder" in entry else None
+    build = built_in.build if built_in else _template_builder(QueryTemplate(entry["sql"], tables))
 
     targets = {name: table for name, table in tables.items() if table.curated and table.keys}
     dated = {name: table for name, table in tables.items() if table.is_dated}
     logs = {table.name: table for table in DELIVERY_LOGS}
-    replaces_days = {"upsert": False, "replace_days": True}
-    upsert_sql = entry.get("upsert_sql")
+    ways = {way: way for way in ("upsert", "replace_days", "replace_all")}
+    start_sql, upsert_sql = entry.get("start_sql"), entry.get("upsert_sql")
     return Dataset(
         name=check_name(entry["name"].strip(), what),
         build=build,
         target=choose(targets, entry["target"], "keyed gold table") if "target" in entry else None,
         sources=tuple(choose(dated, name, "dated table") for name in listed(entry, "sources")),
+        start=QueryTemplate(start_sql, tables) if start_sql else None,
         reached=tuple(QueryTemplate(text, tables) for text in listed(entry, "reached_sql")),
         lookback_days=entry.get("lookback_days", 0),
         write_mode=check_write_mode(entry.get("write_mode", "overwrite")),
         schema=entry.get("schema") or {},
         audit=tuple(choose(logs, name, "delivery log") for name in listed(entry, "audit")),
         merge=QueryTemplate(upsert_sql, tables, given=["staged"]) if upsert_sql else None,
-        whole_days=choose(replaces_days, entry.get("publish", "upsert"), "way to publish"),
+        publish=choose(ways, entry["publish"], "way to publish") if "publish" in entry else None,
+        built_in=built_in,
     )
 
 

@@ -117,6 +117,11 @@ def day_after(day: date) -> date:
     return day if day == date.max else day + ONE_DAY
 
 
+def days_before(day: date | None, days: int) -> date | None:
+    """A window's start moved back; None, for no bound, if that is before all days."""
+    return day - timedelta(days) if day and (day - date.min).days >= days else None
+
+
 def common_end(source_dates: Iterable[date | None]) -> date | None:
     """The day after the last one that every source has reached; None if a source is empty.
 

@@ -5,6 +5,7 @@ They go through Hadoop's file system API, so a path may be anything that Spark i
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from contextlib import AbstractContextManager, closing
 
@@ -47,6 +48,34 @@ def has_data(spark: SparkSession, path: str) -> bool:
     return any(_data_names(spark, path))
 
 
+def footprint(spark: SparkSession, path: str) -> str:
+    """The number and size of the files at ``path``, which change when one is added."""
+    file_system, target = locate(spark, path)
+    if not file_system.exists(target):
+        return ""
+    content = file_system.getContentSummary(target)
+    return f"{content.getFileCount()} files, {content.getLength()} bytes"
+
+
+def newest_folder(spark: SparkSession, path: str, prefix: str) -> str | None:
+    """Of the entries below ``path`` whose names start with ``prefix``, the last one changed."""
+    file_system, target = locate(spark, path)
+    times = {x.getPath().getName(): x.getModificationTime() for x in file_system.listStatus(target)}
+    newest = max((name for name in times if name.startswith(prefix)), key=times.get, default=None)
+    return newest and join_path(path, newest)
+
+
+def put_in_place(spark: SparkSession, finished: str, path: str) -> None:
+    """Give a finished file or folder its name. An older file of that name is replaced."""
+    (file_system, source), (_, target) = locate(spark, finished), locate(spark, path)
+    rename = _hadoop_class(spark, "fs.Options$Rename")
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    contexts = _hadoop_class(spark, "fs.FileContext")
+    context = contexts.getFileContext(file_system.getUri(), file_system.getConf())
+    context.rename(file_system.makeQualified(source), file_system.makeQualified(target), options)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small file; empty if there is none."""
     file_system, target = locate(spark, path)
@@ -63,27 +92,38 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 class OutputFile(AbstractContextManager):
-    """One file, written from its start; an older file of that name is replaced."""
+    """One file that gets its name when it is complete. Until then an older one stays as it is."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        file_system, target = locate(spark, path)
-        self._spark = spark
-        self._stream = file_system.create(target, True)
-
-    def __exit__(self, *error: object) -> None:
-        self._stream.close()
+        folder, slash, name = path.rpartition("/")
+        self._spark, self._path = spark, path
+        self._draft = f"{folder}{slash}.{name}.{uuid.uuid4().hex}"
+        self._file_system, self._made_here = locate(spark, self._draft)
+        self._stream = self._file_system.create(self._made_here, False)
+
+    def __exit__(self, error_type: type[BaseException] | None, *details: object) -> None:
+        try:
+            self._stream.close()
+            if error_type is None:
+                put_in_place(self._spark, self._draft, self._path)
+        finally:
+            self._file_system.delete(self._made_here, False)
 
     def write(self, text: str) -> None:
         """Append text."""
         self._stream.write(text.encode())
 
     def copy_parts(self, folder: str) -> None:
-        """Append the part files that Spark wrote to ``folder``, in order, a buffer at a time."""
+        """Append the files that Spark wrote below ``folder``, in order, a buffer at a time."""
         copy = _hadoop_class(self._spark, "io.IOUtils").copyBytes
         for name in sorted(list_data(self._spark, folder), key=lambda name: (len(name), name)):
-            file_system, part = locate(self._spark, join_path(folder, name))
-            with closing(file_system.open(part)) as stream:
-                copy(stream, self._stream, _COPY_BUFFER_BYTES, False)
+            path = join_path(folder, name)
+            if is_file(self._spark, path):
+                file_system, part = locate(self._spark, path)
+                with closing(file_system.open(part)) as stream:
+                    copy(stream, self._stream, _COPY_BUFFER_BYTES, False)
+            else:
+                self.copy_parts(path)
 
 
 def _data_names(spark: SparkSession, path: str) -> Iterator[str]:

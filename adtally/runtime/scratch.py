@@ -5,6 +5,8 @@ Whatever is kept there outlives the loss of any executor.
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -35,16 +37,6 @@ def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
         file_system.delete(made_here, True)
 
 
-@contextmanager
-def recovery_folder(spark: SparkSession, parent: str) -> Iterator[str]:
-    """Make a new folder in ``parent`` that readers ignore; remove it only if the block succeeds."""
-    path = join_path(parent, f"_recovery-{uuid.uuid4().hex}")
-    file_system, made_here = locate(spark, path)
-    file_system.mkdirs(made_here)
-    yield path
-    file_system.delete(made_here, True)
-
-
 def materialize(frame: DataFrame, purpose: str, within: str | None = None) -> DataFrame:
     """Compute the frame once into a scratch table and return that table.
 
@@ -64,6 +56,20 @@ def temporary_table(frame: DataFrame, purpose: str) -> Iterator[DataFrame]:
         yield materialize(frame, purpose, folder)
 
 
+@contextmanager
+def recovery_table(frame: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """Like :func:`temporary_table`, but it stays if the block fails, and the error names it."""
+    folder = new_folder(frame.sparkSession, purpose)
+    saved = materialize(frame, "rows", folder)
+    try:
+        yield saved
+    except Exception as error:
+        error.add_note(f"the rows are saved in {join_path(folder, 'rows')}")
+        raise
+    file_system, made_here = locate(frame.sparkSession, folder)
+    file_system.delete(made_here, True)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     named = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
@@ -71,5 +77,7 @@ def _shared_folder(spark: SparkSession) -> str:
         return named
     if not context.master.startswith("local"):
         raise ConfigError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="adtally-"))
+    made_here = tempfile.mkdtemp(prefix="adtally-")
+    atexit.register(shutil.rmtree, made_here, ignore_errors=True)
+    context.setCheckpointDir(made_here)
     return context.getCheckpointDir()

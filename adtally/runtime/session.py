@@ -10,6 +10,8 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A task that writes partitions pays for each file, so even small shuffles use all cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     "spark.ui.enabled": "false",
     # A daily run has far more generated classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",

@@ -11,8 +11,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DecimalType
 
+from adtally.errors import ConfigError
 from adtally.functions.text import decimal_text, quoted
-from adtally.sinks.partitions import gather, overwrite_partitions
+from adtally.runtime.files import list_data
+from adtally.sinks.partitions import gather, overwrite_partitions, overwrite_table
 from adtally.sources.tables import Table
 
 _DIALECT = {
@@ -25,15 +27,22 @@ _DIALECT = {
 }
 
 
-def write_daily_csv(rows: DataFrame, folder: str) -> None:
-    """Write one subfolder per ``report_date``, replacing the earlier files of those days."""
+def write_daily_csv(rows: DataFrame, folder: str, keep_other_days: bool) -> None:
+    """Write one subfolder per ``report_date``, replacing the earlier files of those days or all.
+
+    To be replaced whole, the folder must hold nothing but days.
+    """
+    foreign = [x for x in list_data(rows.sparkSession, folder) if not x.startswith("report_date=")]
+    if foreign and not keep_other_days:
+        raise ConfigError(f"{folder} holds more than an earlier export, such as '{foreign[0]}'")
     in_full = {
         field.name: decimal_text(rows[quoted(field.name)], field.dataType)
         for field in rows.schema
         if isinstance(field.dataType, DecimalType)
     }
     as_text = gather(rows, "report_date").withColumns(in_full)
-    overwrite_partitions(as_text, "report_date").options(**_DIALECT).csv(folder)
+    overwrite = overwrite_partitions if keep_other_days else overwrite_table
+    overwrite(as_text, "report_date").options(**_DIALECT).csv(folder)
 
 
 def read_daily_csv(spark: SparkSession, folder: str, table: Table) -> DataFrame:

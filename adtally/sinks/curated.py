@@ -2,28 +2,21 @@
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Collection, Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable
 from datetime import date
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from adtally.errors import ConfigError, RepeatedKeyError
+from adtally.errors import ConfigError, LostDataError
 from adtally.operators.frames import literal_frame
 from adtally.operators.upsert import merge_rows
-from adtally.plans.window import LoadWindow
 from adtally.runtime import files
-from adtally.runtime.scratch import recovery_folder
 from adtally.sinks.partitions import gather, overwrite_partitions
+from adtally.sinks.targets import Extent, Target
 from adtally.sources.tables import Table
 from adtally.sources.warehouse import Warehouse, read_table
 
-logger = logging.getLogger(__name__)
-
 _BUCKET = "key_bucket"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -31,46 +24,38 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # It does not limit parallelism, because a large bucket is written and read by many tasks.
 _BUCKETS = 8
 
-# Lists the new days of a batch until all of it has been swapped in.
-_UNFINISHED_DAYS = "_UNFINISHED_DAYS"
-
-# Names the saved copy of rewritten partitions until all of them have been swapped in.
-_UNFINISHED_REWRITE = "_UNFINISHED_REWRITE"
-
+# Lists the stored partitions while a rewrite swaps some of them.
+_UNFINISHED_REWRITE = "UNFINISHED_REWRITE"
 
-class _Extent(NamedTuple):
-    """How many rows a batch has and where they fall."""
+# Where Spark keeps the finished partitions of an overwrite until it has swapped them in.
+_SPARK_STAGING = ".spark-staging-"
 
-    rows: int
-    partitions: set[str]
-    days: set[date]
 
+class CuratedTable(Target):
+    """A curated table in a folder.
 
-class CuratedTable:
-    """A stored curated table.
-
-    It is partitioned by day if that is part of its key, and otherwise by a hash of the key. Either
-    way a key has one possible partition, so a change reads and rewrites only the partitions it
-    touches, however long the history. Spark's dynamic partition overwrite swaps them in after every
-    task has succeeded: a failed job or a lost executor changes nothing. The swap itself is not
-    atomic, so two notes in the table's folder let the next run make good an application that died
-    in the middle of it. One job at a time may write to a table.
+    It is partitioned by day if that is part of its key, and otherwise by a hash of the key. A
+    change reads the partitions that it touches and writes them once. For a daily table that is the
+    same however long the history; any other is in practice rewritten whole. Spark's dynamic
+    partition overwrite swaps the partitions in after every task has succeeded, so a failed job or a
+    lost executor changes nothing.
     """
 
-    def __init__(self, spark: SparkSession, path: str, table: Table) -> None:
-        self.spark = spark
+    def __init__(
+        self, spark: SparkSession, path: str, table: Table, writer: str | None = None
+    ) -> None:
+        super().__init__(spark, table, writer)
         self.path = path
-        self.table = table
         self._partition_name = table.dated_by if table.is_daily else _BUCKET
-        self._days_note = files.join_path(path, _UNFINISHED_DAYS)
-        self._rewrite_note = files.join_path(path, _UNFINISHED_REWRITE)
 
     @classmethod
-    def of(cls, warehouse: Warehouse, table: Table) -> CuratedTable:
+    def of(cls, warehouse: Warehouse, table: Table, writer: str | None = None) -> CuratedTable:
         """The table at its place in the warehouse."""
+        if warehouse.locations.catalog_name(table):
+            raise ConfigError(f"'{table.name}' is a catalog table, which is read-only for this job")
         if table.name in warehouse.locations.connections:
             raise ConfigError(f"'{table.name}' is reached by a connection, which is read-only")
-        return cls(warehouse.spark, warehouse.locations.path(table), table)
+        return cls(warehouse.spark, warehouse.locations.path(table), table, writer)
 
     @property
     def partition(self) -> Column:
@@ -83,128 +68,79 @@ class CuratedTable:
 
     def read_partitions(self, partitions: Iterable[str]) -> DataFrame:
         """The stored rows of the named partitions. The files of the others are not even listed."""
-        folders = [
-            files.join_path(self.path, f"{self._partition_name}={name}")
-            for name in sorted(self._stored_partitions().intersection(partitions))
-        ]
+        folders = [self._folder(name) for name in sorted(self._stored_partitions() & {*partitions})]
         if not folders:
             return literal_frame(self.spark, [], self.table.ddl)
         reader = self.spark.read.schema(self.table.ddl).option("basePath", self.path)
         return reader.parquet(*folders).select(*self.table.columns)
 
-    def loaded_through(self) -> date | None:
-        """The latest stored day; None if the table is empty or has no dates.
-
-        If the application died while a batch was being swapped in, a part of it may be there. None
-        of its days counts, so the next load repeats them all.
-        """
-        if not self.table.is_dated:
-            return None
-        doubtful = min(self._unfinished_days(), default=None)
-        if doubtful:
-            logger.warning("%s: a load from %s on did not finish", self.table.name, doubtful)
-        if self.table.is_daily:
-            days = (day for day in self._stored_days() if not doubtful or day < doubtful)
-            return max(days, default=None)
-        certain = LoadWindow(None, doubtful or date.max).restrict(self.read(), self.table.dated_by)
-        return certain.agg(F.max(self.table.dated_by)).first()[0]
-
-    def upsert(self, batch: DataFrame) -> int:
-        """Let the batch's rows replace the stored rows of equal key, or add them; count them.
-
-        The batch is read more than once, so it should be a stored table. If it repeats a key,
-        :class:`RepeatedKeyError` is raised before anything is written.
-        """
-        batch = self._conform(batch)
-        with self._admitting(batch) as extent:
-            if extent.partitions & self._stored_partitions():
-                stored = self.read_partitions(extent.partitions)
-                self.rewrite_partitions(merge_rows(stored, batch, self.table.keys))
-            else:
-                self.replace_partitions(batch, extent.partitions)
-        return extent.rows
-
-    def replace_days(self, batch: DataFrame) -> int:
-        """Like :meth:`upsert`, except that no stored row stays on a day that the batch has."""
-        if not self.table.is_daily:
-            raise ConfigError(f"'{self.table.name}' is not keyed by day")
-        batch = self._conform(batch)
-        with self._admitting(batch) as extent:
-            self.replace_partitions(batch, extent.partitions)
-        return extent.rows
-
-    def replace_partitions(self, rows: DataFrame, partitions: Collection[str] = ()) -> None:
-        """Make ``rows``, unchecked, the whole content of the partitions they fall in.
+    def stored_days(self) -> set[date]:
+        """The days of a table that is keyed by day."""
+        return set(map(date.fromisoformat, self._stored_partitions() - {_NULL_PARTITION}))
 
-        Name those ``partitions`` if they are known. Rows for a single one, such as the one new day
-        of a daily load, are then written as they lie, without a shuffle.
-        """
+    def replace_partitions(self, rows: DataFrame) -> None:
+        """Make ``rows``, unchecked, the whole content of the partitions they fall in."""
         self._stored_partitions()  # Refuses a table of another layout.
         placed = self._conform(rows).withColumn(self._partition_name, self._partition_value())
-        if len(partitions) != 1:
-            placed = gather(placed, self._partition_name)
-        overwrite_partitions(placed, self._partition_name).parquet(self.path)
+        gathered = gather(placed, self._partition_name)
+        overwrite_partitions(gathered, self._partition_name).parquet(self.path)
 
     def rewrite_partitions(self, rows: DataFrame) -> None:
         """Like :meth:`replace_partitions`, for rows that are made from the stored ones.
 
-        No source could bring those back, so they are saved before the swap begins.
+        No source could bring those back, so :meth:`finish_rewrite` is told what to look for.
         """
-        with recovery_folder(self.spark, self.path) as folder:
-            saved = files.join_path(folder, "rows")
-            self._conform(rows).write.parquet(saved)
-            files.write_text(self.spark, self._rewrite_note, saved.removeprefix(self.path))
-            self.finish_rewrite()
+        self._write_note(_UNFINISHED_REWRITE, self._stored_partitions())
+        self.replace_partitions(rows)
+        self._write_note(_UNFINISHED_REWRITE, ())
 
     def finish_rewrite(self) -> None:
-        """Swap in the saved rows of a rewrite, if one has begun and not ended."""
-        if saved := files.read_text(self.spark, self._rewrite_note).strip("/"):
-            reader = self.spark.read.schema(self.table.ddl)
-            self.replace_partitions(reader.parquet(files.join_path(self.path, saved)))
-            files.write_text(self.spark, self._rewrite_note, "")
-
-    @contextmanager
-    def _admitting(self, batch: DataFrame) -> Iterator[_Extent]:
-        """Check the batch's keys, and keep its new days noted until the block has written it."""
-        extent = self._checked_extent(batch)
-        self.finish_rewrite()
-        latest = max(self._stored_days(), default=date.min) if self.table.is_daily else date.min
-        unfinished = self._unfinished_days() | {day for day in extent.days if day > latest}
-        if unfinished:
-            self._note_unfinished_days(unfinished)
-        yield extent
-        if unfinished:
-            reached = max(extent.days, default=date.min)
-            self._note_unfinished_days(day for day in unfinished if day > reached)
-
-    def _checked_extent(self, batch: DataFrame) -> _Extent:
-        """Refuse repeated keys. One row per partition and day is collected."""
-        day = F.col(self.table.dated_by) if self.table.is_dated else F.lit(None).cast("date")
-        cells = (
-            batch.groupBy(*self.table.keys)
-            .agg((F.count("*") > 1).alias("_repeated"), F.max(day).alias("_day"))
-            .groupBy(self.partition.alias("partition"), F.col("_day").alias("day"))
-            .agg(F.count("*").alias("rows"), F.count_if("_repeated").alias("repeated"))
-            .collect()
-        )
-        if repeated := sum(cell.repeated for cell in cells):
-            raise RepeatedKeyError(self.table.name, self.table.keys, repeated)
-        return _Extent(
-            rows=sum(cell.rows for cell in cells),
-            partitions={cell.partition for cell in cells},
-            days={cell.day for cell in cells if cell.day},
-        )
+        """Put in place the partitions that an application took out just before it died."""
+        expected = set(self._read_note(_UNFINISHED_REWRITE))
+        if not expected:
+            return
+        for name in sorted(expected - self._stored_partitions()):
+            leftover = files.newest_folder(self.spark, self.path, _SPARK_STAGING)
+            finished = leftover and files.join_path(leftover, f"{self._partition_name}={name}")
+            if not finished or not files.exists(self.spark, finished):
+                raise LostDataError(
+                    f"an interrupted write lost {self._folder(name)}; restore it, or accept the "
+                    f"loss by emptying the file _{_UNFINISHED_REWRITE} beside it"
+                )
+            files.put_in_place(self.spark, finished, self._folder(name))
+        self._write_note(_UNFINISHED_REWRITE, ())
+
+    def _upsert(self, batch: DataFrame, extent: Extent) -> None:
+        if extent.partitions & self._stored_partitions():
+            stored = self.read_partitions(extent.partitions)
+            self.rewrite_partitions(merge_rows(stored, batch, self.table.keys))
+        else:
+            self.replace_partitions(batch)
+
+    def _replace_days(self, batch: DataFrame, extent: Extent) -> None:
+        self.replace_partitions(batch)
+
+    def _replace_all(self, batch: DataFrame, extent: Extent) -> None:
+        """A bucket in which no row falls is written without rows, since nothing is swapped in."""
+        if self.table.is_daily:
+            raise ConfigError(f"'{self.table.name}' is keyed by day, so replace its days instead")
+        self.replace_partitions(batch)
+        for name in self._stored_partitions() - extent.partitions:
+            batch.limit(0).write.mode("overwrite").parquet(self._folder(name))
+
+    def _latest_day(self, before: date | None) -> date | None:
+        if not self.table.is_daily:
+            return super()._latest_day(before)
+        return max((day for day in self.stored_days() if not before or day < before), default=None)
 
     def _partition_value(self) -> Column:
         if self.table.is_daily:
             return F.col(self.table.dated_by)
-        return F.pmod(F.xxhash64(*self.table.keys), F.lit(_BUCKETS))
+        keys = [F.col(key).cast(self.table.columns[key]) for key in self.table.keys]
+        return F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS))
 
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        """The declared columns in their order and types."""
-        if missing := [name for name in self.table.columns if name not in rows.columns]:
-            raise ConfigError(f"rows for '{self.table.name}' lack {', '.join(missing)}")
-        return rows.to(StructType.fromDDL(self.table.ddl))
+    def _folder(self, partition: str) -> str:
+        return files.join_path(self.path, f"{self._partition_name}={partition}")
 
     def _stored_partitions(self) -> set[str]:
         """The names of the stored partitions. Raises if the table has another layout."""
@@ -217,12 +153,9 @@ class CuratedTable:
             )
         return {entry.removeprefix(prefix) for entry in entries}
 
-    def _stored_days(self) -> set[date]:
-        return set(map(date.fromisoformat, self._stored_partitions() - {_NULL_PARTITION}))
-
-    def _unfinished_days(self) -> set[date]:
-        noted = files.read_text(self.spark, self._days_note)
-        return set(map(date.fromisoformat, noted.split()))
+    def _read_note(self, name: str) -> list[str]:
+        return files.read_text(self.spark, files.join_path(self.path, f"_{name}")).split()
 
-    def _note_unfinished_days(self, days: Iterable[date]) -> None:
-        files.write_text(self.spark, self._days_note, "\n".join(map(str, sorted(days))))
+    def _write_note(self, name: str, words: Iterable[str]) -> None:
+        note = files.join_path(self.path, f"_{name}")
+        files.write_text(self.spark, note, "\n".join(sorted(words)))

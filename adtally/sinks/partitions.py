@@ -4,10 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, DataFrameWriter
 
-# Up to this much input, opening the files takes longer than filling them.
-_SMALL_INPUT_BYTES = 16 << 20
-_SMALL_WRITE_TASKS = 16
-
 
 def overwrite_partitions(rows: DataFrame, *columns: str) -> DataFrameWriter:
     """A writer that replaces the partitions in which ``rows`` fall and keeps all others."""
@@ -15,19 +11,12 @@ def overwrite_partitions(rows: DataFrame, *columns: str) -> DataFrameWriter:
     return writer.partitionBy(*columns)
 
 
-def gather(rows: DataFrame, *columns: str) -> DataFrame:
-    """Shuffle rows of many partitions so that they are written as few files of even size.
-
-    Rebalancing gathers a small partition into one file and spreads a large one over many tasks.
-    It would leave a very small write to one task that opens file after file, so that is spread
-    over a fixed number of tasks instead.
-    """
-    if _input_bytes(rows) <= _SMALL_INPUT_BYTES:
-        return rows.repartition(_SMALL_WRITE_TASKS, *columns)
-    return rows.hint("rebalance", *columns)
+def overwrite_table(rows: DataFrame, *columns: str) -> DataFrameWriter:
+    """A writer after which the partitions in which ``rows`` fall are the only ones."""
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    return writer.partitionBy(*columns)
 
 
-def _input_bytes(rows: DataFrame) -> int:
-    """The size of everything that the frame reads; Spark takes an unknown size to be huge."""
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(inputs.apply(index).stats().sizeInBytes() for index in range(inputs.size()))
+def gather(rows: DataFrame, *columns: str) -> DataFrame:
+    """Shuffle rows so that a small partition becomes one file and a large one many even ones."""
+    return rows.hint("rebalance", *columns)

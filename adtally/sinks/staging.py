@@ -5,13 +5,14 @@ from __future__ import annotations
 import uuid
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from adtally.errors import ConfigError
 from adtally.operators.frames import literal_frame
 from adtally.runtime.files import exists, join_path
+from adtally.sources.warehouse import catalog_name
 
 WRITE_MODES = ("overwrite", "append")
 
@@ -32,14 +33,16 @@ def stage(rows: DataFrame, path: str, mode: str) -> DataFrame:
     a partition of its own, so what an interrupted run left behind is never taken for this one.
     """
     batch = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
-    (
+    writer = (
         rows.withColumn(_BATCH, F.lit(batch))
         .write.mode(check_write_mode(mode))
         .option("partitionOverwriteMode", "static")
         .partitionBy(_BATCH)
-        .parquet(path)
     )
+    save(writer, path)
     spark, folder = rows.sparkSession, join_path(path, f"{_BATCH}={batch}")
+    if name := catalog_name(path):
+        return spark.table(name).where(F.col(_BATCH) == batch).drop(_BATCH)
     if not exists(spark, folder):
         return literal_frame(spark, [], rows.schema.toNullable().toDDL())
     return spark.read.schema(rows.schema).parquet(folder)
@@ -47,4 +50,13 @@ def stage(rows: DataFrame, path: str, mode: str) -> DataFrame:
 
 def read_staged(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Every batch that the staging table holds."""
-    return spark.read.schema(schema).parquet(path).drop(_BATCH)
+    name = catalog_name(path)
+    return (spark.table(name) if name else spark.read.schema(schema).parquet(path)).drop(_BATCH)
+
+
+def save(writer: DataFrameWriter, path: str) -> None:
+    """Write to the catalog table that ``path`` names, or else as Parquet."""
+    if name := catalog_name(path):
+        writer.saveAsTable(name)
+    else:
+        writer.parquet(path)

@@ -253,6 +253,24 @@ SOCIAL_SUMMARY = Table(
     curated=True,
 )
 
+SPEND_LEDGER = Table(
+    "spend_ledger",
+    {
+        "month_end": "date",
+        "close_year": "int",
+        "close_month": "int",
+        "spend_year": "int",
+        "spend_month": "int",
+        "advertiser_id": "bigint",
+        "entry": "string",
+        "known_spend": MONEY,
+        "amount": MONEY,
+    },
+    keys=("month_end", "spend_year", "spend_month", "advertiser_id"),
+    curated=True,
+    dated_by="month_end",
+)
+
 DELIVERY_LOGS = (ENGAGEMENT, CONVERSIONS, PRODUCTS)
 SOURCE_TABLES = (*DELIVERY_LOGS, BOOKINGS, SOCIAL_NETWORK, SOCIAL_ENTERPRISE, FISCAL_CALENDAR)
 
@@ -270,7 +288,5 @@ FACT_TABLES = {"line": GOLD_LINE, "age": GOLD_AGE, "gender": GOLD_GENDER, "sku":
 DATED_TABLES = {**FACT_TABLES, "meta": GOLD_META}
 LOADED_TABLES = {**DATED_TABLES, "history": GOLD_HISTORY, "discrepancy": GOLD_DISCREPANCY}
 
-BUILT_IN_TABLES = {
-    table.name: table
-    for table in (*SOURCE_TABLES, *COMPACTED_LOGS.values(), *LOADED_TABLES.values(), SOCIAL_SUMMARY)
-}
+_CURATED_TABLES = (*COMPACTED_LOGS.values(), *LOADED_TABLES.values(), SOCIAL_SUMMARY, SPEND_LEDGER)
+BUILT_IN_TABLES = {table.name: table for table in (*SOURCE_TABLES, *_CURATED_TABLES)}

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
@@ -17,15 +18,25 @@ from adtally.functions.text import quoted
 from adtally.operators.coercion import coerce
 from adtally.operators.frames import literal_frame
 from adtally.operators.revisions import current_rows
-from adtally.runtime.files import exists, is_file, join_path
+from adtally.runtime.files import exists, footprint, is_file, join_path, read_text
 from adtally.sources.connections import Connection
 from adtally.sources.tables import COMPACTED_LOGS, Table
 
+logger = logging.getLogger(__name__)
+
+# In place of a folder or a path, this starts the name of a namespace or table of the catalog.
+CATALOG = "catalog:"
+
+# In a compacted table, holds the footprint that its log had at the last compaction.
+COMPACTED_FROM = "_COMPACTED_FROM"
+
 
 @dataclass(frozen=True)
 class Locations:
     """The folders of the three layers. Table ``name`` is ``<folder>/<name>.parquet``.
 
+    A layer given as ``catalog:<namespace>`` has the table ``<namespace>.<name>`` instead.
+
     Attributes:
         source: What the ad platforms deliver. Never written.
         gold: The curated tables.
@@ -51,13 +62,32 @@ class Locations:
     def path(self, table: Table) -> str:
         """Where a source or curated table lies."""
         folder = self.gold if table.curated else self.source
-        return self.paths.get(table.name) or join_path(folder, f"{table.name}.parquet")
+        return self.paths.get(table.name) or _place(folder, table.name)
+
+    def connection(self, table: Table) -> Connection | None:
+        """How to reach a table that is not Parquet at its path."""
+        name = catalog_name(self.path(table))
+        return self.connections.get(table.name) or (name and Connection(table=name))
+
+    def catalog_name(self, table: Table) -> str | None:
+        """The table's name in the session's catalog, if that is where it is."""
+        connection = self.connection(table)
+        return connection and connection.table
 
     def staging_path(self, name: str) -> str:
         """Where the staging table ``name`` lies."""
         if self.staging is None:
             raise ConfigError("this job needs a staging location")
-        return join_path(self.staging, f"staged_{name}.parquet")
+        return _place(self.staging, f"staged_{name}")
+
+
+def catalog_name(path: str) -> str | None:
+    """The namespace or table that a location names; None if it is an ordinary path."""
+    return path.removeprefix(CATALOG) if path.startswith(CATALOG) else None
+
+
+def _place(layer: str, name: str) -> str:
+    return f"{layer}.{quoted(name)}" if catalog_name(layer) else join_path(layer, f"{name}.parquet")
 
 
 # A plain path stands for one folder that holds the source and the curated tables.
@@ -77,15 +107,20 @@ class Warehouse:
 
     def has(self, table: Table) -> bool:
         """Whether the table is stored here or reached by a connection."""
+        if name := self.locations.catalog_name(table):
+            return self.spark.catalog.tableExists(name)
         is_connected = table.name in self.locations.connections
         return is_connected or exists(self.spark, self.locations.path(table))
 
     def read(self, table: Table) -> DataFrame:
         """The rows as stored. A curated table that does not exist yet is empty."""
-        if connection := self.locations.connections.get(table.name):
-            rows = connection.open(self.spark.read, table)
-        else:
+        connection = self.locations.connection(table)
+        if not connection:
             rows = read_table(self.spark, self.locations.path(table), table)
+        elif table.curated and not self.has(table):
+            rows = literal_frame(self.spark, [], table.ddl)
+        else:
+            rows = connection.open(self.spark.read, table)
         if self.as_of is not None and not table.curated and "loaded_at" in table.columns:
             return rows.where(F.col("loaded_at") <= timestamp_literal(self.as_of))
         return rows
@@ -100,12 +135,20 @@ class Warehouse:
             return current_rows(self.typed(table))
         if not self.has(COMPACTED_LOGS[table]):
             raise ConfigError(f"'{table.name}' has not been compacted yet")
+        note = join_path(self.locations.path(COMPACTED_LOGS[table]), COMPACTED_FROM)
+        if read_text(self.spark, note) != self.footprint(table):
+            logger.warning("%s has changed since it was last compacted", table.name)
         return self.typed(COMPACTED_LOGS[table])
 
+    def footprint(self, table: Table) -> str:
+        """The number and size of the table's files; empty if a connection hides them."""
+        is_connected = self.locations.connection(table)
+        return "" if is_connected else footprint(self.spark, self.locations.path(table))
+
     def stream(self, table: Table, options: Mapping[str, str] | None = None) -> DataFrame:
         """A source as a stream of the files that arrive in it."""
         reader = self.spark.readStream.options(**(options or {}))
-        if connection := self.locations.connections.get(table.name):
+        if connection := self.locations.connection(table):
             return connection.open(reader, table)
         path = self.locations.path(table)
         if is_file(self.spark, path):

@@ -20,8 +20,9 @@ from adtally.sources.tables import (
     GOLD_GENDER,
     GOLD_HISTORY,
     SOCIAL_SUMMARY,
+    Table,
 )
-from adtally.sources.warehouse import Where
+from adtally.sources.warehouse import Warehouse, Where
 from adtally.trials.sandbox import daily_dataset, sandbox
 
 
@@ -48,8 +49,9 @@ def daily_load_job(
     )
     if not results:
         return runs.withColumn("gold_rows", F.lit(0).cast("bigint"))
-    sizes = {run.dataset.name: _distinct_rows(warehouse, run.dataset.target) for run in results}
-    return runs.join(stack_labelled("dataset", sizes), "dataset")
+    stored = {run.dataset.name: _identities(warehouse, run.dataset.target) for run in results}
+    sizes = stack_labelled("dataset", stored).distinct().groupBy("dataset").count()
+    return runs.join(sizes.toDF("dataset", "gold_rows"), "dataset", "left").fillna(0, "gold_rows")
 
 
 def load_line_facts(spark: SparkSession, where: Where) -> DataFrame:
@@ -144,10 +146,10 @@ def social_fiscal_summary(spark: SparkSession, where: Where) -> DataFrame:
     return run_social_summary(spark, packaged_config("social_summary"), warehouse.locations)
 
 
-def _distinct_rows(warehouse: Warehouse, table: Table) -> DataFrame:
-    """Their number, as ``gold_rows``. Stored rows that agree in key and day are copies."""
+def _identities(warehouse: Warehouse, table: Table) -> DataFrame:
+    """The columns that tell rows apart. Stored rows that agree in key and day are copies."""
     telling = [name for name in table.columns if name in {*table.keys, table.dated_by}]
-    return warehouse.read(table).select(telling).distinct().agg(F.count("*").alias("gold_rows"))
+    return warehouse.read(table).select(telling)
 
 
 def _after_load(

@@ -61,6 +61,32 @@ def test_a_day_that_the_log_has_dropped_stays(warehouse, deliver):
     assert spend_per_record(warehouse) == {1: 1, 2: 2}
 
 
+def test_records_of_a_partly_expired_day_stay(warehouse, deliver):
+    late = delivery(3, "2024-01-01", spend=30)
+    deliver(*FIRST_ROWS, BACKDATED_REVISION, late)
+    compact(warehouse, ENGAGEMENT)
+    for left in ([FIRST_ROWS[0], late], [late]):
+        deliver(*left)
+        compact(warehouse, ENGAGEMENT)
+        assert spend_per_record(warehouse) == {1: 9, 2: 2, 3: 30}
+
+
+def test_a_revision_is_seen_even_if_the_number_of_rows_is_the_same(warehouse, deliver):
+    compact(warehouse, ENGAGEMENT)
+    deliver(BACKDATED_REVISION, FIRST_ROWS[1])
+    assert compact(warehouse, ENGAGEMENT) == [date(2024, 1, 1)]
+    assert spend_per_record(warehouse) == {1: 9, 2: 2}
+
+
+def test_reading_an_outdated_compaction_gives_a_warning(warehouse, deliver, caplog):
+    compact(warehouse, ENGAGEMENT)
+    warehouse.current(ENGAGEMENT)
+    assert "has changed since" not in caplog.text
+    deliver(*FIRST_ROWS, BACKDATED_REVISION)
+    warehouse.current(ENGAGEMENT)
+    assert "has changed since" in caplog.text
+
+
 def test_an_interrupted_compaction_is_made_good_by_the_next(warehouse, monkeypatch):
     def die(*_):
         raise KeyboardInterrupt

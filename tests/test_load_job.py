@@ -25,6 +25,7 @@ from adtally.sources.tables import (
     SOCIAL_ENTERPRISE,
 )
 from adtally.sources.warehouse import Locations, Warehouse
+from adtally.trials.loads import daily_load_job
 from adtally.trials.sandbox import daily_dataset
 from tests.support import delivery, fact, files_below, rows_of, write_tables
 
@@ -141,12 +142,81 @@ def test_a_configured_upsert_decides_what_reaches_the_curated_table(warehouse):
         assert line_spend(warehouse) == [(1, 1, 100), (1, 9, 900), (2, 1, 2), (3, 1, 3)]
 
 
-def test_a_discrepancy_that_is_resolved_is_set_to_zero(warehouse):
+def test_a_discrepancy_that_is_resolved_vanishes(warehouse):
     load(warehouse, "line,discrepancy")
     assert rows_of(warehouse.read(GOLD_DISCREPANCY)) == [(10, "no_meta", 1)]
     load(warehouse, "meta,discrepancy")
     findings = rows_of(warehouse.read(GOLD_DISCREPANCY))
-    assert findings == [(10, "missing_attribute", 1), (10, "no_meta", 0)]
+    assert findings == [(10, "missing_attribute", 1)]
+
+
+def test_history_equals_gold_after_a_line_has_moved_to_another_campaign(warehouse, deliver):
+    load(warehouse, "line,history")
+    deliver(campaign_data=[{"line_id": 1, "updated_at": "2024-01-05", "campaign_id": 20}])
+    load(warehouse, "line,history", "2024-01-01")
+    assert rows_of(warehouse.read(GOLD_HISTORY).select("campaign_id", "spend")) == [(20, 5)]
+
+
+def test_a_shared_summary_is_made_anew_after_the_line_table_has_changed(warehouse):
+    entries = {entry["name"]: entry for entry in DAILY_LOAD["datasets"]}
+    load(warehouse, config={"datasets": [entries[x] for x in ("discrepancy", "line", "history")]})
+    assert rows_of(warehouse.read(GOLD_HISTORY).select("campaign_id", "spend")) == [(10, 5)]
+
+
+def test_a_record_that_moves_inside_the_lookback_counts_once(warehouse, deliver):
+    load(warehouse, "line")
+    moved = delivery(2, "2024-01-02", spend=2, revision=3, line_id=3)
+    deliver(engagement_metrics=[*ENGAGEMENT, moved])
+    load(warehouse, config=line_config(lookback_days=2))
+    assert line_spend(warehouse) == [(1, 1, 100), (1, 9, 900), (2, 3, 2), (3, 1, 3)]
+
+
+@pytest.mark.parametrize("order", [1, -1])
+def test_datasets_that_share_a_target_each_start_from_their_own_last_day(warehouse, order):
+    config = packaged_config("shared_audience")
+    config = config | {"datasets": config["datasets"][::order]}
+    load(warehouse, "age", "NA", "2024-01-03", config=config)
+    starts = {result.dataset.name: result.window.start for result in load(warehouse, config=config)}
+    assert starts == {"age": january(2), "gender": None}
+    stored = warehouse.read(configured_datasets(config)[0].target).select("breakdown", "spend")
+    assert rows_of(stored) == [(name, spend) for name in ("age", "gender") for spend in (1, 2, 3)]
+    assert not any(result.ran for result in load(warehouse, config=config))
+
+
+def test_a_shared_target_repeats_only_the_dataset_that_was_interrupted(warehouse, monkeypatch):
+    config, write = packaged_config("shared_audience"), CuratedTable.replace_partitions
+
+    def die_after_the_last_day(table, rows):
+        write(table, rows.where("spend = 3"))
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(CuratedTable, "replace_partitions", die_after_the_last_day)
+        load(warehouse, "gender", config=config)
+    assert [result.staged_rows for result in load(warehouse, config=config)] == [3, 3]
+    assert not any(result.ran for result in load(warehouse, config=config))
+
+
+def test_a_dataset_may_not_replace_the_days_of_a_target_that_it_shares():
+    line = DAILY_LOAD["datasets"][0]
+    with pytest.raises(ConfigError, match="shares its target"):
+        configured_datasets({"datasets": [line, line | {"name": "more", "lookback_days": 3}]})
+
+
+def test_a_last_day_in_the_future_is_pointed_out(warehouse, deliver, caplog):
+    deliver(product_metrics=[delivery(1, "2024-01-02") | {"report_date": "9999-12-31"}])
+    assert [load(warehouse, "sku")[0].ran for _ in range(2)] == [True, False]
+    assert "sku is loaded through 9999-12-31, in the future" in caplog.text
+
+
+def test_the_whole_daily_load_needs_few_spark_jobs(spark, sample_tables):
+    context = spark.sparkContext
+    context.setJobGroup("daily", "the daily load")
+    try:
+        assert len(daily_load_job(spark, sample_tables).collect()) == 7
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(context.statusTracker().getJobIdsForGroup("daily")) < 90
 
 
 def test_nothing_is_written_for_an_empty_window_an_empty_source_or_a_bad_date(warehouse, deliver):

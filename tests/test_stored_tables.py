@@ -9,11 +9,11 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from adtally.errors import ConfigError, RepeatedKeyError
+from adtally.errors import ConfigError, LostDataError, RepeatedKeyError
 from adtally.operators.frames import literal_frame
 from adtally.runtime.scratch import materialize, new_folder, temporary_table
-from adtally.sinks import partitions
 from adtally.sinks.curated import CuratedTable
+from adtally.sinks.partitions import overwrite_partitions
 from adtally.sinks.staging import read_staged, stage
 from adtally.sources.tables import Table
 from tests.support import files_below, rows_of, settings
@@ -96,7 +96,7 @@ def test_days_of_an_interrupted_commit_do_not_count_as_loaded(daily, rows, monke
     batch = rows(("a", DAY_2, 2), ("a", DAY_3, 3))
     commit = daily.replace_partitions
 
-    def die_after_the_last_day(merged, _):
+    def die_after_the_last_day(merged):
         commit(merged.where("n = 3"))
         raise KeyboardInterrupt
 
@@ -115,7 +115,8 @@ def test_rows_lost_in_an_interrupted_swap_come_back(spark, tmp_path, rows, monke
     table = CuratedTable(spark, str(tmp_path), declared)
     table.upsert(rows(*((str(n), DAY_1, n) for n in range(20))))
 
-    def die_with_the_old_partitions_gone(_):
+    def die_with_the_old_partitions_gone(merged):
+        CuratedTable(spark, str(tmp_path / ".spark-staging-1"), declared).replace_partitions(merged)
         for partition in tmp_path.glob("*=*"):
             shutil.rmtree(partition)
         raise KeyboardInterrupt
@@ -127,6 +128,40 @@ def test_rows_lost_in_an_interrupted_swap_come_back(spark, tmp_path, rows, monke
     assert rows_of(table.read().select("n")) == [(n,) for n in (*range(-59, -9), *range(10), 99)]
 
 
+def test_a_partition_that_cannot_be_brought_back_stops_further_writes(daily, rows, monkeypatch):
+    daily.upsert(rows(("a", DAY_1, 1)))
+
+    def lose_the_day(_):
+        shutil.rmtree(f"{daily.path}/report_date={DAY_1}")
+        raise OSError
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(daily, "replace_partitions", lose_the_day)
+        daily.upsert(rows(("b", DAY_1, 2)))
+    with pytest.raises(LostDataError, match=str(DAY_1)):
+        daily.upsert(rows(("b", DAY_2, 3)))
+
+
+def test_spark_stages_an_overwrite_where_the_recovery_looks(daily, rows):
+    folder = daily.path
+
+    def with_staged_folders(batches):
+        for batch in batches:
+            yield batch.set_column(2, "n", [len(list(Path(folder).glob(".spark-staging-*")))])
+
+    counted = rows(("a", DAY_1, 0)).mapInArrow(with_staged_folders, DAILY.ddl)
+    overwrite_partitions(counted, "report_date").parquet(folder)
+    assert rows_of(daily.read()) == [("a", DAY_1, 1)]
+
+
+def test_replacing_all_rows_empties_the_buckets_that_the_batch_misses(spark, tmp_path, rows):
+    table = CuratedTable(spark, str(tmp_path / "table"), PER_LABEL)
+    table.replace_all(rows(*((str(n), DAY_1, n) for n in range(20))))
+    for kept in ([("3", DAY_2, -3)], [], [("new", DAY_1, 0)]):
+        assert table.replace_all(rows(*kept)) == len(kept)
+        assert rows_of(table.read()) == kept
+
+
 def test_a_finished_rewrite_leaves_no_copy_behind(daily, rows):
     daily.upsert(rows(("a", DAY_1, 1)))
     daily.upsert(rows(("b", DAY_1, 2)))
@@ -146,8 +181,7 @@ def test_rows_that_lack_a_declared_column_are_refused(daily, rows):
         daily.upsert(rows(("a", DAY_1, 1)).drop("n"))
 
 
-def test_a_large_day_is_written_by_several_tasks(spark, daily, monkeypatch):
-    monkeypatch.setattr(partitions, "_SMALL_INPUT_BYTES", 0)
+def test_a_large_day_is_written_by_several_tasks(spark, daily):
     day = F.when(F.col("id") > 0, DAY_1).otherwise(DAY_2)
     many = spark.range(40_000, numPartitions=8).select(F.expr("sha1(string(id))"), day, "id")
     with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k"}):
