@@ -31,13 +31,6 @@ def escape_html(text: Column) -> Column:
     return text
 
 
-def unescape_html(text: Column) -> Column:
-    """The reverse of :func:`escape_html`."""
-    for character, entity in reversed(_HTML_ESCAPES):
-        text = F.replace(text, F.lit(entity), F.lit(character))
-    return text
-
-
 def decimal_text(value: Column, data_type: DecimalType) -> Column:
     """The decimal with all its places and no exponent, where Spark would write ``0E-9``."""
     return F.replace(F.format_number(value, data_type.scale), F.lit(","))

@@ -14,7 +14,7 @@ from adtally.plans.period import ReportDates
 from adtally.plans.window import DERIVE, DateParameter
 from adtally.runtime.files import join_path
 from adtally.runtime.scratch import temporary_folder
-from adtally.sinks.html import Section, render_section, write_report
+from adtally.sinks.html import Section, store_in_order, store_section, write_report
 from adtally.sources.warehouse import Where
 
 logger = logging.getLogger(__name__)
@@ -31,12 +31,16 @@ def run_verification(
     end_date: DateParameter = DERIVE,
     report_date: DateParameter = DERIVE,
     today: date | None = None,
+    rows_folder: str | None = None,
 ) -> list[str]:
     """Write one section per configured check to ``output_file``; return the checks' names.
 
     If all three dates are ``NA``, the period runs from 13 to 2 days before today and the report
     date is yesterday. Checks run in configured order. If one raises, :class:`CheckError` names it
     and an older report stays as it is. A configuration without checks writes nothing.
+
+    If a new ``rows_folder`` is named, the report's rows stay there as a table, which
+    :func:`adtally.sinks.html.report_rows` reads.
     """
     dates = ReportDates.resolve(start_date, end_date, report_date, today)
     checks = configured_checks(config)
@@ -48,7 +52,9 @@ def run_verification(
             _run_check(spark, where, dates, check, join_path(scratch, f"section-{number}"))
             for number, check in enumerate(checks, start=1)
         ]
-        write_report(spark, sections, output_file)
+        ordered = rows_folder or join_path(scratch, "ordered")
+        store_in_order(sections, ordered)
+        write_report(spark, sections, ordered, output_file)
     logger.info("wrote %d section(s) to %s", len(sections), output_file)
     return [check.name for check in checks]
 
@@ -60,6 +66,6 @@ def _run_check(
         rows = check.query(spark, where, dates)
         if logger.isEnabledFor(logging.DEBUG):
             logger.debug("%s: first rows %s", check.name, rows.take(_PREVIEW_ROWS))
-        return render_section(check.title, rows, check.order_by or rows.columns, folder)
+        return store_section(check.title, rows, check.order_by or rows.columns, folder)
     except Exception as error:
         raise CheckError(check.name, error) from error

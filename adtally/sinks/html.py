@@ -10,12 +10,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from html import escape
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from adtally.functions.text import cell_text, escape_html, quoted, unescape_html
-from adtally.operators.frames import literal_frame
-from adtally.runtime.files import OutputFile, has_data
+from adtally.functions.text import cell_text, escape_html, quoted
+from adtally.operators.frames import literal_frame, stack
+from adtally.runtime.files import OutputFile, has_data, join_path
+from adtally.runtime.scratch import materialize, temporary_folder
 from adtally.sinks.partitions import overwrite_partitions
 
 # The layout of a document.
@@ -33,62 +34,88 @@ _ROW = "    <tr>\n%s    </tr>"
 _CELL = "      <td>%s</td>\n"
 _TABLE_END = "  </tbody>\n</table>"
 
+_ORDERED = "section_no int, title string, cells array<string>, part int, position long"
+
 
 @dataclass(frozen=True)
 class Section:
-    """A titled table whose rendered rows lie, in order, in the part files of ``folder``."""
+    """A titled table. Its stored ``rows`` have ``cells`` of text, and a ``key`` to sort by."""
 
     title: str
     columns: Sequence[str]
-    folder: str
+    rows: DataFrame
 
 
-def render_section(title: str, rows: DataFrame, order_by: Sequence[str], folder: str) -> Section:
-    """Compute the rows and render them into the new ``folder``, ascending by ``order_by``."""
-    cells = [escape_html(cell_text(rows[quoted(each.name)], each.dataType)) for each in rows.schema]
-    table_row = F.format_string(_ROW % (_CELL * len(cells)), *cells)
-    rows.orderBy(*map(quoted, order_by)).select(table_row).write.text(folder)
-    return Section(title, rows.columns, folder)
+def store_section(title: str, rows: DataFrame, order_by: Sequence[str], folder: str) -> Section:
+    """Compute the rows, once, into the new ``folder``, to be shown ascending by ``order_by``."""
+    cells = F.array(*(cell_text(rows[quoted(each.name)], each.dataType) for each in rows.schema))
+    key = F.struct(*(F.col(quoted(name)).alias(f"by_{at}") for at, name in enumerate(order_by)))
+    keyed = rows.select(key.alias("key"), cells.alias("cells"))
+    keyed.orderBy("key")  # Refuses columns that have no order.
+    return Section(title, rows.columns, materialize(keyed, "rows", folder))
 
 
-def write_report(spark: SparkSession, sections: Sequence[Section], path: str) -> None:
-    """Join rendered sections into the one file ``path``, replacing an older one."""
-    with OutputFile(spark, path) as document:
-        document.write(DOCUMENT_START)
-        for section in sections:
-            header = "".join(_HEADER_CELL % escape(name, quote=False) for name in section.columns)
-            document.write(SECTION_START % escape(section.title, quote=False))
-            document.write(_TABLE_START % header)
-            document.copy_parts(section.folder)
-            document.write(_TABLE_END + SECTION_END)
+def store_in_order(sections: Sequence[Section], folder: str) -> None:
+    """Sort all rows of all sections, each after its header, into a table at the new ``folder``."""
+    parts, keys = [], []
+    for number, section in enumerate(sections, start=1):
+        header = section.rows.sparkSession.range(1, numPartitions=1)
+        header = header.select(F.lit(list(section.columns)).alias("cells"))
+        keys.append(f"key_{number}")
+        rows = stack([header, section.rows.withColumnRenamed("key", keys[-1])])
+        parts.append(rows.withColumns({"section_no": F.lit(number), "title": F.lit(section.title)}))
+    places = {"part": F.spark_partition_id(), "position": F.monotonically_increasing_id()}
+    ordered = stack(parts).orderBy("section_no", *keys, "cells").withColumns(places)
+    ordered.drop(*keys).write.parquet(folder)
 
 
-def read_report(spark: SparkSession, path: str) -> DataFrame:
-    """A published report as one row per table row, with its cells joined by ``|``.
+def write_report(spark: SparkSession, sections: Sequence[Section], ordered: str, path: str) -> None:
+    """Render the table that :func:`store_in_order` wrote as the one file ``path``.
 
-    Sections count from 1, and row 0 of each is its header. Like a browser, this opens the document
-    whole, so it is meant for reports of a size that a person would read.
+    An older file is replaced once the new one is complete.
     """
+    cells = F.transform("cells", lambda cell: F.format_string(_CELL, escape_html(cell)))
+    with temporary_folder(spark, "rendered") as scratch:
+        rendered = join_path(scratch, "rows")
+        (
+            _numbered(spark, ordered)
+            .where(F.col("row_no") > 0)
+            .repartition("part")
+            .sortWithinPartitions("section_no", "part", "row_no")
+            .select("section_no", "part", F.format_string(_ROW, F.array_join(cells, "")))
+            .write.partitionBy("section_no", "part")
+            .text(rendered)
+        )
+        with OutputFile(spark, path) as document:
+            document.write(DOCUMENT_START)
+            for number, section in enumerate(sections, start=1):
+                names = (escape(name, quote=False) for name in section.columns)
+                document.write(SECTION_START % escape(section.title, quote=False))
+                document.write(_TABLE_START % "".join(_HEADER_CELL % name for name in names))
+                document.copy_parts(join_path(rendered, f"section_no={number}"))
+                document.write(_TABLE_END + SECTION_END)
 
-    def enclosed(html: str, start: str, end: str) -> Column:
-        return F.regexp_extract_all(html, F.lit(f"(?s){start}(.*?){end}"))
 
-    return (
-        spark.read.text(path, wholetext=True)
-        .select(F.posexplode(enclosed("value", "<p><b>", "</table>")).alias("position", "section"))
-        .select(
-            (F.col("position") + 1).alias("section_no"),
-            unescape_html(enclosed("section", "<u>", "</u>")[0]).alias("title"),
-            enclosed("section", "<tr[^>]*>", "</tr>").alias("rows"),
-        )
-        .select("section_no", "title", F.posexplode("rows").alias("row_no", "row"))
-        .select(
-            "section_no",
-            F.col("row_no").cast("bigint"),
-            "title",
-            unescape_html(F.array_join(enclosed("row", "<t[hd]>", "</t[hd]>"), "|")).alias("cells"),
-        )
+def report_rows(spark: SparkSession, ordered: str) -> DataFrame:
+    """The table that :func:`store_in_order` wrote, with each row's cells joined by ``|``.
+
+    Sections count from 1, and row 0 of each is its header.
+    """
+    cells = F.array_join("cells", "|").alias("cells")
+    return _numbered(spark, ordered).select("section_no", "row_no", "title", cells)
+
+
+def _numbered(spark: SparkSession, ordered: str) -> DataFrame:
+    """Rows are numbered where they lie. Only one row per section and sorted part is broadcast."""
+    rows = spark.read.schema(_ORDERED).parquet(ordered)
+    so_far = F.sum("rows").over(Window.partitionBy("section_no").orderBy("part"))
+    shifts = (
+        rows.groupBy("section_no", "part")
+        .agg(F.count("*").alias("rows"), F.max("position").alias("last"))
+        .select("section_no", "part", (so_far - 1 - F.col("last")).alias("shift"))
     )
+    placed = rows.join(F.broadcast(shifts), ["section_no", "part"])
+    return placed.withColumn("row_no", F.col("position") + F.col("shift"))
 
 
 def write_documents(pieces: DataFrame, key: str, order_by: Sequence[str], folder: str) -> None:

@@ -1,4 +1,4 @@
-"""Trial runs of the jobs that publish files; each returns what reading the files back gives."""
+"""Trial runs of the jobs that publish files; each returns the rows that it has published."""
 
 from __future__ import annotations
 
@@ -15,7 +15,7 @@ from adtally.plans.period import Period
 from adtally.runtime.files import join_path
 from adtally.runtime.scratch import new_folder
 from adtally.sinks.csv_files import read_daily_csv
-from adtally.sinks.html import read_documents, read_report
+from adtally.sinks.html import read_documents, report_rows
 from adtally.sources.warehouse import Warehouse, Where
 
 
@@ -59,7 +59,8 @@ def advertiser_html_reports(
 
 
 def _published_report(spark: SparkSession, where: Where, config: Config, today: date) -> DataFrame:
-    report = join_path(new_folder(spark, "verification"), "report.html")
-    if not run_verification(spark, config, where, report, today=today):
+    folder = new_folder(spark, "verification")
+    report, rows = join_path(folder, "report.html"), join_path(folder, "rows")
+    if not run_verification(spark, config, where, report, today=today, rows_folder=rows):
         raise ConfigError("the configuration has no checks")
-    return read_report(spark, report)
+    return report_rows(spark, rows)

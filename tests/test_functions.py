@@ -1,5 +1,6 @@
 """Column expressions against plain Python. The corrupted texts are made up for the tests."""
 
+import html
 import re
 from datetime import date, datetime
 from decimal import ROUND_HALF_EVEN, ROUND_HALF_UP, Context, Decimal
@@ -14,7 +15,7 @@ from pyspark.sql.types import DecimalType
 from adtally.functions.amounts import parse_amount, parse_double, parse_price
 from adtally.functions.dates import parse_date, parse_timestamp, start_of_hour, timestamp_literal
 from adtally.functions.measures import MONEY, money_difference, money_sum, ratio
-from adtally.functions.text import cell_text, clean_label, escape_html, unescape_html
+from adtally.functions.text import cell_text, clean_label, escape_html
 from tests.support import settings
 
 # Corrupted amounts, made up for the tests.
@@ -136,4 +137,4 @@ def test_labels_lose_spaces_and_case_only(spark):
 def test_html_escaping_is_reversible(spark):
     texts = ["a<b & \"c\">'d'", "&lt;"]
     assert evaluate(spark, escape_html, texts) == ["a&lt;b &amp; \"c\"&gt;'d'", "&amp;lt;"]
-    assert evaluate(spark, lambda text: unescape_html(escape_html(text)), texts) == texts
+    assert [html.unescape(text) for text in evaluate(spark, escape_html, texts)] == texts

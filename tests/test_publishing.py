@@ -1,19 +1,23 @@
 """The verification report, the CSV export and the advertisers' statements."""
 
 import csv
+import html
+import re
 from datetime import date
 from pathlib import Path
 
 import pandas as pd
 import pytest
 
-from adtally.errors import CheckError
+from adtally.errors import CheckError, ConfigError
 from adtally.jobs.export import LINE_EXPORT, export_line_facts, write_statements
 from adtally.jobs.verify import run_verification
 from adtally.plans.check_config import BUILT_IN_CHECKS
 from adtally.plans.period import Period
+from adtally.plans.window import LoadWindow
+from adtally.runtime.files import OutputFile
 from adtally.sinks.csv_files import read_daily_csv
-from adtally.sinks.html import read_report
+from adtally.sinks.html import report_rows
 from adtally.sources.warehouse import Warehouse
 from tests.odd_tables import NAMES
 from tests.support import fact, files_below, rows_of, settings, write_tables
@@ -21,6 +25,17 @@ from tests.support import fact, files_below, rows_of, settings, write_tables
 TODAY = date(2024, 4, 22)
 
 
+def rows_in(report):
+    """The section number, row number, title and joined cells of each table row in the file."""
+    sections = re.findall("<u>(.*?)</u>(.*?)</table>", report.read_text(), re.DOTALL)
+    return [
+        (number, row_no, html.unescape(title), html.unescape(cells))
+        for number, (title, table) in enumerate(sections, start=1)
+        for row_no, row in enumerate(re.findall("<tr.*?</tr>", table, re.DOTALL))
+        for cells in ["|".join(re.findall("<t[hd]>(.*?)</t[hd]>", row, re.DOTALL))]
+    ]
+
+
 @pytest.fixture
 def report(tmp_path):
     return tmp_path / "report.html"
@@ -57,10 +72,37 @@ def test_the_report_has_the_layout_of_pandas_tables_and_replaces_an_older_one(ve
 def test_a_section_rendered_by_many_tasks_is_whole_and_in_order(spark, verify, report):
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         verify({"name": "long", "sql": "SELECT 5000 - id AS n FROM range(5000)"})
-    rows = rows_of(read_report(spark, str(report)).select("row_no", "cells"))
+    rows = [(row_no, cells) for _, row_no, _, cells in rows_in(report)]
     assert rows == [(0, "n"), *((n, str(n)) for n in range(1, 5001))]
 
 
+def test_the_stored_rows_are_those_of_the_written_file(spark, verify, report, tmp_path):
+    tied = "SELECT nullif(id % 3, 0) AS k, concat('<', id, '&\n') AS v FROM range(3000)"
+    checks = [
+        {"name": "tied", "sql": tied, "order_by": "k"},
+        {"name": "none", "check": "line_drift"},
+    ]
+    many_parts = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.shuffle.partitions": "25",
+    }
+    with settings(spark, many_parts):
+        verify(*checks, *checks, rows_folder=str(tmp_path / "rows"))
+    stored = rows_of(report_rows(spark, str(tmp_path / "rows")))
+    assert stored == rows_in(report) and len(stored) == 6004
+
+
+def test_a_failed_write_leaves_the_older_report_and_nothing_else(verify, report, monkeypatch):
+    def fail(*_):
+        raise OSError("disk full")
+
+    report.write_text("older")
+    monkeypatch.setattr(OutputFile, "copy_parts", fail)
+    with pytest.raises(OSError, match="disk full"):
+        verify({"name": "one", "sql": "SELECT 1"})
+    assert (report.read_text(), list(report.parent.iterdir())) == ("older", [report])
+
+
 @pytest.mark.parametrize(
     ("dates", "bound"),
     [
@@ -71,9 +113,9 @@ def test_a_section_rendered_by_many_tasks_is_whole_and_in_order(spark, verify, r
         ),
     ],
 )
-def test_templates_get_the_derived_or_the_given_dates(spark, verify, report, dates, bound):
+def test_templates_get_the_derived_or_the_given_dates(verify, report, dates, bound):
     verify({"name": "dates", "sql": "SELECT :start_date a, :end_date b, :report_date c"}, **dates)
-    assert read_report(spark, str(report)).where("row_no = 1").first().cells == bound
+    assert rows_in(report)[1][-1] == bound
 
 
 @pytest.mark.parametrize(
@@ -98,9 +140,9 @@ def test_an_empty_configuration_writes_nothing(spark, empty_tables, report):
     assert not report.exists()
 
 
-def test_every_built_in_check_can_be_a_section(spark, verify, report):
+def test_every_built_in_check_can_be_a_section(verify, report):
     verify(*({"name": name, "check": name} for name in BUILT_IN_CHECKS))
-    titles = rows_of(read_report(spark, str(report)).select("section_no", "title").distinct())
+    titles = [(number, title) for number, row_no, title, _ in rows_in(report) if row_no == 0]
     assert titles == list(enumerate(BUILT_IN_CHECKS, start=1))
 
 
@@ -132,6 +174,20 @@ def test_exported_names_survive_and_exporting_again_doubles_nothing(spark, named
     assert rows_of(exported) == [row for row in enumerate(HARD_NAMES) for _ in range(2)]
 
 
+def test_a_full_export_drops_a_removed_day_and_one_of_a_window_does_not(
+    spark, named_lines, tmp_path
+):
+    folder = tmp_path / "export"
+    shrunk = Warehouse(spark, write_tables(tmp_path / "gold", gold_line=[fact(1, "2024-04-10")]))
+    export_line_facts(named_lines, str(folder))
+    export_line_facts(shrunk, str(folder), LoadWindow(date(2024, 4, 9), TODAY))
+    assert len(list(folder.glob("report_date=*"))) == 2
+    export_line_facts(shrunk, str(folder))
+    assert [day.name for day in folder.glob("report_date=*")] == ["report_date=2024-04-10"]
+    with pytest.raises(ConfigError, match="more than an earlier export"):
+        export_line_facts(shrunk, str(tmp_path))
+
+
 def test_another_csv_reader_sees_the_same_values(named_lines, tmp_path):
     export_line_facts(named_lines, str(tmp_path))
     (file,) = (tmp_path / "report_date=2024-04-10").glob("*.csv")
