@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from adtally.datasets.facts import LINE_DAY
-from adtally.datasets.lines import line_setups
-from adtally.functions.measures import MONEY
+from adtally.datasets.lines import with_setup
+from adtally.functions.dates import date_literal
+from adtally.functions.measures import MONEY, money_difference, money_total
 from adtally.operators.frames import stack
 from adtally.operators.revisions import RECORD_KEY
 from adtally.runtime.scratch import temporary_table
 from adtally.sinks.curated import CuratedTable
 from adtally.sources.tables import ENGAGEMENT, Table
 from adtally.sources.warehouse import Warehouse
-from adtally.streaming.ledger import record_batch
+from adtally.streaming.ledger import Entry, record_batch
 from adtally.streaming.progress import StreamSettings
 from adtally.streaming.totals import RECORDS, updated_totals
 
@@ -26,6 +29,7 @@ _FACTOR = "decimal(34,9)"
 _PERCENTAGE = "decimal(3,0)"
 
 # A threshold that is not reached, or no longer, has a row with a null ``reached_on``.
+# ``line_spend`` is the line's total over all days.
 BUDGET_ALERTS = Table(
     "budget_alerts",
     {
@@ -34,6 +38,7 @@ BUDGET_ALERTS = Table(
         "reached_on": "date",
         "spend_to_date": MONEY,
         "budget": MONEY,
+        "line_spend": MONEY,
     },
     keys=("line_id", "threshold_pct"),
     curated=True,
@@ -52,47 +57,96 @@ def start_budget_alerts(warehouse: Warehouse, settings: StreamSettings) -> Strea
 
     A micro-batch updates the daily spend of the days it touches. It then judges anew every line
     that any revision of its records names, so a line that loses a record loses its alert too.
+
+    Nothing changes before the earliest of those days, so the daily spend is read only from there,
+    and the rest comes from each line's stored total. The whole history is read only by the first
+    micro-batch, by one that is repeated, and by one that meets a line whose budget has changed.
     """
     feed = settings.read(warehouse, ENGAGEMENT)
     arrivals = feed.select(*RECORD_KEY, "revision", "line_id", "spend")
     daily = CuratedTable(warehouse.spark, settings.folder(BUDGET_ALERTS, "daily"), _DAILY_SPEND)
+    alerts = CuratedTable.of(warehouse, BUDGET_ALERTS)
+
+    def spend_from(first: date) -> DataFrame:
+        days = daily.read_partitions(str(day) for day in daily.stored_days() if day >= first)
+        return days.drop(RECORDS)
+
+    def judged(spend: DataFrame, lines: DataFrame) -> DataFrame:
+        return _thresholds(stack([spend.join(lines, "line_id", "semi"), lines]))
 
     def update(batch: DataFrame, batch_id: int) -> None:
         entry = record_batch(batch, batch_id, settings.folder(BUDGET_ALERTS, "ledger"))
-        daily.replace_partitions(updated_totals(entry, daily, ["spend"]))
-        revisions = stack([entry.arrived, entry.earlier_with_same(RECORD_KEY)])
-        to_judge = (
-            line_setups(warehouse, "budget")
-            .where(F.col("budget") > 0)
-            .join(revisions.select("line_id").distinct(), "line_id")
-        )
-        with (
-            temporary_table(to_judge, "budgets") as budgets,
-            temporary_table(_thresholds(budgets, daily.read()), "alerts") as alerts,
-        ):
-            CuratedTable.of(warehouse, BUDGET_ALERTS).upsert(alerts)
+        totals = updated_totals(entry, daily, ["spend"])
+        if not entry.follows_on:
+            daily.replace_partitions(totals)
+            lines = with_setup(daily.read().select("line_id").distinct(), warehouse, "budget")
+            with temporary_table(judged(spend_from(date.min), lines), "alerts") as verdicts:
+                alerts.replace_all(verdicts)
+        elif entry.days:
+            first = min(entry.days)
+            standing = _standing_before(first, entry, spend_from(first), alerts.read(), warehouse)
+            with temporary_table(standing, "standing") as lines:
+                daily.replace_partitions(totals)
+                if not lines.where("has_new_budget").isEmpty():
+                    first, lines = date.min, lines.select("line_id", "budget")
+                with temporary_table(judged(spend_from(first), lines), "alerts") as verdicts:
+                    alerts.upsert(verdicts)
 
     return settings.start(arrivals, BUDGET_ALERTS, update)
 
 
 def raised_alerts(warehouse: Warehouse) -> DataFrame:
     """The alerts that stand at present."""
-    return warehouse.read(BUDGET_ALERTS).dropna(subset="reached_on")
+    return warehouse.read(BUDGET_ALERTS).dropna(subset="reached_on").drop("line_spend")
+
+
+def _standing_before(
+    first: date, entry: Entry, later_spend: DataFrame, alerts: DataFrame, warehouse: Warehouse
+) -> DataFrame:
+    """Each touched line's ``budget``, and its ``spend`` and ``raised`` alerts before a day."""
+    revisions = stack([entry.arrived, entry.earlier_with_same(RECORD_KEY)])
+    touched = revisions.select("line_id").distinct()
+    known = stack([alerts, later_spend]).join(touched, "line_id", "semi")
+    alert = F.struct("threshold_pct", F.struct("reached_on", "spend_to_date"))
+    stands = F.col("reached_on") < date_literal(first)
+    total = F.coalesce(F.max("line_spend"), F.lit(0))
+    lines = (
+        stack([known, touched])
+        .groupBy("line_id")
+        .agg(
+            money_difference(total, money_total("spend")).alias("spend"),
+            F.collect_list(F.when(stands, alert)).alias("raised"),
+            F.max("budget").alias("judged_by"),
+            (F.count("threshold_pct") > 0).alias("was_judged"),
+        )
+    )
+    has_new_budget = F.col("was_judged") & ~F.col("budget").eqNullSafe(F.col("judged_by"))
+    return with_setup(lines, warehouse, "budget").withColumns(
+        {"raised": F.map_from_entries("raised"), "has_new_budget": has_new_budget}
+    )
 
 
-def _thresholds(budgets: DataFrame, daily_spend: DataFrame) -> DataFrame:
-    """A row for every line of ``budgets`` and every threshold, even if it has no spend left."""
-    so_far = F.sum("spend").over(Window.partitionBy("line_id").orderBy("report_date"))
+def _thresholds(rows: DataFrame) -> DataFrame:
+    """A row for every line and threshold, even if the line has no spend left.
+
+    ``rows`` has each line's daily spend, and one undated row with its ``budget`` and, where the
+    days are not all of them, the ``spend`` and the alerts ``raised`` before.
+    """
+    so_far = Window.partitionBy("line_id").orderBy(F.asc_nulls_first("report_date"))
     spent = F.col("spend_to_date").cast(_FACTOR) * F.lit(100).cast(_PERCENTAGE)
     limit = F.col("budget").cast(_FACTOR) * F.col("threshold_pct").cast(_PERCENTAGE)
-    reached_on = F.when(spent >= limit, F.col("report_date"))
+    is_reached = F.col("report_date").isNotNull() & (F.col("budget") > 0) & (spent >= limit)
+    alert = F.when(is_reached, F.struct(F.col("report_date").alias("reached_on"), "spend_to_date"))
+    if "raised" in rows.columns:
+        alert = F.coalesce(F.try_element_at("raised", "threshold_pct"), alert)
     return (
-        stack([daily_spend.join(budgets, "line_id"), budgets])
-        .withColumn("spend_to_date", so_far)
+        rows.withColumn("spend_to_date", F.sum("spend").over(so_far))
+        .withColumn("budget", F.first("budget").over(so_far))
         .withColumn("threshold_pct", F.explode(F.lit(THRESHOLD_PERCENTAGES)))
         .groupBy("line_id", "threshold_pct", "budget")
         .agg(
-            F.min(reached_on).alias("reached_on"),
-            F.min_by("spend_to_date", reached_on).alias("spend_to_date"),
+            F.min(alert["reached_on"]).alias("reached_on"),
+            F.min_by(alert["spend_to_date"], alert["reached_on"]).alias("spend_to_date"),
+            money_total("spend").alias("line_spend"),
         )
     )

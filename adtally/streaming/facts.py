@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from adtally.datasets.facts import MEDIA_SOURCES, as_facts
 from adtally.functions.measures import MEDIA_MEASURES, MONEY, PRODUCT_MEASURES
 from adtally.operators.coercion import conversions
-from adtally.operators.frames import stack, stack_labelled
+from adtally.operators.frames import stack_labelled
 from adtally.operators.revisions import RECORD_KEY
 from adtally.sinks.curated import CuratedTable
 from adtally.sources.tables import GOLD_LINE, GOLD_SKU, PRODUCTS, Table
@@ -90,7 +90,7 @@ def start_sku_facts(warehouse: Warehouse, settings: StreamSettings) -> Streaming
     def update(batch: DataFrame, batch_id: int) -> None:
         entry = record_batch(batch, batch_id, settings.folder(LIVE_SKU, "ledger"))
         facts.replace_partitions(updated_totals(entry, facts, [*PRODUCT_MEASURES, "rejected"]))
-        rejects = stack([entry.earlier, entry.arrived]).where(F.col("raw_value").isNotNull())
-        set_aside.replace_partitions(rejects.select(*REJECTED_AMOUNTS.columns).distinct())
+        rejects = entry.arrived.where(F.col("raw_value").isNotNull())
+        set_aside.upsert(rejects.select(*REJECTED_AMOUNTS.columns).distinct())
 
     return settings.start(arrivals, LIVE_SKU, update)

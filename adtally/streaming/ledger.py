@@ -3,25 +3,36 @@
 A revision or a copy can come however late, so no record may ever be forgotten. In a state store
 that would be a key per record on the executors, for ever. Here old days just lie in shared storage
 and cost nothing until a late row touches them.
+
+Each micro-batch is written as a *run*, and every four runs of one size are merged into one that is
+sorted by day and record. After n micro-batches there are at most 3 log4(n) runs to look at, and the
+ids that have just arrived lead the scan to a few row groups in each.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
+from functools import cached_property
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from adtally.errors import LostDataError
 from adtally.operators.joins import lookup
 from adtally.plans.window import LoadWindow
-from adtally.runtime.files import join_path, read_text, write_text
-from adtally.sinks.partitions import overwrite_partitions
+from adtally.runtime.files import exists, join_path, read_text, write_text
+from adtally.sinks.partitions import overwrite_table
+
+_RUNS_PER_MERGE = 4
+_RECORD = "record_id"
 
 # Late rows spread a micro-batch over many days. Folders by week keep that to a few files per task.
 _WEEK = "week_of"
-_BATCH = "micro_batch"
+
+# Lists the days of a run, once all of it is written.
+_DAYS = "_DAYS"
 
 # Holds the id of the last micro-batch that was begun.
 _LAST_BEGUN = "_LAST_BEGUN"
@@ -33,44 +44,97 @@ class Entry:
 
     Attributes:
         arrived: Its rows.
+        day: Their column by which the ledger is kept.
         days: The days that they belong to.
-        earlier: The rows that the micro-batches before it brought for those days.
+        known_days: Those of the days for which earlier micro-batches brought rows.
+        earlier: Those rows.
         follows_on: Whether the stream's tables are just as the previous micro-batch left them.
             That is not so for the first one, nor for one that is repeated after a failure.
     """
 
     arrived: DataFrame
-    days: Sequence[date]
+    day: str
+    days: Collection[date]
+    known_days: Collection[date]
     earlier: DataFrame
     follows_on: bool
 
     def earlier_with_same(self, keys: Sequence[str]) -> DataFrame:
         """The earlier rows that agree in ``keys`` with a row that has just arrived."""
-        return lookup(self.earlier, self.arrived.select(*keys).distinct(), keys, "left_semi")
+        near = self.earlier.where(self._among_arrived_ids) if _RECORD in keys else self.earlier
+        return lookup(near, self.arrived.select(*keys).distinct(), keys, "left_semi")
+
+    @cached_property
+    def _among_arrived_ids(self) -> Column:
+        """Literal bounds, which reach the scan, around the ids that have arrived for each day."""
+        bounds = self.arrived.groupBy(self.day).agg(F.min(_RECORD), F.max(_RECORD)).collect()
+        return _any_of(
+            [
+                LoadWindow.of_days([day]).holds_row(self.day) & F.col(_RECORD).between(low, high)
+                for day, low, high in bounds
+                if day in self.known_days
+            ]
+        )
 
 
 def record_batch(batch: DataFrame, batch_id: int, ledger: str, day: str = "report_date") -> Entry:
     """Add a micro-batch to the ledger. Call this before changing any of the stream's tables.
 
     The batch is read once and not shuffled. If it is repeated after a restart, it overwrites its
-    own files, so nothing is there twice.
+    own run and those that it merged, so nothing is there twice.
     """
     spark = batch.sparkSession
     follows_on = _begin(spark, ledger, batch_id)
-    days = _append(batch, batch_id, ledger, day)
-    nothing = batch.limit(0)
-    if not days:
-        return Entry(nothing, days, nothing, follows_on)
 
-    def read(folders: Sequence[str]) -> DataFrame:
-        return spark.read.schema(batch.schema).option("basePath", ledger).parquet(*folders)
+    def read(runs: Mapping[str, Collection[date]]) -> DataFrame:
+        weeks = {
+            join_path(run, f"{_WEEK}={each - timedelta(each.weekday())}")
+            for run, days in runs.items()
+            for each in days
+        }
+        return spark.read.schema(batch.schema).parquet(*sorted(weeks)) if weeks else batch.limit(0)
+
+    def by_week(rows: DataFrame) -> DataFrame:
+        return rows.withColumn(_WEEK, F.date_sub(day, F.weekday(day)))
+
+    for merged, parts in _merges_before(ledger, batch_id):
+        rows = by_week(read({run: _days_of(spark, run) for run in parts}))
+        _write_run(rows.orderBy(_WEEK, day, _RECORD), merged, day)
 
-    mondays = sorted({each - timedelta(days=each.weekday()) for each in days})
-    weeks = [join_path(ledger, f"{_WEEK}={monday}") for monday in mondays]
-    arrived = read([join_path(week, f"{_BATCH}={batch_id}") for week in weeks])
-    came_before = (F.col(_BATCH) < batch_id) & LoadWindow.of_days(days).holds_row(day)
-    earlier = read(weeks).where(came_before) if batch_id else nothing
-    return Entry(arrived.select(*batch.columns), days, earlier.select(*batch.columns), follows_on)
+    own = _run(ledger, 1, batch_id)
+    days = _write_run(by_week(batch).sortWithinPartitions(_WEEK, day, _RECORD), own, day)
+    shared = {run: _days_of(spark, run) & days for run in _runs_before(ledger, batch_id)}
+    known_days = set().union(*shared.values())
+    earlier = LoadWindow.of_days(known_days).restrict(read(shared), day)
+    return Entry(read({own: days}), day, days, known_days, earlier, follows_on)
+
+
+def _run(ledger: str, size: int, number: int) -> str:
+    """Where the run of that size and number lies.
+
+    Folders are used again in turn, which is how merged runs go. One spare folder keeps the parts of
+    the latest merge whole for as long as that merge may have to be repeated.
+    """
+    return join_path(ledger, f"run-of-{size}-{number % (_RUNS_PER_MERGE + 1)}")
+
+
+def _runs_before(ledger: str, batch_id: int) -> Iterator[str]:
+    """The runs that together hold each earlier micro-batch once."""
+    size = 1
+    while complete := batch_id // size:
+        unmerged = range(complete - complete % _RUNS_PER_MERGE, complete)
+        yield from (_run(ledger, size, number) for number in unmerged)
+        size *= _RUNS_PER_MERGE
+
+
+def _merges_before(ledger: str, batch_id: int) -> Iterator[tuple[str, list[str]]]:
+    """The runs that end with the previous micro-batch, smallest first, each with its parts."""
+    size = 1
+    while batch_id and batch_id % (size * _RUNS_PER_MERGE) == 0:
+        end = batch_id // size
+        parts = [_run(ledger, size, number) for number in range(end - _RUNS_PER_MERGE, end)]
+        size *= _RUNS_PER_MERGE
+        yield _run(ledger, size, batch_id // size - 1), parts
 
 
 def _begin(spark: SparkSession, ledger: str, batch_id: int) -> bool:
@@ -81,13 +145,24 @@ def _begin(spark: SparkSession, ledger: str, batch_id: int) -> bool:
     return last_begun == str(batch_id - 1)
 
 
-def _append(batch: DataFrame, batch_id: int, ledger: str, day: str) -> list[date]:
-    """Store the micro-batch and return its days."""
+def _write_run(rows: DataFrame, run: str, day: str) -> set[date]:
+    """Make the rows the run's only content and return their days."""
     touched = Observation()
-    placed = (
-        batch.observe(touched, F.collect_set(day).cast("array<string>").alias("days"))
-        .withColumns({_WEEK: F.date_sub(day, F.weekday(day)), _BATCH: F.lit(batch_id)})
-        .sortWithinPartitions(_WEEK, _BATCH, day)
-    )
-    overwrite_partitions(placed, _WEEK, _BATCH).parquet(ledger)
-    return [date.fromisoformat(text) for text in touched.get["days"]]
+    observed = rows.observe(touched, F.collect_set(day).cast("array<string>").alias("days"))
+    overwrite_table(observed, _WEEK).parquet(run)
+    write_text(rows.sparkSession, join_path(run, _DAYS), "\n".join(sorted(touched.get["days"])))
+    return set(map(date.fromisoformat, touched.get["days"]))
+
+
+def _days_of(spark: SparkSession, run: str) -> set[date]:
+    if not exists(spark, join_path(run, _DAYS)):
+        raise LostDataError(f"the ledger lacks {run}; start the stream with a new state folder")
+    return set(map(date.fromisoformat, read_text(spark, join_path(run, _DAYS)).split()))
+
+
+def _any_of(conditions: Sequence[Column]) -> Column:
+    """A balanced disjunction, so that thousands of days make no deep expression."""
+    if len(conditions) < 2:
+        return conditions[0] if conditions else F.lit(False)
+    middle = len(conditions) // 2
+    return _any_of(conditions[:middle]) | _any_of(conditions[middle:])

@@ -37,17 +37,11 @@ def updated_totals(
     if entry.follows_on:
         so_far = counting(entry.earlier_with_same(record_key))
         parts = [
-            _stored_totals(entry, stored),
+            # Stored totals of days that the ledger did not know are left from an older stream.
+            stored.read_partitions(map(str, entry.known_days)),
             so_far.withColumns({name: -F.col(name) for name in summed}),
             counting(so_far, entry.arrived),
         ]
     else:
         parts = [counting(entry.earlier, entry.arrived)]
     return stack(parts).groupBy(*stored.table.keys).agg(*totals(*summed)).where(F.col(RECORDS) > 0)
-
-
-def _stored_totals(entry: Entry, stored: CuratedTable) -> DataFrame:
-    """Those of the days that the ledger knew already; any others are left from an older stream."""
-    one_per_day = entry.earlier.select("report_date").distinct()
-    rows = stored.read_partitions(map(str, entry.days))
-    return rows.join(F.broadcast(one_per_day), "report_date", "left_semi")

@@ -3,12 +3,15 @@
 from datetime import date
 from itertools import count, product
 from pathlib import Path
+from random import Random
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from adtally.crosscheck import crosscheck_sql
+from adtally.errors import LostDataError
+from adtally.sinks.curated import CuratedTable
 from adtally.sources.tables import BOOKINGS, DELIVERY_LOGS, ENGAGEMENT, PRODUCTS
 from adtally.sources.warehouse import Locations, Warehouse
 from adtally.streaming import alerts, facts, monitors
@@ -24,7 +27,9 @@ from tests.support import (
     duckdb_result,
     files_below,
     rows_of,
+    write_tables,
 )
+from tests.test_query_plans import plan_of
 
 STREAMS = {
     trials.stream_line_facts: (facts.start_line_facts, facts.LIVE_LINE),
@@ -106,6 +111,65 @@ def test_the_ledger_tells_a_next_micro_batch_from_a_first_or_repeated_one(spark,
     assert record(3, 3, 3) == (True, 4, [(3,)])
 
 
+def test_the_ledger_stays_a_few_files_through_merges_and_repeats(spark, tmp_path):
+    for batch_id in sorted([*range(22), 4, 16, 16, 20]):
+        rows = arrow_table(ENGAGEMENT, [delivery(batch_id + n, "2024-01-01") for n in (0, 1)])
+        batch = spark.createDataFrame(rows, ENGAGEMENT.ddl).coalesce(1)
+        entry = record_batch(batch, batch_id, str(tmp_path))
+        assert entry.earlier.count() == 2 * batch_id
+        assert len(entry.earlier.inputFiles()) <= 6 and len(files_below(tmp_path)) <= 11
+    met_before = entry.earlier_with_same(["record_id"]).select("record_id")
+    assert "GreaterThanOrEqual(record_id,21)" in plan_of(met_before)
+    assert rows_of(met_before) == [(21,)]
+    with pytest.raises(LostDataError, match="new state folder"):
+        record_batch(batch, 5, str(tmp_path / "lost"))
+
+
+def test_alerts_read_no_daily_spend_from_before_the_days_that_arrive(feeds, tmp_path, monkeypatch):
+    random, rows, days_read = Random(1), [], []
+    bookings = [
+        {"line_id": n, "updated_at": "2024-01-01", "budget": str(60 * n)} for n in (1, 2, 3)
+    ]
+    feeds.deliver(BOOKINGS, *bookings)
+    read_partitions, record = CuratedTable.read_partitions, alerts.record_batch
+
+    def noting_the_batch(*arguments):
+        entry = record(*arguments)
+        days_read.append((str(min(entry.days)), []))
+        return entry
+
+    def noting_the_days(table, partitions):
+        stored = read_partitions(table, partitions)
+        if table.table.name == "daily_spend":
+            days_read[-1][1].extend(Path(file).parent.name[-10:] for file in stored.inputFiles())
+        return stored
+
+    monkeypatch.setattr(alerts, "record_batch", noting_the_batch)
+    monkeypatch.setattr(CuratedTable, "read_partitions", noting_the_days)
+    for number in range(20):
+        for record_id in range(3):
+            day = f"2024-01-{max(1, number - random.randrange(5)):02d}"
+            values = {"line_id": random.randint(1, 4), "spend": random.randint(-20, 40)}
+            rows.append(delivery(record_id, day, revision=number + 1, **values))
+        feeds.deliver(ENGAGEMENT, *rows[-3:])
+    feeds.drain(alerts.start_budget_alerts)
+
+    assert len(days_read) == 20 and all(min(read) >= first for first, read in days_read)
+    whole = write_tables(tmp_path / "whole", engagement_metrics=rows, campaign_data=bookings)
+    expected = duckdb_result(whole, crosscheck_sql(trials.stream_budget_alerts))
+    assert expected.num_rows > 3
+    assert_same_result(alerts.raised_alerts(feeds.warehouse), expected)
+
+
+def test_a_changed_budget_is_held_against_the_lines_whole_history(feeds):
+    for day, budget in ((1, "100"), (2, "20")):
+        feeds.deliver(BOOKINGS, {"line_id": 1, "updated_at": f"2024-01-0{day}", "budget": budget})
+        feeds.deliver(ENGAGEMENT, delivery(day, f"2024-01-0{day}", spend=10))
+        feeds.drain(alerts.start_budget_alerts)
+    standing = alerts.raised_alerts(feeds.warehouse).selectExpr("threshold_pct", "day(reached_on)")
+    assert rows_of(standing) == [(50, 1), (90, 2), (100, 2)]
+
+
 def test_a_revision_takes_its_record_to_another_line_and_touches_no_other_day(feeds):
     feeds.deliver(BOOKINGS)
     feeds.deliver(
