@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from adtally.models import audiences, categories, click_rate, forecast, response
 from adtally.quality import completeness, deliveries, previews, reconciliation, text_values
 from adtally.reports import bookings, channels, estimates, performance, products, trends
-from adtally.trials import loads, publishing, recovery, staging, streams
+from adtally.trials import later_runs, loads, publishing, recovery, staging, streams
 
 Query = Callable[..., DataFrame]
 
@@ -31,6 +31,11 @@ TRIAL_RUNS: tuple[Query, ...] = (
     loads.configured_sql_dataset,
     loads.configured_sql_upsert,
     loads.social_fiscal_summary,
+    later_runs.load_with_lookback,
+    later_runs.load_catalog_tables,
+    later_runs.load_shared_target,
+    later_runs.refresh_campaign_tables,
+    later_runs.fiscal_month_close,
     recovery.restart_after_stop,
     recovery.catch_up_in_slices,
     recovery.successive_daily_loads,
@@ -74,6 +79,7 @@ CHECKS: tuple[Query, ...] = (
     previews.upsert_change_audit,
     text_values.coerce_lenient_decimal,
     text_values.coerce_lenient_date,
+    text_values.coerce_date_patterns,
     text_values.coerce_reject_log,
 )
 

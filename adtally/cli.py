@@ -13,6 +13,7 @@ from adtally.catalog import Query, all_queries
 from adtally.config.reader import choose, configured_connections, packaged_config
 from adtally.errors import AdtallyError, ConfigError
 from adtally.jobs import recovery
+from adtally.jobs.closing import FiscalMonth, close_month
 from adtally.jobs.compact import compact
 from adtally.jobs.export import export_line_facts, write_statements
 from adtally.jobs.load import Loader, run_load
@@ -25,7 +26,7 @@ from adtally.runtime.files import exists
 from adtally.runtime.session import open_session
 from adtally.sinks.curated import CuratedTable
 from adtally.sources.tables import DELIVERY_LOGS, Table
-from adtally.sources.warehouse import Locations, Warehouse
+from adtally.sources.warehouse import Locations, Warehouse, catalog_name
 from adtally.streaming import alerts, facts, monitors
 from adtally.streaming.progress import StreamSettings
 
@@ -126,6 +127,11 @@ def _compact(args: Namespace) -> None:
         compact(warehouse, log)
 
 
+def _close(args: Namespace) -> None:
+    """Book a fiscal month's spend per advertiser, and adjust the months closed before it."""
+    close_month(_warehouse(args), args.month, args.opened, args.grace_days)
+
+
 def _export(args: Namespace) -> None:
     """Write the curated line facts strictly between two dates, or all, as daily CSV files."""
     window = LoadWindow(args.start_date, args.end_date or date.max)
@@ -174,7 +180,7 @@ def _parser() -> ArgumentParser:
         sub = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         sub.set_defaults(run=run, source=None, staging=None, use_compacted=False)
         for layer in folders:
-            sub.add_argument(f"--{layer}", required=True, help=f"folder of the {layer} tables")
+            sub.add_argument(f"--{layer}", required=True, help="a folder, or catalog:NAMESPACE")
         return sub
 
     def dates(sub: ArgumentParser, *names: str) -> None:
@@ -208,6 +214,11 @@ def _parser() -> ArgumentParser:
 
     command(_compact, "source", "gold")
 
+    close = command(_close, "source", "gold")
+    close.add_argument("--month", required=True, type=_fiscal_month, help="such as 2024-03")
+    close.add_argument("--opened", required=True, type=_fiscal_month, help="the ledger's first one")
+    close.add_argument("--grace-days", type=int, default=2)
+
     for sub in (command(_export, "gold"), command(_statements, "gold")):
         sub.add_argument("--output", required=True, help="the folder to write to")
         dates(sub, "start", "end")
@@ -239,6 +250,10 @@ def _date(text: str) -> date | None:
         raise ArgumentTypeError(str(error)) from None
 
 
+def _fiscal_month(text: str) -> FiscalMonth:
+    return FiscalMonth(*map(int, text.split("-")))
+
+
 def _warehouse(args: Namespace) -> Warehouse:
     connections = configured_connections(args.connections or {})
     folders = args.source or args.gold, args.gold, args.staging
@@ -249,7 +264,10 @@ def _warehouse(args: Namespace) -> Warehouse:
 def _loaded_warehouse(args: Namespace) -> Warehouse:
     """Refuses a gold folder that is not there; a mistyped one would pass for empty tables."""
     warehouse = _warehouse(args)
-    if not exists(warehouse.spark, args.gold):
+    if namespace := catalog_name(args.gold):
+        if not warehouse.spark.catalog.databaseExists(namespace):
+            raise ConfigError(f"there is no gold namespace {namespace}")
+    elif not exists(warehouse.spark, args.gold):
         raise ConfigError(f"there is no gold folder {args.gold}")
     return warehouse
 

@@ -1,0 +1,2 @@
+SELECT 'age' AS breakdown, * RENAME (age_band AS segment) FROM load_age_facts
+UNION ALL SELECT 'gender', * FROM load_gender_facts
