@@ -1,12 +1,12 @@
 """Pack pieces of documents into training sequences by vector best-fit.
 
-A sequence has three capacities: tokens, documents and attention cost, the sum of its pieces' squared
-lengths. Longest first, each piece goes to the open sequence that has room in all three and scores
-best, or else opens one. The two scores are those of Panigrahy et al., "Heuristics for Vector Bin
-Packing", over residuals that are scaled by their capacities.
+A sequence has three capacities: tokens, documents and attention cost, the sum of its pieces'
+squared lengths. Longest first, each piece goes to the open sequence that has room in all three and
+scores best, or else opens one. The two scores are those of Panigrahy et al., "Heuristics for Vector
+Bin Packing", over residuals that are scaled by their capacities.
 
-Pieces are dealt by hash into shards that are packed apart. Every shard so has the whole corpus's mix
-of lengths, however the input is ordered or skewed, and leaves about one sequence part-filled.
+Pieces are dealt by hash into shards that are packed apart. Every shard so has the whole corpus's
+mix of lengths, however the input is ordered or skewed, and leaves about one sequence part-filled.
 """
 
 from __future__ import annotations
@@ -71,7 +71,8 @@ def pack_pieces(
     A piece needs its ``length`` in tokens; one that is null, negative or too long for any sequence
     is an error. ``key`` names the columns that tell pieces apart. They pick the shard and break
     ties, so the result does not depend on partitioning. Null or repeated keys are packed like any
-    others. All columns are carried along, but for two with the added names, which are replaced.
+    others; a key with very many rows is spread over the shards by its rows' places. All columns are
+    carried along, but for two with the added names, which are replaced.
     """
     ship_library(pieces.sparkSession)
     stored = materialize(pieces.drop("sequence_id", "offset"), "pieces")
@@ -84,9 +85,8 @@ def pack_pieces(
         sequence_ids = pa.array(sequences * shards + shard[0].as_py())
         return table.append_column("sequence_id", sequence_ids).append_column("offset", [offsets])
 
-    shard = F.pmod(F.xxhash64(*key), F.lit(shards))
     schema = StructType([*stored.schema]).add("sequence_id", "long").add("offset", "long")
-    sharded = stored.select(shard.alias("shard"), F.struct("*").alias("row"))
+    sharded = _dealt(stored, key, shards, hot_above=shard_pieces // 16 + 1)
     # Left to itself Spark would merge these small but costly partitions into a few tasks.
     return sharded.repartition(shards, "shard").groupBy("shard").applyInArrow(pack_shard, schema)
 
@@ -94,7 +94,7 @@ def pack_pieces(
 def assemble_sequences(placed: DataFrame) -> DataFrame:
     """Per ``sequence_id``: its pieces' ``packed_ids`` as one value, and their ``boundaries``."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "packed_ids")))
-    joined = F.aggregate(in_order["packed_ids"], F.lit(b""), lambda all_ids, ids: F.concat(all_ids, ids))
+    joined = F.aggregate(in_order["packed_ids"], F.lit(b""), lambda a, b: F.concat(a, b))
     return placed.groupBy("sequence_id").agg(
         joined.alias("packed_ids"), in_order["offset"].alias("boundaries")
     )
@@ -125,3 +125,13 @@ def best_fit(lengths: np.ndarray, rules: PackingRules) -> tuple[np.ndarray, np.n
         sequences[number], offsets[number] = chosen, rules.tokens - residuals[0, chosen]
         residuals[:, chosen] -= needs
     return sequences, offsets
+
+
+def _dealt(stored: DataFrame, key: Sequence[str], shards: int, hot_above: int) -> DataFrame:
+    """Each piece of a stored table as the struct ``row``, with its ``shard``."""
+    place = stored.metadataColumn("_metadata")["row_index"]
+    rows = stored.select(F.xxhash64(*key), place, F.struct("*")).toDF("key", "place", "row")
+    hot = materialize(rows.groupBy("key").count().where(F.col("count") > hot_above), "hot-keys")
+    salt = F.when(F.col("count").isNotNull(), F.col("place"))
+    shard = F.pmod(F.xxhash64("key", salt), F.lit(shards))
+    return rows.join(hot, "key", "left").select(shard.alias("shard"), "row")

@@ -86,7 +86,13 @@ def test_the_sample_is_cut_rightly_and_packed_tightly(spark, sample_tables):
 
 
 def test_sequences_of_many_shards_give_back_every_document(spark):
-    texts = [*ODD_TEXTS, "a " * 31, "a " * 32, prose(0, 3000), *(prose(n, n % 17) for n in range(200))]
+    texts = [
+        *ODD_TEXTS,
+        "a " * 31,
+        "a " * 32,
+        prose(0, 3000),
+        *(prose(n, n % 17) for n in range(200)),
+    ]
     rules = PackingRules(32, documents=5)
     pieces = token_pieces(documents(spark, texts), rules.longest_piece, end_id=0)
     assert plan_of(pieces).count("ArrowEvalPython") == 1
@@ -101,6 +107,13 @@ def test_sequences_of_many_shards_give_back_every_document(spark):
     assert rows_of(pack_pieces(placed.repartition(7), rules, shard_pieces=100)) == rows_of(placed)
 
 
+def test_a_key_that_most_rows_share_is_spread_over_the_shards(spark):
+    pieces = spark.range(3000).selectExpr("greatest(id, 2000) doc_id", "0 piece", "8L length")
+    placed = pack_pieces(pieces, PackingRules(8), shard_pieces=100)
+    sizes = [rows for _, rows in rows_of(placed.groupBy(F.col("sequence_id") % 30).count())]
+    assert sum(sizes) == 3000 and max(sizes) < 250
+
+
 def test_null_ids_repeated_rows_clashing_columns_and_no_rows(spark):
     table = documents(spark, ["a", "a", None], ids=[4, 4, None])
     table = table.withColumns(dict.fromkeys(["length", "pieces", "id", "offset"], F.lit("x")))
