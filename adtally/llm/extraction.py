@@ -1,8 +1,8 @@
 """Extract the main text of web pages by what the pages of their host have in common.
 
 The token streams of a host's pages are concatenated, and a suffix array finds the long substrings
-that occur in several distinct pages. Blocks that these cover are boilerplate, and the unique runs of
-blocks around the page's core are its text.
+that occur in several distinct pages. Blocks that these cover are boilerplate, and the unique runs
+of blocks around the page's core are its text.
 
 A large host is dealt into shards, so that no task holds it whole. That loses no repeat: a substring
 on some share of a host's pages is on that share of at least one shard's pages (Savasere, Omiecinski
@@ -13,16 +13,23 @@ pages of the host. The three passes read the same shuffle of the parsed pages.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from adtally.llm.arrays import covered, look_up, offsets, owners, run_sums, split_words, window_hashes
+from adtally.llm.arrays import (
+    covered,
+    look_up,
+    offsets,
+    owners,
+    run_sums,
+    split_words,
+    window_hashes,
+)
 from adtally.llm.markup import Block, Box, Role, parse_page
 from adtally.llm.suffixes import common_prefixes, suffix_array
 from adtally.llm.workers import with_computed
@@ -103,22 +110,19 @@ def _with_shards(rows: DataFrame, shard_bytes: int) -> DataFrame:
         F.ceil(F.sum(size) / shard_bytes).alias("shards"), F.count("*").alias("host_pages")
     )
     large = materialize(hosts.where(F.col("shards") > 1), "large-hosts")
-    page, shards = F.xxhash64("id", "url"), F.coalesce("shards", F.lit(1))
+    page, shards = F.xxhash64("id", "url", "html"), F.coalesce("shards", F.lit(1))
+    site = F.when(F.col("host").isNotNull(), F.xxhash64("host")).otherwise(page)
     return rows.join(large, "host", "left").select(
         "id",
         "url",
         "html",
-        _site(F.col("host"), page).alias("site"),
+        site.alias("site"),
         F.pmod(page, shards).alias("shard"),
         shards.alias("shards"),
         "host_pages",
     )
 
 
-def _site(host: Column, page: Column) -> Column:
-    return F.when(host.isNotNull(), F.xxhash64(host)).otherwise(F.xxhash64(page, "html"))
-
-
 def _summed_for_each_shard(repeats: DataFrame) -> GroupedData:
     """Each substring's pages over the whole host, handed to every shard of the host."""
     tasks = repeats.sparkSession.sparkContext.defaultParallelism
@@ -128,7 +132,7 @@ def _summed_for_each_shard(repeats: DataFrame) -> GroupedData:
         .agg(F.sum("pages").alias("pages"))
     )
     every_shard = F.explode(F.sequence(F.lit(0).cast("long"), F.col("shards") - 1))
-    return summed.select("site", every_shard.alias("shard"), "gram", "pages").groupBy("site", "shard")
+    return summed.withColumn("shard", every_shard).groupBy("site", "shard")
 
 
 def _parse(pages: pa.Array) -> dict:
@@ -208,7 +212,7 @@ class _Shard:
 
 
 def _unique_runs(
-    blocks: Sequence[Block], boxes: Sequence[Box], common: Sequence[float], template: Sequence[float]
+    blocks: list[Block], boxes: list[Box], common: list[float], template: list[float]
 ) -> list[str]:
     """The texts of the blocks to keep, given how much of each is common or template text.
 
@@ -240,7 +244,7 @@ def _unique_runs(
     return [block.text for block, *shares in zip(blocks, common, template) if stays(block, *shares)]
 
 
-def _declared_scope(blocks: Sequence[Block], boxes: Sequence[Box], weights: Sequence[float]) -> int:
+def _declared_scope(blocks: list[Block], boxes: list[Box], weights: list[float]) -> int:
     """The article, else the main element, else the page (box 0). A mere teaser is no article."""
     totals = list(weights)
     titled = {block.box for block in blocks if block.is_title}

@@ -117,12 +117,14 @@ class _Page:
         self._landmarks: dict[str, int] = {}
         self._texts: list[str] = []
         self._link_chars = 0
+        self._line_is_blank = False
 
     def add_text(self, text: str) -> None:
         element = self._stack[-1]
         if not element.muted:
             text = unescape(_OVERLONG_NUMBER.sub("\ufffd", text)) if "&" in text else text
             self._texts.append(text)
+            self._line_is_blank = self._line_is_blank and text.isspace()
             self._link_chars += len(text.strip()) if element.linked else 0
 
     def open(self, tag: str, attributes: str) -> None:
@@ -131,8 +133,9 @@ class _Page:
             self.close("p")
             if tag in _CLOSED_BY_SIBLING and self._stack[self._stack[-1].block_depth].tag == tag:
                 self.close(tag)
+        if tag == "br":
+            self._break_line()
         if tag in _VOID or (not is_block and attributes.endswith(('"/', "'/", " /"))):
-            self.add_text(" " if tag == "br" else "")
             return
 
         _, box, block_depth, in_article, linked, muted = self._stack[-1]
@@ -178,6 +181,13 @@ class _Page:
             dropped[number] = dropped[box.parent] or is_furniture
         return [block for block in self._blocks if not dropped[block.box]], self._boxes
 
+    def _break_line(self) -> None:
+        """One break is white space, and two in a row end the block."""
+        if self._line_is_blank:
+            self._end_block()
+        self._texts.append(" ")
+        self._line_is_blank = True
+
     def _end_block(self) -> None:
         if self._texts and (text := " ".join("".join(self._texts).split())):
             link_share = min(self._link_chars / len(text), 1.0)
@@ -196,12 +206,13 @@ def _declared_role(tag: str, attributes: str, in_article: bool) -> tuple[Role, s
     names = [name for name in names.split() if not _INCIDENTAL_NAME.search(name)]
     words = {word.lower() for name in names for word in _NAME_WORD.findall(name)}
     signs = (words & _FURNITURE_WORDS) | ({tag} & _FURNITURE_TAGS) | ({aria} & _FURNITURE_ROLES)
+    signs -= {"header"} if in_article else set()
     hidden = "hidden" in values or values.get("aria-hidden") == "true"
     if tag in ("html", "body"):
         return Role.PLAIN, ""
     if "main" in (tag, aria):
         return Role.MAIN, classes
-    if signs - {"header" if in_article else ""} or hidden or _INVISIBLE.search(values.get("style", "")):
+    if signs or hidden or _INVISIBLE.search(values.get("style", "")):
         return Role.FURNITURE, classes
     marks = [tag, aria, values.get("itemprop", ""), *names]
     is_article = tag in _CONTAINERS and any(map(_ARTICLE_NAME.fullmatch, marks))

@@ -12,7 +12,8 @@ from tests.llm.corpus import plan_of, prose, records
 from tests.support import rows_of
 
 FURNISHED = """<!DOCTYPE html><html><head><title>Tab</title><style>p{}</style>
-<script>var t="</p><article>";</script></head><body class="has-sidebar"><header><h1>Site</h1></header>
+<script>var t="</p><article>";</script></head>
+<body class="has-sidebar"><header><h1>Site</h1></header>
 <nav><a href="/">Home</a></nav><div id="cookieNotice">We use cookies</div><!-- <p>note</p> -->
 <main><article class="post tag-social"><header><h1>The  title</h1></header>
 <p title="a > b">One <b>bo</b>ld &amp;lt; caf&eacute;&#33;<br>next\n line<span class="ad">Buy</span>
@@ -23,9 +24,11 @@ FURNISHED = """<!DOCTYPE html><html><head><title>Tab</title><style>p{}</style>
 <aside><p>Popular</p></aside><footer>&copy; Site</footer>"""
 
 SINGLE_PAGES = {
-    FURNISHED: "The title|One bold &lt; café! next line|1 < 2, see the long name of a source|First|Second",
-    "<div><a href=/>Home</a> <a href=/b>News</a></div><div><p>Only text</p><p>here": "Only text|here",
-    "<form><div class='layout sidebar-left'><main><p>Wrapped whole</main></div></form>": "Wrapped whole",
+    FURNISHED: "The title|One bold &lt; café! next line|"
+    "1 < 2, see the long name of a source|First|Second",
+    "<div><a href=/>Home</a> <a href=/b>News</a></div><div><p>Only</p><p>here": "Only|here",
+    "<td>one<br>line<br/> <br />two": "one line|two",
+    "<form><div class='layout sidebar-left'><main><p>Wrapped</main></div></form>": "Wrapped",
     f"<div><p>{prose(1, 50)}</div><section><article>Teaser</article></section>": prose(1, 50),
     "<article><pre><span class=comment># code</span></pre></b></div><p>on": "# code|on",
     "<body><nav>Menu</nav><div class=ad>Advert</div><article></article>": "",
@@ -36,12 +39,16 @@ SINGLE_PAGES = {
 
 
 def pages(spark, htmls, host="example.org"):
-    rows = [(number, host and f"https://{host}/{number}", html) for number, html in enumerate(htmls)]
+    rows = [
+        (number, host and f"https://{host}/{number}", html) for number, html in enumerate(htmls)
+    ]
     return spark.createDataFrame(rows, "page_id long, url string, html string")
 
 
 def texts_of(table, **options):
-    return [row["text"].replace("\n\n", "|") for row in records(extract_main_text(table, **options))]
+    return [
+        row["text"].replace("\n\n", "|") for row in records(extract_main_text(table, **options))
+    ]
 
 
 def paragraphs(texts):
@@ -56,7 +63,9 @@ def test_pages_without_a_host_are_read_by_their_markup(spark):
 def test_repeats_are_removed_alike_however_the_host_is_split(spark, shard_bytes):
     """No markup tells the parts apart. Each advert is on just two of the hundred pages."""
     quote, notice = prose(-1, 20), prose(-2, 60)
-    articles = [[prose(100 + n, 30), *[quote] * (n % 3 == 0), prose(200 + n, 8)] for n in range(100)]
+    articles = [
+        [prose(100 + n, 30), *[quote] * (n % 3 == 0), prose(200 + n, 8)] for n in range(100)
+    ]
     htmls = [
         f"<div>{prose(300 + n // 2, 50)}</div>"
         f"<div>{paragraphs([*article, f'Thank you for reading all of our story number {n}'])}</div>"
@@ -78,21 +87,33 @@ def test_only_distinct_pages_of_one_host_make_a_repeat(spark):
 def test_copies_of_an_article_keep_their_text(spark, others):
     articles = [["Title", prose(1, 40), prose(2, 9)]] * 6
     articles += [[f"Title {n}", prose(10 + n, 40), prose(50 + n, 9)] for n in range(others)]
-    htmls = [f"<article><h1>{a}</h1><p>{b}</p><div>{c}</div></article><div>Ad</div>" for a, b, c in articles]
+    htmls = [
+        f"<article><h1>{a}</h1><p>{b}</p><div>{c}</div></article><div>Ad</div>"
+        for a, b, c in articles
+    ]
     assert texts_of(pages(spark, htmls)) == list(map("|".join, articles))
 
 
 def test_very_long_pages_odd_rows_and_no_rows(spark):
     long = prose(1, 400_000)
-    htmls = [f"<p>{long}", "<div>" * 50_000 + "deep" + "</b>" * 50_000, "<p>same", "<p>same", "<a " * 50_000]
-    table = pages(spark, htmls).withColumns(dict.fromkeys(["text", "site", "id", "blocks"], F.lit(1)))
+    htmls = [
+        f"<p>{long}",
+        "<div>" * 50_000 + "deep" + "</b>" * 50_000,
+        "<p>same",
+        "<p>same",
+        "<a " * 50_000,
+    ]
+    table = pages(spark, htmls).withColumns(
+        dict.fromkeys(["text", "site", "id", "blocks"], F.lit(1))
+    )
     assert texts_of(table) == [long, "deep", "same", "same", ""]
     nulls = spark.createDataFrame([(None, None, "x")] * 2, "page_id long, url string, html string")
     assert rows_of(extract_main_text(nulls)) == [(None, None, "x")] * 2
     assert texts_of(pages(spark, [])) == []
 
 
-FRAGMENTS = "< > </ <p> </p> <li> <div </div> <b> </b> <nav> <main> <h1> <!-- --> <script> = \" ' &#1 & x"
+FRAGMENTS = """< > </ <p> </p> <li> <div </div> <b> </b> <br> <nav> <main> <h1>
+    <!-- --> <script> = " ' &#1 & x"""
 
 
 @given(st.lists(st.sampled_from([*FRAGMENTS.split(), " ", "9" * 5000]), max_size=40))
