@@ -2,42 +2,37 @@
 
 from __future__ import annotations
 
-import io
 import zipfile
 from collections.abc import Callable, Iterator
-from contextlib import closing
 from pathlib import Path
+from threading import Lock
 from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
+from pyspark import SparkContext, SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from adtally.runtime.files import join_path, locate
-from adtally.runtime.scratch import new_folder
-
 _PACKAGE = Path(__file__).resolve().parents[1]
 _supplied: WeakSet[SparkContext] = WeakSet()
+_supplying = Lock()
 
 
 def ship_library(spark: SparkSession) -> None:
-    """Let the executors import this library, whether or not it is installed there."""
-    if spark.sparkContext in _supplied:
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
-        for module in sorted(_PACKAGE.rglob("*.py")):
-            archive.write(module, module.relative_to(_PACKAGE.parent))
-    path = join_path(new_folder(spark, "code"), f"{_PACKAGE.name}-modules.zip")
-    file_system, target = locate(spark, path)
-    with closing(file_system.create(target, False)) as stream:
-        stream.write(content.getvalue())
-    spark.sparkContext.addPyFile(file_system.makeQualified(target).toString())
-    _supplied.add(spark.sparkContext)
+    """Let the executors import this library, installed there or not, as ``--py-files`` would."""
+    with _supplying:
+        if spark.sparkContext in _supplied:
+            return
+        path = Path(SparkFiles.getRootDirectory(), "outgoing", f"{_PACKAGE.name}-modules.zip")
+        path.parent.mkdir(exist_ok=True)
+        with zipfile.ZipFile(path, "w", strict_timestamps=False) as archive:
+            for module in sorted(_PACKAGE.rglob("*.py")):
+                archive.write(module, module.relative_to(_PACKAGE.parent))
+        spark.sparkContext.addPyFile(str(path))
+        _supplied.add(spark.sparkContext)
 
 
 def with_computed(
@@ -68,7 +63,7 @@ def with_computed(
 
 
 def slices(values: pa.Array, size: int) -> Iterator[pa.Array]:
-    """Consecutive runs of strings or lists, nulls made empty, each under ``size`` plus one value."""
+    """Runs of strings or lists, nulls made empty, each under ``size`` plus one value."""
     is_list = pa.types.is_list(values.type) or pa.types.is_large_list(values.type)
     lengths = pc.list_value_length(values) if is_list else pc.binary_length(values)
     sizes = lengths.fill_null(0).to_numpy().astype(np.int64)
