@@ -43,7 +43,8 @@ class CharacterModel:
         """
         levels = []
         while grams.shape[1]:
-            discount = (np.sum(counts == 1) + 1) / (np.sum(counts == 1) + 2 * np.sum(counts == 2) + 3)
+            once, twice = np.sum(counts == 1) + 1, np.sum(counts == 2) + 1
+            discount = once / (once + 2 * twice)
             context_hashes = _hashes(grams[:, :-1])
             contexts, context_of = np.unique(context_hashes, return_inverse=True)
             totals = np.bincount(context_of, counts)
@@ -52,12 +53,13 @@ class CharacterModel:
             hashes = mix(context_hashes, grams[:, -1])
             order = np.argsort(hashes)
             levels.append(Level(hashes[order], shares[order], contexts, passed_down))
-            _, first, counts = np.unique(_hashes(grams[:, 1:]), return_index=True, return_counts=True)
+            endings = _hashes(grams[:, 1:])
+            _, first, counts = np.unique(endings, return_index=True, return_counts=True)
             grams = grams[first, 1:]
         return cls(tuple(reversed(levels)))
 
     def bits(self, queries: list[GramQuery]) -> np.ndarray:
-        """The surprisal of each n-gram's last character, for the queries of :func:`gram_queries`."""
+        """The surprisal of each n-gram's last character, given their :func:`gram_queries`."""
         probability = np.array([1 / _ALPHABET])
         for level, query in zip(self.levels, queries):
             own = look_up(level.grams, level.shares, query.grams, 0)

@@ -2,7 +2,8 @@
 
 Training counts the n-grams of all labelled texts in Spark. Only the most frequent ones, up to a
 stated bound, leave the cluster to become the models. A tenth of the texts is first left out, to
-learn from it how sure the models are and what cross-entropy a true text of each language stays under.
+learn from it how sure the models are and what cross-entropy a true text of each language stays
+under.
 """
 
 from __future__ import annotations
@@ -57,7 +58,7 @@ def train_language_models(
     text has no limit.
     """
     if order < 1 or not 0 <= false_rejections < 1:
-        raise ValueError("the order must be positive, and the share of rejections from 0 to under 1")
+        raise ValueError("the order must be positive, and the share of rejections in [0, 1)")
     ship_library(labelled.sparkSession)
     rows = labelled.select(F.col(label_col).cast("string"), text_col).toDF("lang", "text").dropna()
     # Folds go by the text, so that no copy of a left-out text is learned from.
@@ -139,16 +140,16 @@ def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.R
 
 def _batch_counts(batch: pa.RecordBatch, order: int) -> Iterator[pa.Table]:
     for language in batch["lang"].unique():
+        own = batch.filter(pc.equal(batch["lang"], language))
         for left_out in (False, True):
-            chosen = pc.and_(pc.equal(batch["lang"], language), pc.equal(batch["left_out"], left_out))
-            for texts in slices(batch["text"].filter(chosen), 1 << 20):
+            for texts in slices(own["text"].filter(pc.equal(own["left_out"], left_out)), 1 << 20):
                 used, grams = text_grams(texts, order)
                 counts = np.bincount(used.values, minlength=len(grams))
                 packed = pa.Array.from_buffers(
                     pa.binary(grams.itemsize * order), len(grams), [None, pa.py_buffer(grams)]
                 )
-                columns = [pa.repeat(language, len(grams)), packed.cast(pa.binary()), counts]
-                yield pa.table([*columns, counts * (not left_out)], ["lang", "gram", "count", "learned"])
+                keys = {"lang": pa.repeat(language, len(grams)), "gram": packed.cast(pa.binary())}
+                yield pa.table({**keys, "count": counts, "learned": counts * (not left_out)})
 
 
 def _summed(tables: list[pa.Table]) -> pa.Table:
@@ -224,4 +225,5 @@ def _entropies(texts: pa.Array, models: LanguageModels) -> dict:
         bits = model.bits(queries)[used.values]
         means[:, number] = np.add.reduceat(bits, offsets(lengths)[:-1], dtype=float) / lengths
     lists = as_lists(means.ravel(), (used.lengths > 0) * len(models.models))
-    return {"cross_entropy": pa.StructArray.from_arrays([used.lengths, lists], ["characters", "bits"])}
+    entropies = pa.StructArray.from_arrays([used.lengths, lists], ["characters", "bits"])
+    return {"cross_entropy": entropies}

@@ -38,7 +38,9 @@ _UNDER = (
     r"(?<!not )(?:(?:licensed|released|distributed|published|provided|available|modify it) under"
     r"|spdx license identifier|license) (?:the terms of )?(?:the |a )?"
 )
-_VERSION = r"(?: [al]?gpl)?(?: as published by the free software foundation)?(?: either)?(?: version)?"
+_VERSION = (
+    r"(?: [al]?gpl)?(?: as published by the free software foundation)?(?: either)?(?: version)?"
+)
 
 # The GNU licences: their names and versions.
 _GNU = {
@@ -86,8 +88,8 @@ SENTENCES = {
     "MitNotice": "the above copyright notice and this permission notice shall be included",
     "MitAsIs": "the software is provided as is without warranty of any kind",
     "UnderIsc": f"{_UNDER}isc",
-    "IscGrant": "permission to use copy modify and (?:or )?distribute this software for any purpose "
-    "with or without fee is hereby granted",
+    "IscGrant": "permission to use copy modify and (?:or )?distribute this software "
+    "for any purpose with or without fee is hereby granted",
     "UnderBsd2": f"{_UNDER}(?:bsd 2 clause|2 clause bsd|simplified bsd)",
     "UnderBsd3": f"{_UNDER}(?:bsd 3 clause|3 clause bsd|new bsd|modified bsd)",
     "BsdGrant": "redistribution and use in source and binary forms with or without modification",
@@ -106,7 +108,11 @@ SENTENCES = {
     },
     "OrLater": r"(?<=\d |license )or (?:at your option )?(?:any )?later",
     "GnuNoWarranty": "distributed in the hope that it will be useful but without any warranty",
-    **{_name(f"Cc-{kind}", version): _cc_sentence(kind, version) for kind in _CC for version in _CC_VERSIONS},
+    **{
+        _name(f"Cc-{kind}", version): _cc_sentence(kind, version)
+        for kind in _CC
+        for version in _CC_VERSIONS
+    },
 }
 
 # Earlier rules go first. A reservation of rights that heads a grant is part of that licence.
@@ -116,7 +122,9 @@ RULES = (
     LicenseRule("MIT", "permissive", "AllRightsReserved? MitGrant"),
     LicenseRule("ISC", "permissive", "AllRightsReserved? IscGrant"),
     LicenseRule(
-        "BSD-3-Clause", "permissive", "AllRightsReserved? BsdGrant BsdSource BsdBinary BsdEndorsement"
+        "BSD-3-Clause",
+        "permissive",
+        "AllRightsReserved? BsdGrant BsdSource BsdBinary BsdEndorsement",
     ),
     LicenseRule("BSD-2-Clause", "permissive", "AllRightsReserved? BsdGrant BsdSource BsdBinary"),
     LicenseRule("Apache-2.0", "permissive", "AllRightsReserved? UnderApache20 ApacheCompliance"),

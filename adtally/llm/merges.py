@@ -11,6 +11,7 @@ from __future__ import annotations
 import heapq
 from collections.abc import Mapping, Sequence
 from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 
@@ -115,7 +116,7 @@ class MergeTable:
     def _merge_by_heap(self, tokens: list[int]) -> list[int]:
         """One word's tokens, each at the place of its first symbol, with -1 at all other places."""
         size, ranks = len(tokens), self._pair_ranks
-        heap = [(ranks[pair], at) for at, pair in enumerate(zip(tokens, tokens[1:])) if pair in ranks]
+        heap = [(ranks[pair], at) for at, pair in enumerate(pairwise(tokens)) if pair in ranks]
         heapq.heapify(heap)
         tokens, before, after = [*tokens, -1], list(range(-1, size)), list(range(1, size + 1))
         while heap:

@@ -33,7 +33,7 @@ def read_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's SimHash over three-word shingles, and its component at a distance of 2 bits."""
+    """Each document's SimHash over three-word shingles, and its component at 2 bits apart."""
     groups = near_duplicate_groups(read_documents(spark, folder))
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
@@ -51,7 +51,7 @@ def exact_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_token_digests(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's number of tokens, and digests of its ids and of the text decoded from them."""
+    """Each document's number of tokens, and digests of its ids and of their decoded text."""
     return encode_and_decode(read_documents(spark, folder)).select(
         "doc_id",
         "n_tokens",

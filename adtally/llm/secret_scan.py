@@ -131,12 +131,12 @@ def read_ledger(spark: SparkSession, ledger: str) -> DataFrame:
 
 
 def redact(text: Column, secrets: Column, placeholder: str = "[SECRET]") -> Column:
-    """The text with each secret value replaced, and values that overlap or touch replaced as one."""
+    """The text with each secret value replaced; values that overlap or touch count as one."""
     # Sorted apart, an end and the next start enclose text only where no secret covers it.
     resumes = F.array_prepend(F.sort_array(secrets["end"]), F.lit(0).cast("long"))
     stops = F.array_append(F.sort_array(secrets["value_start"]), F.length(text).cast("long"))
     gaps = F.filter(
-        F.zip_with(resumes, stops, lambda at, to: F.struct(at.alias("at"), (to - at).alias("size"))),
+        F.zip_with(resumes, stops, lambda a, b: F.struct(a.alias("at"), (b - a).alias("size"))),
         lambda gap, number: (gap["size"] > 0) | (number == 0) | (number == F.size(secrets)),
     )
 
@@ -165,7 +165,7 @@ def _unseen(texts: DataFrame, ledger: DataFrame, rules: Sequence[SecretRule]) ->
     current = F.lit([rule.version for rule in rules])
     missing = F.coalesce(F.array_except(current, "seen"), current)
     blobs = texts.select("blob_id").distinct().join(seen, "blob_id", "left")
-    return blobs.select("blob_id", missing.alias("rule_versions")).where(F.size("rule_versions") > 0)
+    return blobs.where(F.size(missing) > 0).select("blob_id", missing.alias("rule_versions"))
 
 
 def _scan(blobs: DataFrame, rules: Sequence[SecretRule]) -> DataFrame:

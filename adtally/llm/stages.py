@@ -1,8 +1,8 @@
 """Steps that put the operators' decisions into effect on a table with ``doc_id`` and ``text``.
 
-All but the last return the columns that they were given, whatever these are named. A row is known by
-its id together with its text, so null ids and ids that several texts share are decided rightly, and
-the two steps against duplicates leave one of any repeated rows.
+All but the last return the columns that they were given, whatever these are named. A row is known
+by its id together with its text, so null ids and ids that several texts share are decided rightly,
+and the two steps against duplicates leave one of any repeated rows.
 """
 
 from __future__ import annotations
@@ -39,7 +39,7 @@ def drop_near_duplicates(documents: DataFrame) -> DataFrame:
 
 
 def redact_secrets(documents: DataFrame, ledger: str | None = None) -> DataFrame:
-    """All documents, their secrets replaced. Where a text changes, ``n_chars`` follows if present."""
+    """All documents, their secrets replaced. Where a text changes, so does any ``n_chars``."""
     scanned = scan_secrets(_set_aside(documents), ledger)
     redacted = scanned.withColumn("text", redact(F.col("text"), F.col("secrets")))
     if "n_chars" in documents.columns:
@@ -54,7 +54,8 @@ def plan_sequences(
 ) -> DataFrame:
     """Where each piece of each document goes. A checksum stands for its ids, which stay unmoved."""
     pieces = token_pieces(documents, rules.longest_piece, END_OF_DOCUMENT, tokenizer_path)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("packed_ids")).drop("packed_ids"), rules)
+    light = pieces.withColumn("ids_crc32", F.crc32("packed_ids")).drop("packed_ids")
+    return pack_pieces(light, rules)
 
 
 def _identity() -> Column:
@@ -62,7 +63,7 @@ def _identity() -> Column:
 
 
 def _only(documents: DataFrame, winners: DataFrame) -> DataFrame:
-    """One document for each identity ``row`` among the winners, in a single shuffle of the texts."""
+    """One document for each identity ``row`` among the winners. Texts are shuffled once."""
     rows = _set_aside(documents).withColumn("row", _identity())
     return _restored(rows.join(winners, "row", "semi").dropDuplicates(["row"]), documents)
 

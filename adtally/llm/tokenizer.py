@@ -143,7 +143,8 @@ class BpeTokenizer:
 
 def _check_supported(spec: dict) -> None:
     model, decoder = spec["model"], spec["decoder"]
-    steps = _steps(spec["normalizer"], "normalizers") + _steps(spec["pre_tokenizer"], "pretokenizers")
+    steps = _steps(spec["normalizer"], "normalizers")
+    steps = steps + _steps(spec["pre_tokenizer"], "pretokenizers")
     expected = _FOLDED_STEPS if spec["normalizer"] else _RAW_STEPS
     suffix = model.get("end_of_word_suffix") or ""
     options = [model.get(key) for key in ("dropout", "continuing_subword_prefix", "ignore_merges")]

@@ -1,8 +1,9 @@
-"""Turn texts into token ids and back. None of it shuffles: each task encodes the rows that it reads.
+"""Turn texts into token ids and back. Each task encodes the rows that it reads, without a shuffle.
 
 For all functions here, a null text or null list of ids counts as empty, a text of any length is
-encoded whole, repeated rows give repeated results, and the added columns replace any of their names.
-*Packed* ids are little-endian unsigned 32-bit integers in one binary value, as trainers read them.
+encoded whole, repeated rows give repeated results, and the added columns replace any of their
+names. *Packed* ids are little-endian unsigned 32-bit integers in one binary value, as trainers read
+them.
 """
 
 from __future__ import annotations
@@ -49,7 +50,7 @@ def decode_ids(
 def encode_and_decode(
     documents: DataFrame, tokenizer_path: str | None = None, text_col: str = "text"
 ) -> DataFrame:
-    """Every row with ``n_tokens``, ``packed_ids`` and the text ``decoded`` from them, in one pass."""
+    """Every row with ``n_tokens``, ``packed_ids`` and their ``decoded`` text, in one pass."""
     columns = "n_tokens long, packed_ids binary, decoded string"
     return _with_tokenizer(documents, text_col, tokenizer_path, _round_trip, columns)
 

@@ -74,29 +74,31 @@ def write_warc(
 ) -> DataFrame:
     """Write a record per page into ``folder``, which must hold no archive, and return the manifest.
 
-    Of the pages with equal payloads of ``revisit_min_bytes`` or more, that with the smallest integer
-    id is a response and the others revisit it. Payloads cross the network once, for the sort.
+    Of the pages with equal payloads of ``revisit_min_bytes`` or more, that with the smallest
+    integer id is a response and the others revisit it. Payloads cross the network once, for the
+    sort.
 
     Null HTML is an empty payload. A null or empty URL is read back as null, and characters that a
-    URI may not hold are percent-encoded. Repeated rows each get a record, all of the same type. Null
-    ids sort first and are never referred to. Other columns are ignored. No pages give no files.
+    URI may not hold are percent-encoded. Repeated rows each get a record, all of the same type.
+    Null ids sort first and are never referred to. Other columns are ignored. No pages give no
+    files.
     """
     spark = pages.sparkSession
     if exists(spark, join_path(folder, MANIFEST)):
         raise ArchiveError(f"'{folder}' holds an archive already")
     ship_library(spark)
     payload = F.coalesce(F.col(html_col).cast("binary"), F.lit(b""))
-    records = pages.select(F.col(id_col).cast("long"), F.col(url_col), payload, F.sha2(payload, 256))
+    records = pages.select(F.col(id_col).cast("long"), url_col, payload, F.sha2(payload, 256))
     records = records.toDF("id", "url", "payload", "digest")
     file_system, manifest = locate(spark, join_path(folder, MANIFEST))
     unfinished = join_path(folder, f"{MANIFEST}.{uuid.uuid4().hex}.open")
+    write = partial(_write_shards, uri=_uri(spark, folder), layout=layout, schema=_arrow(_FILES))
 
     with temporary_folder(spark, "archive") as scratch:
         index = records.withColumn("bytes", F.length("payload")).drop("payload")
         index = materialize(index, "index", scratch)
         revisits = _revisits(index, layout.revisit_min_bytes, scratch)
         ordered = _range_sorted(records, revisits, _shard_starts(index, layout))
-        write = partial(_write_shards, uri=_uri(spark, folder), layout=layout, schema=_arrow(_FILES))
         ordered.mapInArrow(write, _FILES).write.parquet(unfinished)
     if not file_system.rename(locate(spark, unfinished)[1], manifest):
         raise ArchiveError(f"could not put the manifest of '{folder}' in place")
@@ -150,7 +152,7 @@ def _shard_starts(index: DataFrame, layout: ArchiveLayout) -> np.ndarray:
     shard_bytes = max(layout.shard_bytes, math.ceil(total / layout.max_shards))
     spacing = math.ceil(shard_bytes / _MARKS_PER_SHARD)
     marks = F.floor((F.pmod(F.xxhash64("id"), F.lit(spacing)) + size) / spacing)
-    marked = index.select("id", marks.alias("marks")).where("marks > 0 AND id IS NOT NULL").toArrow()
+    marked = index.select("id", marks.alias("marks")).where("marks > 0").dropna().toArrow()
     ids = np.sort(np.repeat(marked["id"].to_numpy(), marked["marks"].to_numpy()))
     shards = min(math.ceil(total / shard_bytes), len(ids))
     return np.unique(ids[np.arange(1, shards) * len(ids) // max(shards, 1)])

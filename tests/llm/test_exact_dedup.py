@@ -30,7 +30,9 @@ def test_groups_follow_the_content_whatever_is_salted_or_collides(spark, digest,
     groups = defaultdict(list)
     for number, text in enumerate(TEXTS):
         groups[(text or "").encode().lower()].append(number)
-    expected = [(each, ids[-1], len(ids), each == ids[-1]) for ids in groups.values() for each in ids]
+    expected = [
+        (each, ids[-1], len(ids), each == ids[-1]) for ids in groups.values() for each in ids
+    ]
     table = documents(spark, TEXTS)
     found = exact_duplicate_groups(table, digest=digest, salts=4, salted_digests=salted_digests)
     assert rows_of(found.drop("digest")) == sorted(expected)

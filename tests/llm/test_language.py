@@ -81,11 +81,15 @@ def test_own_texts_are_accepted_and_foreign_ones_rejected(spark, models):
 def test_odd_rows_and_very_long_texts(spark, models):
     assert list(models.models) == ["ka", "rare", "th"]
     mostly_th = f"{speech('ka', 1, 50_000)} {speech('th', 1, 250_000)}"
-    table = documents(spark, [None, "", "12 ½ …", mostly_th, "zzyzx", "zzyzx"], [1, 2, 3, 4, None, None])
+    table = documents(
+        spark, [None, "", "12 ½ …", mostly_th, "zzyzx", "zzyzx"], [1, 2, 3, 4, None, None]
+    )
     table = table.withColumns(dict.fromkeys(["score", "cross_entropy", "lang_pred"], F.lit("x")))
     rows = records(identify_languages(table, models).drop("text"))
     assert [row["lang_pred"] for row in rows] == ["und"] * 3 + ["th", "rare", "rare"]
-    assert {(row["score"], row["cross_entropy"], row["rejected"]) for row in rows[:3]} == {(0, None, True)}
+    assert {
+        (row["score"], row["cross_entropy"], row["rejected"]) for row in rows[:3]
+    } == {(0, None, True)}
 
 
 def test_ties_go_to_the_first_language_and_no_training_to_none(spark):
@@ -93,13 +97,17 @@ def test_ties_go_to_the_first_language_and_no_training_to_none(spark):
     (row,) = records(identify_languages(documents(spark, ["same"]), twins))
     assert (row["lang_pred"], row["score"]) == ("a", 0.5)
     untrained = train_language_models(labelled(spark, []))
-    assert records(identify_languages(documents(spark, ["word"]), untrained))[0]["lang_pred"] == "und"
+    assert records(
+        identify_languages(documents(spark, ["word"]), untrained)
+    )[0]["lang_pred"] == "und"
     assert records(identify_languages(documents(spark, []), twins)) == []
 
 
 def test_the_models_stay_within_their_bound(spark, sample_tables):
     small = train_language_models(read_documents(spark, sample_tables), max_ngrams=2000)
-    assert [300 < len(model.levels[-1].grams) <= 500 for model in small.models.values()] == [True] * 4
+    assert [
+        300 < len(model.levels[-1].grams) <= 500 for model in small.models.values()
+    ] == [True] * 4
 
 
 def test_held_out_documents_are_identified_with_honest_scores(spark, sample_tables):

@@ -15,10 +15,10 @@ BSD = """ * Copyright (c) 2001 Example. All rights reserved.
  * 1. Redistributions of source code must retain the above copyright notice.
  * 2. Redistributions in binary form must reproduce the above copyright notice.
 """
-ENDORSEMENT = """ * 3. Neither the name of Example nor those of its contributors may be used to endorse or
- *    promote products derived from this software without specific prior written permission."""
+ENDORSEMENT = """ * 3. Neither the name of Example nor those of its contributors may be used to
+ *    endorse or promote products derived from this software without permission."""
 MIT_GRANT = "Permission is hereby granted, free of charge, to any person\nobtaining a copy of it. "
-MIT_NOTICE = "The above copyright notice and this permission notice shall be included in all copies. "
+MIT_NOTICE = "The above copyright notice and this permission notice shall be included. "
 AS_IS = 'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND.'
 GNU = """# You can redistribute it and/or modify it under the terms of the GNU General Public
 # License as published by the Free Software Foundation; either version 2 of the License, or
@@ -28,12 +28,12 @@ STATEMENTS = {
     "Released under the MIT License.": (["MIT"], "permissive"),
     "Licensed under the Apache Licence, Version 2.0.": (["Apache-2.0"], "permissive"),
     "LICENSED!! UNDER!! CC!! BY-NC!! 4.0.!!": (["CC-BY-NC-4.0"], "restricted"),
-    "Licensed under a Creative Commons Attribution-ShareAlike 3.0 License": (["CC-BY-SA-3.0"], "copyleft"),
-    "Available under CC BY-NC-ND 4.0. Released under CC0.": (["CC-BY-NC-ND-4.0", "CC0-1.0"], "restricted"),
-    "It is licensed under the GNU General Public License, version 3.": (["GPL-3.0-only"], "copyleft"),
+    "Licensed under Creative Commons Attribution-ShareAlike 3.0": (["CC-BY-SA-3.0"], "copyleft"),
+    "Licence: CC BY-NC-ND 4.0. Released under CC0.": (["CC-BY-NC-ND-4.0", "CC0-1.0"], "restricted"),
+    "Licensed under the GNU General Public License, version 3.": (["GPL-3.0-only"], "copyleft"),
     "Distributed under LGPLv2.1+": (["LGPL-2.1-or-later"], "copyleft"),
     "// SPDX-License-Identifier: AGPL-3.0-or-later": (["AGPL-3.0-or-later"], "copyleft"),
-    "This is subject to the terms of the Mozilla Public License, v. 2.0.": (["MPL-2.0"], "copyleft"),
+    "It is subject to the terms of the Mozilla Public License, v. 2.0.": (["MPL-2.0"], "copyleft"),
     GNU: (["GPL-2.0-or-later"], "copyleft"),
     BSD: (["BSD-2-Clause"], "permissive"),
     BSD + ENDORSEMENT: (["BSD-3-Clause"], "permissive"),
@@ -62,7 +62,9 @@ def test_sentences_are_named_in_order_and_an_unknown_one_breaks_a_run(spark):
 
 
 def test_rules_name_only_known_sentences():
-    assert {step.rstrip("?") for rule in RULES for step in rule.sentences.split()} <= SENTENCES.keys()
+    assert {
+        step.rstrip("?") for rule in RULES for step in rule.sentences.split()
+    } <= SENTENCES.keys()
 
 
 def test_own_sentences_and_rules_replace_the_packaged_ones(spark):

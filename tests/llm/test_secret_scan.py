@@ -14,7 +14,11 @@ from tests.support import rows_of
 
 HEX = "0123456789abcdef"
 ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-GENERIC = [("assign", ASSIGN, 2, 12), ("access", "AKIA[A-Z0-9]+", 0, 18), ("hex", "[0-9a-f]+", 0, 16)]
+GENERIC = [
+    ("assign", ASSIGN, 2, 12),
+    ("access", "AKIA[A-Z0-9]+", 0, 18),
+    ("hex", "[0-9a-f]+", 0, 16),
+]
 
 # Made-up values in the published formats.
 FORMATS = {
@@ -46,9 +50,29 @@ def spans_of(scanned):
 
 def test_generic_spans_are_the_leftmost_matches_that_are_long_enough(spark, tmp_path):
     draw = random.Random(1)
-    parts = ["token", "ToKen", "toKen", "api_key", "=", " : ", '"', " ", "😀é", "AKIA", "Z" * 7, HEX[5:]]
+    parts = [
+        "token",
+        "ToKen",
+        "toKen",
+        "api_key",
+        "=",
+        " : ",
+        '"',
+        " ",
+        "😀é",
+        "AKIA",
+        "Z" * 7,
+        HEX[5:],
+    ]
     texts = ["".join(draw.choices(parts, k=40)) for _ in range(400)]
-    texts += [*ODD_TEXTS, HEX, HEX[1:], f"token=secret= {'x' * 20}", f"passwd:{'x' * 12}", *texts[:50]]
+    texts += [
+        *ODD_TEXTS,
+        HEX,
+        HEX[1:],
+        f"token=secret= {'x' * 20}",
+        f"passwd:{'x' * 12}",
+        *texts[:50],
+    ]
     documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
     found = document_secrets(spark, str(tmp_path))
     assert not runs_python(found)

@@ -45,7 +45,9 @@ def test_a_fingerprint_is_the_majority_of_its_shingle_hashes(spark):
 
 def test_visits_are_exactly_the_homes_of_all_neighbours():
     draw = random.Random(3)
-    flips = [sum(1 << bit for bit in bits) for size in range(3) for bits in combinations(range(64), size)]
+    flips = [
+        sum(1 << bit for bit in bits) for size in range(3) for bits in combinations(range(64), size)
+    ]
     for value in [0, 2**64 - 1, *(draw.getrandbits(64) for _ in range(30))]:
         ball = np.array([signed(value ^ flip) for flip in flips])
         homes = anchors_near(ball, 0)["anchor"].to_pylist()

@@ -39,7 +39,9 @@ def both(name):
 
 
 def library_ids(name, texts):
-    found = both(name)[1].encode_batch_fast([text or "" for text in texts], add_special_tokens=False)
+    found = both(name)[1].encode_batch_fast(
+        [text or "" for text in texts], add_special_tokens=False
+    )
     return [each.ids for each in found]
 
 
@@ -103,7 +105,9 @@ def test_any_texts_are_read_as_the_library_reads_them(name, texts):
 @pytest.mark.parametrize("name", VOCABULARIES)
 def test_very_long_words_are_encoded_whole(name):
     letters = "".join(random.Random(1).choices("acgtherin", k=200_000))
-    assert_same_as_library(name, ["a" * 200_001, "=" * 100_000, "ha" * 50_000, letters, "中文" * 30_000])
+    assert_same_as_library(
+        name, ["a" * 200_001, "=" * 100_000, "ha" * 50_000, letters, "中文" * 30_000]
+    )
 
 
 @pytest.mark.parametrize("name", VOCABULARIES)

@@ -101,7 +101,13 @@ def test_a_damaged_file_fails_the_read(spark, tmp_path, damage):
 
 def test_odd_ids_urls_repeated_rows_and_clashing_columns(spark, tmp_path):
     long = prose(1, 400_000)
-    rows = [(None, None, long), (0, "a b\r\nX: é", long), (0, "", long), (3, "u", long), (3, "u", long)]
+    rows = [
+        (None, None, long),
+        (0, "a b\r\nX: é", long),
+        (0, "", long),
+        (3, "u", long),
+        (3, "u", long),
+    ]
     table = pages(spark, rows).withColumns(dict.fromkeys(["id", "shard", "payload"], F.lit(1)))
     write_warc(table, str(tmp_path), SMALL)
     found = read_warc(spark, str(tmp_path))
