@@ -1,7 +1,7 @@
 """From raw documents to a plan of packed training sequences.
 
-Every stage takes ``(spark, docs, sf_dir)``. Its result is written as Parquet to the shared folder and
-read again as the next stage's ``docs``, so a lost executor never costs more than one stage.
+Every stage takes ``(spark, docs, sf_dir)``. Its result is written as Parquet to the shared folder
+and read again as the next stage's ``docs``, so a lost executor never costs more than one stage.
 """
 
 from __future__ import annotations
@@ -48,7 +48,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``. Only the last stage's table is left behind."""
+    """Apply all stages to the folder's ``documents``. Only the last stage's table stays."""
     docs = read_documents(spark, sf_dir)
     *earlier, (last_name, last_stage) = STAGES
     with temporary_folder(spark, "corpus") as folder:
