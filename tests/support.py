@@ -96,10 +96,10 @@ def duckdb_rows(folder: str, sql: str) -> list[tuple]:
 
 
 def duckdb_result(folder: str, sql: str) -> pa.Table:
-    """The result of DuckDB SQL over the input tables in ``folder``."""
+    """The result of DuckDB SQL over the tables in ``folder``."""
     with duckdb.connect() as connection:
-        for table in INPUT_TABLES:
-            connection.read_parquet(f"{folder}/{table.name}.parquet").create_view(table.name)
+        for file in Path(folder).glob("*.parquet"):
+            connection.read_parquet(str(file)).create_view(file.stem)
         return connection.sql(sql).to_arrow_table()
 
 
