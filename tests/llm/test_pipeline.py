@@ -1,6 +1,5 @@
 """The pipeline's stages on planted cases, and the queries that SQL can state."""
 
-import duckdb
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,7 +7,7 @@ import corpus_pipeline
 from adtally.crosscheck import crosscheck_sql
 from adtally.llm import queries
 from tests.llm.corpus import ODD_TEXTS, documents, prose, records, runs_python
-from tests.support import assert_same_result, rows_of
+from tests.support import assert_same_result, duckdb_result, rows_of
 
 # A made-up credential.
 SECRET = 'password = "made-up-for-the-test"'
@@ -57,8 +56,5 @@ def test_the_whole_run_packs_what_all_stages_kept(spark, tmp_path, texts, packed
 
 @pytest.mark.parametrize("query", [queries.exact_duplicate_documents, queries.archived_pages])
 def test_queries_agree_with_their_sql(spark, sample_tables, query):
-    with duckdb.connect() as connection:
-        for table in ("documents", "pages"):
-            connection.read_parquet(f"{sample_tables}/{table}.parquet").create_view(table)
-        expected = connection.sql(crosscheck_sql(query)).to_arrow_table()
+    expected = duckdb_result(sample_tables, crosscheck_sql(query))
     assert_same_result(query(spark, sample_tables), expected)
