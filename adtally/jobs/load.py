@@ -9,6 +9,7 @@ from contextlib import ExitStack, nullcontext
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
+from operator import call
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +31,7 @@ from adtally.plans.window import (
     given_date,
     latest_dates,
 )
+from adtally.runtime.concurrency import run_together
 from adtally.runtime.scratch import temporary_table
 from adtally.sinks.catalog_tables import open_target
 from adtally.sinks.staging import stage
@@ -141,8 +143,11 @@ class Loader:
             typed, extent = enforce(rows, dataset.schema), lambda: None
             if _has_unique_keys(dataset, converted):
                 typed, extent = self._target(dataset).observed(typed)
-            batch = stage(typed, path, dataset.write_mode)
-            self._report_rejects(dataset, window, rows)
+            writes = [
+                partial(stage, typed, path, dataset.write_mode),
+                partial(self._report_rejects, dataset, window, rows),
+            ]
+            batch, _ = run_together(self.warehouse.spark, call, writes)
         if logger.isEnabledFor(logging.DEBUG):
             logger.debug("%s: built as %s, staged as %s", dataset.name, built.dtypes, batch.dtypes)
             logger.debug("%s: first rows %s", dataset.name, batch.take(_PREVIEW_ROWS))

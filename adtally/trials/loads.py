@@ -13,6 +13,7 @@ from adtally.operators.frames import literal_frame, stack_labelled
 from adtally.plans.load_config import configured_datasets
 from adtally.plans.window import ALL_DAYS, DERIVE, DateParameter, given_date
 from adtally.quality.reconciliation import check_daily_amounts
+from adtally.runtime.concurrency import run_together
 from adtally.sources.tables import (
     DATED_TABLES,
     FACT_TABLES,
@@ -49,7 +50,8 @@ def daily_load_job(
     )
     if not results:
         return runs.withColumn("gold_rows", F.lit(0).cast("bigint"))
-    stored = {run.dataset.name: _identities(warehouse, run.dataset.target) for run in results}
+    tables = run_together(spark, lambda run: _identities(warehouse, run.dataset.target), results)
+    stored = {run.dataset.name: rows for run, rows in zip(results, tables)}
     sizes = stack_labelled("dataset", stored).distinct().groupBy("dataset").count()
     return runs.join(sizes.toDF("dataset", "gold_rows"), "dataset", "left").fillna(0, "gold_rows")
 
