@@ -54,8 +54,8 @@ def train_language_models(
 
     ``max_ngrams`` bounds the size of the models. It is shared evenly between the languages, and one
     that has more n-grams than its share leaves its rarest ones to the lower levels. About the share
-    ``false_rejections`` of a language's own texts lies above its limit. A language with no left-out
-    text has no limit.
+    ``false_rejections`` of a language's own texts lies above its limit. A language with too few
+    left-out texts to tell that share has no limit.
     """
     if order < 1 or not 0 <= false_rejections < 1:
         raise ValueError("the order must be positive, and the share of rejections in [0, 1)")
@@ -192,8 +192,10 @@ def _calibrate(trial: LanguageModels, left_out: DataFrame, share: float) -> Lang
     for language in histogram["lang"].unique().to_pylist():
         steps = histogram.filter(pc.field("lang") == language)
         below = np.cumsum(steps["texts"].to_numpy())
-        step = steps["step"].to_numpy()[np.searchsorted(below, (1 - share) * below[-1])]
-        limits[language] = float(step) / _STEPS_PER_BIT
+        # A new text is as likely to take any rank among these and itself.
+        place = np.searchsorted(below, (1 - share) * (below[-1] + 1))
+        if place < len(below):
+            limits[language] = steps["step"][place].as_py() / _STEPS_PER_BIT
     best = np.sum(histogram["losses"].to_pylist(), axis=0).round(6).argmin()
     return replace(trial, limits=limits, sharpness=_SHARPNESS_GRID[best])
 

@@ -46,7 +46,7 @@ def probability(gram, counts):
 
 @pytest.fixture(scope="module")
 def models(spark):
-    rows = [(language, speech(language, seed)) for language in SYLLABLES for seed in range(400)]
+    rows = [(language, speech(language, seed)) for language in SYLLABLES for seed in range(2000)]
     odd = [(None, "unlabelled"), ("ka", None), ("digits", "123"), ("rare", "zzyzx")]
     return train_language_models(labelled(spark, rows + odd))
 
@@ -70,7 +70,7 @@ def test_the_probabilities_after_any_context_sum_to_one(context):
 
 
 def test_own_texts_are_accepted_and_foreign_ones_rejected(spark, models):
-    unseen = [speech("ka", seed) for seed in range(1000, 1200)]
+    unseen = [speech("ka", seed) for seed in range(2000, 2200)]
     texts = ["Voici une phrase dans une autre langue", *unseen]
     foreign, *own = records(identify_languages(documents(spark, texts), models))
     assert foreign["rejected"] and foreign["lang_pred"] in models.models
@@ -79,7 +79,7 @@ def test_own_texts_are_accepted_and_foreign_ones_rejected(spark, models):
 
 
 def test_odd_rows_and_very_long_texts(spark, models):
-    assert list(models.models) == ["ka", "rare", "th"]
+    assert (list(models.models), sorted(models.limits)) == (["ka", "rare", "th"], ["ka", "th"])
     mostly_th = f"{speech('ka', 1, 50_000)} {speech('th', 1, 250_000)}"
     table = documents(
         spark, [None, "", "12 ½ …", mostly_th, "zzyzx", "zzyzx"], [1, 2, 3, 4, None, None]
@@ -116,4 +116,4 @@ def test_held_out_documents_are_identified_with_honest_scores(spark, sample_tabl
     accuracy = np.mean([row["lang_pred"] == row["lang"] for row in rows])
     assert len(rows) > 250 and accuracy > 0.98
     assert np.mean([row["score"] for row in rows]) == pytest.approx(accuracy, abs=0.02)
-    assert np.mean([row["rejected"] for row in rows]) < 0.15
+    assert np.mean([row["rejected"] for row in rows]) < 0.03
