@@ -7,7 +7,8 @@ lower-cases it, drops white space and marks the ends of words. Any other is refu
 from __future__ import annotations
 
 import json
-from functools import cached_property
+import re
+from functools import cache, cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +40,13 @@ _BYTE_OF = {chr(byte): byte for byte in _VISIBLE} | {
     chr(256 + number): byte for number, byte in enumerate(_HIDDEN)
 }
 
+# The Latin blocks, but for the few capitals whose lower case lies outside them.
+_LATIN = "".join(sign for sign in map(chr, range(0x250)) if max(sign.lower()) < chr(0x250))
+_BEYOND_LATIN = "[^" + "".join(rf"\x{{{ord(sign):x}}}" for sign in _LATIN) + "]"
+
+# No word mixes a sign outside Latin with a letter, so this can follow each chunk's words.
+_CHUNK_END = "\uffffz"
+
 
 class BpeTokenizer:
     """Encodes and decodes as the ``tokenizers`` library does without its post-processing."""
@@ -77,28 +85,28 @@ class BpeTokenizer:
         return pa.array([text.decode(errors="replace") for text in joined], pa.string())
 
     def _encode_chunks(self, chunks: pa.Array) -> Ragged:
-        split = self._split(chunks)
-        coded = split.flatten().dictionary_encode()
-        words = self._encode_words(coded.dictionary).take(coded.indices.to_numpy())
-        return words.joined(split.value_lengths().to_numpy())
+        """The ids of each chunk.
 
-    def _split(self, chunks: pa.Array) -> pa.ListArray:
-        """The words of each chunk, a special token being one word.
-
-        Latin text is in normal form already and means the same in every Unicode version, so a
-        pattern does for it. The rest takes the library's normalizer and character classes.
+        Latin text is in normal form already and means the same in every Unicode version, so one
+        search splits all of it. The rest takes the library's normalizer and character classes.
         """
-        unusual = "|".join([r"[^\x00-\x{24F}]", *map(regex.escape, self._specials)])
-        flags = pc.match_substring_regex(chunks, unusual).to_numpy(zero_copy_only=False)
+        signs = [_BEYOND_LATIN, *map(re.escape, self._specials)]
+        unusual = pc.match_substring_regex(chunks, "|".join(signs)).to_numpy(zero_copy_only=False)
         texts = chunks.to_numpy(zero_copy_only=False)
-        usual = map(str.lower, texts) if self._folds else texts
-        find = regex.compile(self._pattern).findall
-        words = [None if flag else find(text) for flag, text in zip(flags.tolist(), usual)]
-        for number in np.flatnonzero(flags):
-            words[number] = self._split_unusual(texts[number])
-        return pa.array(words, pa.list_(pa.string()))
+        latin = _CHUNK_END.join([*texts[~unusual], ""])
+        words = _for_latin(self._pattern).findall(latin.lower() if self._folds else latin)
+        for text in texts[unusual]:
+            words += [*self._split_unusual(text), _CHUNK_END]
+
+        coded = pa.array(words, pa.string()).dictionary_encode()
+        indices = coded.indices.to_numpy()
+        is_end = indices == coded.dictionary.index(_CHUNK_END).as_py()
+        counts = np.diff(np.flatnonzero(is_end), prepend=-1) - 1
+        in_order = Ragged(indices[~is_end], counts).take(unusual.argsort(kind="stable").argsort())
+        return self._encode_words(coded.dictionary).take(in_order.values).joined(in_order.lengths)
 
     def _split_unusual(self, chunk: str) -> list[str]:
+        """The chunk's words, a special token being one."""
         specials, normalizer, splitter = self._library_steps
         words = []
         for part in specials.split(chunk):
@@ -141,6 +149,16 @@ class BpeTokenizer:
         )
 
 
+@cache
+def _for_latin(pattern: str) -> re.Pattern:
+    """The pattern with each class spelled out for Latin, which is faster, or else a chunk's end."""
+
+    def members(character_class: re.Match) -> str:
+        return f"[{re.escape(''.join(regex.findall(character_class[0], _LATIN)))}]"
+
+    return re.compile(re.sub(r"\[[^\]]+\]|\\p\{\w\}|\\[sS]", members, pattern) + f"|{_CHUNK_END}")
+
+
 def _check_supported(spec: dict) -> None:
     model, decoder = spec["model"], spec["decoder"]
     steps = _steps(spec["normalizer"], "normalizers")
