@@ -64,8 +64,10 @@ def _identity() -> Column:
 
 def _only(documents: DataFrame, winners: DataFrame) -> DataFrame:
     """One document for each identity ``row`` among the winners. Texts are shuffled once."""
-    rows = _set_aside(documents).withColumn("row", _identity())
-    return _restored(rows.join(winners, "row", "semi").dropDuplicates(["row"]), documents)
+    # With a type that differs even in nullability, the join would partition the rows anew.
+    rows = _set_aside(documents).withColumn("row", _identity().cast(winners.schema["row"].dataType))
+    chosen = rows.dropDuplicates(["row"]).join(winners.select("row").distinct(), "row")
+    return _restored(chosen, documents)
 
 
 def _working_names(documents: DataFrame) -> list[str]:
