@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from adtally.datasets.facts import LINE_DAY
-from adtally.datasets.lines import with_setup
+from adtally.datasets.lines import line_setups, with_setup
 from adtally.functions.dates import date_literal
 from adtally.functions.measures import MONEY, money_difference, money_total
 from adtally.operators.frames import stack
@@ -121,7 +121,9 @@ def _standing_before(
         )
     )
     has_new_budget = F.col("was_judged") & ~F.col("budget").eqNullSafe(F.col("judged_by"))
-    return with_setup(lines, warehouse, "budget").withColumns(
+    # The semi join goes below the shuffle that picks each line's latest booking.
+    budgets = line_setups(warehouse, "budget").join(touched, "line_id", "semi")
+    return lines.join(budgets, "line_id", "left").withColumns(
         {"raised": F.map_from_entries("raised"), "has_new_budget": has_new_budget}
     )
 

@@ -40,6 +40,8 @@ def test_a_day_of_operations(spark, odd_tables, tmp_path):
     run(f"statements {gold} {period} --output {tmp_path}/out/statements")
     run(f"stream source-frontier {reading} --state {tmp_path}/state")
     run(f"compact {reading}")
+    run(f"close {reading} --month 2024-03 --opened 2024-02")
+    assert spark.read.parquet(f"{tmp_path}/gold/spend_ledger.parquet").count() > 0
     best_seller = "top_skus_per_campaign --set top=1 --use-compacted"
     run(f"query {best_seller} {reading} --output {tmp_path}/out/best")
     published = {name.split("/")[0] for name in files_below(tmp_path / "out")}
@@ -64,6 +66,8 @@ def test_a_refusal_is_logged_and_sets_the_exit_status(odd_tables, caplog, argume
 def test_a_mistyped_gold_folder_is_not_taken_for_empty_tables(tmp_path, caplog):
     assert main(f"export --gold {tmp_path}/glod --output {tmp_path}/out".split()) == 1
     assert "no gold folder" in caplog.text
+    assert main(f"export --gold catalog:glod --output {tmp_path}/out".split()) == 1
+    assert "no gold namespace" in caplog.text
 
 
 def test_a_plan_shows_the_windows_and_writes_nothing(odd_tables, tmp_path, capsys):
