@@ -17,27 +17,23 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adtally.llm.workers import ship_library
-from adtally.runtime.scratch import materialize, temporary_folder
+from adtally.runtime.scratch import materialize
 
-_LINKS_IN_MEMORY = 500_000
 
-
-def connected_components(links: DataFrame, links_in_memory: int = _LINKS_IN_MEMORY) -> DataFrame:
+def connected_components(links: DataFrame, scratch: str, lot_size: int = 500_000) -> DataFrame:
     """``node`` and ``root``, the smallest node that it reaches, for all nodes but the roots.
 
-    ``links`` has two non-null long columns. Direction, repeated links and loops do not matter.
+    ``links`` has two non-null long columns. Direction, repeated links and loops do not matter. A
+    task holds about ``lot_size`` links at a time. The passes are stored in the folder ``scratch``.
     """
-    spark = links.sparkSession
-    ship_library(spark)
-    ends = links.columns
-    links = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent"))
-    with temporary_folder(spark, "components") as folder:
-        for number in count():
-            forest = materialize(_contract(links, links_in_memory), f"pass-{number}", folder)
-            moved = _with_grandparents(forest)
-            if moved.where(~F.col("smallest") | F.col("grandparent").isNotNull()).isEmpty():
-                return materialize(forest.select("node", F.col("parent").alias("root")), "roots")
-            links = moved.select("node", F.coalesce("grandparent", "parent").alias("parent"))
+    ship_library(links.sparkSession)
+    links = _contracted(links, lot_size)
+    for number in count():
+        forest = materialize(_with_parents_joined(links, lot_size), f"pass-{number}", scratch)
+        moved = _with_grandparents(forest)
+        if moved.where(~F.col("smallest") | F.col("grandparent").isNotNull()).isEmpty():
+            return forest.select("node", F.col("parent").alias("root"))
+        links = moved.select("node", F.coalesce("grandparent", "parent").alias("parent"))
 
 
 def _with_grandparents(forest: DataFrame) -> DataFrame:
@@ -46,23 +42,24 @@ def _with_grandparents(forest: DataFrame) -> DataFrame:
     return forest.join(above, "parent", "left")
 
 
-def _contract(links: DataFrame, links_in_memory: int) -> DataFrame:
-    """Links with the same components, in which the parents of each node have been joined."""
+def _with_parents_joined(links: DataFrame, lot_size: int) -> DataFrame:
+    """Contract the links node by node, and mark each node's ``smallest`` parent afterwards."""
+    stars = _contracted(links.repartition("node").sortWithinPartitions("node"), lot_size)
+    smallest = F.col("parent") == F.min("parent").over(Window.partitionBy("node"))
+    return stars.repartition("node").distinct().withColumn("smallest", smallest)
+
+
+def _contracted(links: DataFrame, lot_size: int) -> DataFrame:
+    """Links with the same components, those of each lot replaced by stars. Nothing is shuffled."""
 
     def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = np.empty((0, 2), np.int64)
-        for pairs in _gather(batches, links_in_memory):
+        for pairs in _gather(batches, lot_size):
             # The last link is seen twice, which ties together a node's links across two lots.
             yield _stars(np.concatenate([last, pairs]))
             last = pairs[-1:]
 
-    stars = (
-        links.repartition("node")
-        .sortWithinPartitions("node")
-        .mapInArrow(contract, "node long, parent long")
-    )
-    smallest = F.col("parent") == F.min("parent").over(Window.partitionBy("node"))
-    return stars.repartition("node").distinct().withColumn("smallest", smallest)
+    return links.mapInArrow(contract, "node long, parent long")
 
 
 def _gather(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[np.ndarray]:

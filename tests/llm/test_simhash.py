@@ -15,7 +15,10 @@ from adtally.llm.simhash import near_duplicate_groups, with_fingerprints
 from tests.llm.corpus import ODD_TEXTS, WORD, documents, prose, records
 from tests.support import rows_of, settings
 
-MANY_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+MANY_TASKS = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "5",
+}
 
 
 def simhash(text):
@@ -70,13 +73,14 @@ def test_all_close_pairs_are_found_once(spark, tmp_path, distance, crowded_above
     assert rows_of(close_pairs(table, distance, str(tmp_path), crowded_above)) == sorted(expected)
 
 
-def test_components_span_tasks_and_lots(spark):
+def test_components_span_tasks_and_lots(spark, tmp_path):
     draw = random.Random(4)
     nodes = draw.sample(range(-500, 500), 400)
     links = [*zip(nodes[:120], nodes[1:121]), *((nodes[121], leaf) for leaf in nodes[121:250])]
     links += [tuple(draw.choices(nodes[250:], k=2)) for _ in range(100)] * 2
+    table = spark.createDataFrame(draw.sample(links, len(links)), "a long, b long")
     with settings(spark, MANY_TASKS):
-        found = connected_components(spark.createDataFrame(links, "a long, b long"), 1)
+        found = connected_components(table, str(tmp_path), lot_size=1)
     expected = smallest_reachable(nodes, links)
     assert rows_of(found) == sorted(pair for pair in expected.items() if pair[0] != pair[1])
 
