@@ -67,9 +67,10 @@ def exact_duplicate_groups(
 
 
 def _most_repeated(members: DataFrame, most: int) -> DataFrame:
-    repeated = members.groupBy("digest").count().where(F.col("count") > 1)
-    top = repeated.orderBy(F.desc("count"), "digest").limit(most)
-    return top.select("digest", F.lit(True).alias("salted"))
+    """The digests of over one row and over 1 / ``most`` of all. Fewer than ``most`` can be."""
+    rows, total = F.col("count"), members.count()
+    hot = members.groupBy("digest").count().where((rows > 1) & (rows * most > total))
+    return hot.select("digest", F.lit(True).alias("salted"))
 
 
 def _combine(texts: DataFrame, hot: DataFrame, salts: int) -> DataFrame:

@@ -25,7 +25,7 @@ def weak_digest(content):
 
 
 @pytest.mark.parametrize("digest", [sha256, weak_digest])
-@pytest.mark.parametrize("salted_digests", [0, 1, 4096])
+@pytest.mark.parametrize("salted_digests", [0, 4, 4096])
 def test_groups_follow_the_content_whatever_is_salted_or_collides(spark, digest, salted_digests):
     groups = defaultdict(list)
     for number, text in enumerate(TEXTS):
