@@ -13,7 +13,10 @@ pages of the host. The three passes read the same shuffle of the parsed pages.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,15 +24,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from adtally.llm.arrays import (
-    covered,
-    look_up,
-    offsets,
-    owners,
-    run_sums,
-    split_words,
-    window_hashes,
-)
+from adtally.llm.arrays import look_up, offsets, owners, run_sums, split_words, window_hashes
 from adtally.llm.markup import Block, Box, Role, parse_page
 from adtally.llm.suffixes import common_prefixes, suffix_array
 from adtally.llm.workers import with_computed
@@ -136,11 +131,18 @@ def _summed_for_each_shard(repeats: DataFrame) -> GroupedData:
 
 
 def _parse(pages: pa.Array) -> dict:
-    encoded = pages.cast(pa.large_binary()).to_pylist()
-    blocks, boxes = zip(*(parse_page(html.decode(errors="replace")) for html in encoded))
+    blocks, boxes = zip(*map(parse_page, pages.to_pylist()))
     return {"blocks": pa.array(blocks, pa.list_(_BLOCK)), "boxes": pa.array(boxes, pa.list_(_BOX))}
 
 
+class _Repetition(NamedTuple):
+    """Whether most of a block is common or template text, and its ``novelty``, 1 if unique."""
+
+    common: bool
+    template: bool
+    novelty: float
+
+
 class _Shard:
     """Some pages of one host as one stream of tokens. A *gram* is the hash of a long substring."""
 
@@ -180,14 +182,13 @@ class _Shard:
         """The main text of each page, given the host's page count of each repeated gram."""
         counted = counted.sort_by("gram")
         pages = look_up(counted["gram"].to_numpy(), counted["pages"].to_numpy(), self._grams(), 0)
-        common = self._coverage(pages >= self._rules.common_from(self._host_pages))
-        template = self._coverage(pages >= self._rules.template_from(self._host_pages))
+        repetitions = self._repetitions(pages * self._starts_gram)
         texts = []
-        for page, start in zip(self._pages.to_pylist(), offsets(self._page_blocks).tolist()):
+        for page in self._pages.to_pylist():
             blocks = [Block(**block) for block in page["blocks"]]
-            own = slice(start, start + len(blocks))
             boxes = [Box(**box) for box in page["boxes"]]
-            texts.append("\n\n".join(_unique_runs(blocks, boxes, common[own], template[own])))
+            kept = _unique_runs(blocks, boxes, list(islice(repetitions, len(blocks))))
+            texts.append("\n\n".join(kept))
         return self._pages.select(["id", "url"]).append_column("text", pa.array(texts, pa.string()))
 
     def _grams(self) -> np.ndarray:
@@ -201,53 +202,60 @@ class _Shard:
         pairs = np.unique(groups << 32 | self._page_of[starts])
         return np.unique(pairs >> 32, return_counts=True)
 
-    def _coverage(self, repeated: np.ndarray) -> list[float]:
-        """The share of each block's tokens that the substrings at the marked starts cover."""
-        inside = covered((repeated & self._starts_gram) * self._rules.min_tokens)
-        return (run_sums(inside, self._block_tokens) / self._block_tokens).tolist()
+    def _repetitions(self, pages: np.ndarray) -> Iterator[_Repetition]:
+        """Each block's repetition, given on how many pages the gram at each token is found."""
+        covering = np.maximum(pages, 1)
+        for shift in range(1, self._rules.min_tokens):
+            np.maximum(covering[shift:], pages[:-shift], out=covering[shift:])
+
+        def mean(per_token: np.ndarray) -> np.ndarray:
+            return np.bincount(owners(self._block_tokens), per_token) / self._block_tokens
+
+        common = mean(covering >= self._rules.common_from(self._host_pages)) > 0.5
+        template = mean(covering >= self._rules.template_from(self._host_pages)) > 0.5
+        return map(_Repetition, common.tolist(), template.tolist(), mean(covering**-0.5).tolist())
 
     def _repeats(self, grams: np.ndarray, pages: np.ndarray) -> pa.Table:
         host = self._pages.select(["site", "shards"]).take(np.zeros(len(grams), np.int64))
         return host.append_column("gram", [grams]).append_column("pages", [pages])
 
 
-def _unique_runs(
-    blocks: list[Block], boxes: list[Box], common: list[float], template: list[float]
-) -> list[str]:
-    """The texts of the blocks to keep, given how much of each is common or template text.
+def _unique_runs(blocks: list[Block], boxes: list[Box], found: list[_Repetition]) -> list[str]:
+    """The texts of the blocks to keep.
 
-    The *core* is the box with the most unique text of its own. Other blocks must be unique, not
-    mostly links, and lie in the declared article or, without one, in a box like the core.
+    The *core* is the box with the most novel text of its own, that of the title's box counting
+    twice. Other blocks must be unique, not mostly links, and lie in the declared article or,
+    without one, in a box like the core.
     """
+    titled = {block.box for block in blocks if block.is_title}
     weights = [0.0] * len(boxes)
-    for block, repeated, fixed in zip(blocks, common, template):
-        novelty = (1 - repeated) + (1 - fixed) / 10 + 1 / 100
-        weights[block.box] += len(block.text) * (1 - block.link_share) * novelty
-    scope = _declared_scope(blocks, boxes, weights)
+    for block, repetition in zip(blocks, found):
+        novel_text = len(block.text) * (1 - block.link_share) * repetition.novelty
+        weights[block.box] += novel_text * (2 if block.box in titled else 1)
+    scope = _declared_scope(boxes, weights, titled)
     in_scope = _within(boxes, {scope})
     core = max(in_scope, key=lambda box: (weights[box], -box))
     alike = {number for number, box in enumerate(boxes) if box.kind == boxes[core].kind}
     near = _within(boxes, alike | {scope or core})
 
-    own = [number for number, block in enumerate(blocks) if block.box == core]
-    is_copy = all(common[number] > 0.5 for number in own)
-    among_copies = all(template[number] > 0.5 for number in own)
+    of_core = [repetition for block, repetition in zip(blocks, found) if block.box == core]
+    is_copy = 2 * sum(repetition.common for repetition in of_core) > len(of_core)
+    among_copies = all(repetition.template for repetition in of_core)
 
-    def stays(block: Block, repeated: float, fixed: float) -> bool:
+    def stays(block: Block, repetition: _Repetition) -> bool:
         in_core = block.box == core
         if block.link_share > 0.5 and not (boxes[scope].role == Role.ARTICLE and in_core):
             return False
         if in_core or (scope and block.box in in_scope and (is_copy or block.is_title)):
-            return fixed <= 0.5 or among_copies
-        return repeated <= 0.5 and (block.box in near or block.is_title)
+            return among_copies or not repetition.template
+        return not repetition.common and (block.box in near or block.is_title)
 
-    return [block.text for block, *shares in zip(blocks, common, template) if stays(block, *shares)]
+    return [block.text for block, repetition in zip(blocks, found) if stays(block, repetition)]
 
 
-def _declared_scope(blocks: list[Block], boxes: list[Box], weights: list[float]) -> int:
+def _declared_scope(boxes: list[Box], weights: list[float], titled: set[int]) -> int:
     """The article, else the main element, else the page (box 0). A mere teaser is no article."""
-    totals = list(weights)
-    titled = {block.box for block in blocks if block.is_title}
+    totals, titled = list(weights), set(titled)
     for number in reversed(range(1, len(boxes))):
         totals[boxes[number].parent] += totals[number]
         if number in titled:

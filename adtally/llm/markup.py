@@ -15,12 +15,13 @@ from typing import NamedTuple
 
 
 class Role(IntEnum):
-    """What the markup says that an element is for."""
+    """What the markup says that an element is for. A suspect is furniture by its name alone."""
 
     FURNITURE = 0
-    PLAIN = 1
-    MAIN = 2
-    ARTICLE = 3
+    SUSPECT = 1
+    PLAIN = 2
+    MAIN = 3
+    ARTICLE = 4
 
 
 class Box(NamedTuple):
@@ -51,17 +52,18 @@ _CLOSED_BY_SIBLING = set("dd dt li td th tr".split())
 
 # Elements, ARIA roles and words in classes or ids that mark furniture.
 _FURNITURE_TAGS = set(
-    """aside audio button canvas dialog footer form header label menu nav object select svg template
+    """aside audio button canvas dialog footer header label menu nav object select svg template
     video""".split()
 )
 _FURNITURE_ROLES = set(
     "alert alertdialog banner complementary contentinfo dialog form menu navigation search".split()
 )
-_FURNITURE_WORDS = set(
-    """ad ads adsbygoogle advert advertisement advertising adverts banner breadcrumb breadcrumbs
-    comment comments consent cookie cookies disqus footer gdpr header masthead menu modal nav navbar
-    navigation newsletter notice pager pagination popup promo related replies reply share sharing
-    sidebar signup social sponsor sponsored subscribe toolbar widget""".split()
+_MASTHEAD_WORDS = set("banner header masthead nav navbar".split())
+_SUSPECT_WORDS = set(
+    """ad ads adsbygoogle advert advertisement advertising adverts breadcrumb breadcrumbs comment
+    comments consent cookie cookies disqus footer gdpr menu modal navigation newsletter notice pager
+    pagination popup promo related replies reply share sharing sidebar signup social sponsor
+    sponsored subscribe toolbar widget""".split()
 )
 _ARTICLE_NAME = re.compile(r"(?:article|entry|post|story)[-_]*(?:body|content|text)|article", re.I)
 # Classes that tell the page's state or topic and not what the element is.
@@ -74,7 +76,7 @@ _TOKEN = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+(?![a-z]|\d+[a-z])|[A-Z]+\b|[a-z\d]+")
+_NAME_WORD = re.compile(r"[A-Z]?[a-z]+(?![a-z]|\d+[a-z])|[A-Z]+(?![a-z])|[a-z\d]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 _OVERLONG_NUMBER = re.compile(r"&#\d{20,};?")
 
@@ -101,6 +103,7 @@ class _Element(NamedTuple):
     box: int
     block_depth: int
     in_article: bool
+    in_furniture: bool
     linked: bool
     muted: bool
 
@@ -111,10 +114,10 @@ class _Page:
     def __init__(self) -> None:
         self._blocks: list[Block] = []
         self._boxes = [Box(0, 0, Role.PLAIN)]
-        self._stack = [_Element("", 0, 0, False, False, False)]
+        self._stack = [_Element("", 0, 0, False, False, False, False)]
         self._depths: dict[str, list[int]] = defaultdict(list)
         self._kinds: dict[tuple, int] = {}
-        self._landmarks: dict[str, int] = {}
+        self._landmarks: set[int] = set()
         self._texts: list[str] = []
         self._link_chars = 0
         self._line_is_blank = False
@@ -138,23 +141,24 @@ class _Page:
         if tag in _VOID or (not is_block and attributes.endswith(('"/', "'/", " /"))):
             return
 
-        _, box, block_depth, in_article, linked, muted = self._stack[-1]
+        _, box, block_depth, in_article, in_furniture, linked, muted = self._stack[-1]
         role, classes = _declared_role(tag, "" if self._depths["pre"] else attributes, in_article)
         if not is_block:
             linked = linked or (tag == "a" and "href" in attributes.lower())
-            muted = muted or role == Role.FURNITURE
+            muted = muted or role < Role.PLAIN
         elif tag in _CONTAINERS or role != Role.PLAIN:
             # An article inside an article is a comment on it.
             role = Role.FURNITURE if tag == "article" and self._depths[tag] else role
             path = (self._boxes[box].kind, tag, classes)
             self._boxes.append(Box(box, self._kinds.setdefault(path, len(self._kinds) + 1), role))
             box, in_article = len(self._boxes) - 1, in_article or role == Role.ARTICLE
-        if role == Role.MAIN or (tag == "h1" and (in_article or self._depths["form"])):
-            self._landmarks.setdefault(tag, box)
+            in_furniture = in_furniture or role == Role.FURNITURE
+        if role == Role.MAIN or (tag == "h1" and not in_furniture):
+            self._landmarks.add(box)
         depth = len(self._stack)
         self._depths[tag].append(depth)
         block_depth = depth if is_block else block_depth
-        self._stack.append(_Element(tag, box, block_depth, in_article, linked, muted))
+        self._stack.append(_Element(tag, box, block_depth, in_article, in_furniture, linked, muted))
 
     def close(self, tag: str) -> None:
         if tag in _BLOCKS:
@@ -171,13 +175,13 @@ class _Page:
         self._end_block()
         # Whatever it is called, a box around the main element or the title is no furniture.
         wrappers = set()
-        for box in self._landmarks.values():
-            while box:
+        for box in self._landmarks:
+            while box not in wrappers:
                 wrappers.add(box)
                 box = self._boxes[box].parent
         dropped = [False] * len(self._boxes)
         for number, box in enumerate(self._boxes):
-            is_furniture = box.role == Role.FURNITURE and number not in wrappers
+            is_furniture = box.role < Role.PLAIN and number not in wrappers
             dropped[number] = dropped[box.parent] or is_furniture
         return [block for block in self._blocks if not dropped[block.box]], self._boxes
 
@@ -205,7 +209,7 @@ def _declared_role(tag: str, attributes: str, in_article: bool) -> tuple[Role, s
     names = f"{classes} {values.get('id', '') if tag in _CONTAINERS | {'ol', 'ul', 'p'} else ''}"
     names = [name for name in names.split() if not _INCIDENTAL_NAME.search(name)]
     words = {word.lower() for name in names for word in _NAME_WORD.findall(name)}
-    signs = (words & _FURNITURE_WORDS) | ({tag} & _FURNITURE_TAGS) | ({aria} & _FURNITURE_ROLES)
+    signs = (words & _MASTHEAD_WORDS) | ({tag} & _FURNITURE_TAGS) | ({aria} & _FURNITURE_ROLES)
     signs -= {"header"} if in_article else set()
     hidden = "hidden" in values or values.get("aria-hidden") == "true"
     if tag in ("html", "body"):
@@ -214,6 +218,8 @@ def _declared_role(tag: str, attributes: str, in_article: bool) -> tuple[Role, s
         return Role.MAIN, classes
     if signs or hidden or _INVISIBLE.search(values.get("style", "")):
         return Role.FURNITURE, classes
+    if tag == "form" or words & _SUSPECT_WORDS:
+        return Role.SUSPECT, classes
     marks = [tag, aria, values.get("itemprop", ""), *names]
     is_article = tag in _CONTAINERS and any(map(_ARTICLE_NAME.fullmatch, marks))
     return Role.ARTICLE if is_article else Role.PLAIN, classes

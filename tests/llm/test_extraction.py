@@ -32,6 +32,7 @@ SINGLE_PAGES = {
     f"<div><p>{prose(1, 50)}</div><section><article>Teaser</article></section>": prose(1, 50),
     "<article><pre><span class=comment># code</span></pre></b></div><p>on": "# code|on",
     "<body><nav>Menu</nav><div class=ad>Advert</div><article></article>": "",
+    "<div class=header><h1>Site</h1></div><div class='post comments-on'><h1>A</h1>b</div>": "A|b",
     "no markup <script>never closed": "no markup",
     "": "",
     None: "",
@@ -94,6 +95,11 @@ def test_copies_of_an_article_keep_their_text(spark, others):
     assert texts_of(pages(spark, htmls)) == list(map("|".join, articles))
 
 
+def test_an_unmarked_article_that_was_posted_twice_outweighs_a_unique_advert(spark):
+    htmls = [f"<div class=a>{prose(n, 12)}</div><div class=b>{prose(9, 40)}</div>" for n in (1, 2)]
+    assert texts_of(pages(spark, htmls)) == [prose(9, 40)] * 2
+
+
 def test_very_long_pages_odd_rows_and_no_rows(spark):
     long = prose(1, 400_000)
     htmls = [
