@@ -60,7 +60,8 @@ def train_language_models(
     if order < 1 or not 0 <= false_rejections < 1:
         raise ValueError("the order must be positive, and the share of rejections in [0, 1)")
     ship_library(labelled.sparkSession)
-    rows = labelled.select(F.col(label_col).cast("string"), text_col).toDF("lang", "text").dropna()
+    rows = labelled.select(F.col(label_col).cast("string"), F.make_valid_utf8(text_col))
+    rows = rows.toDF("lang", "text").dropna()
     # Folds go by the text, so that no copy of a left-out text is learned from.
     rows = rows.withColumn("left_out", F.pmod(F.xxhash64("text"), F.lit(_CALIBRATION_FOLDS)) == 0)
     counts = _frequent_grams(rows, order, max_ngrams)

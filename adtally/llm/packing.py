@@ -88,7 +88,8 @@ def pack_pieces(
     schema = StructType([*stored.schema]).add("sequence_id", "long").add("offset", "long")
     sharded = _dealt(stored, key, shards, hot_above=shard_pieces // 16 + 1)
     # Left to itself Spark would merge these small but costly partitions into a few tasks.
-    return sharded.repartition(shards, "shard").groupBy("shard").applyInArrow(pack_shard, schema)
+    tasks = min(shards, int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return sharded.repartition(tasks, "shard").groupBy("shard").applyInArrow(pack_shard, schema)
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:

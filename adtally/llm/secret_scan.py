@@ -13,13 +13,14 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from dataclasses import astuple, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adtally.runtime.files import has_data
-from adtally.runtime.scratch import materialize, new_folder, temporary_table
+from adtally.runtime.scratch import materialize, temporary_folder, temporary_table
 
 _LEDGER = """blob_id string, rule_versions array<string>,
     findings array<struct<rule_version: string, start: long, value_start: long, end: long>>"""
@@ -93,10 +94,10 @@ def scan_secrets(
     names are replaced.
     """
     spark = versions.sparkSession
-    ledger = ledger or new_folder(spark, "secret-ledger")
-    update_ledger(versions, ledger, rules, text_col)
-    # Joining a stored table leaves Spark free to split the paths of a much-copied blob.
-    found = materialize(_secrets_by_blob(read_ledger(spark, ledger), rules), "secrets")
+    with nullcontext(ledger) if ledger else temporary_folder(spark, "secret-ledger") as folder:
+        update_ledger(versions, folder, rules, text_col)
+        # Joining a stored table leaves Spark free to split the paths of a much-copied blob.
+        found = materialize(_secrets_by_blob(read_ledger(spark, folder), rules), "secrets")
     addressed = versions.drop("secrets").withColumn("blob_id", _blob_id(F.col(text_col)))
     return (
         addressed.join(found, addressed["blob_id"] == found["blob_id"], "left")

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark import SparkContext, SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 _PACKAGE = Path(__file__).resolve().parents[1]
 _supplied: WeakSet[SparkContext] = WeakSet()
@@ -44,8 +44,9 @@ def with_computed(
 ) -> DataFrame:
     """Add the ``columns`` (DDL) that ``compute`` derives from the string or array ``source``.
 
-    Only that column travels to Python. ``compute`` sees whole values, nulls as empty ones, in
-    slices of about ``slice_size`` bytes or elements. Columns of the same names are replaced.
+    Only that column travels to Python. ``compute`` sees whole values in slices of about
+    ``slice_size`` bytes or elements, with nulls made empty and broken UTF-8 as U+FFFD. Columns of
+    the same names are replaced.
     """
     ship_library(frame.sparkSession)
     schema = StructType.fromDDL(columns)
@@ -58,7 +59,8 @@ def with_computed(
                 found = compute(values)
                 yield pa.StructArray.from_arrays([found[name] for name in names], names)
 
-    fields = computed(F.col(source))
+    is_array = isinstance(frame.select(source).schema[0].dataType, ArrayType)
+    fields = computed(F.col(source) if is_array else F.make_valid_utf8(source))
     return frame.withColumns({name: fields[name] for name in names})
 
 

@@ -54,6 +54,18 @@ def test_the_whole_run_packs_what_all_stages_kept(spark, tmp_path, texts, packed
     assert rows_of(first_pieces.select("doc_id")) == [(each,) for each in packed]
 
 
+@pytest.mark.parametrize(
+    "query", [queries.document_languages, queries.document_token_digests, queries.page_main_texts]
+)
+def test_broken_utf8_fails_no_task(spark, tmp_path, query):
+    # The bytes are corrupted on purpose.
+    broken = F.lit(b"caf\xe9 \xed\xa0\x80 \xff").cast("string")
+    row = spark.range(1).selectExpr("id doc_id", "id page_id", "'en' lang", "'a' url")
+    for table in ("documents", "pages"):
+        row.withColumns({"text": broken, "html": broken}).write.save(f"{tmp_path}/{table}.parquet")
+    assert len(rows_of(query(spark, str(tmp_path)))) == 1
+
+
 @pytest.mark.parametrize("query", [queries.exact_duplicate_documents, queries.archived_pages])
 def test_queries_agree_with_their_sql(spark, sample_tables, query):
     expected = duckdb_result(sample_tables, crosscheck_sql(query))
