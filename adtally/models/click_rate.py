@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import logging
 from datetime import date
+from itertools import chain
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -96,5 +96,17 @@ def _fit(training: DataFrame) -> PipelineModel:
 
 
 def _with_general_rate(rows: DataFrame, model: PipelineModel) -> DataFrame:
-    rate = vector_to_array(F.col("probability"))[1]
-    return model.transform(rows).select(*rows.columns, rate.alias("general_rate"))
+    """Score from the coefficients. The fitted model holds the session, which may not serialize."""
+    hasher, regression = model.stages
+    coefficients = regression.coefficients.toArray().tolist()
+    effects = {place: effect for place, effect in enumerate(coefficients) if effect}
+    effect_of = F.create_map(*map(F.lit, chain(*({0: 0.0} | effects).items())))
+    features = F.unwrap_udt("features")
+    terms = F.zip_with(
+        features["indices"],
+        features["values"],
+        lambda place, value: value * F.coalesce(effect_of[place], F.lit(0.0)),
+    )
+    log_odds = F.aggregate(terms, F.lit(regression.intercept), lambda so_far, term: so_far + term)
+    rate = 1 / (1 + F.exp(-log_odds))
+    return hasher.transform(rows).select(*rows.columns, rate.alias("general_rate"))
