@@ -4,10 +4,12 @@ The token streams of a host's pages are concatenated, and a suffix array finds t
 that occur in several distinct pages. Blocks that these cover are boilerplate, and the unique runs
 of blocks around the page's core are its text.
 
-A large host is dealt into shards, so that no task holds it whole. That loses no repeat: a substring
-on some share of a host's pages is on that share of at least one shard's pages (Savasere, Omiecinski
-and Navathe). So the shards' suffix arrays propose substrings, and these are then counted on all
-pages of the host. The three passes read the same shuffle of the parsed pages.
+A large host is dealt into shards, so that no task holds it whole, and yet no repeat is lost. Each
+shard's suffix array reports the substrings that reach half its share of the host's threshold. What
+goes unreported then adds up to less than half the threshold (as in Cao and Wang, "Efficient Top-K
+Query Calculation in Distributed Networks"). So only substrings with reports above the other half,
+whose number does not grow with the host, have to be counted on all its pages. The three passes read
+the same shuffle of the parsed pages.
 """
 
 from __future__ import annotations
@@ -37,7 +39,7 @@ _PARSED = """blocks array<struct<text: string, box: int, link_share: double, is_
     boxes array<struct<parent: int, kind: int, role: int>>"""
 _BLOCK = pa.struct(zip(Block._fields, [pa.string(), pa.int32(), pa.float64(), pa.bool_()]))
 _BOX = pa.struct((name, pa.int32()) for name in Box._fields)
-_REPEATS = "site long, shards long, gram long, pages long"
+_REPEATS = "site long, shards long, threshold long, gram long, pages long"
 
 
 @dataclass(frozen=True)
@@ -60,7 +62,8 @@ class TemplateRules:
 
     def template_from(self, host_pages: int) -> int:
         """On how many pages of a host a substring of its template is found at least."""
-        return max(self.template_pages, math.ceil(self.template_share * host_pages))
+        by_share = math.ceil(self.template_share * host_pages)
+        return max(self.template_pages, by_share, self.common_from(host_pages))
 
 
 def extract_main_text(
@@ -119,12 +122,13 @@ def _with_shards(rows: DataFrame, shard_bytes: int) -> DataFrame:
 
 
 def _summed_for_each_shard(repeats: DataFrame) -> GroupedData:
-    """Each substring's pages over the whole host, handed to every shard of the host."""
+    """The substrings above half the host's threshold, with their pages, for each of its shards."""
     tasks = repeats.sparkSession.sparkContext.defaultParallelism
     summed = (
         repeats.repartition(tasks, "site", "gram")
-        .groupBy("site", "shards", "gram")
+        .groupBy("site", "shards", "threshold", "gram")
         .agg(F.sum("pages").alias("pages"))
+        .where(2 * F.col("pages") > F.col("threshold"))
     )
     every_shard = F.explode(F.sequence(F.lit(0).cast("long"), F.col("shards") - 1))
     return summed.withColumn("shard", every_shard).groupBy("site", "shard")
@@ -149,6 +153,7 @@ class _Shard:
     def __init__(self, pages: pa.Table, rules: TemplateRules) -> None:
         self._pages, self._rules = pages, rules
         self._host_pages = max([1, len(pages), *pages["host_pages"][:1].drop_null().to_pylist()])
+        self._threshold = rules.common_from(self._host_pages)
         blocks = pages["blocks"].combine_chunks()
         words, self._vocabulary = split_words(blocks.flatten().field("text"))
         self._tokens = np.insert(words.values + 1, offsets(words.lengths)[1:], 0)
@@ -159,9 +164,10 @@ class _Shard:
         self._starts_gram = self._page_of == last
 
     def propose(self) -> pa.Table:
-        """The grams of the suffix intervals that span this shard's share of a common count."""
-        common = self._rules.common_from(self._host_pages)
-        enough = -(-common * len(self._pages) // self._host_pages)
+        """The grams of the suffix intervals that span enough pages to be worth reporting."""
+        enough = self._threshold
+        if len(self._pages) < self._host_pages:
+            enough = -(-enough * len(self._pages) // (2 * self._host_pages))
         order = suffix_array(self._tokens)
         opens = common_prefixes(self._tokens, order) < self._rules.min_tokens
         interval = np.cumsum(opens) - 1
@@ -211,13 +217,14 @@ class _Shard:
         def mean(per_token: np.ndarray) -> np.ndarray:
             return np.bincount(owners(self._block_tokens), per_token) / self._block_tokens
 
-        common = mean(covering >= self._rules.common_from(self._host_pages)) > 0.5
+        common = mean(covering >= self._threshold) > 0.5
         template = mean(covering >= self._rules.template_from(self._host_pages)) > 0.5
         return map(_Repetition, common.tolist(), template.tolist(), mean(covering**-0.5).tolist())
 
     def _repeats(self, grams: np.ndarray, pages: np.ndarray) -> pa.Table:
         host = self._pages.select(["site", "shards"]).take(np.zeros(len(grams), np.int64))
-        return host.append_column("gram", [grams]).append_column("pages", [pages])
+        figures = {"threshold": np.full(len(grams), self._threshold), "gram": grams, "pages": pages}
+        return pa.table({"site": host["site"], "shards": host["shards"], **figures})
 
 
 def _unique_runs(blocks: list[Block], boxes: list[Box], found: list[_Repetition]) -> list[str]:
