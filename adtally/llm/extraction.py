@@ -22,6 +22,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
@@ -34,6 +35,8 @@ from adtally.runtime.scratch import materialize
 
 _HOST = r"^\s*(?:[a-zA-Z][a-zA-Z0-9+.-]*://|//)?(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:\s]+)"
 _PAGE_OVERHEAD_BYTES = 200
+_COPIED_CORE_SHARE = 0.75
+_TITLE_BONUS = 16
 
 _PARSED = """blocks array<struct<text: string, box: int, link_share: double, is_title: boolean>>,
     boxes array<struct<parent: int, kind: int, role: int>>"""
@@ -80,9 +83,9 @@ def extract_main_text(
     ``shard_bytes`` of HTML bound a task's memory and never change the result.
 
     Null or empty HTML gives an empty text. A page whose URL is null or names no host is judged by
-    its markup alone. Repeated rows count as pages and get equal results. A core that is template
-    throughout is kept, since the host then consists of copies. Ids are only carried along, null or
-    not, and other columns are ignored.
+    its markup alone. Repeated rows count as pages and get equal results. A core that is three
+    quarters template is kept, since the host then consists of copies. Ids are only carried along,
+    null or not, and other columns are ignored.
     """
     rows = pages.select(id_col, url_col, html_col).toDF("id", "url", "html")
     parsed = with_computed(_with_shards(rows, shard_bytes), "html", _parse, _PARSED).drop("html")
@@ -186,7 +189,7 @@ class _Shard:
 
     def extract(self, counted: pa.Table) -> pa.Table:
         """The main text of each page, given the host's page count of each repeated gram."""
-        counted = counted.sort_by("gram")
+        counted = counted.filter(pc.field("pages") >= self._threshold).sort_by("gram")
         pages = look_up(counted["gram"].to_numpy(), counted["pages"].to_numpy(), self._grams(), 0)
         repetitions = self._repetitions(pages * self._starts_gram)
         texts = []
@@ -230,24 +233,20 @@ class _Shard:
 def _unique_runs(blocks: list[Block], boxes: list[Box], found: list[_Repetition]) -> list[str]:
     """The texts of the blocks to keep.
 
-    The *core* is the box with the most novel text of its own, that of the title's box counting
-    twice. Other blocks must be unique, not mostly links, and lie in the declared article or,
-    without one, in a box like the core.
+    The *core* is the box whose own text weighs most. Other blocks must be unique, not mostly links,
+    and lie in the declared article or, without one, in a box like the core.
     """
-    titled = {block.box for block in blocks if block.is_title}
-    weights = [0.0] * len(boxes)
-    for block, repetition in zip(blocks, found):
-        novel_text = len(block.text) * (1 - block.link_share) * repetition.novelty
-        weights[block.box] += novel_text * (2 if block.box in titled else 1)
-    scope = _declared_scope(boxes, weights, titled)
+    weights = _box_weights(blocks, boxes, found)
+    scope = _declared_scope(boxes, weights, {block.box for block in blocks if block.is_title})
     in_scope = _within(boxes, {scope})
     core = max(in_scope, key=lambda box: (weights[box], -box))
     alike = {number for number, box in enumerate(boxes) if box.kind == boxes[core].kind}
     near = _within(boxes, alike | {scope or core})
 
-    of_core = [repetition for block, repetition in zip(blocks, found) if block.box == core]
-    is_copy = 2 * sum(repetition.common for repetition in of_core) > len(of_core)
-    among_copies = all(repetition.template for repetition in of_core)
+    sizes = [len(block.text) * (block.box == core and not block.is_title) for block in blocks]
+    is_copy = sum(size for size, each in zip(sizes, found) if each.common) > sum(sizes) / 2
+    templated = sum(size for size, each in zip(sizes, found) if each.template)
+    among_copies = templated >= _COPIED_CORE_SHARE * sum(sizes)
 
     def stays(block: Block, repetition: _Repetition) -> bool:
         in_core = block.box == core
@@ -260,6 +259,22 @@ def _unique_runs(blocks: list[Block], boxes: list[Box], found: list[_Repetition]
     return [block.text for block, repetition in zip(blocks, found) if stays(block, repetition)]
 
 
+def _box_weights(blocks: list[Block], boxes: list[Box], found: list[_Repetition]) -> list[float]:
+    """Each box's novel text outside links.
+
+    An article follows its title, and comments follow the article. So from a unique title on, text
+    counts several times, and half as often with each further box.
+    """
+    weights = [0.0] * len(boxes)
+    bonuses: dict[int, float] = {}
+    for block, repetition in zip(blocks, found):
+        if bonuses or (block.is_title and not repetition.common):
+            bonuses.setdefault(block.box, max(_TITLE_BONUS * 0.5 ** len(bonuses), 1))
+        bonus = 1 if block.is_title else bonuses.get(block.box, 1)
+        weights[block.box] += len(block.text) * (1 - block.link_share) * repetition.novelty * bonus
+    return weights
+
+
 def _declared_scope(boxes: list[Box], weights: list[float], titled: set[int]) -> int:
     """The article, else the main element, else the page (box 0). A mere teaser is no article."""
     totals, titled = list(weights), set(titled)

@@ -48,7 +48,14 @@ _BLOCKS = _CONTAINERS | set(
     """address blockquote caption dd details dialog dl dt fieldset figcaption figure h1 h2 h3 h4 h5
     h6 hgroup hr html li menu ol p pre summary table tbody tfoot th thead tr ul""".split()
 )
-_CLOSED_BY_SIBLING = set("dd dt li td th tr".split())
+
+# The open elements that a start tag ends, their end tags being optional.
+_ENDS = {
+    "li": {"li"},
+    **dict.fromkeys(("dd", "dt"), {"dd", "dt"}),
+    **dict.fromkeys(("td", "th"), {"td", "th"}),
+    "tr": {"td", "th", "tr"},
+}
 
 # Elements, ARIA roles and words in classes or ids that mark furniture.
 _FURNITURE_TAGS = set(
@@ -134,8 +141,8 @@ class _Page:
         is_block = tag in _BLOCKS
         if is_block:
             self.close("p")
-            if tag in _CLOSED_BY_SIBLING and self._stack[self._stack[-1].block_depth].tag == tag:
-                self.close(tag)
+            while self._block_tag in _ENDS.get(tag, ()):
+                self.close(self._block_tag)
         if tag == "br":
             self._break_line()
         if tag in _VOID or (not is_block and attributes.endswith(('"/', "'/", " /"))):
@@ -185,6 +192,10 @@ class _Page:
             dropped[number] = dropped[box.parent] or is_furniture
         return [block for block in self._blocks if not dropped[block.box]], self._boxes
 
+    @property
+    def _block_tag(self) -> str:
+        return self._stack[self._stack[-1].block_depth].tag
+
     def _break_line(self) -> None:
         """One break is white space, and two in a row end the block."""
         if self._line_is_blank:
@@ -195,7 +206,7 @@ class _Page:
     def _end_block(self) -> None:
         if self._texts and (text := " ".join("".join(self._texts).split())):
             link_share = min(self._link_chars / len(text), 1.0)
-            is_title = self._stack[self._stack[-1].block_depth].tag == "h1"
+            is_title = self._block_tag == "h1"
             self._blocks.append(Block(text, self._stack[-1].box, link_share, is_title))
         self._texts, self._link_chars = [], 0
 

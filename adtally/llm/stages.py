@@ -3,6 +3,9 @@
 All but the last return the columns that they were given, whatever these are named. A row is known
 by its id together with its text, so null ids and ids that several texts share are decided rightly,
 and the two steps against duplicates leave one of any repeated rows.
+
+A null text counts as empty: the quality rules drop it, and the other steps treat it like any other
+text. Texts of any length are read whole, and an empty table gives an empty one.
 """
 
 from __future__ import annotations

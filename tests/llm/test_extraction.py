@@ -95,6 +95,31 @@ def test_copies_of_an_article_keep_their_text(spark, others):
     assert texts_of(pages(spark, htmls)) == list(map("|".join, articles))
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div class=k1>{0}</div><div class=k2><h1>{1}</h1>{2}</div><div class=k3>{3}</div>",
+        "<div>{0}</div><div><div class=k1><h1>{1}</h1></div><div class=k2>{2}</div>{3}</div>",
+        "<table><tr><td>{0}<td class=k1><h1>{1}</h1>{2}<tr><td class=k2>{3}</table>",
+    ],
+)
+def test_unmarked_comments_longer_than_the_article_are_left_out(spark, layout):
+    top = f"<a href=/>Home</a> <a href=/a>About</a><p>{prose(-1, 40)}</p>"
+    articles = [[prose(10 + n, 4), prose(20 + n, 15), prose(30 + n, 10)] for n in range(4)]
+    comments = [f"<div class=k9>{prose(40 + n, 40)}</div>" * 2 for n in range(4)]
+    htmls = [
+        layout.format(top, title, paragraphs(body), replies)
+        for (title, *body), replies in zip(articles, comments)
+    ]
+    assert texts_of(pages(spark, htmls)) == list(map("|".join, articles))
+
+
+def test_a_host_of_near_copies_keeps_its_articles(spark):
+    articles = [[prose(1, 80), prose(10 + n, 6)] for n in range(8)]
+    htmls = [f"<article>{paragraphs(article)}</article>" for article in articles]
+    assert texts_of(pages(spark, htmls)) == list(map("|".join, articles))
+
+
 def test_an_unmarked_article_that_was_posted_twice_outweighs_a_unique_advert(spark):
     htmls = [f"<div class=a>{prose(n, 12)}</div><div class=b>{prose(9, 40)}</div>" for n in (1, 2)]
     assert texts_of(pages(spark, htmls)) == [prose(9, 40)] * 2
