@@ -355,3 +355,19 @@ def test_load_window_plan(run):
            sku  end_given   -     04-22 True  0
            sku  both_given  05-01 05-09 True  0""",
     )
+
+
+def test_coerce_date_patterns(run):
+    texts = [APRIL_2, "04/02/2024", "2024-04-02 23:59:59", "20240402", "2024-4-02", "TBD", "", None]
+    rows = [delivery(n, APRIL_3, exposure_date=text) for n, text in enumerate(texts)]
+    assert_rows(
+        run("coerce_date_patterns", conversion_metrics=rows * 2),
+        """0 1 04-02 yyyy-MM-dd          False
+           1 1 04-02 MM/dd/yyyy          False
+           2 1 04-02 yyyy-MM-dd HH:mm:ss False
+           3 1 04-02 yyyyMMdd            False
+           4 1 04-02 yyyy-M-d            False
+           5 1 -     -                   True
+           6 1 -     -                   True
+           7 1 -     -                   False""",
+    )

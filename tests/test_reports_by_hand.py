@@ -1,4 +1,4 @@
-"""Reports and breakdown loads on a few rows that reach each of their boundaries."""
+"""Reports and loads on a few rows that reach each of their boundaries."""
 
 import pytest
 
@@ -340,3 +340,49 @@ def test_gender_facts(run):
            1 04-02 10 unknown 0 0 3 0 0
            3 04-02 -  unknown 0 0 0 0 0""",
     )
+
+
+def test_load_with_lookback(run):
+    result = run(
+        "load_with_lookback",
+        gold_line=[fact(1, "2024-06-21", spend=500)],
+        conversion_metrics=[delivery(0, f"2024-06-{day}", revenue=1) for day in (22, 23)],
+        engagement_metrics=[
+            delivery(1, "2024-06-09", spend=9),
+            delivery(1, "2024-06-10", spend=10),
+            delivery(2, "2024-06-10", spend=5, loaded_at="2024-06-23 12:00:01"),
+            delivery(1, "2024-06-22", spend=20),
+            delivery(
+                1, "2024-06-22", spend=27, revision=2, line_id=2, loaded_at="2024-06-27 12:00"
+            ),
+        ],
+    )
+    assert_rows(
+        result,
+        """06-10 1 10 1 10 0 15 0 5
+           06-22 5 20 2 27 1 27 7 0""",
+    )
+
+
+def test_refresh_campaign_tables(run):
+    described = {"campaign_name": "a", "advertiser_id": 7, "budget": 1}
+    described |= dict.fromkeys(("report_date", "flight_start", "flight_end"), APRIL_1)
+    result = run(
+        "refresh_campaign_tables",
+        gold_line=[
+            fact(1, APRIL_1, campaign_id=20, spend=5),
+            fact(3, APRIL_1, campaign_id=30, spend=6),
+            fact(4, APRIL_1, campaign_id=10, spend=7),
+        ],
+        gold_meta=[described | {"line_id": line} for line in (3, 4)],
+        engagement_metrics=revised(1, APRIL_1, spend=1),
+        conversion_metrics=[delivery(1, APRIL_1)],
+    )
+    assert_rows(
+        result,
+        """10 history           updated   1 2 7 8
+           10 missing_attribute inserted  - 1 - -
+           20 history           removed   1 - 5 -
+           20 no_meta           removed   1 - - -
+           30 history           unchanged 1 1 6 6""",
+    )
