@@ -11,6 +11,7 @@ from adtally.functions.measures import MONEY, money_total
 from adtally.operators.frames import stack
 from adtally.runtime.scratch import temporary_table
 from adtally.sinks.curated import CuratedTable
+from adtally.sinks.staging import save
 from adtally.sources.tables import CONVERSIONS, DUE_AFTER_DAYS, ENGAGEMENT, PRODUCTS, Table
 from adtally.sources.warehouse import Warehouse
 from adtally.streaming.ledger import record_batch
@@ -61,7 +62,7 @@ def start_source_frontier(warehouse: Warehouse, settings: StreamSettings) -> Str
     )
 
     def update(days: DataFrame, _: int) -> None:
-        _frontier(days).write.mode("overwrite").parquet(warehouse.locations.path(SOURCE_FRONTIER))
+        save(_frontier(days).write.mode("overwrite"), warehouse.locations.path(SOURCE_FRONTIER))
 
     return settings.start(first_arrivals, SOURCE_FRONTIER, update, output_mode="complete")
 
