@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 
 class LicenseRule(NamedTuple):
-    """A licence and the run of sentence identifiers that states it; ``?`` marks an optional one."""
+    """A licence and the run of sentence identifiers that states it.
+
+    ``?`` marks an optional step, and ``+`` joins several identifiers into one step.
+    """
 
     license: str
     category: str
@@ -34,10 +38,14 @@ LEGAL_WORDS = (
     "cc0",
 )
 
-_UNDER = (
-    r"(?<!not )(?:(?:licensed|released|distributed|published|provided|available|modify it) under"
-    r"|spdx license identifier|license) (?:the terms of )?(?:the |a )?"
+# What leads up to a licence's name: a grant, a label, or an earlier licence of the same grant.
+_GRANT = (
+    r"(?<!not |not be |n t |n t be |never |no longer )"
+    r"(?:(?:licensed|released|distributed|published|provided|available|modify it) under"
+    r"|spdx license identifier|^license)"
 )
+_FURTHER = rf"(?<=(?:\d|license|mit|isc|bsd|clause|only|later) )(?:or|and)(?<={_GRANT} .{{1,200}})"
+_UNDER = f"(?:{_GRANT}|(?<!not )license|{_FURTHER}) (?:either )?(?:the terms of )?(?:the |a )?"
 _VERSION = (
     r"(?: [al]?gpl)?(?: as published by the free software foundation)?(?: either)?(?: version)?"
 )
@@ -67,18 +75,37 @@ def _number(version: str) -> str:
     return version.replace(".", r"\.").replace(r"\.0", r"(?:\.0)?") + r"(?![.\d])"
 
 
-def _name(family: str, version: str) -> str:
+def _name(family: str, version: str = "") -> str:
     return f"Under{family.title().replace('-', '')}{version.replace('.', '')}"
 
 
-def _cc_sentence(kind: str, version: str) -> str:
+def _cc_name(kind: str) -> str:
+    """Matches the name of that licence, but not as the start of one with more conditions."""
     conditions = "".join(f" (?:{_CC_CONDITIONS[each]})" for each in kind.split("-")[1:])
-    return f"{_UNDER}(?:cc|creative commons) (?:by|attribution){conditions} {_number(version)}"
+    more = "|".join(_CC_CONDITIONS.values())
+    return rf"(?:cc|creative commons) (?:by|attribution){conditions}(?! (?:{more})\b)"
+
+
+def _versioned(family: str, name: str, before: str, versions: Sequence[str]) -> dict[str, str]:
+    """A sentence for each version of a licence, and one for its name with none of them."""
+    known = "|".join(map(_number, versions))
+    return {
+        **{_name(family, each): f"{_UNDER}{name}{before} {_number(each)}" for each in versions},
+        _name(family): f"{_UNDER}{name}(?!{before} (?:{known}))",
+    }
+
 
+_FAMILIES = (
+    *(
+        _versioned(family, f"(?:gnu )?(?:{names})", _VERSION, versions)
+        for family, (names, versions) in _GNU.items()
+    ),
+    *(_versioned(f"Cc-{kind}", _cc_name(kind), "", _CC_VERSIONS) for kind in _CC),
+)
 
 # Java regular expressions over normalised sentences.
 SENTENCES = {
-    "Copyright": r"copyright (?:\d{4}|copyright)",
+    "Copyright": r"^copyright|copyright (?:\d{4}|copyright)",
     "AllRightsReserved": "all rights reserved",
     "PublicDomain": "(?<!not )(?:released into|dedicated to|placed in) the public domain",
     "UnlicenseGrant": "this is free and unencumbered software",
@@ -101,20 +128,17 @@ SENTENCES = {
     "ApacheCopy": "you may obtain a copy of the license at",
     "UnderMpl20": f"(?:{_UNDER}|subject to the terms of the )(?:mozilla public license|mpl)"
     f"(?: version)? {_number('2.0')}",
-    **{
-        _name(family, version): f"{_UNDER}(?:gnu )?(?:{names}){_VERSION} {_number(version)}"
-        for family, (names, versions) in _GNU.items()
-        for version in versions
-    },
     "OrLater": r"(?<=\d |license )or (?:at your option )?(?:any )?later",
     "GnuNoWarranty": "distributed in the hope that it will be useful but without any warranty",
-    **{
-        _name(f"Cc-{kind}", version): _cc_sentence(kind, version)
-        for kind in _CC
-        for version in _CC_VERSIONS
-    },
+    **{name: pattern for family in _FAMILIES for name, pattern in family.items()},
 }
 
+
+def _by_name(license: str, category: str, sentences: str) -> LicenseRule:
+    """The rule for a grant that only names its licence, perhaps after a full copyright notice."""
+    return LicenseRule(license, category, f"Copyright+AllRightsReserved? {sentences}")
+
+
 # Earlier rules go first. A reservation of rights that heads a grant is part of that licence.
 RULES = (
     LicenseRule("MIT", "permissive", "AllRightsReserved? MitGrant MitNotice MitAsIs?"),
@@ -128,26 +152,26 @@ RULES = (
     ),
     LicenseRule("BSD-2-Clause", "permissive", "AllRightsReserved? BsdGrant BsdSource BsdBinary"),
     LicenseRule("Apache-2.0", "permissive", "AllRightsReserved? UnderApache20 ApacheCompliance"),
-    LicenseRule("Apache-2.0", "permissive", "Copyright AllRightsReserved UnderApache20"),
-    LicenseRule("Apache-2.0", "permissive", "UnderApache20"),
-    LicenseRule("MIT", "permissive", "Copyright AllRightsReserved UnderMit"),
-    LicenseRule("MIT", "permissive", "UnderMit"),
-    LicenseRule("ISC", "permissive", "UnderIsc"),
-    LicenseRule("BSD-2-Clause", "permissive", "UnderBsd2"),
-    LicenseRule("BSD-3-Clause", "permissive", "UnderBsd3"),
-    LicenseRule("MPL-2.0", "copyleft", "UnderMpl20"),
+    _by_name("Apache-2.0", "permissive", "UnderApache20"),
+    _by_name("MIT", "permissive", "UnderMit"),
+    _by_name("ISC", "permissive", "UnderIsc"),
+    _by_name("BSD-2-Clause", "permissive", "UnderBsd2"),
+    _by_name("BSD-3-Clause", "permissive", "UnderBsd3"),
+    _by_name("MPL-2.0", "copyleft", "UnderMpl20"),
     *(
-        LicenseRule(f"{family}-{version}-{reach}", "copyleft", f"{_name(family, version)} {then}")
+        _by_name(f"{family}-{version}-{reach}", "copyleft", f"{_name(family, version)} {then}")
         for family, (_, versions) in _GNU.items()
         for version in versions
         for reach, then in (("or-later", "OrLater"), ("only", ""))
     ),
+    *(_by_name(f"LicenseRef-{family}", "copyleft", _name(family)) for family in _GNU),
     *(
-        LicenseRule(f"CC-{kind}-{version}", category, _name(f"Cc-{kind}", version))
+        _by_name(f"CC-{kind}-{version}", category, _name(f"Cc-{kind}", version))
         for kind, category in _CC.items()
         for version in _CC_VERSIONS
     ),
-    LicenseRule("CC0-1.0", "public_domain", "UnderCc0"),
+    *(_by_name(f"LicenseRef-CC-{kind}", _CC[kind], _name(f"Cc-{kind}")) for kind in _CC),
+    _by_name("CC0-1.0", "public_domain", "UnderCc0"),
     LicenseRule("Unlicense", "public_domain", "UnlicenseGrant PublicDomain"),
     LicenseRule("LicenseRef-PublicDomain", "public_domain", "PublicDomain"),
     LicenseRule("LicenseRef-AllRightsReserved", "proprietary", "AllRightsReserved"),

@@ -47,7 +47,8 @@ def scan_licenses(
 
     - ``sentence_ids``, the identifiers of the legal sentences in the text's order, with ``Unknown``
       for one that is not in ``sentences``;
-    - ``licenses``, sorted and distinct;
+    - ``licenses``, sorted and distinct: all that a grant offers, and ``LicenseRef-`` with the
+      family's name for a GNU or Creative Commons licence of no known version;
     - ``license_category``, the most restrictive category among them; without a licence it is
       ``unrecognised`` if there is a legal sentence, and otherwise ``none``.
 
@@ -94,14 +95,17 @@ def _apply_rules(sentence_ids: Column, rules: Sequence[LicenseRule]) -> Column:
     """Each rule in turn replaces its runs of ``<Identifier>`` by ``[Licence]``."""
     sequence = F.concat(F.lit("<"), F.array_join(sentence_ids, "><"), F.lit(">"))
     for rule in rules:
-        run = "".join(
-            f"(?:<{step.rstrip('?')}>){'?' * step.endswith('?')}" for step in rule.sentences.split()
-        )
+        run = "".join(map(_step_pattern, rule.sentences.split()))
         sequence = F.regexp_replace(sequence, run, f"[{rule.license}]")
     found = F.regexp_extract_all(sequence, F.lit(r"\[([^\]]+)\]"))
     return F.sort_array(F.array_distinct(found))
 
 
+def _step_pattern(step: str) -> str:
+    names = "".join(f"<{name}>" for name in step.rstrip("?").split("+"))
+    return f"(?:{names})?" if step.endswith("?") else names
+
+
 def _category(rules: Sequence[LicenseRule]) -> Column:
     def states(category: str) -> Column:
         names = [F.lit(rule.license) for rule in rules if rule.category == category]

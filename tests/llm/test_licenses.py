@@ -1,5 +1,7 @@
 """Licence statements, with the licences and categories that they must give."""
 
+import re
+
 from pyspark.sql import functions as F
 
 from adtally.llm.license_rules import RULES, SENTENCES, LicenseRule
@@ -8,6 +10,7 @@ from adtally.llm.queries import document_licenses, read_documents
 from tests.llm.corpus import ODD_TEXTS, documents, plan_of, prose, records, runs_python
 
 RESERVED = "LicenseRef-AllRightsReserved"
+NOTICE = "Copyright (c) 2020 Example Inc. All rights reserved."
 BSD = """ * Copyright (c) 2001 Example. All rights reserved.
  *
  * Redistribution and use in source and binary forms, with or without
@@ -42,7 +45,21 @@ STATEMENTS = {
     MIT_GRANT + AS_IS: (["MIT-0"], "permissive"),
     "© 2020 Example. All rights reserved.": ([RESERVED], "proprietary"),
     "Released under the MIT License.\nAll rights reserved.": ([RESERVED, "MIT"], "proprietary"),
+    f"{NOTICE} Licensed under the BSD 3-Clause License.": (["BSD-3-Clause"], "permissive"),
+    f"{NOTICE}\nSPDX-License-Identifier: GPL-2.0-or-later": (["GPL-2.0-or-later"], "copyleft"),
+    "© Example. All rights reserved. Released under the MIT License.": (["MIT"], "permissive"),
+    "All rights reserved. Released under the ISC License.": (["ISC", RESERVED], "proprietary"),
+    "SPDX-License-Identifier: MIT OR Apache-2.0": (["Apache-2.0", "MIT"], "permissive"),
+    "SPDX-License-Identifier: (GPL-2.0+ OR MIT)": (["GPL-2.0-or-later", "MIT"], "copyleft"),
+    "License: ISC AND GPL-3.0-or-later": (["GPL-3.0-or-later", "ISC"], "copyleft"),
+    "Licensed under either the MIT License or the GPL v2.": (["GPL-2.0-only", "MIT"], "copyleft"),
+    "Released under the ISC License by Harvard and MIT.": (["ISC"], "permissive"),
+    "Licensed under the GNU General Public License.": (["LicenseRef-GPL"], "copyleft"),
+    "Licensed under CC BY-NC-SA 2.5.": (["LicenseRef-CC-BY-NC-SA"], "restricted"),
     "This is not licensed under the MIT License.": ([], "unrecognised"),
+    "It isn't licensed under the MIT License or the GPL v2.": ([], "unrecognised"),
+    "It is no longer available under the MIT License.": ([], "unrecognised"),
+    "It may not be distributed under the GPL.": ([], "unrecognised"),
     "Licensed under the Apache License, Version 2.5.": ([], "unrecognised"),
     "They studied at MIT and flew an Apache.": ([], "none"),
     **dict.fromkeys(ODD_TEXTS, ([], "none")),
@@ -62,9 +79,8 @@ def test_sentences_are_named_in_order_and_an_unknown_one_breaks_a_run(spark):
 
 
 def test_rules_name_only_known_sentences():
-    assert {
-        step.rstrip("?") for rule in RULES for step in rule.sentences.split()
-    } <= SENTENCES.keys()
+    named = {name for rule in RULES for name in re.findall(r"\w+", rule.sentences)}
+    assert named <= SENTENCES.keys()
 
 
 def test_own_sentences_and_rules_replace_the_packaged_ones(spark):
