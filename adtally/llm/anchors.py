@@ -8,8 +8,11 @@ within the covering radius plus the threshold, the threshold being shared betwee
 the triangle inequality these include the home of each of its neighbours, so it is enough to compare
 an anchor's visitors with its residents. At a threshold of 2 there are 61 visits on average.
 
-An anchor with many residents is split by the 18 spare bits. They are a third block, covered with
-radius 0, on which a visitor spends what is left of the threshold. No pair is lost by that.
+Thirty billion fingerprints put 1,800 residents and 110,000 visitors at every anchor, too many to
+compare each with each. So an anchor has a *room* for each value of the 18 spare bits. A resident is
+in the rooms within one bit of its own, and a visitor spends what is left of the threshold, less
+that bit, on further rooms. Neighbours always share a room, and a room of that corpus holds less
+than one resident on average. The plan is the same at every size: 98 rows per fingerprint, one join.
 """
 
 from __future__ import annotations
@@ -25,7 +28,6 @@ from pyspark.sql import functions as F
 
 from adtally.llm.arrays import Ragged, owners
 from adtally.llm.workers import ship_library
-from adtally.runtime.scratch import materialize
 
 # The binary Golay code: its length, check bits, covering radius and generator polynomial.
 _BLOCK_BITS = 23
@@ -38,39 +40,44 @@ _FINGERPRINTS_AT_ONCE = 4096
 MAX_DISTANCE = 3
 
 
-def close_pairs(
-    fingerprints: DataFrame, max_distance: int, scratch: str, crowded_above: int = 4096
-) -> DataFrame:
+def close_pairs(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     """Each pair of the distinct values of ``fingerprint`` that differ in few enough bits, once.
 
-    The result, ``resident`` and ``visitor``, reads a table that is put in the folder ``scratch``.
+    The result has the smaller as ``resident`` and the larger as ``visitor``. The fingerprints are
+    read twice, so they should be a stored table.
     """
-    if not 0 <= max_distance <= MAX_DISTANCE:
-        raise ValueError(f"the bit distance must be between 0 and {MAX_DISTANCE}")
-    residents = _visits(fingerprints, 0)
-    crowded = residents.groupBy("anchor").count().where(F.col("count") > crowded_above)
-    crowded = materialize(crowded.select("anchor", F.lit(True).alias("split")), "crowded", scratch)
-
-    def placed(visits: DataFrame, threshold: int, name: str) -> DataFrame:
-        parts = F.when(F.col("split"), _spare_flips(threshold)).otherwise(F.array(F.lit(0)))
-        spare = F.shiftrightunsigned("fingerprint", 2 * _BLOCK_BITS).bitwiseXOR(F.col("flip"))
-        place = F.shiftleft("anchor", _SPARE_BITS) + F.when(F.col("split"), spare).otherwise(0)
-        return (
-            visits.join(crowded, "anchor", "left")
-            .withColumn("flip", F.explode(parts))
-            .select(place.alias("place"), F.col("fingerprint").alias(name))
-        )
-
-    visitors = placed(_visits(fingerprints, max_distance), max_distance, "visitor")
     resident, visitor = F.col("resident"), F.col("visitor")
-    # The planner cannot see how many visits a fingerprint makes, and might broadcast them.
+    differing = resident.bitwiseXOR(visitor)
+    # Of the rooms that a pair shares, that counts for which the resident has changed the lowest of
+    # the spare bits in which they differ.
+    spare = _spare_bits(differing)
+    room = _spare_bits(resident).bitwiseXOR(spare.bitwiseAND(-spare))
     return (
-        visitors.join(placed(residents, 0, "resident").hint("merge"), "place")
-        .where((resident < visitor) & (F.bit_count(resident.bitwiseXOR(visitor)) <= max_distance))
+        meetings(fingerprints, max_distance)
+        .where((resident < visitor) & (F.bit_count(differing) <= max_distance))
+        .where(F.col("place") % (1 << _SPARE_BITS) == room)
         .select(resident, visitor)
     )
 
 
+def meetings(fingerprints: DataFrame, threshold: int) -> DataFrame:
+    """The comparisons to make: ``resident``, ``visitor`` and their anchor and room as ``place``."""
+    if not 0 <= threshold <= MAX_DISTANCE:
+        raise ValueError(f"the bit distance must be between 0 and {MAX_DISTANCE}")
+
+    def placed(visits: DataFrame, reach: Column, name: str) -> DataFrame:
+        room = _spare_bits(F.col("fingerprint")).bitwiseXOR(F.col("flip"))
+        place = F.shiftleft("anchor", _SPARE_BITS) + room
+        flipped = visits.withColumn("flip", F.explode(_spare_flips(threshold)[reach.cast("int")]))
+        return flipped.select(place.alias("place"), F.col("fingerprint").alias(name))
+
+    residents = placed(_visits(fingerprints, 0), F.lit(min(threshold, 1)), "resident")
+    reach = F.greatest(F.col("slack") - 1, F.lit(0))
+    visitors = placed(_visits(fingerprints, threshold), reach, "visitor")
+    # The planner cannot see how many visits a fingerprint makes, and might broadcast them.
+    return visitors.join(residents.hint("merge"), "place")
+
+
 def anchors_near(fingerprints: np.ndarray, threshold: int) -> pa.RecordBatch:
     """Each fingerprint with every anchor that it visits and the ``slack`` left of the threshold."""
     anchors = np.zeros(len(fingerprints), np.int64)
@@ -100,10 +107,14 @@ def _replicate(batches: Iterator[pa.RecordBatch], threshold: int) -> Iterator[pa
             yield anchors_near(values[start : start + _FINGERPRINTS_AT_ONCE], threshold)
 
 
+def _spare_bits(fingerprint: Column) -> Column:
+    return F.shiftrightunsigned(fingerprint, 2 * _BLOCK_BITS)
+
+
 def _spare_flips(threshold: int) -> Column:
-    """All ways to change at most ``slack`` of the spare bits."""
+    """For each number up to the threshold: all ways to change at most that many spare bits."""
     lists = (", ".join(map(str, _flips(_SPARE_BITS, most))) for most in range(threshold + 1))
-    return F.array(*[F.expr(f"array({flips})") for flips in lists])[F.col("slack").cast("int")]
+    return F.array(*[F.expr(f"array({flips})") for flips in lists])
 
 
 @cache

@@ -41,7 +41,7 @@ def near_duplicate_groups(
     with temporary_folder(documents.sparkSession, "near-duplicates") as scratch:
         distinct = members.groupBy("fingerprint").agg(F.min("id").alias("id"))
         distinct = materialize(distinct, "distinct", scratch)
-        roots = connected_components(close_pairs(distinct, max_distance, scratch), scratch)
+        roots = connected_components(close_pairs(distinct, max_distance), scratch)
         rooted = distinct.join(roots.toDF("fingerprint", "root"), "fingerprint", "left")
         rooted = rooted.withColumn("root", F.coalesce("root", "fingerprint"))
         rooted = materialize(rooted, "rooted", scratch)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64
 
-from adtally.llm.anchors import anchors_near, close_pairs
+from adtally.llm.anchors import anchors_near, close_pairs, meetings
 from adtally.llm.components import connected_components
 from adtally.llm.queries import near_duplicate_documents
 from adtally.llm.simhash import near_duplicate_groups, with_fingerprints
@@ -32,6 +32,10 @@ def signed(bits):
     return (bits + 2**63) % 2**64 - 2**63
 
 
+def fingerprints(spark, values):
+    return spark.createDataFrame([(signed(value),) for value in values], "fingerprint long")
+
+
 def smallest_reachable(nodes, links):
     members = {node: {node} for node in nodes}
     for a, b in links:
@@ -58,19 +62,32 @@ def test_visits_are_exactly_the_homes_of_all_neighbours():
         assert sorted(anchors_near(ball[:1], 2)["anchor"].to_pylist()) == sorted(set(homes))
 
 
-@pytest.mark.parametrize(("distance", "crowded_above"), [(0, 9), (1, 1), (2, 4096), (2, 2), (3, 5)])
-def test_all_close_pairs_are_found_once(spark, tmp_path, distance, crowded_above):
+@pytest.mark.parametrize("distance", range(4))
+@pytest.mark.parametrize("places", [range(0, 64, 3), range(42, 64), range(58, 64)], ids=str)
+def test_all_close_pairs_are_found_once(spark, distance, places):
     draw = random.Random(distance)
     centres = [0, 2**64 - 1, draw.getrandbits(64)]
-    bits = [1 << bit for bit in range(0, 64, 3)]
+    bits = [1 << bit for bit in places]
     values = {centre ^ sum(draw.sample(bits, draw.randrange(4))) for centre in centres * 100}
-    table = spark.createDataFrame([(signed(value),) for value in values], "fingerprint long")
     expected = [
         tuple(sorted(map(signed, pair)))
         for pair in combinations(values, 2)
         if (pair[0] ^ pair[1]).bit_count() <= distance
     ]
-    assert rows_of(close_pairs(table, distance, str(tmp_path), crowded_above)) == sorted(expected)
+    assert rows_of(close_pairs(fingerprints(spark, values), distance)) == sorted(expected)
+
+
+def test_the_residents_of_a_crowded_anchor_are_not_compared_each_with_each(spark):
+    draw = random.Random(6)
+
+    def near_zero():
+        return sum(1 << bit for bit in draw.sample(range(23), 3))
+
+    values = {near_zero() | near_zero() << 23 | draw.getrandbits(18) << 46 for _ in range(2000)}
+    homes = anchors_near(np.array([*map(signed, values)]), 0)["anchor"]
+    assert homes.unique().to_pylist() == [0]
+    compared = meetings(fingerprints(spark, values), 2).where("resident != visitor").count()
+    assert compared < 5 * len(values)
 
 
 def test_components_span_tasks_and_lots(spark, tmp_path):
