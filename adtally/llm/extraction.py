@@ -291,7 +291,7 @@ def _declared_scope(boxes: list[Box], weights: list[float], titled: set[int]) ->
     return max(declared, key=lambda number: (boxes[number].role, totals[number]), default=0)
 
 
-def _within(boxes: Sequence[Box], outer: set[int]) -> set[int]:
+def _within(boxes: list[Box], outer: set[int]) -> set[int]:
     """The given boxes and all those inside them."""
     found = set(outer)
     for number, box in enumerate(boxes):
