@@ -33,7 +33,6 @@ TRIAL_RUNS: tuple[Query, ...] = (
     loads.social_fiscal_summary,
     later_runs.load_with_lookback,
     later_runs.load_catalog_tables,
-    later_runs.load_shared_target,
     later_runs.refresh_campaign_tables,
     later_runs.fiscal_month_close,
     recovery.restart_after_stop,

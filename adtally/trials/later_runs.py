@@ -14,7 +14,7 @@ from adtally.config.reader import declared_tables, packaged_config
 from adtally.functions.measures import money_difference, money_total
 from adtally.jobs.closing import FiscalMonth, close_month
 from adtally.jobs.load import Loader, run_load
-from adtally.operators.frames import literal_frame, stack, stack_labelled
+from adtally.operators.frames import literal_frame, stack
 from adtally.operators.joins import side_by_side
 from adtally.plans.window import DateParameter, LoadWindow, distinct_days
 from adtally.runtime.scratch import materialize, new_folder
@@ -23,9 +23,7 @@ from adtally.sinks.partitions import gather
 from adtally.sinks.staging import read_staged
 from adtally.sources.tables import (
     ENGAGEMENT,
-    GOLD_AGE,
     GOLD_DISCREPANCY,
-    GOLD_GENDER,
     GOLD_HISTORY,
     GOLD_LINE,
     GOLD_META,
@@ -107,16 +105,15 @@ def load_catalog_tables(
     return spark.table(name).select(*GOLD_LINE.columns).distinct()
 
 
-def load_shared_target(spark: SparkSession, where: Where) -> DataFrame:
-    """One audience table after the age and gender datasets have each loaded their own new days."""
+def load_audiences(spark: SparkSession, where: Where, stored: DataFrame) -> DataFrame:
+    """An audience table that held ``stored``, after age and gender have loaded their new days.
+
+    Each dataset starts from the last day of its own ``breakdown``, so one that lags loses nothing.
+    """
     config = packaged_config("shared_audience")
     audience = declared_tables(config)["gold_audience"]
     warehouse = sandbox(spark, where, empty=[audience])
-    breakdowns = {
-        "age": warehouse.read(GOLD_AGE).withColumnRenamed("age_band", "segment"),
-        "gender": warehouse.read(GOLD_GENDER).withColumnRenamed("gender", "segment"),
-    }
-    CuratedTable.of(warehouse, audience).replace_partitions(stack_labelled("breakdown", breakdowns))
+    CuratedTable.of(warehouse, audience).replace_partitions(stored)
     run_load(spark, config, warehouse.locations)
     return warehouse.read(audience).distinct()
 
