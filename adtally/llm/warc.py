@@ -16,6 +16,7 @@ import hashlib
 import math
 import uuid
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
@@ -194,14 +195,26 @@ def _write_shards(
         # Each file takes the next member and as many more as it has room for.
         for number, first in zip(count(), members):
             name = f"{layout.prefix}-{shard:05d}-{number:05d}.warc.gz"
-            unfinished = join_path(folder, f"{name}.{uuid.uuid4().hex}.open")
-            with file_system.open_output_stream(unfinished, compression=None) as stream:
+            with _named_when_complete(file_system, join_path(folder, name)) as stream:
                 opening = compress(info_record(name, date), layout.compression_level)
                 entry = _fill(stream, opening, chain([first], members), layout.file_bytes)
-            file_system.move(unfinished, join_path(folder, name))
             yield pa.RecordBatch.from_pylist([{"file": name, **entry}], schema)
 
 
+@contextmanager
+def _named_when_complete(file_system: FileSystem, path: str) -> Iterator[BinaryIO]:
+    """Write under a name of this attempt's own, and leave nothing behind if that fails."""
+    made_here = f"{path}.{uuid.uuid4().hex}.open"
+    try:
+        with file_system.open_output_stream(made_here, compression=None) as stream:
+            yield stream
+        file_system.move(made_here, path)
+    except BaseException:
+        with suppress(OSError):
+            file_system.delete_file(made_here)
+        raise
+
+
 def _members(pages: Iterable[dict], date: str, level: int) -> Iterator[tuple[int | None, bytes]]:
     for _, repeats in groupby(pages, itemgetter("id", "digest")):
         for occurrence, page in enumerate(repeats):

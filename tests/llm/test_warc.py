@@ -89,6 +89,15 @@ def test_a_rerun_over_leftovers_writes_the_same_bytes(spark, archive, tmp_path):
         write_warc(site(spark), str(tmp_path))
 
 
+def test_a_task_that_fails_leaves_no_unfinished_file_and_no_archive(spark, tmp_path):
+    (tmp_path / "pages-00000-00000.warc.gz" / "in the way").mkdir(parents=True)
+    with pytest.raises(PythonException, match="IsADirectoryError"):
+        write_warc(pages(spark, [(1, "u", "body")]), str(tmp_path))
+    assert not list(tmp_path.glob("*.warc.gz.*"))
+    with pytest.raises(ArchiveError, match="no finished archive"):
+        read_warc(spark, str(tmp_path))
+
+
 @pytest.mark.parametrize("damage", [lambda text: text.replace(b"body", b"Body"), lambda text: b""])
 def test_a_damaged_file_fails_the_read(spark, tmp_path, damage):
     write_warc(pages(spark, [(1, "u", "body")]), str(tmp_path))
