@@ -18,7 +18,6 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import islice
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,19 +27,19 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from adtally.llm.arrays import look_up, offsets, owners, run_sums, split_words, window_hashes
-from adtally.llm.markup import Block, Box, Role, parse_page
+from adtally.llm.layout import Repetition, unique_runs
+from adtally.llm.markup import Block, Box, parse_page
 from adtally.llm.suffixes import common_prefixes, suffix_array
 from adtally.llm.workers import with_computed
 from adtally.runtime.scratch import materialize
 
 _HOST = r"^\s*(?:[a-zA-Z][a-zA-Z0-9+.-]*://|//)?(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:\s]+)"
 _PAGE_OVERHEAD_BYTES = 200
-_COPIED_CORE_SHARE = 0.75
-_TITLE_BONUS = 16
 
-_PARSED = """blocks array<struct<text: string, box: int, link_share: double, is_title: boolean>>,
+_PARSED = """
+    blocks array<struct<text: string, box: int, link_share: double, heading_level: int>>,
     boxes array<struct<parent: int, kind: int, role: int>>"""
-_BLOCK = pa.struct(zip(Block._fields, [pa.string(), pa.int32(), pa.float64(), pa.bool_()]))
+_BLOCK = pa.struct(zip(Block._fields, [pa.string(), pa.int32(), pa.float64(), pa.int32()]))
 _BOX = pa.struct((name, pa.int32()) for name in Box._fields)
 _REPEATS = "site long, shards long, threshold long, gram long, pages long"
 
@@ -142,14 +141,6 @@ def _parse(pages: pa.Array) -> dict:
     return {"blocks": pa.array(blocks, pa.list_(_BLOCK)), "boxes": pa.array(boxes, pa.list_(_BOX))}
 
 
-class _Repetition(NamedTuple):
-    """Whether most of a block is common or template text, and its ``novelty``, 1 if unique."""
-
-    common: bool
-    template: bool
-    novelty: float
-
-
 class _Shard:
     """Some pages of one host as one stream of tokens. A *gram* is the hash of a long substring."""
 
@@ -196,7 +187,7 @@ class _Shard:
         for page in self._pages.to_pylist():
             blocks = [Block(**block) for block in page["blocks"]]
             boxes = [Box(**box) for box in page["boxes"]]
-            kept = _unique_runs(blocks, boxes, list(islice(repetitions, len(blocks))))
+            kept = unique_runs(blocks, boxes, list(islice(repetitions, len(blocks))))
             texts.append("\n\n".join(kept))
         return self._pages.select(["id", "url"]).append_column("text", pa.array(texts, pa.string()))
 
@@ -211,7 +202,7 @@ class _Shard:
         pairs = np.unique(groups << 32 | self._page_of[starts])
         return np.unique(pairs >> 32, return_counts=True)
 
-    def _repetitions(self, pages: np.ndarray) -> Iterator[_Repetition]:
+    def _repetitions(self, pages: np.ndarray) -> Iterator[Repetition]:
         """Each block's repetition, given on how many pages the gram at each token is found."""
         covering = np.maximum(pages, 1)
         for shift in range(1, self._rules.min_tokens):
@@ -222,79 +213,9 @@ class _Shard:
 
         common = mean(covering >= self._threshold) > 0.5
         template = mean(covering >= self._rules.template_from(self._host_pages)) > 0.5
-        return map(_Repetition, common.tolist(), template.tolist(), mean(covering**-0.5).tolist())
+        return map(Repetition, common.tolist(), template.tolist(), mean(covering**-0.5).tolist())
 
     def _repeats(self, grams: np.ndarray, pages: np.ndarray) -> pa.Table:
         host = self._pages.select(["site", "shards"]).take(np.zeros(len(grams), np.int64))
         figures = {"threshold": np.full(len(grams), self._threshold), "gram": grams, "pages": pages}
         return pa.table({"site": host["site"], "shards": host["shards"], **figures})
-
-
-def _unique_runs(blocks: list[Block], boxes: list[Box], found: list[_Repetition]) -> list[str]:
-    """The texts of the blocks to keep.
-
-    The *core* is the box whose own text weighs most. Other blocks must be unique, not mostly links,
-    and lie in the declared article or, without one, in a box like the core.
-    """
-    weights = _box_weights(blocks, boxes, found)
-    scope = _declared_scope(boxes, weights, {block.box for block in blocks if block.is_title})
-    in_scope = _within(boxes, {scope})
-    core = max(in_scope, key=lambda box: (weights[box], -box))
-    alike = {number for number, box in enumerate(boxes) if box.kind == boxes[core].kind}
-    near = _within(boxes, alike | {scope or core})
-
-    sizes = [len(block.text) * (block.box == core and not block.is_title) for block in blocks]
-    is_copy = sum(size for size, each in zip(sizes, found) if each.common) > sum(sizes) / 2
-    templated = sum(size for size, each in zip(sizes, found) if each.template)
-    among_copies = templated >= _COPIED_CORE_SHARE * sum(sizes)
-
-    def stays(block: Block, repetition: _Repetition) -> bool:
-        in_core = block.box == core
-        if block.link_share > 0.5 and not (boxes[scope].role == Role.ARTICLE and in_core):
-            return False
-        if in_core or (scope and block.box in in_scope and (is_copy or block.is_title)):
-            return among_copies or not repetition.template
-        return not repetition.common and (block.box in near or block.is_title)
-
-    return [block.text for block, repetition in zip(blocks, found) if stays(block, repetition)]
-
-
-def _box_weights(blocks: list[Block], boxes: list[Box], found: list[_Repetition]) -> list[float]:
-    """Each box's novel text outside links.
-
-    An article follows its title, and comments follow the article. So from a unique title on, text
-    counts several times, and half as often with each further box.
-    """
-    weights = [0.0] * len(boxes)
-    bonuses: dict[int, float] = {}
-    for block, repetition in zip(blocks, found):
-        if bonuses or (block.is_title and not repetition.common):
-            bonuses.setdefault(block.box, max(_TITLE_BONUS * 0.5 ** len(bonuses), 1))
-        bonus = 1 if block.is_title else bonuses.get(block.box, 1)
-        weights[block.box] += len(block.text) * (1 - block.link_share) * repetition.novelty * bonus
-    return weights
-
-
-def _declared_scope(boxes: list[Box], weights: list[float], titled: set[int]) -> int:
-    """The article, else the main element, else the page (box 0). A mere teaser is no article."""
-    totals, titled = list(weights), set(titled)
-    for number in reversed(range(1, len(boxes))):
-        totals[boxes[number].parent] += totals[number]
-        if number in titled:
-            titled.add(boxes[number].parent)
-    least = max(weights) / 5
-    declared = (
-        number
-        for number, box in enumerate(boxes)
-        if box.role > Role.PLAIN and (number in titled or totals[number] > least)
-    )
-    return max(declared, key=lambda number: (boxes[number].role, totals[number]), default=0)
-
-
-def _within(boxes: list[Box], outer: set[int]) -> set[int]:
-    """The given boxes and all those inside them."""
-    found = set(outer)
-    for number, box in enumerate(boxes):
-        if box.parent in found:
-            found.add(number)
-    return found

@@ -19,9 +19,10 @@ class Role(IntEnum):
 
     FURNITURE = 0
     SUSPECT = 1
-    PLAIN = 2
-    MAIN = 3
-    ARTICLE = 4
+    FORM = 2
+    PLAIN = 3
+    MAIN = 4
+    ARTICLE = 5
 
 
 class Box(NamedTuple):
@@ -38,12 +39,18 @@ class Block(NamedTuple):
     text: str
     box: int
     link_share: float
-    is_title: bool
+    heading_level: int
+
+    @property
+    def is_title(self) -> bool:
+        """Whether it is a heading of the first level. Blocks that are no heading have level 0."""
+        return self.heading_level == 1
 
 
 # HTML elements by how they break and group text.
 _VOID = set("area base br col embed hr img input link meta source track wbr".split())
 _CONTAINERS = set("article aside body center div footer form header main nav section td".split())
+_HEADING_LEVELS = {f"h{level}": level for level in range(1, 7)}
 _BLOCKS = _CONTAINERS | set(
     """address blockquote caption dd details dialog dl dt fieldset figcaption figure h1 h2 h3 h4 h5
     h6 hgroup hr html li menu ol p pre summary table tbody tfoot th thead tr ul""".split()
@@ -147,6 +154,10 @@ class _Page:
             self._break_line()
         if tag in _VOID or (not is_block and attributes.endswith(('"/', "'/", " /"))):
             return
+        inner = self._stack[-1]
+        if tag in _CONTAINERS and inner.tag == "li" and inner.box == self._stack[-2].box:
+            # A list item that holds a container is a record, such as a comment, and no mere line.
+            self._stack[-1] = inner._replace(box=self._new_box(inner.box, "li", "", Role.PLAIN))
 
         _, box, block_depth, in_article, in_furniture, linked, muted = self._stack[-1]
         role, classes = _declared_role(tag, "" if self._depths["pre"] else attributes, in_article)
@@ -156,9 +167,8 @@ class _Page:
         elif tag in _CONTAINERS or role != Role.PLAIN:
             # An article inside an article is a comment on it.
             role = Role.FURNITURE if tag == "article" and self._depths[tag] else role
-            path = (self._boxes[box].kind, tag, classes)
-            self._boxes.append(Box(box, self._kinds.setdefault(path, len(self._kinds) + 1), role))
-            box, in_article = len(self._boxes) - 1, in_article or role == Role.ARTICLE
+            box = self._new_box(box, tag, classes, role)
+            in_article = in_article or role == Role.ARTICLE
             in_furniture = in_furniture or role == Role.FURNITURE
         if role == Role.MAIN or (tag == "h1" and not in_furniture):
             self._landmarks.add(box)
@@ -196,6 +206,11 @@ class _Page:
     def _block_tag(self) -> str:
         return self._stack[self._stack[-1].block_depth].tag
 
+    def _new_box(self, parent: int, tag: str, classes: str, role: Role) -> int:
+        path = (self._boxes[parent].kind, tag, classes)
+        self._boxes.append(Box(parent, self._kinds.setdefault(path, len(self._kinds) + 1), role))
+        return len(self._boxes) - 1
+
     def _break_line(self) -> None:
         """One break is white space, and two in a row end the block."""
         if self._line_is_blank:
@@ -206,8 +221,8 @@ class _Page:
     def _end_block(self) -> None:
         if self._texts and (text := " ".join("".join(self._texts).split())):
             link_share = min(self._link_chars / len(text), 1.0)
-            is_title = self._block_tag == "h1"
-            self._blocks.append(Block(text, self._stack[-1].box, link_share, is_title))
+            level = _HEADING_LEVELS.get(self._block_tag, 0)
+            self._blocks.append(Block(text, self._stack[-1].box, link_share, level))
         self._texts, self._link_chars = [], 0
 
 
@@ -230,7 +245,7 @@ def _declared_role(tag: str, attributes: str, in_article: bool) -> tuple[Role, s
     if signs or hidden or _INVISIBLE.search(values.get("style", "")):
         return Role.FURNITURE, classes
     if tag == "form" or words & _SUSPECT_WORDS:
-        return Role.SUSPECT, classes
+        return Role.FORM if tag == "form" else Role.SUSPECT, classes
     marks = [tag, aria, values.get("itemprop", ""), *names]
     is_article = tag in _CONTAINERS and any(map(_ARTICLE_NAME.fullmatch, marks))
     return Role.ARTICLE if is_article else Role.PLAIN, classes

@@ -114,6 +114,45 @@ def test_unmarked_comments_longer_than_the_article_are_left_out(spark, layout):
     assert texts_of(pages(spark, htmls)) == list(map("|".join, articles))
 
 
+CARDS = [
+    "<div><h3>Two remarks</h3><div><div>Ann 2024-05-01</div><p>{0}</div>"
+    "<div><div>Bo, 3 days ago</div><p>{1}</div></div>",
+    "<div><ol><li><div>Ann says:</div><p>{0}</p><a href=#>Reply</a></ol></div>",
+    "<div><div><a href=/1>Next story</a><p>{0}</div><div><a href=/2>Other</a><p>{1}</div></div>",
+    "<div class=k1><p>{0}</p><form><input></form></div>",
+    "<div class=k1><h3>Read on</h3><ul><li><a href=/1>One</a><li><a href=/2>Two</a></ul></div>",
+]
+
+
+def test_unmarked_comments_teasers_and_offers_are_left_out_without_other_pages(spark):
+    article = ["Title", prose(1, 30), prose(2, 30)]
+    body = f"<h1>Title</h1>{paragraphs(article[1:])}"
+    htmls = [
+        layout.format(body, card.format(prose(3, 40), prose(4, 40)))
+        for layout in ("<article>{0}{1}</article>", "<div>{0}{1}</div>", "<div>{0}</div>{1}")
+        for card in CARDS
+    ]
+    assert texts_of(pages(spark, htmls, host=None)) == ["|".join(article)] * len(htmls)
+
+
+def test_the_parts_of_an_article_are_not_taken_for_cards(spark):
+    a, b, c, d = (prose(seed, 30) for seed in range(4))
+    form, source = "<form><input></form>", "<p><a href=/s>Source</a></p>"
+    bodies = {
+        f"<div class=k1>{a}</div><div class=k2><p>{b}</div>": [a, b],
+        f"<div class=k1>{a[:50]}x</div><div class=k2>{paragraphs([b, c])}": [f"{a[:50]}x", b, c],
+        f"<p>{a[:50]}x<div>{paragraphs([b, c])}</div>": [f"{a[:50]}x", b, c],
+        f"<p>{a}<section><p>{b}{source}</section><section><p>{c}{source}</section>": [a, b, c],
+        f"<p>{a}<div><h2>9:30</h2>{b}</div><div><h2>9:45</h2>{c}</div>": [a, "9:30", b, "9:45", c],
+        f"<p>{a}<div>Then<div>{b}</div><div>{c}</div><div>{d}</div>{form}": [a, "Then", b, c, d],
+        f"<p>{a}<table><tr><td>2024-05-01<td>2024-05-02</table>": [a, "2024-05-01", "2024-05-02"],
+    }
+    for tag in ("article", "div"):
+        htmls = [f"<{tag}><h1>Title</h1>{body}" for body in bodies]
+        expected = ["|".join(["Title", *blocks]) for blocks in bodies.values()]
+        assert texts_of(pages(spark, htmls, host=None)) == expected
+
+
 def test_a_host_of_near_copies_keeps_its_articles(spark):
     articles = [[prose(1, 80), prose(10 + n, 6)] for n in range(8)]
     htmls = [f"<article>{paragraphs(article)}</article>" for article in articles]
