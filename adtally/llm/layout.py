@@ -84,7 +84,8 @@ def _cards(blocks: list[Block], boxes: list[Box], core: int) -> set[int]:
     Boxes of one kind and parent are cards if each of them looks like one, which the parts of an
     article hardly do. A box that has only a caption for its cards goes with them.
     """
-    spine = _around(boxes, {0, core, *(block.box for block in blocks if block.is_title)})
+    titled = {block.box for block in blocks if block.is_title}
+    spine = _around(boxes, {core} | titled | _lead_and_body(blocks, boxes, core))
     paragraphs = Counter(block.box for block in blocks if _is_paragraph(block))
     likely = _like_cards(blocks, boxes, _summed_upwards(boxes, paragraphs)) - spine
     rows: dict[tuple[int, int], set[int]] = defaultdict(set)
@@ -106,20 +107,21 @@ def _like_cards(blocks: list[Block], boxes: list[Box], paragraphs: list[float])
         while box not in opening:
             opening[box], box = block, boxes[box].parent
     with_form = {box.parent for box in boxes if box.role == Role.FORM}
+    sizes = _summed_upwards(boxes, Counter(block.box for block in blocks))
     twins = Counter((boxes[box].parent, boxes[box].kind) for box in opening)
 
     def is_like_card(box: int) -> bool:
         first, links = opening[box], sum(map(_is_links, own[box]))
         is_short = paragraphs[box] <= _CARD_PARAGRAPHS
         has_twins = twins[boxes[box].parent, boxes[box].kind] > 1
-        is_signed = _is_byline(first) and own[box] != [first]
+        is_signed = _is_byline(first) and sizes[box] > 1
         is_comment = is_signed and (has_twins or (links > 0 and is_short))
         is_teaser = is_short and has_twins and _is_links(first)
-        is_offer = is_short and box in with_form
+        is_offer = paragraphs[box] <= 1 and box in with_form
         is_menu = not paragraphs[box] and first.box == box and links >= max(len(own[box]) - 1, 2)
         return is_comment or is_teaser or is_offer or is_menu
 
-    return set(filter(is_like_card, own))
+    return set(filter(is_like_card, opening))
 
 
 def _box_weights(blocks: list[Block], boxes: list[Box], found: list[Repetition]) -> list[float]:

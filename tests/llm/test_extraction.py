@@ -117,6 +117,7 @@ def test_unmarked_comments_longer_than_the_article_are_left_out(spark, layout):
 CARDS = [
     "<div><h3>Two remarks</h3><div><div>Ann 2024-05-01</div><p>{0}</div>"
     "<div><div>Bo, 3 days ago</div><p>{1}</div></div>",
+    "<div><div><div>Ann, 9:30</div><div>{0}</div></div><div><div>Bo, 9:45</div><div>Yes</div>",
     "<div><ol><li><div>Ann says:</div><p>{0}</p><a href=#>Reply</a></ol></div>",
     "<div><div><a href=/1>Next story</a><p>{0}</div><div><a href=/2>Other</a><p>{1}</div></div>",
     "<div class=k1><p>{0}</p><form><input></form></div>",
@@ -140,6 +141,8 @@ def test_the_parts_of_an_article_are_not_taken_for_cards(spark):
     form, source = "<form><input></form>", "<p><a href=/s>Source</a></p>"
     bodies = {
         f"<div class=k1>{a}</div><div class=k2><p>{b}</div>": [a, b],
+        f"<div class=k1>{a}</div><div class=k2><p>{b}</p>{form}</div>": [a, b],
+        f"<p>{a} {b} {a}<div>{paragraphs([c, d])}{form}</div>": [f"{a} {b} {a}", c, d],
         f"<div class=k1>{a[:50]}x</div><div class=k2>{paragraphs([b, c])}": [f"{a[:50]}x", b, c],
         f"<p>{a[:50]}x<div>{paragraphs([b, c])}</div>": [f"{a[:50]}x", b, c],
         f"<p>{a}<section><p>{b}{source}</section><section><p>{c}{source}</section>": [a, b, c],
