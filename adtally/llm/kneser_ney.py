@@ -15,7 +15,7 @@ from adtally.llm.arrays import Ragged, look_up, mix, offsets, ranges, run_sums,
 _SPACE = ord(" ")
 _START = "\x02"
 # What an unseen character is taken to be drawn from; the same for all languages.
-_ALPHABET = 1 << 16
+ALPHABET = 1 << 16
 
 
 class Level(NamedTuple):
@@ -58,9 +58,29 @@ class CharacterModel:
             grams = grams[first, 1:]
         return cls(tuple(reversed(levels)))
 
+    @classmethod
+    def excerpt(
+        cls, grams: np.ndarray, shares: np.ndarray, passed_down: np.ndarray
+    ) -> CharacterModel:
+        """The part of a larger model that scores these n-grams, and is right for no others.
+
+        ``shares`` and ``passed_down`` have a row for each n-gram and a column for each level.
+        """
+        levels = []
+        for at in range(grams.shape[1]):
+            hashes, first = np.unique(_hashes(grams[:, -1 - at :]), return_index=True)
+            contexts, opening = np.unique(_hashes(grams[:, -1 - at : -1]), return_index=True)
+            levels.append(Level(hashes, shares[first, at], contexts, passed_down[opening, at]))
+        return cls(tuple(levels))
+
+    def holds(self, queries: list[GramQuery]) -> np.ndarray:
+        """Whether each n-gram is in the top level, given their :func:`gram_queries`."""
+        own, top = self.levels[-1].grams, queries[-1]
+        return look_up(own, np.ones(len(own), bool), top.grams, False)[top.gram_of]
+
     def bits(self, queries: list[GramQuery]) -> np.ndarray:
         """The surprisal of each n-gram's last character, given their :func:`gram_queries`."""
-        probability = np.array([1 / _ALPHABET])
+        probability = np.array([1 / ALPHABET])
         for level, query in zip(self.levels, queries):
             own = look_up(level.grams, level.shares, query.grams, 0)
             weight = look_up(level.contexts, level.passed_down, query.contexts, 1)

@@ -1,7 +1,8 @@
 """Identify languages by the cross-entropy of a text under each language's character model.
 
-Training counts the n-grams of all labelled texts in Spark. Only the most frequent ones, up to a
-stated bound, leave the cluster to become the models. A tenth of the texts is first left out, to
+Training counts the n-grams of all labelled texts in Spark, and every one of them enters the models.
+Models too large for memory stay in tables: their figures for the most frequent n-grams are
+broadcast, and all other n-grams are scored by a join. A tenth of the texts is first left out, to
 learn from it how sure the models are and what cross-entropy a true text of each language stays
 under.
 """
@@ -15,13 +16,14 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adtally.llm.arrays import as_lists, offsets
+from adtally.llm.arrays import Ragged, as_lists, offsets, owners
 from adtally.llm.kneser_ney import CharacterModel, gram_queries, text_grams
+from adtally.llm.stored_models import StoredModels, as_bytes, code_points
 from adtally.llm.workers import ship_library, slices, with_computed
-from adtally.runtime.scratch import temporary_table
+from adtally.runtime.scratch import materialize, temporary_table
 
 UNDETERMINED = "und"
 
@@ -31,15 +33,22 @@ _STEPS_PER_BIT = 100
 _STEPS_PER_DOUBLING = 8
 _COUNTS_IN_MEMORY = 1_000_000
 
+_ENTROPIES = "characters: long, bits: array<double>"
+_RARE_GRAMS = "rare: array<struct<gram: binary, times: long>>"
+
 
 @dataclass(frozen=True)
 class LanguageModels:
-    """A model per language, with each one's rejection limit in bits per character."""
+    """A model per language, with each one's rejection limit in bits per character.
+
+    If the whole models are ``stored``, ``models`` has their excerpts, all for the same n-grams.
+    """
 
     order: int
     models: dict[str, CharacterModel]
     limits: dict[str, float]
     sharpness: float = 1.0
+    stored: StoredModels | None = None
 
 
 def train_language_models(
@@ -52,10 +61,9 @@ def train_language_models(
 ) -> LanguageModels:
     """Learn from all rows with a label and a letter in their text; repeated rows count each time.
 
-    ``max_ngrams`` bounds the size of the models. It is shared evenly between the languages, and one
-    that has more n-grams than its share leaves its rarest ones to the lower levels. About the share
-    ``false_rejections`` of a language's own texts lies above its limit. A language with too few
-    left-out texts to tell that share has no limit.
+    ``max_ngrams`` bounds the n-grams held in memory and changes no result beyond rounding. Larger
+    models stay in the shared folder. About the share ``false_rejections`` of a language's own texts
+    lies above its limit. A language with too few left-out texts to tell that share has no limit.
     """
     if order < 1 or not 0 <= false_rejections < 1:
         raise ValueError("the order must be positive, and the share of rejections in [0, 1)")
@@ -64,10 +72,10 @@ def train_language_models(
     rows = rows.toDF("lang", "text").dropna()
     # Folds go by the text, so that no copy of a left-out text is learned from.
     rows = rows.withColumn("left_out", F.pmod(F.xxhash64("text"), F.lit(_CALIBRATION_FOLDS)) == 0)
-    counts = _frequent_grams(rows, order, max_ngrams)
-    trial = LanguageModels(order, _estimate(counts, "learned", order), limits={})
+    with temporary_table(_gram_counts(rows, order), "ngram-counts") as counts:
+        trial, final = (_estimate(counts, part, order, max_ngrams) for part in ("learned", "count"))
     calibrated = _calibrate(trial, rows.where("left_out"), false_rejections)
-    return replace(calibrated, models=_estimate(counts, "count", order))
+    return replace(final, limits=calibrated.limits, sharpness=calibrated.sharpness)
 
 
 def identify_languages(
@@ -103,26 +111,14 @@ def identify_languages(
     return decided.withColumn("cross_entropy", least)
 
 
-def _frequent_grams(rows: DataFrame, order: int, max_ngrams: int) -> pa.Table:
-    """At most ``max_ngrams`` rows: ``lang``, ``gram``, its ``count`` and the ``learned`` part."""
+def _gram_counts(rows: DataFrame, order: int) -> DataFrame:
+    """Each ``lang`` and ``gram`` with its ``count`` and the ``learned`` part of that."""
     partial_counts = rows.mapInArrow(
         partial(_count_grams, order=order), "lang string, gram binary, count long, learned long"
     )
-    counts = partial_counts.groupBy("lang", "gram").agg(
+    return partial_counts.groupBy("lang", "gram").agg(
         F.sum("count").alias("count"), F.sum("learned").alias("learned")
     )
-    counts = counts.withColumn("step", F.floor(F.log2("count") * _STEPS_PER_DOUBLING))
-    with temporary_table(counts, "ngram-counts") as stored:
-        # The histogram has a few hundred rows per language, however many n-grams there are.
-        from_top = Window.partitionBy("lang").orderBy(F.desc("step"))
-        allowance = max_ngrams // max(stored.select("lang").distinct().count(), 1)
-        steps = (
-            stored.groupBy("lang", "step")
-            .count()
-            .select("lang", "step", F.sum("count").over(from_top).alias("size"))
-            .where(F.col("size") <= allowance)
-        )
-        return stored.join(F.broadcast(steps), ["lang", "step"], "semi").toArrow()
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
@@ -146,10 +142,7 @@ def _batch_counts(batch: pa.RecordBatch, order: int) -> Iterator[pa.Table]:
             for texts in slices(own["text"].filter(pc.equal(own["left_out"], left_out)), 1 << 20):
                 used, grams = text_grams(texts, order)
                 counts = np.bincount(used.values, minlength=len(grams))
-                packed = pa.Array.from_buffers(
-                    pa.binary(grams.itemsize * order), len(grams), [None, pa.py_buffer(grams)]
-                )
-                keys = {"lang": pa.repeat(language, len(grams)), "gram": packed.cast(pa.binary())}
+                keys = {"lang": pa.repeat(language, len(grams)), "gram": as_bytes(grams)}
                 yield pa.table({**keys, "count": counts, "learned": counts * (not left_out)})
 
 
@@ -161,14 +154,30 @@ def _summed(tables: list[pa.Table]) -> pa.Table:
     )
 
 
-def _estimate(counts: pa.Table, column: str, order: int) -> dict[str, CharacterModel]:
-    seen = counts.filter(pc.field(column) > 0)
+def _estimate(counts: DataFrame, column: str, order: int, max_ngrams: int) -> LanguageModels:
+    """Models without limits from all the counts in ``column``."""
+    counts = counts.select("lang", "gram", F.col(column).alias("count")).where(F.col("count") > 0)
+    if counts.count() > max_ngrams:
+        stored = StoredModels.from_counts(counts, order)
+        frequent = _most_frequent(counts, max_ngrams // len(stored.languages))
+        return LanguageModels(order, stored.excerpts(frequent), limits={}, stored=stored)
+    seen = counts.toArrow()
     models = {}
     for language in sorted(seen["lang"].unique().to_pylist()):
         own = seen.filter(pc.field("lang") == language)
-        grams = np.frombuffer(b"".join(own["gram"].to_numpy()), np.uint32).reshape(-1, order)
-        models[language] = CharacterModel.from_counts(grams, own[column].to_numpy())
-    return models
+        grams = code_points(own["gram"], order)
+        models[language] = CharacterModel.from_counts(grams, own["count"].to_numpy())
+    return LanguageModels(order, models, limits={})
+
+
+def _most_frequent(counts: DataFrame, most: int) -> DataFrame:
+    """At most so many n-grams, by their counts in all languages together."""
+    step = F.floor(F.log2(F.sum("count")) * _STEPS_PER_DOUBLING).alias("step")
+    grams = counts.groupBy("gram").agg(step)
+    # The histogram has a few hundred rows, however many n-grams there are.
+    histogram = grams.groupBy("step").count().toArrow().sort_by([("step", "descending")])
+    steps = histogram["step"].to_numpy()[np.cumsum(histogram["count"].to_numpy()) <= most]
+    return grams.where(F.col("step").isin(steps.tolist())).select("gram")
 
 
 def _calibrate(trial: LanguageModels, left_out: DataFrame, share: float) -> LanguageModels:
@@ -213,20 +222,64 @@ def _log_loss(entropy: Column, sharpness: float) -> Column:
 
 
 def _with_entropies(frame: DataFrame, models: LanguageModels, text_col: str) -> DataFrame:
-    shared = frame.sparkSession.sparkContext.broadcast(models)
-    column = "cross_entropy struct<characters: long, bits: array<double>>"
-    return with_computed(frame, text_col, lambda texts: _entropies(texts, shared.value), column)
+    shared = frame.sparkSession.sparkContext.broadcast(replace(models, stored=None))
+    is_whole = models.stored is None
+
+    def compute(texts: pa.Array) -> dict:
+        return _entropies(texts, shared.value, is_whole)
+
+    if is_whole:
+        return with_computed(frame, text_col, compute, f"cross_entropy struct<{_ENTROPIES}>")
+    digest = F.unhex(F.sha2(F.coalesce(text_col, F.lit("")), 256))
+    column = f"cross_entropy struct<{_ENTROPIES}, {_RARE_GRAMS}>"
+    begun = with_computed(frame, text_col, compute, column)
+    begun = begun.select(digest.alias("digest"), "cross_entropy.*").dropDuplicates(["digest"])
+    with temporary_table(begun, "rare-ngrams") as texts:
+        whole = materialize(_with_rare_grams(texts, models.stored), "cross-entropies")
+    joined = frame.drop("cross_entropy").join(whole, digest == whole["digest"], "left")
+    return joined.drop(whole["digest"])
+
+
+def _with_rare_grams(texts: DataFrame, stored: StoredModels) -> DataFrame:
+    """Each ``digest`` with its ``cross_entropy``, completed by the bits of its rare n-grams."""
+    places = range(len(stored.languages))
+    uses = texts.select("digest", "characters", F.inline("rare"))
+    weight = F.col("times") / F.col("characters")
+    added = (
+        uses.join(stored.bits(uses.select("gram").distinct()), "gram")
+        .groupBy("digest")
+        .agg(F.array(*(F.sum(weight * F.col("bits")[at]) for at in places)).alias("added"))
+    )
+    bits = F.coalesce(F.zip_with("bits", "added", lambda own, more: own + more), "bits")
+    entropies = F.struct("characters", bits.alias("bits")).alias("cross_entropy")
+    return texts.join(added, "digest", "left").select("digest", entropies)
 
 
-def _entropies(texts: pa.Array, models: LanguageModels) -> dict:
-    """Bits per character under each model; an empty list for a text with no letter."""
+def _entropies(texts: pa.Array, models: LanguageModels, is_whole: bool) -> dict:
+    """Bits per character under each model; an empty list for a text with no letter.
+
+    Excerpts add nothing for the n-grams that they lack, which are listed as ``rare`` instead.
+    """
     used, grams = text_grams(texts, models.order)
     queries = gram_queries(grams)
+    held = is_whole or next(iter(models.models.values())).holds(queries)
     lengths = used.lengths[used.lengths > 0]
     means = np.zeros((len(lengths), len(models.models)))
     for number, model in enumerate(models.models.values() if len(lengths) else ()):
-        bits = model.bits(queries)[used.values]
+        bits = (model.bits(queries) * held)[used.values]
         means[:, number] = np.add.reduceat(bits, offsets(lengths)[:-1], dtype=float) / lengths
     lists = as_lists(means.ravel(), (used.lengths > 0) * len(models.models))
-    entropies = pa.StructArray.from_arrays([used.lengths, lists], ["characters", "bits"])
-    return {"cross_entropy": entropies}
+    fields = {"characters": used.lengths, "bits": lists}
+    if not is_whole:
+        fields["rare"] = _counted_per_text(used, grams, ~held)
+    return {"cross_entropy": pa.StructArray.from_arrays(list(fields.values()), list(fields))}
+
+
+def _counted_per_text(used: Ragged, grams: np.ndarray, wanted: np.ndarray) -> pa.ListArray:
+    """For each text, its distinct wanted n-grams and how many times it has each."""
+    chosen = wanted[used.values]
+    pairs = owners(used.lengths)[chosen] << 32 | used.values[chosen]
+    pairs, times = np.unique(pairs, return_counts=True)
+    found = as_bytes(grams[pairs & 0xFFFFFFFF])
+    counted = pa.StructArray.from_arrays([found, times], ["gram", "times"])
+    return as_lists(counted, np.bincount(pairs >> 32, minlength=len(used.lengths)))

@@ -110,6 +110,24 @@ def test_the_models_stay_within_their_bound(spark, sample_tables):
     ] == [True] * 4
 
 
+@pytest.mark.parametrize("max_ngrams", [1, 150])
+def test_the_bound_on_memory_changes_no_result(spark, max_ngrams):
+    rows = [(name, speech(name, seed, 4)) for name in SYLLABLES for seed in range(200)]
+    table = labelled(spark, [*rows, ("ka", "quixotic zebra 猫"), ("rare", "zzyzx")])
+    texts = [speech(name, seed, 5) for name in SYLLABLES for seed in range(300, 310)]
+    unseen = documents(spark, [*texts, "kakiq zebra", "zzyzx", "zzyzx", "Été 猫", "12", "", None])
+    unseen = unseen.withColumns(dict.fromkeys(["digest", "cross_entropy"], F.lit("x")))
+    whole = train_language_models(table, false_rejections=0.2)
+    bounded = train_language_models(table, max_ngrams=max_ngrams, false_rejections=0.2)
+    assert sum(len(model.levels[-1].grams) for model in bounded.models.values()) <= max_ngrams
+    found, expected = (records(identify_languages(unseen, each)) for each in (bounded, whole))
+    for name in ("cross_entropy", "score"):
+        figures = [row.pop(name) for row in expected]
+        assert [row.pop(name) for row in found] == pytest.approx(figures, abs=1e-5)
+    assert found == expected
+    assert whole.limits and (bounded.limits, bounded.sharpness) == (whole.limits, whole.sharpness)
+
+
 def test_held_out_documents_are_identified_with_honest_scores(spark, sample_tables):
     found = document_languages(spark, sample_tables).where("held_out")
     rows = records(found.join(read_documents(spark, sample_tables).drop("text"), "doc_id"))
