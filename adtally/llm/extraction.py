@@ -5,17 +5,15 @@ that occur in several distinct pages. Blocks that these cover are boilerplate, a
 of blocks around the page's core are its text.
 
 A large host is dealt into shards, so that no task holds it whole, and yet no repeat is lost. Each
-shard's suffix array reports the substrings that reach half its share of the host's threshold. What
-goes unreported then adds up to less than half the threshold (as in Cao and Wang, "Efficient Top-K
-Query Calculation in Distributed Networks"). So only substrings with reports above the other half,
-whose number does not grow with the host, have to be counted on all its pages. The three passes read
-the same shuffle of the parsed pages.
+shard sends a 32-bit mark of every substring to one of as many buckets as the host has shards.
+Substrings whose mark comes from several shards are then counted by their full hash, and the sums go
+back only to the shards that hold them. The three passes read the same shuffle of the parsed pages.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import islice
 
@@ -26,7 +24,15 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from adtally.llm.arrays import look_up, offsets, owners, run_sums, split_words, window_hashes
+from adtally.llm.arrays import (
+    as_lists,
+    look_up,
+    offsets,
+    owners,
+    run_sums,
+    split_words,
+    window_hashes,
+)
 from adtally.llm.layout import Repetition, unique_runs
 from adtally.llm.markup import Block, Box, parse_page
 from adtally.llm.suffixes import common_prefixes, suffix_array
@@ -41,31 +47,29 @@ _PARSED = """
     boxes array<struct<parent: int, kind: int, role: int>>"""
 _BLOCK = pa.struct(zip(Block._fields, [pa.string(), pa.int32(), pa.float64(), pa.int32()]))
 _BOX = pa.struct((name, pa.int32()) for name in Box._fields)
-_REPEATS = "site long, shards long, threshold long, gram long, pages long"
+_ADDRESS = ["site", "bucket", "shard"]
+_MARKS = "site long, bucket long, shard long, mark array<int>"
+_COUNTS = "site long, bucket long, shard long, gram array<long>, pages array<long>"
 
 
 @dataclass(frozen=True)
 class TemplateRules:
     """When a substring of ``min_tokens`` (words and block ends) counts as boilerplate.
 
-    A *common* one is on at least two pages and ``common_share`` of the host's pages; it is removed
-    around the page's core. Articles quote and copy each other, so the core itself loses only
-    *template* text, which is on at least ``template_pages`` and ``template_share`` of the pages.
+    A *common* one is on at least ``common_pages`` of a host of any size; it is removed around the
+    page's core. Articles quote and copy each other, so the core itself loses only *template* text,
+    which is on at least ``template_pages`` and ``template_share`` of the pages.
     """
 
     min_tokens: int = 5
-    common_share: float = 0.02
+    common_pages: int = 2
     template_share: float = 0.8
     template_pages: int = 5
 
-    def common_from(self, host_pages: int) -> int:
-        """On how many pages of a host a common substring is found at least."""
-        return max(2, math.ceil(self.common_share * host_pages))
-
     def template_from(self, host_pages: int) -> int:
         """On how many pages of a host a substring of its template is found at least."""
         by_share = math.ceil(self.template_share * host_pages)
-        return max(self.template_pages, by_share, self.common_from(host_pages))
+        return max(self.template_pages, by_share, self.common_pages)
 
 
 def extract_main_text(
@@ -90,13 +94,13 @@ def extract_main_text(
     parsed = with_computed(_with_shards(rows, shard_bytes), "html", _parse, _PARSED).drop("html")
     shards = parsed.repartition("site", "shard").groupBy("site", "shard")
 
-    proposed = shards.applyInArrow(lambda own: _Shard(own, rules).propose(), _REPEATS)
-    counted = shards.cogroup(_summed_for_each_shard(proposed)).applyInArrow(
-        lambda own, repeats: _Shard(own, rules).count(repeats), _REPEATS
+    marks = shards.applyInArrow(lambda own: _marks(own, rules), _MARKS)
+    counts = shards.cogroup(_exchanged(marks, _shared_marks)).applyInArrow(
+        lambda own, shared: _counts(own, shared, rules), _COUNTS
     )
     result = rows.select("id", "url", F.col("html").alias("text")).schema
-    texts = shards.cogroup(_summed_for_each_shard(counted)).applyInArrow(
-        lambda own, repeats: _Shard(own, rules).extract(repeats), result
+    texts = shards.cogroup(_exchanged(counts, _pages_elsewhere)).applyInArrow(
+        lambda own, elsewhere: _Shard(own, rules).extract(_unpacked(elsewhere)), result
     )
     return texts.toDF(id_col, url_col, "text")
 
@@ -123,17 +127,52 @@ def _with_shards(rows: DataFrame, shard_bytes: int) -> DataFrame:
     )
 
 
-def _summed_for_each_shard(repeats: DataFrame) -> GroupedData:
-    """The substrings above half the host's threshold, with their pages, for each of its shards."""
-    tasks = repeats.sparkSession.sparkContext.defaultParallelism
-    summed = (
-        repeats.repartition(tasks, "site", "gram")
-        .groupBy("site", "shards", "threshold", "gram")
-        .agg(F.sum("pages").alias("pages"))
-        .where(2 * F.col("pages") > F.col("threshold"))
-    )
-    every_shard = F.explode(F.sequence(F.lit(0).cast("long"), F.col("shards") - 1))
-    return summed.withColumn("shard", every_shard).groupBy("site", "shard")
+def _marks(pages: pa.Table, rules: TemplateRules) -> pa.Table:
+    """A shard that is a whole host has nothing to tell the others."""
+    return _Shard(pages.filter(pc.greater(pages["shards"], 1)), rules).marks()
+
+
+def _counts(pages: pa.Table, shared: pa.Table, rules: TemplateRules) -> pa.Table:
+    return _Shard(pages if len(shared) else pages[:0], rules).count(_unpacked(shared))
+
+
+def _exchanged(reports: DataFrame, answer: Callable[[pa.Table], pa.Table]) -> GroupedData:
+    """The answers to all the reports in each bucket, by the shard that they go back to."""
+    buckets = reports.groupBy("site", "bucket")
+    answers = buckets.applyInArrow(lambda own: _packed(answer(_unpacked(own))), reports.schema)
+    return answers.groupBy("site", "shard")
+
+
+def _shared_marks(marks: pa.Table) -> pa.Table:
+    _, which, shards = np.unique(marks["mark"].to_numpy(), return_inverse=True, return_counts=True)
+    return marks.filter(shards[which] > 1)
+
+
+def _pages_elsewhere(counts: pa.Table) -> pa.Table:
+    """Each shard's grams that other shards have too, with their pages in those."""
+    _, which = np.unique(counts["gram"].to_numpy(), return_inverse=True)
+    own = counts["pages"].to_numpy()
+    others = np.bincount(which, own).astype(np.int64)[which] - own
+    return counts.drop_columns("pages").append_column("pages", pa.array(others)).filter(others > 0)
+
+
+def _packed(rows: pa.Table) -> pa.Table:
+    """One row with lists for each run of a bucket and a shard, which shuffles far fewer bytes."""
+    opens = (np.diff(rows[name].to_numpy(), prepend=-1) != 0 for name in ("bucket", "shard"))
+    starts = np.flatnonzero(np.logical_or(*opens))
+    lengths = np.diff(starts, append=len(rows))
+    packed = rows.select(_ADDRESS).take(starts)
+    for name in rows.drop_columns(_ADDRESS).column_names:
+        packed = packed.append_column(name, as_lists(rows[name].to_numpy(), lengths))
+    return packed
+
+
+def _unpacked(packed: pa.Table) -> pa.Table:
+    names = packed.drop_columns(_ADDRESS).column_names
+    rows = packed.select(_ADDRESS).take(owners(pc.list_value_length(packed[names[0]]).to_numpy()))
+    for name in names:
+        rows = rows.append_column(name, packed[name].combine_chunks().flatten())
+    return rows
 
 
 def _parse(pages: pa.Array) -> dict:
@@ -147,7 +186,7 @@ class _Shard:
     def __init__(self, pages: pa.Table, rules: TemplateRules) -> None:
         self._pages, self._rules = pages, rules
         self._host_pages = max([1, len(pages), *pages["host_pages"][:1].drop_null().to_pylist()])
-        self._threshold = rules.common_from(self._host_pages)
+        self._shards = max([1, *pages["shards"][:1].to_pylist()])
         blocks = pages["blocks"].combine_chunks()
         words, self._vocabulary = split_words(blocks.flatten().field("text"))
         self._tokens = np.insert(words.values + 1, offsets(words.lengths)[1:], 0)
@@ -157,31 +196,30 @@ class _Shard:
         last = np.append(self._page_of, np.full(rules.min_tokens, -1))[rules.min_tokens - 1 : -1]
         self._starts_gram = self._page_of == last
 
-    def propose(self) -> pa.Table:
-        """The grams of the suffix intervals that span enough pages to be worth reporting."""
-        enough = self._threshold
-        if len(self._pages) < self._host_pages:
-            enough = -(-enough * len(self._pages) // (2 * self._host_pages))
-        order = suffix_array(self._tokens)
-        opens = common_prefixes(self._tokens, order) < self._rules.min_tokens
-        interval = np.cumsum(opens) - 1
-        wide = (np.bincount(interval) >= enough)[interval] & self._starts_gram[order]
-        intervals, pages = self._distinct_pages(interval[wide], order[wide])
-        starts = order[opens][intervals[pages >= enough]]
-        return self._repeats(self._grams()[starts], pages[pages >= enough])
-
-    def count(self, proposed: pa.Table) -> pa.Table:
-        """On how many of this shard's pages each proposed gram is found."""
-        wanted = np.sort(proposed["gram"].to_numpy())
-        which = look_up(wanted, np.arange(len(wanted)), self._grams(), -1)
-        starts = np.flatnonzero((which >= 0) & self._starts_gram)
-        found, pages = self._distinct_pages(which[starts], starts)
-        return self._repeats(wanted[found], pages)
-
-    def extract(self, counted: pa.Table) -> pa.Table:
-        """The main text of each page, given the host's page count of each repeated gram."""
-        counted = counted.filter(pc.field("pages") >= self._threshold).sort_by("gram")
-        pages = look_up(counted["gram"].to_numpy(), counted["pages"].to_numpy(), self._grams(), 0)
+    def marks(self) -> pa.Table:
+        """The distinct marks of all the shard's grams, for their buckets."""
+        keys = _distinct(self._keys(self._grams()[self._starts_gram]))
+        return self._report(keys >> 32, mark=keys.astype(np.int32))
+
+    def count(self, shared: pa.Table) -> pa.Table:
+        """On how many of this shard's pages each gram with a ``shared`` mark is found."""
+        wanted = shared["bucket"].to_numpy() << 32 | shared["mark"].to_numpy().view(np.uint32)
+        grams = self._grams()
+        is_shared = pc.is_in(self._keys(grams), pa.array(wanted)).to_numpy(zero_copy_only=False)
+        starts = np.flatnonzero(is_shared & self._starts_gram)
+        grams, which = np.unique(grams[starts], return_inverse=True)
+        pages = self._distinct_pages(which, starts, len(grams))
+        buckets = self._keys(grams) >> 32
+        order = np.argsort(buckets)
+        return self._report(buckets[order], gram=grams[order], pages=pages[order])
+
+    def extract(self, elsewhere: pa.Table) -> pa.Table:
+        """The main text of each page, given on how many pages of other shards its grams are."""
+        pages = self._own_pages()
+        if len(elsewhere):
+            others = elsewhere.sort_by("gram")
+            grams, counts = others["gram"].to_numpy(), others["pages"].to_numpy()
+            pages += look_up(grams, counts, self._grams(), 0)
         repetitions = self._repetitions(pages * self._starts_gram)
         texts = []
         for page in self._pages.to_pylist():
@@ -191,16 +229,29 @@ class _Shard:
             texts.append("\n\n".join(kept))
         return self._pages.select(["id", "url"]).append_column("text", pa.array(texts, pa.string()))
 
+    def _own_pages(self) -> np.ndarray:
+        """For each token, how many of this shard's pages the suffix interval of its gram spans."""
+        order = suffix_array(self._tokens)
+        interval = np.cumsum(common_prefixes(self._tokens, order) < self._rules.min_tokens) - 1
+        wide = (np.bincount(interval) > 1)[interval] & self._starts_gram[order]
+        pages = np.empty(len(order), np.int64)
+        pages[order] = self._distinct_pages(interval[wide], order[wide], len(order))[interval]
+        return np.maximum(pages, 1)
+
     def _grams(self) -> np.ndarray:
         words = self._vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False)
         hashes = np.array([0, *map(xxh64_intdigest, words)], np.uint64)
         padded = np.pad(self._tokens, (0, self._rules.min_tokens - 1))
         return window_hashes(hashes[padded], self._rules.min_tokens).view(np.int64)
 
-    def _distinct_pages(self, groups: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The distinct groups, and on how many pages the substrings of each start."""
-        pairs = np.unique(groups << 32 | self._page_of[starts])
-        return np.unique(pairs >> 32, return_counts=True)
+    def _keys(self, grams: np.ndarray) -> np.ndarray:
+        """Each gram's bucket in the upper 32 bits, and its mark in the lower."""
+        return (grams >> 32) % self._shards << 32 | grams & 0xFFFFFFFF
+
+    def _distinct_pages(self, groups: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
+        """On how many pages the substrings of each of ``size`` groups start."""
+        pairs = _distinct(groups << 32 | self._page_of[starts])
+        return np.bincount(pairs >> 32, minlength=size)
 
     def _repetitions(self, pages: np.ndarray) -> Iterator[Repetition]:
         """Each block's repetition, given on how many pages the gram at each token is found."""
@@ -211,11 +262,17 @@ class _Shard:
         def mean(per_token: np.ndarray) -> np.ndarray:
             return np.bincount(owners(self._block_tokens), per_token) / self._block_tokens
 
-        common = mean(covering >= self._threshold) > 0.5
+        common = mean(covering >= self._rules.common_pages) > 0.5
         template = mean(covering >= self._rules.template_from(self._host_pages)) > 0.5
         return map(Repetition, common.tolist(), template.tolist(), mean(covering**-0.5).tolist())
 
-    def _repeats(self, grams: np.ndarray, pages: np.ndarray) -> pa.Table:
-        host = self._pages.select(["site", "shards"]).take(np.zeros(len(grams), np.int64))
-        figures = {"threshold": np.full(len(grams), self._threshold), "gram": grams, "pages": pages}
-        return pa.table({"site": host["site"], "shards": host["shards"], **figures})
+    def _report(self, buckets: np.ndarray, **figures: np.ndarray) -> pa.Table:
+        own = self._pages.select(["site", "shard"]).take(np.zeros(len(buckets), np.int64))
+        address = {"site": own["site"], "bucket": buckets, "shard": own["shard"]}
+        return _packed(pa.table({**address, **figures}))
+
+
+def _distinct(keys: np.ndarray) -> np.ndarray:
+    """The non-negative keys, sorted and each once."""
+    keys = np.sort(keys)
+    return keys[np.diff(keys, prepend=-1) != 0]

@@ -76,6 +76,18 @@ def test_repeats_are_removed_alike_however_the_host_is_split(spark, shard_bytes)
     assert texts_of(pages(spark, htmls), shard_bytes=shard_bytes) == list(map("|".join, articles))
 
 
+@pytest.mark.parametrize("shard_bytes", [1 << 22, 100_000])
+def test_rare_repeats_of_a_large_host_are_removed(spark, shard_bytes):
+    """A notice that outweighs the article is on 1% of the pages, and each advert on just two."""
+    articles = [prose(n, 30) for n in range(3000)]
+    htmls = [
+        f"<div>{prose(10_000 + n // 2, 20)}</div><div>{article}</div>"
+        + f"<div>{prose(20_000, 90)}</div>" * (n % 100 == 0)
+        for n, article in enumerate(articles)
+    ]
+    assert texts_of(pages(spark, htmls), shard_bytes=shard_bytes) == articles
+
+
 def test_only_distinct_pages_of_one_host_make_a_repeat(spark):
     shared, first, second = prose(1, 10), prose(2, 60), prose(3, 60)
     htmls = [f"<div>{own}</div><div>{shared}</div><div>{shared}</div>" for own in (first, second)]
