@@ -20,7 +20,7 @@ class LicenseRule(NamedTuple):
 # From the most to the least restrictive.
 CATEGORIES = ("proprietary", "restricted", "copyleft", "permissive", "public_domain")
 
-# Every known sentence holds one of these stems.
+# A sentence with one of these stems is legal, whether it is known or not.
 LEGAL_WORDS = (
     "licen",
     "copyright",
@@ -38,10 +38,22 @@ LEGAL_WORDS = (
     "cc0",
 )
 
+_GRANT_VERBS = ("released", "distributed", "published", "provided", "available", "modify it")
+
+# A known sentence without a legal word holds one of these. So does everyday text ("available under
+# the bridge"), which is why they make a sentence legal only if it is a known one.
+HINTS = (
+    *(f"{verb} under" for verb in _GRANT_VERBS),
+    "subject to the terms",
+    "free and unencumbered",
+    "endorse or promote",
+    "(c)",
+)
+
 # What leads up to a licence's name: a grant, a label, or an earlier licence of the same grant.
 _GRANT = (
     r"(?<!not |not be |n t |n t be |never |no longer )"
-    r"(?:(?:licensed|released|distributed|published|provided|available|modify it) under"
+    rf"(?:(?:licensed|{'|'.join(_GRANT_VERBS)}) under"
     r"|spdx license identifier|^license)"
 )
 _FURTHER = rf"(?<=(?:\d|license|mit|isc|bsd|clause|only|later) )(?:or|and)(?<={_GRANT} .{{1,200}})"

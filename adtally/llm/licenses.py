@@ -15,13 +15,16 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adtally.llm.license_rules import CATEGORIES, LEGAL_WORDS, RULES, SENTENCES, LicenseRule
+from adtally.llm.license_rules import CATEGORIES, HINTS, LEGAL_WORDS, RULES, SENTENCES, LicenseRule
 
 UNKNOWN_SENTENCE = "Unknown"
 
 # A sentence ends at a full stop before white space, except in "v. 2.0", and at a blank line.
 _SENTENCE_END = r"\.(?<!\b[vV]\.)\s++|\n[^\p{L}\p{N}\n]*+\n"
 
+# What may stand between the words of a phrase: spaces, punctuation, line ends and comment marks.
+_WORD_GAP = r"[^\p{L}\p{N}]++"
+
 # Rewrites, in order, that level spelling, punctuation, comment marks and line wrapping.
 _NORMAL_FORM = (
     (r"©|\(c\)", " copyright "),
@@ -39,11 +42,12 @@ def scan_licenses(
     rules: Sequence[LicenseRule] = RULES,
     legal_words: Sequence[str] = LEGAL_WORDS,
     text_col: str = "text",
+    hints: Sequence[str] = HINTS,
 ) -> DataFrame:
     """Every row with the licences that its whole text states.
 
-    A sentence is legal if it holds one of ``legal_words``. The added columns, which replace any of
-    the same name, are:
+    A sentence is legal if it holds one of ``legal_words``, or if it holds one of the phrases
+    ``hints`` and is in ``sentences``. The added columns, which replace any of the same name, are:
 
     - ``sentence_ids``, the identifiers of the legal sentences in the text's order, with ``Unknown``
       for one that is not in ``sentences``;
@@ -54,7 +58,7 @@ def scan_licenses(
 
     A null or empty text has empty lists and ``none``. Repeated rows get equal results.
     """
-    identified = _sentence_ids(F.col(text_col), sentences, legal_words)
+    identified = _sentence_ids(F.col(text_col), sentences, legal_words, hints)
     return (
         documents.withColumn("sentence_ids", identified)
         .withColumn("licenses", _apply_rules(F.col("sentence_ids"), rules))
@@ -68,8 +72,11 @@ def normalize_sentence(sentence: Column) -> Column:
     return F.trim(rewritten)
 
 
-def _sentence_ids(text: Column, sentences: Mapping[str, str], legal_words: Sequence[str]) -> Column:
+def _sentence_ids(
+    text: Column, sentences: Mapping[str, str], legal_words: Sequence[str], hints: Sequence[str]
+) -> Column:
     legal = "(?i)" + "|".join(map(re.escape, legal_words))
+    hinted = "|".join([legal, *(_WORD_GAP.join(map(re.escape, hint.split())) for hint in hints)])
 
     def identifiers(sentence: Column) -> Column:
         """Headings and lists run into the next sentence, so one may hold several known ones."""
@@ -83,12 +90,18 @@ def _sentence_ids(text: Column, sentences: Mapping[str, str], legal_words: Seque
         found = F.sort_array(F.filter(F.array(*places), lambda place: place["at"] > 0))
         return found["name"]
 
-    def or_unknown(names: Column) -> Column:
-        return F.when(F.size(names) > 0, names).otherwise(F.array(F.lit(UNKNOWN_SENTENCE)))
+    def named(sentence: Column) -> Column:
+        def or_unknown(names: Column) -> Column:
+            is_unknown = (F.size(names) == 0) & sentence.rlike(legal)
+            return F.when(is_unknown, F.array(F.lit(UNKNOWN_SENTENCE))).otherwise(names)
+
+        # As an array's element the sentence is normalised once, and not anew for each pattern.
+        found = F.transform(F.array(normalize_sentence(sentence)), identifiers)
+        return F.flatten(F.transform(found, or_unknown))
 
-    candidates = F.filter(F.split(text, _SENTENCE_END), lambda sentence: sentence.rlike(legal))
-    named = F.transform(F.transform(candidates, normalize_sentence), identifiers)
-    return F.when(text.rlike(legal), F.flatten(F.transform(named, or_unknown))).otherwise(F.array())
+    candidates = F.filter(F.split(text, _SENTENCE_END), lambda sentence: sentence.rlike(hinted))
+    all_named = F.flatten(F.transform(candidates, named))
+    return F.when(text.rlike(hinted), all_named).otherwise(F.array())
 
 
 def _apply_rules(sentence_ids: Column, rules: Sequence[LicenseRule]) -> Column:

@@ -61,6 +61,15 @@ STATEMENTS = {
     "It is no longer available under the MIT License.": ([], "unrecognised"),
     "It may not be distributed under the GPL.": ([], "unrecognised"),
     "Licensed under the Apache License, Version 2.5.": ([], "unrecognised"),
+    "Released under MIT.": (["MIT"], "permissive"),
+    "Distributed under Apache 2.0.": (["Apache-2.0"], "permissive"),
+    "Available under MPL 2.0.": (["MPL-2.0"], "copyleft"),
+    "It is subject to the\n# terms of the MPL 2.0.": (["MPL-2.0"], "copyleft"),
+    f"{NOTICE} Released under MIT.": (["MIT"], "permissive"),
+    "(C) 2020 Example. All rights reserved. Provided\n * under ISC.": (["ISC"], "permissive"),
+    "Published under GPL v2. It needs Python 3 or later.": (["GPL-2.0-only"], "copyleft"),
+    "It is not released under MIT.": ([], "none"),
+    "Parking is available under the bridge.": ([], "none"),
     "They studied at MIT and flew an Apache.": ([], "none"),
     **dict.fromkeys(ODD_TEXTS, ([], "none")),
 }
@@ -78,6 +87,29 @@ def test_sentences_are_named_in_order_and_an_unknown_one_breaks_a_run(spark):
     assert (row["sentence_ids"], row["licenses"]) == (names, [RESERVED])
 
 
+def test_an_example_of_every_known_sentence_is_found(spark):
+    names = ["CC0", "MIT", "ISC", "BSD 2-Clause", "new BSD", "Apache 2.0", "MPL 2.0 or later"]
+    gnu = ["AGPL", "LGPL", "GPL"]
+    commons = [f"CC_BY{kind}" for kind in ("", "-SA", "-ND", "-NC", "-NC-SA", "-NC-ND")]
+    names += [f"{name} {version}" for name in gnu + commons for version in ("", 2, 2.1, 3, 4)]
+    verbs = ["Released", "Distributed", "Published", "Provided", "Available", "Modify it"]
+    examples = [
+        *(f"{verb} under {name}" for verb in verbs for name in names),
+        *(MIT_GRANT, MIT_NOTICE, AS_IS, BSD),
+        "(c) 2020 Example",
+        "Placed in the public domain.",
+        "This is free and unencumbered software.",
+        "No name may be used to endorse or promote products derived from this software.",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose "
+        "with or without fee is hereby granted.",
+        "You may not use this file except in compliance with the License.",
+        "You may obtain a copy of the License at",
+        "Distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY.",
+    ]
+    found = [row["sentence_ids"] for row in records(scan_licenses(documents(spark, examples)))]
+    assert all(found) and set().union(*found) == SENTENCES.keys()
+
+
 def test_rules_name_only_known_sentences():
     named = {name for rule in RULES for name in re.findall(r"\w+", rule.sentences)}
     assert named <= SENTENCES.keys()
