@@ -17,6 +17,7 @@ from adtally.datasets.lines import latest_bookings, with_setup
 from adtally.functions.measures import MEDIA_MEASURES, PRODUCT_MEASURES, totals
 from adtally.functions.text import clean_label
 from adtally.operators.frames import stack
+from adtally.operators.grouping import bring_together
 from adtally.operators.joins import lookup
 from adtally.plans.window import LoadWindow
 from adtally.sources.tables import (
@@ -50,6 +51,11 @@ def media_rows(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def media_by_line_day(warehouse: Warehouse) -> DataFrame:
+    """The :func:`media_rows`, laid out for sums per line and day, or finer ones."""
+    return bring_together(media_rows(warehouse), LINE_DAY)
+
+
 def line_attributes(warehouse: Warehouse) -> DataFrame:
     """What the curated tables take from each line's last booking, amounts and dates still text."""
     described = [name for name in GOLD_META.columns if name != GOLD_META.dated_by]

@@ -13,7 +13,13 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adtally.datasets.facts import LINE_DAY, MEDIA_SOURCES, line_day_totals, media_rows
+from adtally.datasets.facts import (
+    LINE_DAY,
+    MEDIA_SOURCES,
+    line_day_totals,
+    media_by_line_day,
+    media_rows,
+)
 from adtally.datasets.lines import line_setups
 from adtally.datasets.social import social_rows
 from adtally.functions.measures import (
@@ -25,6 +31,7 @@ from adtally.functions.measures import (
     totals,
 )
 from adtally.operators.frames import stack, stack_labelled
+from adtally.operators.grouping import bring_together
 from adtally.operators.joins import side_by_side
 from adtally.plans.period import Period
 from adtally.plans.window import LoadWindow, report_dates
@@ -51,9 +58,10 @@ def check_gold_vs_source(
         days = Period(first_day, last_day).restrict(rows).groupBy("report_date").agg(lines, *sums)
         return days.unpivot("report_date", None, "metric", into)
 
+    sales = bring_together(warehouse.current(PRODUCTS), LINE_DAY)
     source = _per_dataset(
-        media=per_day(media_rows(warehouse), MEDIA_MEASURES, "source_value"),
-        products=per_day(warehouse.current(PRODUCTS), PRODUCT_MEASURES, "source_value"),
+        media=per_day(media_by_line_day(warehouse), MEDIA_MEASURES, "source_value"),
+        products=per_day(sales, PRODUCT_MEASURES, "source_value"),
     )
     gold = {
         name: per_day(warehouse.read(table), _measures(name), "gold_value")
@@ -159,7 +167,7 @@ def check_line_drift(
 def line_facts_beside_sources(warehouse: Warehouse, window: LoadWindow) -> DataFrame:
     """Per line and day, the five measures as structs ``gold`` and ``source``, null if absent."""
     gold = window.restrict(warehouse.read(GOLD_LINE)).select(*LINE_DAY, *MEDIA_MEASURES)
-    source = line_day_totals(window.restrict(media_rows(warehouse)))
+    source = line_day_totals(window.restrict(media_by_line_day(warehouse)))
     return side_by_side({"gold": gold.dropDuplicates(list(LINE_DAY)), "source": source}, LINE_DAY)
 
 
