@@ -1,10 +1,14 @@
 """Tasks hold little at once, and loads move no rows that they do not have to."""
 
 import re
+from datetime import date
 
 import pytest
 
+from adtally.config.reader import packaged_config
 from adtally.operators.grouping import bring_together
+from adtally.plans.check_config import configured_checks
+from adtally.plans.period import ReportDates
 from tests.support import settings
 from tests.test_query_plans import READ_ONLY, plan_of
 
@@ -30,3 +34,9 @@ def test_a_hot_key_is_still_summed_by_several_tasks(spark):
         sums = bring_together(rows, ["key"]).groupBy("key").sum("id")
         assert sorted(sums.collect()) == sorted(rows.groupBy("key").sum("id").collect())
         assert re.search("AQEShuffleRead.* skewed", plan_of(sums))
+
+
+def test_no_section_of_the_report_sums_while_it_picks_versions(spark, odd_tables):
+    dates = ReportDates.resolve("NA", "NA", "NA", date(2024, 4, 22))
+    for check in configured_checks(packaged_config("verification")):
+        assert not sums_while_picking(check.query(spark, odd_tables, dates)), check.name
