@@ -24,7 +24,7 @@ from adtally.sources.tables import (
     Table,
 )
 from adtally.sources.warehouse import Warehouse, Where
-from adtally.trials.sandbox import daily_dataset, sandbox
+from adtally.trials.sandbox import daily_dataset, last_day_held, sandbox, without_copies
 
 
 def daily_load_job(
@@ -38,6 +38,7 @@ def daily_load_job(
     ``gold_rows`` counts the distinct rows of the dataset's stored table afterwards.
     """
     warehouse = sandbox(spark, where, DATED_TABLES.values(), [GOLD_HISTORY, GOLD_DISCREPANCY])
+    last_held = {table: last_day_held(warehouse, table) for table in DATED_TABLES.values()}
     results = run_load(spark, packaged_config("daily_load"), warehouse.locations, datasets)
     runs = literal_frame(
         spark,
@@ -51,8 +52,11 @@ def daily_load_job(
     if not results:
         return runs.withColumn("gold_rows", F.lit(0).cast("bigint"))
     tables = run_together(spark, lambda run: _identities(warehouse, run.dataset.target), results)
-    stored = {run.dataset.name: rows for run, rows in zip(results, tables)}
-    sizes = stack_labelled("dataset", stored).distinct().groupBy("dataset").count()
+    stored = {
+        run.dataset.name: without_copies(rows, last_held.get(run.dataset.target))
+        for run, rows in zip(results, tables)
+    }
+    sizes = stack_labelled("dataset", stored).groupBy("dataset").count()
     return runs.join(sizes.toDF("dataset", "gold_rows"), "dataset", "left").fillna(0, "gold_rows")
 
 

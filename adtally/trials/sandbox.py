@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping
+from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from adtally.config.reader import packaged_config
+from adtally.functions.dates import date_literal
 from adtally.jobs.recovery import adopt
 from adtally.plans.load_config import Dataset, configured_datasets, select_datasets
 from adtally.runtime.files import join_path
 from adtally.runtime.scratch import new_folder
+from adtally.sinks.curated import CuratedTable
 from adtally.sources.tables import BUILT_IN_TABLES, Table
 from adtally.sources.warehouse import Locations, Warehouse, Where
 
@@ -47,3 +51,21 @@ def daily_dataset(name: str) -> Dataset:
     """One dataset of the packaged daily load."""
     (dataset,) = select_datasets(configured_datasets(packaged_config("daily_load")), [name])
     return dataset
+
+
+def last_day_held(warehouse: Warehouse, table: Table) -> date | None:
+    """The last day of a table that is keyed by day, from its folders; None for any other table."""
+    if not table.is_daily:
+        return None
+    return max(CuratedTable.of(warehouse, table).stored_days(), default=date.min)
+
+
+def without_copies(rows: DataFrame, last_held: date | None) -> DataFrame:
+    """The distinct rows of a loaded table, given its :func:`last_day_held` before the load.
+
+    A load never stores a key twice, so later days have no copies and need not be shuffled.
+    """
+    if last_held is None:
+        return rows.distinct()
+    is_new = (F.col("report_date") > date_literal(last_held)).eqNullSafe(True)
+    return rows.where(~is_new).distinct().unionByName(rows.where(is_new))

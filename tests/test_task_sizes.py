@@ -6,10 +6,13 @@ from datetime import date
 import pytest
 
 from adtally.config.reader import packaged_config
+from adtally.operators.frames import literal_frame
 from adtally.operators.grouping import bring_together
 from adtally.plans.check_config import configured_checks
 from adtally.plans.period import ReportDates
-from tests.support import settings
+from adtally.trials.loads import daily_load_job
+from adtally.trials.sandbox import without_copies
+from tests.support import delivery, fact, rows_of, settings, write_tables
 from tests.test_query_plans import READ_ONLY, plan_of
 
 
@@ -40,3 +43,21 @@ def test_no_section_of_the_report_sums_while_it_picks_versions(spark, odd_tables
     dates = ReportDates.resolve("NA", "NA", "NA", date(2024, 4, 22))
     for check in configured_checks(packaged_config("verification")):
         assert not sums_while_picking(check.query(spark, odd_tables, dates)), check.name
+
+
+def test_loaded_tables_are_counted_each_by_its_own_key(spark, tmp_path):
+    folder = write_tables(
+        tmp_path,
+        engagement_metrics=[delivery(1, "2024-01-02")],
+        conversion_metrics=[delivery(1, "2024-01-02")],
+        gold_age=[fact(1, "2024-01-01")] * 2,
+    )
+    account = daily_load_job(spark, folder, "age,gender")
+    assert not any("age_band" in keys and "gender" in keys for keys in shuffles(account))
+    assert rows_of(account.select("dataset", "gold_rows")) == [("age", 2), ("gender", 1)]
+
+
+def test_copies_go_from_the_days_held_before_and_from_rows_without_a_day(spark):
+    held, new = date(2024, 1, 1), date(2024, 1, 2)
+    rows = literal_frame(spark, [(None,), (None,), (held,), (held,), (new,)], "report_date date")
+    assert rows_of(without_copies(rows, held)) == [(None,), (held,), (new,)]
