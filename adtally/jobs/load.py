@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from adtally.config.reader import Config
 from adtally.datasets.campaigns import campaign_summary
-from adtally.datasets.facts import Ingredient, Inputs, media_rows
+from adtally.datasets.facts import Ingredient, Inputs, media_by_line_day, media_rows
 from adtally.operators.coercion import conversions, enforce, lenient_outcomes
 from adtally.operators.frames import stack_labelled
 from adtally.plans.load_config import Dataset, configured_datasets, select_datasets
@@ -102,8 +102,10 @@ class Loader:
         for target in {dataset.target for dataset in datasets} - {None}:
             open_target(self.warehouse, target).finish_rewrite()
         with _SharedIngredients(self._worth_sharing(datasets, start, end)) as self._shared:
-            for dataset in datasets:
-                yield self.load(dataset, self.window(dataset, start, end))
+            for place, dataset in enumerate(datasets):
+                window = self.window(dataset, start, end)
+                self._pass_media_on(dataset, window, datasets[place + 1 :])
+                yield self.load(dataset, window)
 
     def window(
         self, dataset: Dataset, start: date | None = None, end: date | None = None
@@ -192,7 +194,7 @@ class Loader:
         """How to work out each ingredient that several of the datasets need.
 
         The current engagement and conversion rows, the run's largest shuffle, are kept to the days
-        of those datasets' windows, and so are shared only if these can be told beforehand.
+        of those datasets' windows, if these can be told beforehand; else see ``_pass_media_on``.
         """
         uses = Counter(each for dataset in datasets for each in dataset.ingredients)
         shared = {each: partial(each, self.warehouse) for each in uses if uses[each] > 1}
@@ -203,6 +205,17 @@ class Loader:
                 shared[media_rows] = Inputs(self.warehouse, LoadWindow.spanning(due)).media
         return shared
 
+    def _pass_media_on(self, first: Dataset, window: LoadWindow, later: Sequence[Dataset]) -> None:
+        """Where windows are known only in turn, share the media rows of the first that has days.
+
+        Later datasets then work out only the days that this window lacks.
+        """
+        readers = [each for each in (first, *later) if media_rows in each.ingredients]
+        is_due = window.has_days and media_rows in first.ingredients
+        if is_due and len(readers) > 1 and any(each.may_wait_for_gold for each in readers):
+            other_days = media_by_line_day(self.warehouse).where(~window.holds_row())
+            self._shared.offer_part(media_rows, Inputs(self.warehouse, window).media, other_days)
+
     def _report_rejects(self, dataset: Dataset, window: LoadWindow, built: DataFrame) -> None:
         """Stage and count the values that lenient tags turned to null, as ``<dataset>_rejects``."""
         audited = {dataset.name: (built, dataset.schema)}
@@ -237,15 +250,24 @@ class _SharedIngredients(ExitStack):
         super().__init__()
         self._recipes = dict(recipes or {})
         self._stored: dict[Ingredient, DataFrame] = {}
+        self._rests: dict[Ingredient, DataFrame] = {}
         self.callback(self._recipes.clear)
 
+    def offer_part(
+        self, ingredient: Ingredient, part: Callable[[], DataFrame], rest: DataFrame
+    ) -> None:
+        """Unless the ingredient is shared already, store only ``part`` of it and add the rest."""
+        if ingredient not in self._recipes:
+            self._recipes[ingredient], self._rests[ingredient] = part, rest
+
     def get(self, ingredient: Ingredient) -> DataFrame | None:
         if ingredient not in self._recipes:
             return None
         if ingredient not in self._stored:
             table = temporary_table(self._recipes[ingredient](), ingredient.__name__)
             self._stored[ingredient] = self.enter_context(table)
-        return self._stored[ingredient]
+        stored, rest = self._stored[ingredient], self._rests.get(ingredient)
+        return stored if rest is None else stored.unionByName(rest)
 
     def forget(self, ingredient: Ingredient) -> None:
         self._stored.pop(ingredient, None)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from adtally.operators.joins import lookup
 
@@ -12,3 +13,17 @@ from adtally.operators.joins import lookup
 def merge_rows(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The batch plus every stored row whose key it does not hold. Null matches null."""
     return lookup(stored, batch.select(*keys), keys, "left_anti").unionByName(batch)
+
+
+def may_share_keys(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether a stored row is within the batch's range in every key column. No row is shuffled.
+
+    If none is, the batch replaces nothing. Values are compared as structs, which orders null too.
+    """
+    values = {key: F.struct(key) for key in keys}
+    ranges = batch.agg(
+        *(F.min(value).alias(f"_low_{key}") for key, value in values.items()),
+        *(F.max(value).alias(f"_high_{key}") for key, value in values.items()),
+    )
+    within = [values[key].between(F.col(f"_low_{key}"), F.col(f"_high_{key}")) for key in keys]
+    return not stored.join(F.broadcast(ranges), within, "left_semi").isEmpty()

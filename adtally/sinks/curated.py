@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from adtally.errors import ConfigError, LostDataError
 from adtally.operators.frames import literal_frame
-from adtally.operators.upsert import merge_rows
+from adtally.operators.upsert import may_share_keys, merge_rows
 from adtally.runtime import files
 from adtally.sinks.partitions import gather, overwrite_partitions
 from adtally.sinks.targets import Extent, Target
@@ -30,6 +30,9 @@ _UNFINISHED_REWRITE = "UNFINISHED_REWRITE"
 # Where Spark keeps the finished partitions of an overwrite until it has swapped them in.
 _SPARK_STAGING = ".spark-staging-"
 
+# Where an append keeps its files. The next append would publish those that a dead one left there.
+_PENDING_APPEND = "_temporary"
+
 
 class CuratedTable(Target):
     """A curated table in a folder.
@@ -39,6 +42,8 @@ class CuratedTable(Target):
     same however long the history; any other is in practice rewritten whole. Spark's dynamic
     partition overwrite swaps the partitions in after every task has succeeded, so a failed job or a
     lost executor changes nothing.
+
+    A ``writer`` whose keys lie apart from the stored ones of its days only adds files to them.
     """
 
     def __init__(
@@ -111,11 +116,21 @@ class CuratedTable(Target):
         self._write_note(_UNFINISHED_REWRITE, ())
 
     def _upsert(self, batch: DataFrame, extent: Extent) -> None:
-        if extent.partitions & self._stored_partitions():
-            stored = self.read_partitions(extent.partitions)
-            self.rewrite_partitions(merge_rows(stored, batch, self.table.keys))
-        else:
+        if extent.partitions.isdisjoint(self._stored_partitions()):
             self.replace_partitions(batch)
+            return
+        stored = self.read_partitions(extent.partitions)
+        if self._can_append() and not may_share_keys(stored, batch, self.table.keys):
+            gathered = gather(batch, self._partition_name)
+            gathered.write.mode("append").partitionBy(self._partition_name).parquet(self.path)
+        else:
+            self.rewrite_partitions(merge_rows(stored, batch, self.table.keys))
+
+    def _can_append(self) -> bool:
+        """Only a named writer notes all its days, and so repeats an append that broke off."""
+        if not (self._writer and self.table.is_daily):
+            return False
+        return not files.exists(self.spark, files.join_path(self.path, _PENDING_APPEND))
 
     def _replace_days(self, batch: DataFrame, extent: Extent) -> None:
         self.replace_partitions(batch)

@@ -30,7 +30,7 @@ from adtally.sources.tables import (
     SPEND_LEDGER,
 )
 from adtally.sources.warehouse import CATALOG, Warehouse, Where
-from adtally.trials.sandbox import daily_dataset, sandbox
+from adtally.trials.sandbox import daily_dataset, last_day_held, sandbox, without_copies
 
 
 def load_with_lookback(
@@ -114,8 +114,9 @@ def load_audiences(spark: SparkSession, where: Where, stored: DataFrame) -> Data
     audience = declared_tables(config)["gold_audience"]
     warehouse = sandbox(spark, where, empty=[audience])
     CuratedTable.of(warehouse, audience).replace_partitions(stored)
+    last_held = last_day_held(warehouse, audience)
     run_load(spark, config, warehouse.locations)
-    return warehouse.read(audience).distinct()
+    return without_copies(warehouse.read(audience), last_held)
 
 
 def refresh_campaign_tables(

@@ -1,19 +1,25 @@
 """Tasks hold little at once, and loads move no rows that they do not have to."""
 
 import re
+import shutil
 from datetime import date
 
 import pytest
 
 from adtally.config.reader import packaged_config
+from adtally.datasets.facts import Inputs
+from adtally.jobs.load import run_load
 from adtally.operators.frames import literal_frame
 from adtally.operators.grouping import bring_together
 from adtally.plans.check_config import configured_checks
 from adtally.plans.period import ReportDates
+from adtally.sinks.curated import CuratedTable
+from adtally.sources.warehouse import Locations
 from adtally.trials.loads import daily_load_job
 from adtally.trials.sandbox import without_copies
-from tests.support import delivery, fact, rows_of, settings, write_tables
+from tests.support import delivery, fact, files_below, rows_of, settings, write_tables
 from tests.test_query_plans import READ_ONLY, plan_of
+from tests.test_stored_tables import DAILY, DAY_1
 
 
 def sums_while_picking(frame):
@@ -61,3 +67,42 @@ def test_copies_go_from_the_days_held_before_and_from_rows_without_a_day(spark):
     held, new = date(2024, 1, 1), date(2024, 1, 2)
     rows = literal_frame(spark, [(None,), (None,), (held,), (held,), (new,)], "report_date date")
     assert rows_of(without_copies(rows, held)) == [(None,), (held,), (new,)]
+
+
+def test_a_writer_adds_to_a_shared_day_without_rewriting_it(spark, tmp_path):
+    def upsert(*rows):
+        table.upsert(literal_frame(spark, [(label, DAY_1, n) for label, n in rows], DAILY.ddl))
+        return rows_of(table.read().select("label", "n"))
+
+    table = CuratedTable(spark, str(tmp_path), DAILY, "writer")
+    upsert((None, 1), ("a", 2))
+    before = files_below(tmp_path)
+    assert upsert(("b", 3)) == [(None, 1), ("a", 2), ("b", 3)]
+    assert before.items() < files_below(tmp_path).items()
+    assert upsert(("b", 4)) == [(None, 1), ("a", 2), ("b", 4)]
+    assert upsert((None, 5)) == [(None, 5), ("a", 2), ("b", 4)]
+
+    left_by_a_dead_append = tmp_path / "_temporary/0/task_1_0001_m_000000" / f"report_date={DAY_1}"
+    shutil.copytree(tmp_path / f"report_date={DAY_1}", left_by_a_dead_append)
+    upsert(("a", 6))
+    assert upsert(("c", 7)) == [(None, 5), ("a", 6), ("b", 4), ("c", 7)]
+
+
+def test_datasets_with_start_queries_share_the_days_that_both_load(spark, tmp_path, monkeypatch):
+    def noting(inputs):
+        plans.append(plan_of(media(inputs)))
+        return media(inputs)
+
+    plans, media = [], Inputs.media
+    monkeypatch.setattr(Inputs, "media", noting)
+    folder = write_tables(
+        tmp_path / "source",
+        engagement_metrics=[delivery(n, f"2024-01-0{n}", spend=n) for n in (1, 2, 3)],
+        conversion_metrics=[delivery(1, "2024-01-03")],
+    )
+    places = Locations(folder, str(tmp_path / "gold"), str(tmp_path / "staging"))
+    config = packaged_config("shared_audience")
+    run_load(spark, config, places, "age", "NA", "2024-01-02")
+    assert [result.staged_rows for result in run_load(spark, config, places)] == [2, 3]
+    alone, worked_out_once, age, gender = ("/media_rows" in plan for plan in plans)
+    assert age and gender and not (alone or worked_out_once)
