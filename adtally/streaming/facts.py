@@ -14,12 +14,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from adtally.datasets.facts import MEDIA_SOURCES, as_facts
-from adtally.functions.measures import MEDIA_MEASURES, MONEY, PRODUCT_MEASURES
+from adtally.functions.measures import (
+    CONVERSION_MEASURES,
+    ENGAGEMENT_MEASURES,
+    MEDIA_MEASURES,
+    MONEY,
+    PRODUCT_MEASURES,
+)
 from adtally.operators.coercion import conversions
 from adtally.operators.frames import stack_labelled
-from adtally.operators.revisions import RECORD_KEY
+from adtally.operators.revisions import RECORD_KEY, current_rows
 from adtally.sinks.curated import CuratedTable
-from adtally.sources.tables import GOLD_LINE, GOLD_SKU, PRODUCTS, Table
+from adtally.sources.tables import CONVERSIONS, ENGAGEMENT, GOLD_LINE, GOLD_SKU, PRODUCTS, Table
 from adtally.sources.warehouse import Warehouse
 from adtally.streaming.ledger import record_batch
 from adtally.streaming.progress import StreamSettings
@@ -49,6 +55,8 @@ REJECTED_AMOUNTS = Table(
     curated=True,
 )
 
+_FEED_MEASURES = {ENGAGEMENT.name: ENGAGEMENT_MEASURES, CONVERSIONS.name: CONVERSION_MEASURES}
+
 
 def start_line_facts(warehouse: Warehouse, settings: StreamSettings) -> StreamingQuery:
     """Maintain ``live_line`` from the engagement and conversion feeds."""
@@ -60,7 +68,8 @@ def start_line_facts(warehouse: Warehouse, settings: StreamSettings) -> Streamin
 
     def update(batch: DataFrame, batch_id: int) -> None:
         entry = record_batch(batch, batch_id, settings.folder(LIVE_LINE, "ledger"))
-        sums = updated_totals(entry, facts, MEDIA_MEASURES, [*RECORD_KEY, "source"])
+        record_key = [*RECORD_KEY, "source"]
+        sums = updated_totals(entry, facts, MEDIA_MEASURES, record_key, _current_per_feed)
         facts.replace_partitions(as_facts(sums, warehouse, LIVE_LINE))
 
     return settings.start(arrivals, LIVE_LINE, update)
@@ -94,3 +103,13 @@ def start_sku_facts(warehouse: Warehouse, settings: StreamSettings) -> Streaming
         set_aside.upsert(rejects.select(*REJECTED_AMOUNTS.columns).distinct())
 
     return settings.start(arrivals, LIVE_SKU, update)
+
+
+def _current_per_feed(versions: DataFrame) -> DataFrame:
+    """The current rows. Each feed is sorted apart, without its name or the other's measures."""
+
+    def current(name: str) -> DataFrame:
+        own = versions.where(F.col("source") == name)
+        return current_rows(own.select(*RECORD_KEY, "revision", "line_id", *_FEED_MEASURES[name]))
+
+    return stack_labelled("source", {name: current(name) for name in _FEED_MEASURES})

@@ -23,7 +23,7 @@ from adtally.errors import LostDataError
 from adtally.operators.joins import lookup
 from adtally.plans.window import LoadWindow
 from adtally.runtime.files import exists, join_path, read_text, write_text
-from adtally.sinks.partitions import overwrite_table
+from adtally.sinks.partitions import gather, overwrite_table
 
 _RUNS_PER_MERGE = 4
 _RECORD = "record_id"
@@ -80,8 +80,9 @@ class Entry:
 def record_batch(batch: DataFrame, batch_id: int, ledger: str, day: str = "report_date") -> Entry:
     """Add a micro-batch to the ledger. Call this before changing any of the stream's tables.
 
-    The batch is read once and not shuffled. If it is repeated after a restart, it overwrites its
-    own run and those that it merged, so nothing is there twice.
+    The batch is read once and gathered by day, so that a backlog is sorted in even portions. If it
+    is repeated after a restart, it overwrites its own run and those that it merged, so nothing is
+    there twice.
     """
     spark = batch.sparkSession
     follows_on = _begin(spark, ledger, batch_id)
@@ -102,7 +103,8 @@ def record_batch(batch: DataFrame, batch_id: int, ledger: str, day: str = "repor
         _write_run(rows.orderBy(_WEEK, day, _RECORD), merged, day)
 
     own = _run(ledger, 1, batch_id)
-    days = _write_run(by_week(batch).sortWithinPartitions(_WEEK, day, _RECORD), own, day)
+    in_order = by_week(gather(batch, day)).sortWithinPartitions(_WEEK, day, _RECORD)
+    days = _write_run(in_order, own, day)
     shared = {run: _days_of(spark, run) & days for run in _runs_before(ledger, batch_id)}
     known_days = set().union(*shared.values())
     earlier = LoadWindow.of_days(known_days).restrict(read(shared), day)

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adtally.functions.measures import totals
 from adtally.operators.frames import stack
+from adtally.operators.grouping import bring_together
 from adtally.operators.revisions import RECORD_KEY, latest_rows
 from adtally.sinks.curated import CuratedTable
 from adtally.streaming.ledger import Entry
@@ -22,16 +23,21 @@ def updated_totals(
     stored: CuratedTable,
     measures: Sequence[str],
     record_key: Sequence[str] = RECORD_KEY,
+    pick: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """The measures and :data:`RECORDS` per key of ``stored``, for the days of a micro-batch.
 
     Normally only the records that have just arrived are looked at: what counted for each so far is
     taken out of the stored totals, and what counts now is put in. That must not happen twice, so a
     micro-batch that is repeated after a failure sums its days anew from the ledger instead.
+
+    ``pick`` may give a leaner way to find the highest revision per ``record_key``.
     """
 
     def counting(*versions: DataFrame) -> DataFrame:
-        return latest_rows(stack(versions), record_key, "revision").withColumn(RECORDS, F.lit(1))
+        rows = stack(versions)
+        latest = pick(rows) if pick else latest_rows(rows, record_key, "revision")
+        return latest.withColumn(RECORDS, F.lit(1))
 
     summed = [*measures, RECORDS]
     if entry.follows_on:
@@ -44,4 +50,5 @@ def updated_totals(
         ]
     else:
         parts = [counting(entry.earlier, entry.arrived)]
-    return stack(parts).groupBy(*stored.table.keys).agg(*totals(*summed)).where(F.col(RECORDS) > 0)
+    per_key = bring_together(stack(parts), stored.table.keys).groupBy(*stored.table.keys)
+    return per_key.agg(*totals(*summed)).where(F.col(RECORDS) > 0)

@@ -17,6 +17,7 @@ from adtally.sinks.curated import CuratedTable
 from adtally.sources.warehouse import Locations
 from adtally.trials.loads import daily_load_job
 from adtally.trials.sandbox import without_copies
+from adtally.trials.streams import stream_line_facts
 from tests.support import delivery, fact, files_below, rows_of, settings, write_tables
 from tests.test_query_plans import READ_ONLY, plan_of
 from tests.test_stored_tables import DAILY, DAY_1
@@ -106,3 +107,19 @@ def test_datasets_with_start_queries_share_the_days_that_both_load(spark, tmp_pa
     assert [result.staged_rows for result in run_load(spark, config, places)] == [2, 3]
     alone, worked_out_once, age, gender = ("/media_rows" in plan for plan in plans)
     assert age and gender and not (alone or worked_out_once)
+
+
+def test_the_line_stream_sorts_each_feed_apart_and_sums_afterwards(spark, tmp_path, monkeypatch):
+    def noting(table, rows):
+        seen.append((sums_while_picking(rows), any("source" in keys for keys in shuffles(rows))))
+        write(table, rows)
+
+    seen, write = [], CuratedTable.replace_partitions
+    monkeypatch.setattr(CuratedTable, "replace_partitions", noting)
+    folder = write_tables(
+        tmp_path,
+        engagement_metrics=[delivery(1, "2024-01-01", spend=2)],
+        conversion_metrics=[delivery(1, "2024-01-01", revenue=3)],
+    )
+    assert rows_of(stream_line_facts(spark, folder).select("spend", "revenue")) == [(2, 3)]
+    assert seen == [(False, False)]
