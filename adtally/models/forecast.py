@@ -11,6 +11,7 @@ from adtally.datasets.facts import LINE_DAY
 from adtally.datasets.lines import line_setups, with_setup
 from adtally.functions.measures import money_total, ratio, total, totals
 from adtally.operators.frames import stack
+from adtally.operators.grouping import bring_together
 from adtally.operators.joins import lookup
 from adtally.plans.period import Period
 from adtally.runtime.scratch import materialize
@@ -40,7 +41,8 @@ def campaign_spend_forecast(
     """
     warehouse = Warehouse(spark, where)
     ahead = Period(today + timedelta(days=1), today + timedelta(days=days_ahead))
-    reported = warehouse.current(ENGAGEMENT).where(F.col("report_date") <= F.lit(ahead.last))
+    current = bring_together(warehouse.current(ENGAGEMENT), LINE_DAY)
+    reported = current.where(F.col("report_date") <= F.lit(ahead.last))
     daily = materialize(reported.groupBy(*LINE_DAY).agg(*totals("spend")), "line-spend")
     history = daily.where(F.col("report_date") <= F.lit(today)).select(
         "line_id",

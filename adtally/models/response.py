@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.datasets.calendar import with_fiscal
-from adtally.datasets.facts import MEDIA_SOURCES, media_rows
+from adtally.datasets.facts import MEDIA_SOURCES, media_by_line_day
 from adtally.datasets.lines import totals_by_setup
 from adtally.datasets.social import network_rows
 from adtally.functions.measures import money_total, ratio, totals
@@ -162,7 +162,8 @@ def best_split(channels: DataFrame, max_shift: float) -> DataFrame:
 
 
 def _display_days(warehouse: Warehouse, owners: Sequence[str]) -> DataFrame:
-    return totals_by_setup(media_rows(warehouse), warehouse, owners, ["report_date"], _MONEY)
+    media = media_by_line_day(warehouse)
+    return totals_by_setup(media, warehouse, owners, ["report_date"], _MONEY)
 
 
 def _campaign_days(warehouse: Warehouse) -> DataFrame:

@@ -12,6 +12,7 @@ from adtally.datasets.lines import line_setups, with_setup
 from adtally.functions.measures import money_total, ratio, totals
 from adtally.functions.text import clean_label, fold_label
 from adtally.operators.ancestry import find_roots
+from adtally.operators.grouping import bring_together
 from adtally.operators.joins import as_of_day, lookup
 from adtally.operators.periods import validity_periods
 from adtally.sources.tables import BOOKINGS, ENGAGEMENT
@@ -53,7 +54,8 @@ def spend_by_status_in_force(spark: SparkSession, where: Where) -> DataFrame:
     This exposes spend on paused or ended lines. Delivery before any booking is ``no_setup``.
     """
     warehouse = Warehouse(spark, where)
-    delivery = warehouse.current(ENGAGEMENT).groupBy(*LINE_DAY).agg(*totals("impressions", "spend"))
+    current = bring_together(warehouse.current(ENGAGEMENT), LINE_DAY)
+    delivery = current.groupBy(*LINE_DAY).agg(*totals("impressions", "spend"))
     versions = warehouse.read(BOOKINGS).select(
         "line_id", "updated_at", "campaign_id", clean_label("status").alias("status")
     )
@@ -76,7 +78,7 @@ def budget_pacing(spark: SparkSession, where: Where, day: date = date(2024, 6, 1
         (F.col("budget") > 0) & today.between(F.col("flight_start"), F.col("flight_end"))
     )
     daily = (
-        warehouse.current(ENGAGEMENT)
+        bring_together(warehouse.current(ENGAGEMENT), LINE_DAY)
         .where(F.col("report_date") <= today)
         .groupBy(*LINE_DAY)
         .agg(*totals("spend"))
@@ -103,7 +105,7 @@ def out_of_flight_delivery(spark: SparkSession, where: Where) -> DataFrame:
     """
     warehouse = Warehouse(spark, where)
     daily = (
-        warehouse.current(ENGAGEMENT)
+        bring_together(warehouse.current(ENGAGEMENT), LINE_DAY)
         .where(F.col("impressions") > 0)
         .groupBy(*LINE_DAY)
         .agg(*totals("impressions", "spend"))

@@ -8,8 +8,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from adtally.datasets.facts import LINE_DAY, media_rows
+from adtally.datasets.facts import LINE_DAY, media_by_line_day
 from adtally.functions.measures import MONEY, money_difference, ratio, total, totals
+from adtally.operators.grouping import bring_together
 from adtally.sources.tables import ENGAGEMENT
 from adtally.sources.warehouse import Warehouse, Where
 
@@ -25,7 +26,8 @@ def rolling_line_metrics(spark: SparkSession, where: Where) -> DataFrame:
     The periods are calendar days, so days without rows count as 0. Each is the difference of two
     running totals; a sliding window would add up all its days again for every row.
     """
-    daily = media_rows(Warehouse(spark, where)).groupBy(*LINE_DAY).agg(*totals("spend", "revenue"))
+    media = media_by_line_day(Warehouse(spark, where))
+    daily = media.groupBy(*LINE_DAY).agg(*totals("spend", "revenue"))
 
     def to_date(measure: str, periods_ago: int) -> Column:
         days = _line_days(Window.unboundedPreceding, -periods_ago * PERIOD_DAYS)
@@ -51,8 +53,7 @@ def spend_anomalies(
     The median is exact, over the days with rows among the twelve before.
     """
     daily = (
-        Warehouse(spark, where)
-        .current(ENGAGEMENT)
+        bring_together(Warehouse(spark, where).current(ENGAGEMENT), LINE_DAY)
         .groupBy(*LINE_DAY)
         .agg(total("spend").cast(_DAILY_SPEND).alias("spend"))
     )

@@ -123,3 +123,17 @@ def test_the_line_stream_sorts_each_feed_apart_and_sums_afterwards(spark, tmp_pa
     )
     assert rows_of(stream_line_facts(spark, folder).select("spend", "revenue")) == [(2, 3)]
     assert seen == [(False, False)]
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "rolling_line_metrics",
+        "spend_anomalies",
+        "spend_by_status_in_force",
+        "budget_pacing",
+        "out_of_flight_delivery",
+    ],
+)
+def test_reports_sum_line_days_apart_from_picking_versions(spark, odd_tables, name):
+    assert not sums_while_picking(READ_ONLY[name](spark, odd_tables))
