@@ -1,8 +1,9 @@
 """The daily facts and line descriptions of the first channel.
 
-Each builder shuffles a window's records once, to find their current revisions. The window's
-bounds are pushed through that step to the scans. From there on only sums travel, and they meet
-the line setups last, when a busy line is down to a few rows a day.
+Each builder shuffles a window's records to find their current revisions, and the media builders
+once more, by line and day. The window's bounds are pushed through these steps to the scans. From
+there on only sums travel, and they meet the line setups last, when a busy line is down to a few
+rows a day.
 """
 
 from __future__ import annotations
@@ -93,8 +94,9 @@ class Inputs:
         return ingredient(self.warehouse) if stored is None else stored
 
     def media(self) -> DataFrame:
-        """The window's :func:`media_rows`."""
-        return self.window.restrict(self.get(media_rows))
+        """The window's :func:`media_rows`, by line and day. A run stores them in that layout."""
+        stored = self.shared(media_rows)
+        return self.window.restrict(media_by_line_day(self.warehouse) if stored is None else stored)
 
     def described(self, rows: DataFrame, table: Table) -> DataFrame:
         """Rows per line in the table's columns, the missing ones from the line's last booking."""

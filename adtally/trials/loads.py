@@ -168,8 +168,9 @@ def _after_load(
     """The distinct rows of the dataset's table; earlier runs may have left copies in it."""
     target = DATED_TABLES[dataset]
     warehouse = sandbox(spark, where, [target])
+    last_held = last_day_held(warehouse, target)
     run_load(spark, packaged_config("daily_load"), warehouse.locations, dataset, start, end)
-    return warehouse.read(target).distinct()
+    return without_copies(warehouse.read(target), last_held)
 
 
 def _loaded_from_gold(spark: SparkSession, where: Where, name: str) -> DataFrame:

@@ -7,15 +7,16 @@ from datetime import date
 import pytest
 
 from adtally.config.reader import packaged_config
-from adtally.datasets.facts import Inputs
+from adtally.datasets.facts import Inputs, age_facts
 from adtally.jobs.load import run_load
 from adtally.operators.frames import literal_frame
 from adtally.operators.grouping import bring_together
 from adtally.plans.check_config import configured_checks
 from adtally.plans.period import ReportDates
+from adtally.plans.window import ALL_DAYS
 from adtally.sinks.curated import CuratedTable
-from adtally.sources.warehouse import Locations
-from adtally.trials.loads import daily_load_job
+from adtally.sources.warehouse import Locations, Warehouse
+from adtally.trials.loads import daily_load_job, load_age_facts
 from adtally.trials.sandbox import without_copies
 from adtally.trials.streams import stream_line_facts
 from tests.support import delivery, fact, files_below, rows_of, settings, write_tables
@@ -137,3 +138,20 @@ def test_the_line_stream_sorts_each_feed_apart_and_sums_afterwards(spark, tmp_pa
 )
 def test_reports_sum_line_days_apart_from_picking_versions(spark, odd_tables, name):
     assert not sums_while_picking(READ_ONLY[name](spark, odd_tables))
+
+
+def test_age_facts_are_summed_apart_from_picking_versions(spark, odd_tables):
+    assert not sums_while_picking(age_facts(Inputs(Warehouse(spark, odd_tables), ALL_DAYS)))
+
+
+def test_the_new_days_of_a_load_are_not_searched_for_copies(spark, tmp_path):
+    folder = write_tables(
+        tmp_path,
+        engagement_metrics=[delivery(1, "2024-01-02", spend=2)] * 2,
+        conversion_metrics=[delivery(1, "2024-01-02")],
+        gold_age=[fact(1, "2024-01-01", spend=1)] * 2,
+    )
+    loaded = load_age_facts(spark, folder)
+    searched = re.search(r"HashAggregate.*?(FileScan[^\n]*)", plan_of(loaded), re.DOTALL)[1]
+    assert "2024-01-01" in searched
+    assert rows_of(loaded.select("spend")) == [(1,), (2,)]
