@@ -5,14 +5,17 @@ that occur in several distinct pages. Blocks that these cover are boilerplate, a
 of blocks around the page's core are its text.
 
 A large host is dealt into shards, so that no task holds it whole, and yet no repeat is lost. Each
-shard sends a 32-bit mark of every substring to one of as many buckets as the host has shards.
+shard sends a 24-bit mark of every substring to one of as many buckets as the host has shards.
 Substrings whose mark comes from several shards are then counted by their full hash, and the sums go
 back only to the shards that hold them. The three passes read the same shuffle of the parsed pages.
+Pages, marks and counts all travel deflated.
 """
 
 from __future__ import annotations
 
+import json
 import math
+import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import islice
@@ -24,15 +27,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from adtally.llm.arrays import (
-    as_lists,
-    look_up,
-    offsets,
-    owners,
-    run_sums,
-    split_words,
-    window_hashes,
-)
+from adtally.llm.arrays import look_up, offsets, owners, run_sums, split_words, window_hashes
 from adtally.llm.layout import Repetition, unique_runs
 from adtally.llm.markup import Block, Box, parse_page
 from adtally.llm.suffixes import common_prefixes, suffix_array
@@ -42,14 +37,14 @@ from adtally.runtime.scratch import materialize
 _HOST = r"^\s*(?:[a-zA-Z][a-zA-Z0-9+.-]*://|//)?(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:\s]+)"
 _PAGE_OVERHEAD_BYTES = 200
 
-_PARSED = """
-    blocks array<struct<text: string, box: int, link_share: double, heading_level: int>>,
-    boxes array<struct<parent: int, kind: int, role: int>>"""
-_BLOCK = pa.struct(zip(Block._fields, [pa.string(), pa.int32(), pa.float64(), pa.int32()]))
-_BOX = pa.struct((name, pa.int32()) for name in Box._fields)
+# A bucket gets about one shard's worth of marks, whatever the host's size, so few agree by chance.
+# Those that do are told apart by the full hash.
+_MARK_MASK = (1 << 24) - 1
+
+_PARSED = "texts binary, layout binary"
 _ADDRESS = ["site", "bucket", "shard"]
-_MARKS = "site long, bucket long, shard long, mark array<int>"
-_COUNTS = "site long, bucket long, shard long, gram array<long>, pages array<long>"
+_MARKS = "site long, bucket long, shard long, mark binary"
+_COUNTS = "site long, bucket long, shard long, gram binary, pages binary"
 
 
 @dataclass(frozen=True)
@@ -157,27 +152,53 @@ def _pages_elsewhere(counts: pa.Table) -> pa.Table:
 
 
 def _packed(rows: pa.Table) -> pa.Table:
-    """One row with lists for each run of a bucket and a shard, which shuffles far fewer bytes."""
+    """One deflated row for each run of a bucket and a shard, which shuffles far fewer bytes."""
     opens = (np.diff(rows[name].to_numpy(), prepend=-1) != 0 for name in ("bucket", "shard"))
     starts = np.flatnonzero(np.logical_or(*opens))
-    lengths = np.diff(starts, append=len(rows))
     packed = rows.select(_ADDRESS).take(starts)
     for name in rows.drop_columns(_ADDRESS).column_names:
-        packed = packed.append_column(name, as_lists(rows[name].to_numpy(), lengths))
+        runs = np.split(rows[name].to_numpy(), starts)[1:]
+        packed = packed.append_column(name, pa.array(map(_deflate_numbers, runs), pa.binary()))
     return packed
 
 
 def _unpacked(packed: pa.Table) -> pa.Table:
     names = packed.drop_columns(_ADDRESS).column_names
-    rows = packed.select(_ADDRESS).take(owners(pc.list_value_length(packed[names[0]]).to_numpy()))
+    runs = {name: list(map(_inflate_numbers, packed[name].to_pylist())) for name in names}
+    lengths = np.fromiter(map(len, runs[names[0]]), np.int64)
+    rows = packed.select(_ADDRESS).take(owners(lengths))
     for name in names:
-        rows = rows.append_column(name, packed[name].combine_chunks().flatten())
+        numbers = np.concatenate([np.empty(0, np.int64), *runs[name]])
+        rows = rows.append_column(name, pa.array(numbers))
     return rows
 
 
+def _deflate_numbers(numbers: np.ndarray) -> bytes:
+    """The steps between neighbours, all lowest bytes first: small steps leave long runs of 0."""
+    steps = np.diff(numbers, prepend=0).astype("<i8")
+    return zlib.compress(steps.view(np.uint8).reshape(-1, 8).T.tobytes(), zlib.Z_BEST_SPEED)
+
+
+def _inflate_numbers(deflated: bytes) -> np.ndarray:
+    planes = np.frombuffer(zlib.decompress(deflated), np.uint8).reshape(8, -1)
+    return np.cumsum(np.frombuffer(planes.T.tobytes(), "<i8"))
+
+
+def _deflate(values: list) -> bytes:
+    return zlib.compress(json.dumps(values, ensure_ascii=False, separators=(",", ":")).encode())
+
+
+def _inflate(deflated: bytes) -> list:
+    return json.loads(zlib.decompress(deflated).decode())
+
+
 def _parse(pages: pa.Array) -> dict:
-    blocks, boxes = zip(*map(parse_page, pages.to_pylist()))
-    return {"blocks": pa.array(blocks, pa.list_(_BLOCK)), "boxes": pa.array(boxes, pa.list_(_BOX))}
+    """Each page's block texts, and apart from them its layout, which only the last pass needs."""
+    texts, layouts = [], []
+    for blocks, boxes in map(parse_page, pages.to_pylist()):
+        texts.append(_deflate([block.text for block in blocks]))
+        layouts.append(_deflate([[block[1:] for block in blocks], boxes]))
+    return {"texts": pa.array(texts, pa.binary()), "layout": pa.array(layouts, pa.binary())}
 
 
 class _Shard:
@@ -187,8 +208,9 @@ class _Shard:
         self._pages, self._rules = pages, rules
         self._host_pages = max([1, len(pages), *pages["host_pages"][:1].drop_null().to_pylist()])
         self._shards = max([1, *pages["shards"][:1].to_pylist()])
-        blocks = pages["blocks"].combine_chunks()
-        words, self._vocabulary = split_words(blocks.flatten().field("text"))
+        self._texts = list(map(_inflate, pages["texts"].to_pylist()))
+        blocks = pa.array(self._texts, pa.list_(pa.string()))
+        words, self._vocabulary = split_words(blocks.flatten())
         self._tokens = np.insert(words.values + 1, offsets(words.lengths)[1:], 0)
         self._block_tokens = words.lengths + 1
         self._page_blocks = blocks.value_lengths().to_numpy()
@@ -199,18 +221,18 @@ class _Shard:
     def marks(self) -> pa.Table:
         """The distinct marks of all the shard's grams, for their buckets."""
         keys = _distinct(self._keys(self._grams()[self._starts_gram]))
-        return self._report(keys >> 32, mark=keys.astype(np.int32))
+        return self._report(keys >> 32, mark=keys & _MARK_MASK)
 
     def count(self, shared: pa.Table) -> pa.Table:
         """On how many of this shard's pages each gram with a ``shared`` mark is found."""
-        wanted = shared["bucket"].to_numpy() << 32 | shared["mark"].to_numpy().view(np.uint32)
+        wanted = shared["bucket"].to_numpy() << 32 | shared["mark"].to_numpy()
         grams = self._grams()
         is_shared = pc.is_in(self._keys(grams), pa.array(wanted)).to_numpy(zero_copy_only=False)
         starts = np.flatnonzero(is_shared & self._starts_gram)
         grams, which = np.unique(grams[starts], return_inverse=True)
         pages = self._distinct_pages(which, starts, len(grams))
         buckets = self._keys(grams) >> 32
-        order = np.argsort(buckets)
+        order = np.argsort(buckets, kind="stable")
         return self._report(buckets[order], gram=grams[order], pages=pages[order])
 
     def extract(self, elsewhere: pa.Table) -> pa.Table:
@@ -222,9 +244,10 @@ class _Shard:
             pages += look_up(grams, counts, self._grams(), 0)
         repetitions = self._repetitions(pages * self._starts_gram)
         texts = []
-        for page in self._pages.to_pylist():
-            blocks = [Block(**block) for block in page["blocks"]]
-            boxes = [Box(**box) for box in page["boxes"]]
+        layouts = map(_inflate, self._pages["layout"].to_pylist())
+        for own, (places, containers) in zip(self._texts, layouts):
+            blocks = [Block(text, *place) for text, place in zip(own, places)]
+            boxes = [Box(*box) for box in containers]
             kept = unique_runs(blocks, boxes, list(islice(repetitions, len(blocks))))
             texts.append("\n\n".join(kept))
         return self._pages.select(["id", "url"]).append_column("text", pa.array(texts, pa.string()))
@@ -246,7 +269,7 @@ class _Shard:
 
     def _keys(self, grams: np.ndarray) -> np.ndarray:
         """Each gram's bucket in the upper 32 bits, and its mark in the lower."""
-        return (grams >> 32) % self._shards << 32 | grams & 0xFFFFFFFF
+        return (grams >> 32) % self._shards << 32 | grams & _MARK_MASK
 
     def _distinct_pages(self, groups: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
         """On how many pages the substrings of each of ``size`` groups start."""

@@ -1,10 +1,12 @@
 """Main texts of pages whose articles are known, with and without telling markup."""
 
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from adtally.llm import extraction
 from adtally.llm.extraction import extract_main_text
 from adtally.llm.markup import parse_page
 from adtally.llm.queries import page_main_texts
@@ -213,3 +215,13 @@ def test_the_pages_are_parsed_and_shuffled_once(spark, sample_tables):
     assert all(row["n_chars"] == len(row["text"]) > 0 for row in found.collect())
     executed = plan_of(found).partition("Initial Plan")[0]
     assert (executed.count("ArrowEvalPython"), executed.count("ReusedExchange")) == (1, 2)
+
+
+def test_pages_and_their_marks_travel_in_fewer_bytes_than_the_html():
+    htmls = pa.array([paragraphs([prose(seed, 500)]) for seed in range(40)])
+    place = {"site": 1, "shard": 0, "shards": 2, "host_pages": 80}
+    parsed = extraction._parse(htmls)
+    shard = pa.table({name: [value] * len(htmls) for name, value in place.items()} | parsed)
+    marks = extraction._marks(shard, extraction.TemplateRules())
+    assert pa.table(parsed).nbytes + marks.nbytes < htmls.nbytes
+    assert len(extraction._unpacked(marks)) > 40 * 490
